@@ -70,6 +70,8 @@ class Tuning(Enum):
     MAX_REGION_ROWS = ("spark.ledgersift.maxRegionRows", 250_000)
     DELIVERY_BYTES_PER_CORE = ("spark.ledgersift.deliveryBytesPerCore", 16 << 20)
 
+    def __init__(self, key: str, default: int):
+        self.key, self.default = key, default
+
     def of(self, spark: SparkSession) -> int:
-        key, default = self.value
-        return int(spark.conf.get(key, str(default)))
+        return int(spark.conf.get(self.key, str(self.default)))

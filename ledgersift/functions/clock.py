@@ -2,6 +2,8 @@
 
 HOUR = 3_600
 DAY = 24 * HOUR
+# The calendar repeats itself every 400 years, which are 146,097 days.
+_EVENT_TIME_SHIFT = 5 * 146_097 * DAY
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -11,14 +13,19 @@ def epoch_seconds(ts: str = "txn_ts") -> str:
     return f"(unix_date(DATE({ts})) * {DAY}L + BIGINT({ts} - CAST(DATE({ts}) AS TIMESTAMP_NTZ)))"
 
 
-def to_instant(ts: str = "txn_ts") -> str:
-    """The same moment as a ``TIMESTAMP``, the type that watermarks need."""
-    return f"timestamp_micros({epoch_seconds(ts)} * 1000000 + BIGINT(extract(SECOND FROM {ts}) % 1 * 1000000))"
+def to_event_time(ts: str = "txn_ts") -> str:
+    """A ``TIMESTAMP``, the type that watermarks need, for the same date and time 2,000 years on.
 
+    A new query's watermark stands at 1970, and would silently drop zero dates and anything before.
+    """
+    seconds = f"({epoch_seconds(ts)} + {_EVENT_TIME_SHIFT}L)"
+    return f"timestamp_micros({seconds} * 1000000 + BIGINT(extract(SECOND FROM {ts}) % 1 * 1000000))"
 
-def from_instant(instant: str) -> str:
-    """The inverse of ``to_instant``."""
-    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_micros({instant}) * INTERVAL '0.000001' SECOND)"
+
+def from_event_time(event_time: str) -> str:
+    """The inverse of ``to_event_time``."""
+    micros = f"(unix_micros({event_time}) - {_EVENT_TIME_SHIFT * 1_000_000}L)"
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {micros} * INTERVAL '0.000001' SECOND)"
 
 
 def month_start(ts: str = "txn_ts") -> str:

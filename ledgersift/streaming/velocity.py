@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import ComplianceLimits
-from ledgersift.functions.clock import from_instant
+from ledgersift.functions.clock import from_event_time
 from ledgersift.functions.columns import named
 from ledgersift.functions.money import sum_pounds
 from ledgersift.streaming.job import Sink
@@ -45,8 +45,8 @@ class VelocityAlerts(PunctualLedgerJob):
             .select(
                 *("account_id", "transactions", "total_gbp"),
                 *named(
-                    window_start=from_instant("window.start"),
-                    window_end=from_instant("window.end"),
+                    window_start=from_event_time("window.start"),
+                    window_end=from_event_time("window.end"),
                     high_count=f"transactions >= {self._limits.velocity_1h_threshold}",
                     high_amount=f"total_gbp >= {self._limits.amount_velocity_1h_threshold}",
                 ),
