@@ -43,13 +43,11 @@ def scaled_points(features: DataFrame, scaler: Scaler, row_id: str = "transactio
 def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityModel, DataFrame]:
     """The model, and the stored ``outlier_factor`` of each ``id`` among these points (1 for a lone point)."""
     index = NeighbourIndex.build(points)
-    near = index.own_neighbours(settings.neighbours, _reach(settings))
-    near = materialise(near.selectExpr("*", "try_element_at(neighbours, -1).distance AS radius"), "neighbours")
-
-    reaches = _with_neighbours(near.drop("radius"), near.select("id", "radius"))
-    densities = materialise(reaches.groupBy("id").agg(*named(radius="max(distance)", density=_DENSITY)), "densities")
-    model = DensityModel(index, densities)
-    return model, materialise(_factors(near.drop("radius"), densities), "factors")
+    near = materialise(index.own_neighbours(settings.neighbours, _reach(settings)), "neighbours")
+    radii = materialise(near.selectExpr("id", "array_max(neighbours.distance) AS radius"), "radii")
+    densities = _with_neighbours(near, radii).groupBy("id").agg(*named(radius="max(distance)", density=_DENSITY))
+    densities = materialise(densities, "densities")
+    return DensityModel(index, densities), materialise(_factors(near, densities), "factors")
 
 
 def novelty_factors(points: DataFrame, model: DensityModel, settings: Settings) -> DataFrame:
@@ -99,8 +97,9 @@ def _group_factors(points: np.ndarray, neighbours: int) -> np.ndarray:
         others = np.argsort(table, axis=1, kind="stable")[:, :with_self]
         distances = np.take_along_axis(table, others, axis=1)
     else:
-        found = voronoi.nearest(points, np.full(count, np.inf), points, with_self, EXACT)
-        others, distances = (array.reshape(count, with_self) for array in found[1:])
+        query, point, distance = voronoi.nearest(points, np.full(count, np.inf), points, with_self, EXACT)
+        first = np.lexsort((point, distance, query))[np.searchsorted(query, np.arange(count))[:, None] + np.arange(with_self)]
+        others, distances = point[first], distance[first]
     self_last = np.argsort(others == np.arange(count)[:, None], axis=1, kind="stable")
     others, distances = (np.take_along_axis(array, self_last[:, :-1], axis=1) for array in (others, distances))
     density = 1 / (np.maximum(distances, distances[:, -1][others]).mean(axis=1) + SMOOTHING)

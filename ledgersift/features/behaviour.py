@@ -86,11 +86,8 @@ _CATEGORY_ZSCORE = zscore("amount_gbp", "category_mean", "category_std")
 
 def with_account_zscore(accounts: Sliced) -> Sliced:
     """Add ``amount_zscore``, measured against all of the account's transactions, later ones included."""
-    totals = accounts.with_running_sums(**{f"_all_{moment}": value for moment, value in _MOMENTS.items()})
-    count, total, squares = (f"_all_{moment}_total" for moment in _MOMENTS)
-    return totals.derive(
-        amount_zscore=zscore("amount_gbp", mean_pounds(count, total), population_std_pounds(count, total, squares))
-    )
+    totals = accounts.with_totals(_account_mean=f"avg({PENCE})", _account_std=f"stddev_pop({PENCE})")
+    return totals.derive(amount_zscore=zscore(PENCE, "_account_mean", "_account_std"))
 
 
 def _category_figures(window: str = "") -> dict[str, str]:
@@ -98,10 +95,9 @@ def _category_figures(window: str = "") -> dict[str, str]:
     return {"category_mean": mean_pounds(count, total), "category_std": population_std_pounds(count, total, squares)}
 
 
-def fit_category_statistics(transactions: DataFrame) -> DataFrame:
-    """The stored mean and population standard deviation of the amounts in each category."""
-    by_category = once_each(transactions, "category", "amount_gbp").groupBy("category")
-    return materialise(by_category.agg(*named(**_category_figures())), "categories")
+def fit_category_statistics(rows: DataFrame) -> DataFrame:
+    """The stored mean and population standard deviation of each category's amounts. Every row counts."""
+    return materialise(rows.groupBy("category").agg(*named(**_category_figures())), "categories")
 
 
 def with_category_zscore(rows: DataFrame, statistics: DataFrame, like: DataFrame | None = None) -> DataFrame:

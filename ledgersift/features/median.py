@@ -17,7 +17,7 @@ from ledgersift.functions.columns import derive, named
 from ledgersift.operators import wavelet
 from ledgersift.operators.arrow import group_numbers, whole_groups
 from ledgersift.operators.lookup import lookup
-from ledgersift.operators.slices import BEFORE, IS_CUT, SLICE, WHOLE, Cuts, Sliced, over
+from ledgersift.operators.slices import BEFORE, SLICE, WHOLE, Cuts, Sliced, over
 from ledgersift.operators.timeline import ACCOUNT, PENCE, account_timeline
 from ledgersift.sources.scratch import materialise
 
@@ -47,9 +47,9 @@ def running_median(transactions: DataFrame) -> DataFrame:
 
 def _earlier_amounts(timeline: Sliced) -> DataFrame:
     """For each slice of a cut account, weighted rows that stand for all amounts of the slices before."""
-    counts = timeline.base.where(IS_CUT).groupBy(*_SLICE_KEY, PENCE).agg(*named(n="count(*)"))
+    counts = timeline.cut_rows.groupBy(*_SLICE_KEY, PENCE).agg(*named(n="count(*)"))
     counts = materialise(counts, "amounts")
-    counts = Cuts.measure(counts, ACCOUNT, [PENCE]).assign(counts, name="band").drop(IS_CUT)
+    counts = Cuts.measure(counts, ACCOUNT, [PENCE]).assign(counts, name="band")
     middle = materialise(_middle_bands(counts, timeline.cuts), "bands")
 
     outside = middle.groupBy(*_SLICE_KEY).agg(*named(below="min(below)", above="min(earlier - below - held)"))

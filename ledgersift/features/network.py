@@ -2,45 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.clock import month_start
-from ledgersift.functions.columns import named, present
+from ledgersift.functions.columns import derive, named, present, union_all
 from ledgersift.operators.slices import Sliced
+from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.sources.tables import once_each
 
 NO_DEVICE = "N/A"
 SKETCH_BITS = 12
 
-# For each column, the account figure that follows from how often the account uses each of its values.
+# For each column: the account figure that follows from how often the account ``uses`` each ``value``, and
+# what it is for an account without any value.
 _PROFILE = {
-    "merchant": {"acct_merchant_diversity": "count_if(kind = 'merchant')"},
-    "ip_country": {"acct_ip_diversity": "count_if(kind = 'ip_country')"},
-    "device_id": {"acct_primary_device": "min(IF(kind = 'device_id', struct(-uses, value), NULL)).value"},
+    "merchant": ("acct_merchant_diversity", "count(value)", "0"),
+    "ip_country": ("acct_ip_diversity", "count(value)", "0"),
+    "device_id": ("acct_primary_device", "min(struct(-uses, value)).value", f"'{NO_DEVICE}'"),
 }
-_WITHOUT_VALUES = {"acct_merchant_diversity": "0", "acct_ip_diversity": "0", "acct_primary_device": f"'{NO_DEVICE}'"}
 
 
-def _value_uses(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
-    """How often each key uses each non-null value, for several kinds of value in one aggregation."""
-    pairs = ", ".join(f"struct('{kind}' AS kind, {value} AS value)" for kind, value in values.items())
-    stacked = rows.selectExpr(*keys, f"inline(array({pairs}))").where("value IS NOT NULL")
-    return stacked.groupBy(*keys, "kind", "value").agg(*named(uses="count(*)"))
+def account_profile(rows: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Each account's number of merchants and of IP countries, and its most used device (the smallest on a tie).
 
+    Each figure is given if ``rows`` has its column. Every row counts.
+    """
+    parts = {}
+    for column in present(rows, *_PROFILE):
+        name, figure, _ = _PROFILE[column]
+        uses = rows.groupBy(*keys, *named(value=column)).agg(*named(uses=f"count({column})"))
+        parts[name] = uses.groupBy(*keys).agg(*named(**{name: figure}))
+    return union_all(*parts.values()).groupBy(*keys).agg(*named(**{name: f"max({name})" for name in parts}))
 
-def with_account_profile(timeline: Sliced) -> Sliced:
-    """Add the account's number of merchants and of IP countries, and its most used device.
 
-    Each is added if the timeline has its column. A tie between devices goes to the smallest.
-    """
-    keys, columns = timeline.cuts.keys, present(timeline.base, *_PROFILE)
-    figures = {name: formula for column in columns for name, formula in _PROFILE[column].items()}
-    profile = _value_uses(timeline.base, keys, dict(zip(columns, columns))).groupBy(*keys).agg(*named(**figures))
-    return timeline.attach(profile).derive(
-        **{name: f"IF(account_id IS NULL, NULL, coalesce({name}, {_WITHOUT_VALUES[name]}))" for name in figures}
-    )
+def with_account_profile(timeline: Sliced, profile: DataFrame | None = None) -> Sliced:
+    """Add the ``account_profile``: a stored one, or else that of the timeline's own rows."""
+    profile = account_profile(timeline.base, timeline.cuts.keys) if profile is None else profile
+    defaults = {name: default for name, _, default in _PROFILE.values() if name in profile.columns}
+    return timeline.attach(derive(profile, **{name: f"coalesce({name}, {default})" for name, default in defaults.items()}))
 
 
 def with_merchant_use(timeline: Sliced) -> Sliced:
@@ -60,8 +61,12 @@ def account_entropy(transactions: DataFrame) -> DataFrame:
         total, weighted = (f"sum({term}) FILTER (WHERE kind = '{kind}')" for term in ("uses", "uses * log2(uses)"))
         return f"IF(count_if(kind = '{kind}') = 1, 0D, log2({total}) - {weighted} / {total})"
 
+    pairs = ", ".join(f"struct('{kind}' AS kind, {value} AS value)" for kind, value in {"any": "''", **values}.items())
     return (
-        _value_uses(rows, ["account_id"], {"any": "''", **values})
+        rows.selectExpr("account_id", f"inline(array({pairs}))")
+        .where("value IS NOT NULL")
+        .groupBy("account_id", "kind", "value")
+        .agg(*named(uses="count(*)"))
         .groupBy("account_id")
         .agg(
             *named(transactions="sum(uses) FILTER (WHERE kind = 'any')"),

@@ -18,12 +18,12 @@ from ledgersift.features.codes import fit_dictionaries, with_codes
 from ledgersift.features.compliance import with_compliance_flags
 from ledgersift.features.device import DEVICE_SWITCH, with_device_flags
 from ledgersift.features.groups import with_groups
-from ledgersift.features.network import with_account_profile, with_merchant_use
+from ledgersift.features.network import account_profile, with_account_profile, with_merchant_use
 from ledgersift.features.temporal import with_temporal_features
 from ledgersift.features.velocity import AMOUNT_HOURS, COUNT_HOURS, amounts_spent, transaction_counts, with_daily_rank
 from ledgersift.functions.columns import require_columns
 from ledgersift.operators.slices import Sliced
-from ledgersift.operators.timeline import account_timeline
+from ledgersift.operators.timeline import timeline_of
 from ledgersift.session import in_parallel
 from ledgersift.sources.scratch import materialise
 
@@ -91,12 +91,11 @@ class Features(NamedTuple):
     dictionaries: DataFrame
 
 
-def account_features(timeline: Sliced, limits: ComplianceLimits) -> DataFrame:
+def account_features(timeline: Sliced, limits: ComplianceLimits, profile: DataFrame | None = None) -> DataFrame:
     """Every feature that depends on one account only."""
     groups = HISTORY, RECENT_AMOUNTS, transaction_counts(*COUNT_HOURS), amounts_spent(*AMOUNT_HOURS), DEVICE_SWITCH
-    timeline = with_groups(timeline, *groups)
-    for step in (with_account_zscore, with_account_profile, with_device_flags, with_daily_rank, with_merchant_use):
-        timeline = step(timeline)
+    timeline = with_account_profile(with_account_zscore(with_groups(timeline, *groups)), profile)
+    timeline = with_merchant_use(with_daily_rank(with_device_flags(timeline)))
     return with_compliance_flags(with_temporal_features(timeline.result()), limits)
 
 
@@ -109,14 +108,16 @@ def build_features(
     lazy: features that are not selected from them are never computed.
     """
     require_columns(transactions, *INPUT_COLUMNS)
-    timeline, categories, codes = in_parallel(
+    unique = materialise(transactions.distinct(), "transactions")
+    timeline, profile, categories, codes = in_parallel(
         transactions.sparkSession,
-        lambda: account_timeline(transactions, *transactions.columns),
-        lambda: fit_category_statistics(transactions),
-        lambda: materialise(fit_dictionaries(transactions), "codes") if dictionaries is None else dictionaries,
+        lambda: timeline_of(unique),
+        lambda: materialise(account_profile(unique), "profiles"),
+        lambda: fit_category_statistics(unique),
+        lambda: materialise(fit_dictionaries(unique), "codes") if dictionaries is None else dictionaries,
     )
-    rows = with_category_zscore(account_features(timeline, limits), categories, like=transactions)
-    return Features(with_codes(rows, codes, like=transactions), codes)
+    rows = with_category_zscore(account_features(timeline, limits, profile), categories, like=unique)
+    return Features(with_codes(rows, codes, like=unique), codes)
 
 
 def model_input(features: DataFrame, *keep: str) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.clock import day_name, epoch_seconds, is_night
 from ledgersift.functions.columns import derive, double, flag
-from ledgersift.functions.stats import NEGLIGIBLE
 
 
 def _on_circle(function: Callable[[float], float], position: str, period: int) -> str:
     """A coordinate of a position on a cycle, which puts 23:00 next to midnight and Sunday next to Monday."""
-    values = (function(math.tau * step / period) for step in range(period))
-    return f"array({', '.join(double(0 if abs(value) < NEGLIGIBLE else value) for value in values)})[{position}]"
+    # Rounding makes coordinates that are equal in theory, such as the sines of 30° and 150°, equal in fact.
+    values = (round(function(math.tau * step / period), 13) + 0.0 for step in range(period))
+    return f"array({', '.join(map(double, values))})[{position}]"
 
 
 def with_temporal_features(rows: DataFrame) -> DataFrame:

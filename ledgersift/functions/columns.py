@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def union_all(*parts: DataFrame) -> DataFrame:
+    """All rows of all parts, by column name. A column that a part lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 def flag(condition: str) -> str:
     """1 where the condition holds; 0 where it is false or unknown."""
     return f"IF({condition}, 1, 0)"

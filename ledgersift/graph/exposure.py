@@ -8,6 +8,7 @@ network needs about half the steps of plain iteration (Young, 1954).
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -35,7 +36,7 @@ def network_risk(transactions: DataFrame) -> DataFrame:
         node, neighbour = _SIDES[side]
         links = slice_by(edges.selectExpr(f"{node} AS node", f"{neighbour} AS neighbour", "weight"), ["neighbour"], ["node"])
         # Partitioned once for all joins, so that each step moves only the risks.
-        return Sliced(links.cuts, links.base, links.rows.repartition(*links.cuts.partition).persist())
+        return replace(links, rows=links.rows.repartition(*links.cuts.partition).persist())
 
     into_accounts, into_merchants, nodes = in_parallel(
         edges.sparkSession, lambda: links_into("account"), lambda: links_into("merchant"), lambda: _nodes(edges)

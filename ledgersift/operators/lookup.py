@@ -9,16 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import Tuning
 from ledgersift.operators.slices import Cuts
+from ledgersift.session import estimated_bytes
 
 SALT = "_salt"
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Check the optimizer's size of a table: that of its files, and very large where it is unknown."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= Tuning.BROADCAST_BYTES.of(table.sparkSession)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -31,8 +26,7 @@ def lookup(
     A small table is broadcast. Otherwise the join is shuffled, with the frequent keys salted by ranges
     of ``row_id``. They are found from ``like`` if given: rows with the same keys that are cheaper to scan.
     """
-    if fits_broadcast(table):
+    if estimated_bytes(table) <= Tuning.BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(on), "left")
     cuts = Cuts.measure(rows if like is None else like, on, row_id)
-    salted = cuts.assign(rows, name=SALT).select(*rows.columns, SALT)
-    return salted.join(cuts.to_every_slice(table, name=SALT), [SALT, *on], "left").drop(SALT)
+    return cuts.assign(rows, name=SALT).join(cuts.to_every_slice(table, SALT), [SALT, *on], "left").drop(SALT)

@@ -197,16 +197,15 @@ def _lists(owners: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
 def _search_region(
     asked: pa.Table, radius: np.ndarray, points: pa.Table, k: int, reach: float
 ) -> tuple[pa.Table, np.ndarray]:
-    """The neighbours that one region offers each query, and the distance to the k-th (else infinity)."""
+    """The neighbours that one region offers each query, and a radius that holds ``k`` (else infinity)."""
     points = points.sort_by("id")
     query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
     if asked.num_rows and points.num_rows:
         query, point, distance = voronoi.nearest(to_matrix(asked["point"]), radius, to_matrix(points["point"]), k, reach)
-    counts = np.bincount(query, minlength=asked.num_rows)
-    kth = np.full(asked.num_rows, np.inf)
-    kth[counts == k] = distance[np.cumsum(counts)[counts == k] - 1]
+    farthest = np.where(np.bincount(query, minlength=asked.num_rows) >= k, 0, np.inf)
+    np.maximum.at(farthest, query, distance)
     entries = pa.StructArray.from_arrays([pa.array(distance), single(points["id"]).take(point)], ["distance", "id"])
-    return pa.table({"id": asked["id"], "neighbours": _lists(query, asked.num_rows, entries)}), kth
+    return pa.table({"id": asked["id"], "neighbours": _lists(query, asked.num_rows, entries)}), farthest
 
 
 def _other_regions(tree: PivotTree, asked: pa.Table, margin: np.ndarray) -> pa.ListArray:

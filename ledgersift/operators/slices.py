@@ -19,18 +19,21 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import Tuning
 from ledgersift.functions.columns import derive, named
-from ledgersift.session import parallelism
+from ledgersift.session import estimated_bytes, parallelism
 
 SLICE = "_slice"
-IS_CUT = "_is_cut"
+# The first order value at which a row's slice and the next one begin; null at either end of the key.
+SLICE_START, NEXT_SLICE_START = "_slice_start", "_next_slice_start"
 
 # Slices grow beyond their usual size rather than exceed this number. That bounds every table that is
 # broadcast here, as each has one row per slice or per cut key.
 MAX_SLICES = 250_000
-SLICES_PER_CORE = 4
+SLICES_PER_CORE = 8
 SAMPLES_PER_SLICE = 128
 # Every slice but a key's last holds at least this many rows, whatever the settings.
 FEWEST_ROWS = 8
+# Distinct rows hardly compress below this, so a table of few enough bytes need not even be counted.
+FEWEST_BYTES_PER_ROW = 8
 
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -42,7 +45,7 @@ def over(partition: Sequence[str], order: Sequence[str], frame: str = "") -> str
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the large keys are cut.
+    """Where the large keys are cut. False if none is.
 
     ``order`` must identify a row within its key. ``points`` has one row per cut key, with the sorted
     array ``_cuts`` of the positions at which its second, third, ... slice begins; ``most`` is the
@@ -60,17 +63,17 @@ class Cuts:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None) -> Cuts:
         """Find the cuts from a hashed sample. ``rows`` is scanned twice and may hold repeated rows."""
-        spark, total = rows.sparkSession, rows.count()
-        balanced = max(total // (SLICES_PER_CORE * parallelism(spark)), Tuning.MIN_SLICE_ROWS.of(spark))
-        slice_rows = max(min(balanced, max_rows or Tuning.MAX_SLICE_ROWS.of(spark)), total // MAX_SLICES, FEWEST_ROWS)
-        uncut = cls(keys, order)
-        if total <= slice_rows:
+        spark, uncut = rows.sparkSession, cls(keys, order)
+        largest = max_rows or Tuning.MAX_SLICE_ROWS.of(spark)
+        smallest = max(min(Tuning.MIN_SLICE_ROWS.of(spark), largest), FEWEST_ROWS)
+        if estimated_bytes(rows) <= smallest * FEWEST_BYTES_PER_ROW or (total := rows.count()) <= smallest:
             return uncut
 
+        slice_rows = max(min(total // (SLICES_PER_CORE * parallelism(spark)), largest), smallest, total // MAX_SLICES)
         stride = max(slice_rows // SAMPLES_PER_SLICE, 1)
         points = (
             rows.where(f"{uncut.has_key} AND pmod(xxhash64({', '.join(order)}), {stride}) = 0")
-            .select(*keys, *order)
+            .selectExpr(*keys, *order)
             .distinct()
             .withColumn("_place", F.expr(f"row_number() {over(keys, order)} - 1"))
             .where(f"_place > 0 AND _place % {slice_rows // stride} = 0")
@@ -93,48 +96,67 @@ class Cuts:
 
     def assign(self, rows: DataFrame, position: Mapping[str, str] | None = None, name: str = SLICE) -> DataFrame:
         """Add the slice in which each row lies, or would lie with the order values in ``position``."""
-        located = derive(rows, _number="0", **{IS_CUT: "false"})
-        if self:
-            fields = ", ".join(f"{(position or {}).get(column, column)} AS {column}" for column in self.order)
-            located = derive(self._with_points(located), _at=f"struct({fields})", **{IS_CUT: "_cuts IS NOT NULL"})
-            # A binary search, unrolled so that it stays in generated code.
-            for bit in reversed(range(self.most.bit_length())):
-                probe = f"_number + {1 << bit}"
-                located = derive(located, _number=f"IF(get(_cuts, {probe} - 1) <= _at, {probe}, _number)")
-        slice_id = f"IF({self.has_key}, {self._slice_id('_number')}, xxhash64({', '.join(self.order)}))"
-        return derive(located, **{name: slice_id}).drop("_number", "_at", "_cuts")
+        if not self:
+            return derive(rows, **{name: self._row_slice("0")})
+        return derive(self._search(rows, position or {}), **{name: self._row_slice("_number")}).drop("_number", "_cuts")
+
+    def assign_with_edges(self, rows: DataFrame) -> DataFrame:
+        """Like ``assign``; if there are cuts, it also adds where the row's slice and the next one begin."""
+        if not self:
+            return self.assign(rows)
+        first = self.order[0]
+        edges = {SLICE_START: f"get(_cuts, _number - 1).{first}", NEXT_SLICE_START: f"get(_cuts, _number).{first}"}
+        return derive(self._search(rows, {}), **{SLICE: self._row_slice("_number")}, **edges).drop("_number", "_cuts")
 
     def to_every_slice(self, table: DataFrame, name: str = SLICE) -> DataFrame:
         """Repeat the row of each key for all slices of that key."""
-        if not self:
-            return derive(table, **{name: self._slice_id("0")})
-        numbered = derive(self._with_points(table), _number="explode(sequence(0, coalesce(array_size(_cuts), 0)))")
-        return derive(numbered, **{name: self._slice_id("_number")}).drop("_number", "_cuts")
+        others = [f"`{column}`" for column in table.columns if column not in self.keys]
+        table, last = (self._with_points(table), "coalesce(array_size(_cuts), 0)") if self else (table, "0")
+        # The keys pass through the generator, so a join cannot push null checks on them into ``table``. That
+        # would keep Spark from reusing any shuffle that the table shares with the other side.
+        copies = f"transform(sequence(0, {last}), _n -> struct({', '.join(self.keys)}, {self._slice('_n')} AS {name}))"
+        return table.selectExpr(*others, f"inline({copies})")
+
+    def cut_keys_only(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self.points.drop("_cuts")), list(self.keys), "left_semi")
 
     def _with_points(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.points), list(self.keys), "left")
 
-    def _slice_id(self, number: str) -> str:
+    def _search(self, rows: DataFrame, position: Mapping[str, str]) -> DataFrame:
+        """Count the cuts up to each row by binary search, unrolled so that it stays in generated code."""
+        fields = ", ".join(f"{position.get(column, column)} AS {column}" for column in self.order)
+        rows = derive(self._with_points(rows), _at=f"struct({fields})", _number="0")
+        for bit in reversed(range(self.most.bit_length())):
+            probe = f"_number + {1 << bit}"
+            rows = derive(rows, _number=f"IF(get(_cuts, {probe} - 1) <= _at, {probe}, _number)")
+        return rows.drop("_at")
+
+    def _slice(self, number: str) -> str:
         """Consecutive within a key. It leads with the key's hash, so sorts seldom have to compare text."""
         return f"shiftleft(BIGINT(hash({', '.join(self.keys)})), 31) + {number}"
 
+    def _row_slice(self, number: str) -> str:
+        return f"IF({self.has_key}, {self._slice(number)}, xxhash64({', '.join(self.order)}))"
+
 
 @dataclass(frozen=True)
 class Sliced:
     """Rows with their slices. Each method adds columns to ``rows``; all share one shuffle by slice.
 
-    Figures that pass between slices are aggregated from ``base``, the rows before any window, so the
-    expressions given to the methods may use its columns only.
+    ``base`` is the rows before any window, and ``cut_rows`` its part that belongs to cut keys. What
+    passes between slices is aggregated from that, so expressions may use the columns of ``base`` only.
     """
 
     cuts: Cuts
     base: DataFrame
+    cut_rows: DataFrame | None
     rows: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, cuts: Cuts) -> Sliced:
-        base = cuts.assign(rows)
-        return cls(cuts, base, base)
+        base = cuts.assign_with_edges(rows)
+        return cls(cuts, base, cuts.assign_with_edges(cuts.cut_keys_only(rows)) if cuts else None, base)
 
     def derive(self, **expressions: str) -> Sliced:
         return replace(self, rows=derive(self.rows, **expressions))
@@ -143,6 +165,18 @@ class Sliced:
         """Left-join a table that has one row per key. The slices salt the join."""
         return replace(self, rows=self.rows.join(self.cuts.to_every_slice(table), self.cuts.partition, "left"))
 
+    def with_totals(self, **aggregates: str) -> Sliced:
+        """Add aggregates over all rows of the key. Each must have a state of fixed size, like ``avg``."""
+        cuts = self.cuts
+        whole = over(cuts.partition, cuts.order, WHOLE)
+        local = self.derive(**{name: f"IF({cuts.has_key}, {sql} {whole}, NULL)" for name, sql in aggregates.items()})
+        if not cuts:
+            return local
+        across = {f"_all{name}": sql for name, sql in aggregates.items()}
+        totals = F.broadcast(self.cut_rows.groupBy(*cuts.keys).agg(*named(**across)))
+        merged = {name: f"coalesce(_all{name}, {name})" for name in aggregates}
+        return replace(self, rows=derive(local.rows.join(totals, list(cuts.keys), "left"), **merged).drop(*across))
+
     def with_running_sums(self, within: Sequence[str] = (), **values: str) -> Sliced:
         """Add ``<name>_before``, the sum over the key's earlier rows, and ``<name>_total``, over all of them.
 
@@ -161,14 +195,12 @@ class Sliced:
         if not cuts:
             return replace(self, rows=rows)
 
-        per_slice = self.base.where(IS_CUT).groupBy(partition)
         across = {
-            f"_{name}_{part}": f"sum({name}) {over([*cuts.keys, *within], [SLICE], frame)}"
-            for name in values
+            f"_{name}_{part}": f"sum(sum({value})) {over([*cuts.keys, *within], [SLICE], frame)}"
+            for name, value in values.items()
             for part, frame in frames.items()
         }
-        carried = per_slice.agg(*named(**{name: f"sum({value})" for name, value in values.items()}))
-        carried = carried.select(*partition, *named(**across))
+        carried = self.cut_rows.groupBy(partition).agg(*named(**across))
         merged = derive(
             rows.join(carried if within else F.broadcast(carried), partition, "left"),
             **{f"{name}_before": f"{name}_before + coalesce(_{name}_before, 0)" for name in values},

@@ -8,17 +8,17 @@ at the far edge of each window, and the last rows of the previous slice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.clock import epoch_seconds
-from ledgersift.functions.columns import derive, named
+from ledgersift.functions.columns import derive, named, union_all
 from ledgersift.functions.money import pence
-from ledgersift.operators.slices import BEFORE, IS_CUT, SLICE, Cuts, Sliced, over
+from ledgersift.operators.slices import BEFORE, NEXT_SLICE_START, SLICE, SLICE_START, Cuts, Sliced, over
+from ledgersift.sources.scratch import materialise
 from ledgersift.sources.tables import once_each
 
 SECOND = "ts_unix"
@@ -26,8 +26,9 @@ PENCE = "_pence"
 ACCOUNT = ("account_id",)
 TIME_ORDER = (SECOND, "txn_ts", "transaction_id")
 
-_BEFORE_ALL_SECONDS = -(2**62)
-_OWN, _BORROWED, _TOTALS = range(3)
+_BEFORE_ALL_SECONDS = f"{-(2**62)}L"
+# A slice holds its own rows, rows that precede them all, and totals that fall due in between.
+_OWN, _PREFIX, _FALLING_DUE = "0", "1", "2"
 
 
 class Earlier(NamedTuple):
@@ -48,7 +49,7 @@ class Older(NamedTuple):
 
 
 class Recent(NamedTuple):
-    """Any aggregate over the last few earlier rows: ``slices.FEWEST_ROWS`` at most."""
+    """An aggregate of a column over the last few earlier rows: ``slices.FEWEST_ROWS`` at most."""
 
     aggregate: str
     rows: int
@@ -62,14 +63,16 @@ def with_clock(rows: DataFrame) -> DataFrame:
     return derive(rows, **{SECOND: epoch_seconds(), "txn_date": "DATE(txn_ts)", PENCE: pence()})
 
 
-def account_cuts(transactions: DataFrame) -> Cuts:
-    return Cuts.measure(derive(transactions, **{SECOND: epoch_seconds()}), ACCOUNT, TIME_ORDER)
+def timeline_of(rows: DataFrame, like: DataFrame | None = None) -> Sliced:
+    """Slice rows that are unique by id. Large accounts are found from ``like`` if that is cheaper to scan."""
+    cuts = Cuts.measure(with_clock(rows if like is None else like), ACCOUNT, TIME_ORDER)
+    timeline = Sliced.of(with_clock(rows), cuts)
+    return replace(timeline, cut_rows=materialise(timeline.cut_rows, "large-accounts")) if cuts else timeline
 
 
 def account_timeline(transactions: DataFrame, *columns: str) -> Sliced:
     """Each transaction once, with account, time, amount and ``columns``, ordered by time and then id."""
-    rows = once_each(transactions, "account_id", "txn_ts", "amount_gbp", *columns)
-    return Sliced.of(with_clock(rows), account_cuts(transactions))
+    return timeline_of(once_each(transactions, "account_id", "txn_ts", "amount_gbp", *columns), like=transactions)
 
 
 def look_back(timeline: Sliced, measures: Mapping[str, Measure]) -> Sliced:
@@ -80,70 +83,71 @@ def look_back(timeline: Sliced, measures: Mapping[str, Measure]) -> Sliced:
         for kind in (Earlier, Older, Recent)
     )
 
-    def own(figure: str) -> str:
-        return f"IF({cuts.has_key}, {figure}, NULL)"
+    def own(aggregate: str, order: Sequence[str], frame: str) -> str:
+        return f"IF({cuts.has_key}, {aggregate} {over(cuts.partition, order, frame)}, NULL)"
 
-    def older_than(seconds: int) -> str:
-        return over(cuts.partition, [SECOND], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING")
-
-    def previous(count: int) -> str:
-        return over(cuts.partition, cuts.order, f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING")
+    by_clock = {
+        name: own(f"sum({name})", [SECOND], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING")
+        for name, (_, seconds) in older.items()
+    }
+    by_order = {name: own(f"{combine}({name})", cuts.order, BEFORE) for name, (_, combine) in earlier.items()}
+    by_order |= {
+        name: own(aggregate, cuts.order, f"ROWS BETWEEN {count} PRECEDING AND 1 PRECEDING")
+        for name, (aggregate, count) in recent.items()
+    }
 
-    rows = derive(timeline.base, _kind=str(_OWN), **{name: m.value for name, m in (earlier | older).items()})
+    values = {name: measure.value for name, measure in (earlier | older).items()}
+    rows = derive(timeline.base, _kind=_OWN, **values)
     if cuts:
-        rows = _with_context(rows, cuts, earlier, older, max((m.rows for m in recent.values()), default=0))
-
-    all_before = over(cuts.partition, cuts.order, BEFORE)
-    rows = derive(rows, **{name: own(f"{m.combine}({name}) {all_before}") for name, m in earlier.items()})
-    sums = {name: own(f"sum({name}) {older_than(m.seconds)}") for name, m in older.items()}
-    rows = derive(rows, **{name: f"coalesce({total}, 0)" for name, total in sums.items()})
-    rows = rows.where(f"_kind != {_TOTALS}")
-    rows = derive(rows, **{name: own(f"{m.aggregate} {previous(m.rows)}") for name, m in recent.items()})
+        context = _context(derive(timeline.cut_rows, **values), cuts, earlier, older, recent)
+        rows = union_all(_due_in_own_slice(rows, older), *context).drop(SLICE_START, NEXT_SLICE_START)
+    rows = rows.repartition(*cuts.partition).sortWithinPartitions(*cuts.partition, *cuts.order)
+    rows = derive(rows, **{name: f"coalesce({total}, 0)" for name, total in by_clock.items()})
+    rows = derive(rows.where(f"_kind != {_FALLING_DUE}"), **by_order)
     return replace(timeline, rows=rows.where(f"_kind = {_OWN}").drop("_kind"))
 
 
-def _with_context(
-    rows: DataFrame, cuts: Cuts, earlier: Mapping[str, Earlier], older: Mapping[str, Older], overlap: int
-) -> DataFrame:
-    """Add the rows that stand in, within each slice of a cut key, for all the slices before it."""
-    # A cut key's own rows feed no ``Older`` sum: its per-second totals do, in the slice where they fall due.
-    parts = [derive(rows, **{name: f"IF({IS_CUT}, NULL, {name})" for name in older})]
-    cut_rows = rows.where(IS_CUT)
-    contributions = cut_rows.select(*cuts.partition, *earlier)
+def _stays(measure: Older) -> str:
+    """Whether a row becomes old enough for the measure within its own slice."""
+    due = f"{SECOND} + {measure.seconds + 1}"
+    return f"({due} > {SLICE_START} AND {due} <= {NEXT_SLICE_START}) IS NOT FALSE"
+
+
+def _due_in_own_slice(rows: DataFrame, older: Mapping[str, Older]) -> DataFrame:
+    return derive(rows, **{name: f"IF({_stays(measure)}, {name}, NULL)" for name, measure in older.items()})
+
+
+def _context(
+    cut_rows: DataFrame,
+    cuts: Cuts,
+    earlier: Mapping[str, Earlier],
+    older: Mapping[str, Older],
+    recent: Mapping[str, Recent],
+) -> Iterator[DataFrame]:
+    """The rows that stand in, within each slice of a cut key, for its other slices."""
+    received = _due_in_own_slice(cut_rows, older).select(*cuts.partition, *earlier, *older)
     if older:
-        due = _totals_falling_due(cut_rows, cuts, older)
-        contributions = contributions.unionByName(due, allowMissingColumns=True)
-        parts.append(due)
+        due = _falling_due_elsewhere(cut_rows, cuts, older)
+        received = union_all(received, due)
+        yield due
     if earlier or older:
         combine = {name: measure.combine for name, measure in earlier.items()} | dict.fromkeys(older, "sum")
-        parts.append(_opening_totals(contributions, cuts, combine))
-    if overlap:
+        so_far = {name: f"{f}({f}({name})) {over(cuts.keys, [SLICE], BEFORE)}" for name, f in combine.items()}
+        yield received.groupBy(cuts.partition).agg(*named(_kind=_PREFIX, **{SECOND: _BEFORE_ALL_SECONDS}, **so_far))
+    if recent:
         newest_first = over(cuts.partition, [f"{column} DESC" for column in cuts.order])
-        tails = derive(cut_rows, _place=f"row_number() {newest_first}").where(f"_place <= {overlap}")
-        parts.append(derive(tails.drop("_place", *earlier, *older), _kind=str(_BORROWED), **{SLICE: f"{SLICE} + 1"}))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _totals_falling_due(cut_rows: DataFrame, cuts: Cuts, older: Mapping[str, Older]) -> DataFrame:
-    """Each second's totals, once per window length, in the slice where they become that old."""
-    lags = sorted({measure.seconds for measure in older.values()})
-    seconds = cut_rows.groupBy(*cuts.keys, SECOND).agg(*named(**{name: f"sum({name})" for name in older}))
-    start_of_second = {
-        field.name: f"CAST(NULL AS {field.dataType.simpleString()})"
-        for field in cut_rows.schema
-        if field.name in cuts.order and field.name != SECOND
-    }
-    lagged = derive(seconds, _lag=f"explode(array({', '.join(map(str, lags))}))", **start_of_second)
-    return cuts.assign(lagged, position={SECOND: f"{SECOND} + _lag + 1"}).select(
-        *cuts.partition,
-        SECOND,
-        *named(_kind=str(_TOTALS), **{name: f"IF(_lag = {m.seconds}, {name}, NULL)" for name, m in older.items()}),
-    )
-
-
-def _opening_totals(contributions: DataFrame, cuts: Cuts, combine: Mapping[str, str]) -> DataFrame:
-    """One row at the very start of each slice, with all that the slices before it received."""
-    totals = {name: f"{function}({name})" for name, function in combine.items()}
-    carried = {name: f"{total} {over(cuts.keys, [SLICE], BEFORE)}" for name, total in totals.items()}
-    per_slice = contributions.groupBy(cuts.partition).agg(*named(**totals))
-    return derive(per_slice, _kind=str(_TOTALS), **{SECOND: f"{_BEFORE_ALL_SECONDS}L"}, **carried)
+        tails = derive(cut_rows, _place=f"row_number() {newest_first}")
+        tails = tails.where(f"_place <= {max(measure.rows for measure in recent.values())}")
+        yield derive(tails.drop("_place", *earlier, *older), _kind=_PREFIX, **{SLICE: f"{SLICE} + 1"})
+
+
+def _falling_due_elsewhere(cut_rows: DataFrame, cuts: Cuts, older: Mapping[str, Older]) -> DataFrame:
+    """Totals per second and window length, each in the slice where that second becomes so old."""
+    leaving = {name: f"sum(IF({_stays(measure)}, NULL, {name}))" for name, measure in older.items()}
+    seconds = cut_rows.where(f"NOT ({' AND '.join(map(_stays, older.values()))})").groupBy(*cuts.keys, SECOND)
+    start_of_second = {name: f"CAST(NULL AS {kind})" for name, kind in cut_rows.dtypes if name in cuts.order[1:]}
+    lags = ", ".join(map(str, sorted({measure.seconds for measure in older.values()})))
+    lagged = derive(seconds.agg(*named(**leaving)), _lag=f"explode(array({lags}))", **start_of_second)
+    lagged = derive(lagged, **{name: f"IF(_lag = {measure.seconds}, {name}, NULL)" for name, measure in older.items()})
+    placed = cuts.assign(lagged.dropna("all", subset=list(older)), position={SECOND: f"{SECOND} + _lag + 1"})
+    return placed.selectExpr(*cuts.partition, SECOND, *older, f"{_FALLING_DUE} AS _kind")

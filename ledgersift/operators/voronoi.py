@@ -93,10 +93,10 @@ class _Cell:
 def nearest(
     queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to ``k`` nearest points within each query's radius, which may be infinite.
+    """The ``k`` nearest points within each query's radius, which may be infinite, and any that tie with the last.
 
-    Returns query positions, point positions and distances, ordered by query, distance and point. Cells
-    are searched if their border is within ``reach`` times the radius; a reach of 1 misses nothing.
+    Returns query positions (ascending), point positions and distances. Cells are searched if their border
+    is within ``reach`` times the radius; a reach of 1 misses nothing.
     """
     pivots = fit_pivots(points, -(-len(points) // CELL_ROWS))
     cells = {number: _Cell(points, positions) for number, positions in members(closest(points, pivots))}
@@ -104,21 +104,37 @@ def nearest(
     found = []
     for part in blocks(len(queries), max(len(pivots), CELL_ROWS // 4)):
         block, bound = queries[part], radius[part].copy()
-        borders = border_distances(block, pivots)
         unbounded = np.flatnonzero(np.isinf(bound))
         if large and len(unbounded):
             for at, rows in members(closest(block[unbounded], pivots[large])):
                 bound[unbounded[rows]] = cells[large[at]].radius_holding(block[unbounded[rows]], k)
 
-        wanted = np.ascontiguousarray((borders <= reach * bound[:, None]).T)
+        wanted = np.ascontiguousarray((border_distances(block, pivots) <= reach * bound[:, None]).T)
         pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         for number, cell in cells.items():
             if len(rows := np.flatnonzero(wanted[number])):
                 at, point = cell.screen(block[rows], bound[rows])
-                pairs.append((rows[at], point, np.sqrt(_norms(block[rows[at]] - points[point]))))
+                pairs.append((rows[at], point, _distances(block, rows[at], points, point)))
         query, point, distance = map(np.concatenate, zip(*pairs))
-        order = np.lexsort((point, distance, query))
-        ordered = query[order]
-        best = order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < k]
+        best = _shortest(query, distance, k)
         found.append((query[best] + part.start, point[best], distance[best]))
     return tuple(map(np.concatenate, zip(*found)))
+
+
+def _distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """Distances of pairs from their differences, in full precision, and in pieces that fit the CPU cache."""
+    squares = np.empty(len(query))
+    for start in range(0, len(query), CELL_ROWS):
+        piece = slice(start, start + CELL_ROWS)
+        squares[piece] = _norms(queries.take(query[piece], axis=0) - points.take(point[piece], axis=0))
+    return np.sqrt(squares)
+
+
+def _shortest(query: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
+    """The pairs, by query, that are no longer than their query's k-th shortest in single precision."""
+    # The bits of a non-negative float sort like the float, so one plain integer sort orders all pairs.
+    keys = query << 32 | distance.astype(np.float32).view(np.int32)
+    counts = np.bincount(query)
+    kth = np.sort(keys)[np.cumsum(counts) - counts + np.minimum(counts, k) - 1]
+    kept = np.flatnonzero(keys <= kth[query])
+    return kept[np.argsort(query[kept].astype(np.min_scalar_type(len(counts))), kind="stable")]

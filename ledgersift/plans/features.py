@@ -57,7 +57,7 @@ def category_amount_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each amount is for its merchant category."""
     ledger = read_ledger(spark, data_dir)
     rows = once_each(ledger, "category", "amount_gbp")
-    scored = behaviour.with_category_zscore(rows, behaviour.fit_category_statistics(ledger), like=ledger)
+    scored = behaviour.with_category_zscore(rows, behaviour.fit_category_statistics(rows), like=ledger)
     return scored.select("transaction_id", "category", "category_mean", "category_std", "cat_amount_zscore")
 
 

@@ -7,8 +7,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.columns import derive
-from ledgersift.plans.ensemble import ledger_registry
-from ledgersift.plans.workspace import output_path
+from ledgersift.plans.workspace import ledger_registry, output_path
 from ledgersift.service.requests import IS_ACCEPTED, conform, refused, validate
 from ledgersift.service.responses import envelopes, write_responses
 from ledgersift.service.scoring import score_as_batches

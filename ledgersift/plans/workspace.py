@@ -11,9 +11,11 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from ledgersift.detectors.registry import ModelRegistry
+from ledgersift.run import RunPaths
 from ledgersift.sources import files
 from ledgersift.sources.scratch import application_folder, scratch_folder
-from ledgersift.sources.tables import LEDGER, table_path
+from ledgersift.sources.tables import LEDGER, read_ledger, table_path
 
 WORKSPACE_SETTING = "spark.ledgersift.workspace"
 
@@ -36,3 +38,13 @@ def state_path(spark: SparkSession, name: str) -> str:
     """The place of a job that carries state. It resumes in a workspace, and otherwise starts afresh."""
     workspace = spark.conf.get(WORKSPACE_SETTING, None)
     return f"{workspace}/{name}" if workspace else scratch_folder(spark, name)
+
+
+def run_paths(spark: SparkSession, data_dir: str) -> RunPaths:
+    """The model and outputs of the detection run over the whole ledger."""
+    return RunPaths.under(output_path(spark, data_dir, "detection"))
+
+
+def ledger_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    """The registry with the model of the whole ledger, which is fitted and saved first if there is none."""
+    return ModelRegistry(spark, run_paths(spark, data_dir).model).fit_if_absent(read_ledger(spark, data_dir))

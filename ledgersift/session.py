@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these; they only make the jobs faster.
 RECOMMENDED_CONF = {
@@ -33,6 +33,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of a table: that of its files, and very large where it is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(steps)) as pool:

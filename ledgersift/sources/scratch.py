@@ -61,12 +61,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
+def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of what ``path`` held, and return the written table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table."""
-    return store(rows, scratch_folder(rows.sparkSession, purpose))
+    """Compute ``rows`` once into a scratch table. Dictionary encoding is not worth its time there."""
+    return store(rows, scratch_folder(rows.sparkSession, purpose), **{"parquet.enable.dictionary": "false"})

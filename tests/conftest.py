@@ -3,8 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from ledgersift.config import Settings
+from ledgersift.detectors.ensemble import fit_ensemble
+from ledgersift.detectors.registry import ModelRegistry
 from ledgersift.session import build_session
 from ledgersift.sources.scratch import CHECKPOINT_SETTING
+from ledgersift.sources.tables import read_ledger
 from tests.made_up import write_awkward_tables
 from tests.support import STRAINED, spark_conf
 
@@ -40,3 +44,15 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def fitted(spark, small_dir):
+    return fit_ensemble(read_ledger(spark, small_dir), Settings(exact_neighbours=True))
+
+
+@pytest.fixture(scope="session")
+def registry(spark, fitted, tmp_path_factory):
+    saved = ModelRegistry(spark, str(tmp_path_factory.mktemp("model")))
+    saved.save(fitted)
+    return saved

@@ -1,5 +1,6 @@
 """Small tables for tests. All accounts, merchants, devices and payments here are made up."""
 
+import json
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -56,6 +57,18 @@ def message(number, transaction, minutes=0.0, **fields) -> dict:
     return {name: row[name] for name in TABLES["txn_feed"]}
 
 
+def item(**fields) -> dict:
+    """An item of a scoring request, with only the required fields unless more are given."""
+    return {"timestamp": "2024-05-01T10:00:00", "account_id": "ACC1", "merchant": "Shop", "amount": 25, **fields}
+
+
+def request(number, body, endpoint="batch") -> dict:
+    """A logged request. A list of items or an object is written as JSON; text or ``None`` is sent as it is."""
+    if isinstance(body, list | dict):
+        body = json.dumps({"transactions": body} if isinstance(body, list) else body)
+    return {"request_id": number, "received_at": START, "endpoint": endpoint, "body": body}
+
+
 def arrow_table(name, rows) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()}))
 
