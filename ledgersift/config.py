@@ -65,7 +65,7 @@ class Tuning(Enum):
 
     MIN_SLICE_ROWS = ("spark.ledgersift.minSliceRows", 32_768)
     MAX_SLICE_ROWS = ("spark.ledgersift.maxSliceRows", 2_000_000)
-    BROADCAST_BYTES = ("spark.ledgersift.broadcastBytes", 32 << 20)
+    BROADCAST_BYTES = ("spark.ledgersift.broadcastBytes", 64 << 20)
     MIN_REGION_ROWS = ("spark.ledgersift.minRegionRows", 2_048)
     MAX_REGION_ROWS = ("spark.ledgersift.maxRegionRows", 250_000)
     DELIVERY_BYTES_PER_CORE = ("spark.ledgersift.deliveryBytesPerCore", 16 << 20)

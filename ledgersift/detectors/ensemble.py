@@ -92,13 +92,17 @@ def detect(transactions: DataFrame, model: EnsembleModel | None = None, all_feat
     return _results(measured, factors, model, calibrations | lof_calibration)
 
 
-def with_ensemble_verdict(scored: DataFrame, settings: Settings, weights: Mapping[str, float] | None = None) -> DataFrame:
+def with_ensemble_verdict(
+    scored: DataFrame, settings: Settings, weights: Mapping[str, float] | None = None
+) -> DataFrame:
     """Add ``ensemble_score``, ``is_anomaly``, ``risk_level`` and ``alert_reason`` to detector scores and flags."""
     blended = derive(scored, ensemble_score=f"least({weighted_score(weights or settings.weights)}, 1D)")
     return derive(
         blended,
         is_anomaly=flag(f"ensemble_score >= {double(settings.score_threshold)}"),
-        risk_level=risk_level("ensemble_score", "flag_over_10k = 1", "flag_unknown_device = 1", settings.monotone_overrides),
+        risk_level=risk_level(
+            "ensemble_score", "flag_over_10k = 1", "flag_unknown_device = 1", settings.monotone_overrides
+        ),
         alert_reason=alert_reason(scored.columns),
     )
 

@@ -20,7 +20,7 @@ from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import group_numbers, to_matrix, whole_groups
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex
-from ledgersift.sources.scratch import materialise
+from ledgersift.sources.scratch import distil, materialise
 
 # Keeps the density of coinciding points finite.
 SMOOTHING = 1e-10
@@ -42,8 +42,8 @@ def scaled_points(features: DataFrame, scaler: Scaler, row_id: str = "transactio
 
 def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityModel, DataFrame]:
     """The model, and the stored ``outlier_factor`` of each ``id`` among these points (1 for a lone point)."""
-    index = NeighbourIndex.build(points)
-    near = materialise(index.own_neighbours(settings.neighbours, _reach(settings)), "neighbours")
+    index, reach = NeighbourIndex.build(points), _reach(settings)
+    near = distil(points.sparkSession, "neighbours", lambda: index.own_neighbours(settings.neighbours, reach))
     radii = materialise(near.selectExpr("id", "array_max(neighbours.distance) AS radius"), "radii")
     densities = _with_neighbours(near, radii).groupBy("id").agg(*named(radius="max(distance)", density=_DENSITY))
     densities = materialise(densities, "densities")
@@ -66,7 +66,8 @@ def factors_within(points: DataFrame, group: str, order: Sequence[str], neighbou
         for table in whole_groups(batches, [group]):
             starts = np.flatnonzero(np.diff(group_numbers(table, [group]))) + 1
             factors = [_group_factors(some, neighbours) for some in np.split(to_matrix(table["vector"]), starts)]
-            yield from table.drop_columns("vector").append_column("outlier_factor", [np.concatenate(factors)]).to_batches()
+            scored = table.drop_columns("vector").append_column("outlier_factor", [np.concatenate(factors)])
+            yield from scored.to_batches()
 
     schema = points.drop("vector").selectExpr("*", "DOUBLE(NULL) AS outlier_factor").schema
     return points.repartition(group).sortWithinPartitions(group, *order).mapInArrow(score, schema)
@@ -98,7 +99,8 @@ def _group_factors(points: np.ndarray, neighbours: int) -> np.ndarray:
         distances = np.take_along_axis(table, others, axis=1)
     else:
         query, point, distance = voronoi.nearest(points, np.full(count, np.inf), points, with_self, EXACT)
-        first = np.lexsort((point, distance, query))[np.searchsorted(query, np.arange(count))[:, None] + np.arange(with_self)]
+        places = np.searchsorted(query, np.arange(count))[:, None] + np.arange(with_self)
+        first = np.lexsort((point, distance, query))[places]
         others, distances = point[first], distance[first]
     self_last = np.argsort(others == np.arange(count)[:, None], axis=1, kind="stable")
     others, distances = (np.take_along_axis(array, self_last[:, :-1], axis=1) for array in (others, distances))

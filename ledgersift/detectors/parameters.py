@@ -32,7 +32,10 @@ def _forest(document: Mapping[str, Any]) -> Forest:
 
 
 def _projection_document(projection: Projection) -> dict[str, Any]:
-    return asdict(projection) | {"components": projection.components.tolist(), "variances": projection.variances.tolist()}
+    return asdict(projection) | {
+        "components": projection.components.tolist(),
+        "variances": projection.variances.tolist(),
+    }
 
 
 def _projection(document: Mapping[str, Any]) -> Projection:

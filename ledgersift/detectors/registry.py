@@ -6,6 +6,8 @@ moment it is complete, so a running scorer never sees half a model.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -72,11 +74,12 @@ class ModelRegistry(Versions):
             "densities": model.density.densities,
             "pivots": spark.createDataFrame(pa.table(pivots)),
         }
+        parameters = {name: getattr(model, name) for name in PARAMETERS}
         in_parallel(
             spark,
-            lambda: save_parameters(spark, f"{path}/parameters.json", **{name: getattr(model, name) for name in PARAMETERS}),
+            lambda: save_parameters(spark, f"{path}/parameters.json", **parameters),
             lambda: files.write_json(spark, f"{path}/description.json", _describe(fitted)),
-            *(lambda name=name: store(tables[name], f"{path}/{name}") for name in tables),
+            *(partial(store, table, f"{path}/{name}") for name, table in tables.items()),
         )
         self.commit(version)
         return version
@@ -89,7 +92,7 @@ class ModelRegistry(Versions):
         return EnsembleModel(
             dictionaries=tables["dictionaries"],
             fences=tables["fences"],
-            density=DensityModel(NeighbourIndex(tree, tables["points"]), tables["densities"]),
+            density=DensityModel(NeighbourIndex(tree, tables["points"], tables["points"].count()), tables["densities"]),
             **load_parameters(self.spark, f"{path}/parameters.json"),
         )
 

@@ -66,5 +66,5 @@ def fit_standard_scaler(features: DataFrame) -> Scaler:
     """Mean and population standard deviation."""
     mean = "IF(min(value) = max(value), min(value), avg(value))"
     moments = per_feature(features, mean=f"coalesce({mean}, 0D)", std="coalesce(stddev_pop(value), 0D)")
-    by_name = {row.feature: row for row in moments.collect()}
-    return Scaler([by_name[name].mean for name in MODEL_FEATURES], [_or_one(by_name[name].std) for name in MODEL_FEATURES])
+    rows = sorted(moments.collect(), key=lambda row: MODEL_FEATURES.index(row.feature))
+    return Scaler([row.mean for row in rows], [_or_one(row.std) for row in rows])

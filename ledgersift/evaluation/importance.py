@@ -1,4 +1,11 @@
-"""Which features the isolation forest relies on: the ROC area that is lost when one is shuffled."""
+"""Which features the isolation forest relies on: the ROC area that is lost when one is shuffled.
+
+A hash of the id deals the rows into random cycles and orders each. Every row takes the value of the one
+before it, which is any other row of the table with equal chance, so one shuffle serves all features.
+
+That gives 35 scores per row, too many to sort as rows. They travel as arrays instead, one per band of
+scores: pairs within a band are counted in its task, and pairs across bands follow from the bands' sizes.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +13,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgersift.config import Tuning
 from ledgersift.detectors.forest import Forest
+from ledgersift.detectors.measures import forest_measure
 from ledgersift.detectors.scaling import Scaler
-from ledgersift.evaluation.ranking import areas_by_series
 from ledgersift.features.table import FEATURE_VECTOR, MODEL_FEATURES
-from ledgersift.functions.columns import require_columns
-from ledgersift.operators.arrow import to_matrix
+from ledgersift.functions.columns import derive, named, require_columns
+from ledgersift.operators.arrow import single, to_lists, to_matrix
+from ledgersift.operators.slices import BEFORE, MAX_SLICES, over
 from ledgersift.session import parallelism
 from ledgersift.sources.tables import small_table
 
 CYCLE_ROWS = 4_096
 CYCLES_PER_TASK = 64
+SAMPLES_PER_BAND = 32
 
+_BASELINE = len(MODEL_FEATURES)
+_BANDS = "series bigint, band bigint, pos bigint, pos_scores array<double>, neg bigint, neg_scores array<double>"
 _IMPORTANCE = {
     "feature": "string",
     "evaluated_rows": "bigint",
@@ -29,34 +41,76 @@ _IMPORTANCE = {
 
 
 def permutation_importance(features: DataFrame, forest: Forest, scaler: Scaler, seed: int) -> DataFrame:
-    """One row per feature, measured on every labelled row of a stored feature table.
-
-    A hash of the id deals the rows into random cycles and orders each. Every row takes the value of the
-    one before it, which is any other row of the table with equal chance. One shuffle serves all features.
-    """
+    """One row per feature, measured exactly on every labelled row of a stored feature table."""
     require_columns(features, "true_label")
-    spark, labelled = features.sparkSession, features.where("true_label IS NOT NULL")
+    spark = features.sparkSession
+    labelled = derive(features.where("true_label IS NOT NULL"), draw=f"xxhash64(transaction_id, {seed}L)")
     evaluated = labelled.count()
-    cycles = max(evaluated // CYCLE_ROWS, 1)
+    cycles, edges = max(evaluated // CYCLE_ROWS, 1), _band_edges(labelled, evaluated, forest, scaler)
 
     def score_cycle(cycle: pa.Table) -> pa.Table:
         cycle = cycle.sort_by("draw")
         points = scaler.apply(to_matrix(cycle["vector"]))
         scores = forest.raw_scores_with_swaps(points, np.roll(points, 1, axis=0))
-        starts = np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32)
-        return pa.table({"true_label": cycle["true_label"], "scores": pa.ListArray.from_arrays(starts, scores.ravel())})
+        return _into_bands(scores, cycle["true_label"].to_numpy(), edges)
 
-    scored = (
-        labelled.selectExpr("true_label", f"xxhash64(transaction_id, {seed}L) AS draw", f"{FEATURE_VECTOR} AS vector")
-        .selectExpr("*", f"pmod(draw, {cycles}L) AS cycle")
-        .repartition(max(2 * parallelism(spark), cycles // CYCLES_PER_TASK), "cycle")
+    bands = (
+        labelled.selectExpr("true_label", "draw", f"pmod(draw, {cycles}L) AS cycle", f"{FEATURE_VECTOR} AS vector")
+        .repartition(max(4 * parallelism(spark), cycles // CYCLES_PER_TASK), "cycle")
         .groupBy("cycle")
-        .applyInArrow(score_cycle, "true_label int, scores array<double>")
-        .selectExpr("true_label", "posexplode(scores) AS (series, score)")
+        .applyInArrow(score_cycle, _BANDS)
+        .groupBy("series", "band")
+        .applyInArrow(_count_pairs, "series bigint, band bigint, pos double, neg double, ordered double")
     )
-    auc = {row.series: row.roc_auc for row in areas_by_series(scored, ["series"]).select("series", "roc_auc").collect()}
-    baseline = auc.get(len(MODEL_FEATURES))
+    areas = (
+        derive(bands, lower=f"coalesce(sum(neg) {over(['series'], ['band'], BEFORE)}, 0)")
+        .groupBy("series")
+        .agg(*named(roc_auc="try_divide(sum(ordered + pos * lower), sum(pos) * sum(neg))"))
+    )
+    auc = dict(areas.collect())
+    baseline = auc.get(_BASELINE)
     permuted = {name: auc.get(position) for position, name in enumerate(MODEL_FEATURES)}
     lost = {name: None if baseline is None else baseline - area for name, area in permuted.items()}
-    ranked = enumerate(sorted(lost, key=lambda name: (-(lost[name] or 0), name)), start=1)
-    return small_table(spark, _IMPORTANCE, ((name, evaluated, baseline, permuted[name], lost[name], at) for at, name in ranked))
+    ranked = sorted(lost, key=lambda name: (-(lost[name] or 0), name))
+    rows = [(name, evaluated, baseline, permuted[name], lost[name], rank) for rank, name in enumerate(ranked, start=1)]
+    return small_table(spark, _IMPORTANCE, rows)
+
+
+def _band_edges(labelled: DataFrame, count: int, forest: Forest, scaler: Scaler) -> np.ndarray:
+    """Sampled quantiles of the unshuffled score. They only balance the tasks."""
+    spark = labelled.sparkSession
+    bands = min(max(count // Tuning.MAX_SLICE_ROWS.of(spark), parallelism(spark)), MAX_SLICES)
+    sample = labelled.where(f"pmod(draw, {max(count // (bands * SAMPLES_PER_BAND), 1)}L) = 0")
+    scores = sample.select(forest_measure(forest, scaler)).toArrow()["raw_score"].to_numpy()
+    return np.unique(np.sort(scores)[SAMPLES_PER_BAND::SAMPLES_PER_BAND])
+
+
+def _into_bands(scores: np.ndarray, labels: np.ndarray, edges: np.ndarray) -> pa.Table:
+    """The number and the scores of positives and negatives, per column of ``scores`` and occupied band.
+
+    A score that equals an edge, as any very frequent one does, forms an odd-numbered band and is only counted.
+    """
+    bands = 2 * len(edges) + 2
+    ordered = {name: np.sort(scores[labels == label].T) for name, label in (("pos", 1), ("neg", 0))}
+    first_cell = np.arange(scores.shape[1])[:, None] * bands
+    cells = {
+        name: (first_cell + np.searchsorted(edges, values, "left") + np.searchsorted(edges, values, "right")).ravel()
+        for name, values in ordered.items()
+    }
+    occupied = np.union1d(*cells.values())
+    columns = {"series": occupied // bands, "band": occupied % bands}
+    for name, own in cells.items():
+        columns[name] = np.searchsorted(own, occupied, "right") - np.searchsorted(own, occupied, "left")
+        columns[f"{name}_scores"] = to_lists(own[own % 2 == 0], occupied, pa.array(ordered[name].ravel()[own % 2 == 0]))
+    return pa.table(columns)
+
+
+def _count_pairs(band: pa.Table) -> pa.Table:
+    """The band's pairs in which the positive scores higher, with ties counting half."""
+    pos, neg = (float(band[name].to_numpy().sum()) for name in ("pos", "neg"))
+    high, low = (np.sort(single(band[name]).flatten().to_numpy()) for name in ("pos_scores", "neg_scores"))
+    twice = np.searchsorted(low, high, "left").sum() + np.searchsorted(low, high, "right").sum()
+    ordered = (pos * neg if band["band"][0].as_py() % 2 else twice) / 2
+    return pa.table(
+        [band["series"][:1], band["band"][:1], [pos], [neg], [ordered]], ["series", "band", "pos", "neg", "ordered"]
+    )

@@ -25,7 +25,8 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
         *named(**{name: f"sum({value})" for name, value in sums.items()})
     )
     is_highest = "account_id IS NOT NULL AND reached = max(reached) OVER (PARTITION BY account_id)"
-    levels = derive(per_account, accounts=flag(is_highest)).groupBy("reached").agg(*named(accounts="sum(accounts)", **totals))
+    marked = derive(per_account, accounts=flag(is_highest))
+    levels = marked.groupBy("reached").agg(*named(accounts="sum(accounts)", **totals))
 
     def total(column: str, step: str = "step") -> str:
         return f"aggregate(levels, 0L, (total, level) -> total + IF(level.reached > {step}, level.{column}, 0))"

@@ -23,7 +23,6 @@ from ledgersift.operators.lookup import lookup
 from ledgersift.operators.slices import Sliced
 from ledgersift.operators.timeline import PENCE, Earlier, Older, Recent
 from ledgersift.sources.scratch import materialise
-from ledgersift.sources.tables import once_each
 
 MAX_DIFFERENCE = 100_000
 RECENT_TRANSACTIONS = 7

@@ -39,7 +39,7 @@ def running_median(transactions: DataFrame) -> DataFrame:
         .select(*_SLICE_KEY, "transaction_id", PENCE, "weight")
         .mapInArrow(_medians, f"transaction_id string, account_id string, {PENCE} bigint, median double")
     )
-    alone = timeline.base.where("account_id IS NULL").selectExpr("transaction_id", "account_id", PENCE, f"{PENCE} AS median")
+    alone = derive(timeline.base.where("account_id IS NULL"), median=PENCE).select(medians.columns)
     return medians.unionByName(alone).select(
         "transaction_id", "account_id", *named(acct_median="median / 100", amount_vs_median=f"({PENCE} - median) / 100")
     )
@@ -68,7 +68,9 @@ def _earlier_amounts(timeline: Sliced) -> DataFrame:
     inside = (
         derive(needed, weight=f"sum(n) {by_amount}", until=f"lead({SLICE}) {by_amount}")
         .selectExpr("*", "inline(runs)")
-        .selectExpr("account_id", PENCE, "weight", f"greatest({SLICE} + 1, first) AS first", "least(until, last) AS last")
+        .selectExpr(
+            "account_id", PENCE, "weight", f"greatest({SLICE} + 1, first) AS first", "least(until, last) AS last"
+        )
         .where("first <= last")
         .selectExpr("account_id", PENCE, "weight", f"explode(sequence(first, last)) AS {SLICE}")
     )
@@ -107,4 +109,5 @@ def _medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         middle = wavelet.select(ranks, weights, np.tile(start[known], 2), np.tile(own[known], 2), places)
         medians = amounts[own].astype(float)
         medians[known] = distinct[middle].reshape(2, -1).mean(axis=0)
-        yield from table.select(["transaction_id", "account_id", PENCE]).take(own).append_column("median", [medians]).to_batches()
+        transactions = table.select(["transaction_id", "account_id", PENCE]).take(own)
+        yield from transactions.append_column("median", [medians]).to_batches()

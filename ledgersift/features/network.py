@@ -41,7 +41,9 @@ def with_account_profile(timeline: Sliced, profile: DataFrame | None = None) ->
     """Add the ``account_profile``: a stored one, or else that of the timeline's own rows."""
     profile = account_profile(timeline.base, timeline.cuts.keys) if profile is None else profile
     defaults = {name: default for name, _, default in _PROFILE.values() if name in profile.columns}
-    return timeline.attach(derive(profile, **{name: f"coalesce({name}, {default})" for name, default in defaults.items()}))
+    return timeline.attach(
+        derive(profile, **{name: f"coalesce({name}, {default})" for name, default in defaults.items()})
+    )
 
 
 def with_merchant_use(timeline: Sliced) -> Sliced:
@@ -55,7 +57,11 @@ def account_entropy(transactions: DataFrame) -> DataFrame:
     """Shannon entropy, in bits, of each account's merchants, IP countries and pairs of both."""
     rows = once_each(transactions, "account_id", "merchant", "ip_country").where("account_id IS NOT NULL")
     # The length keeps pairs apart whose texts run together alike.
-    values = {"merchant": "merchant", "ip": "ip_country", "joint": "concat(length(merchant), ':', merchant, ip_country)"}
+    values = {
+        "merchant": "merchant",
+        "ip": "ip_country",
+        "joint": "concat(length(merchant), ':', merchant, ip_country)",
+    }
 
     def entropy(kind: str) -> str:
         total, weighted = (f"sum({term}) FILTER (WHERE kind = '{kind}')" for term in ("uses", "uses * log2(uses)"))

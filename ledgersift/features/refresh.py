@@ -39,7 +39,9 @@ class HistoryFeatureTable:
             timeline = affected_timeline(known, fresh, DAY, by=["account_id", "merchant"])
             timeline = with_groups(timeline, DIGESTED_HISTORY, transaction_counts(24), amounts_spent(24), DEVICE_SWITCH)
             due = with_merchant_use(timeline).rows.where("is_due")
-            self._table.write(due.selectExpr("transaction_id", *_INPUTS, *FEATURES, "added_by", f"{number} AS changed_by"))
+            self._table.write(
+                due.selectExpr("transaction_id", *_INPUTS, *FEATURES, "added_by", f"{number} AS changed_by")
+            )
 
     def read(self) -> DataFrame:
         """The features, and what the latest load did to each row. The first load's rows count as kept."""

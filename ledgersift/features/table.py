@@ -117,7 +117,8 @@ def build_features(
         lambda: materialise(fit_dictionaries(unique), "codes") if dictionaries is None else dictionaries,
     )
     rows = with_category_zscore(account_features(timeline, limits, profile), categories, like=unique)
-    return Features(with_codes(rows, codes, like=unique), codes)
+    rows = with_codes(rows, codes, like=unique)
+    return Features(rows.selectExpr(*(f"`{c}`" for c in dict.fromkeys([*unique.columns, *rows.columns]))), codes)
 
 
 def model_input(features: DataFrame, *keep: str) -> DataFrame:

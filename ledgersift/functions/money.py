@@ -17,9 +17,13 @@ def sum_pounds(amount: str = "amount_gbp", where: str = "true") -> str:
 
 
 def converted(amount: str, rate: str) -> str:
-    """The exact decimal product of amount and rate (1 if null), rounded half-even to pence."""
-    product = f"CAST({amount} AS DECIMAL(23, 2)) * CAST(coalesce({rate}, 1) AS DECIMAL(14, 5))"
-    return f"DOUBLE(bround({product}, 2))"
+    """The exact decimal product of amount and rate (1 if null), rounded half-even to pence.
+
+    A value too large for decimals has no pence to round, and is multiplied as it is.
+    """
+    rate = f"coalesce({rate}, 1D)"
+    product = f"try_cast({amount} AS DECIMAL(23, 2)) * try_cast({rate} AS DECIMAL(14, 5))"
+    return f"coalesce(DOUBLE(bround({product}, 2)), {amount} * {rate})"
 
 
 def is_multiple_of(amount: str, step: str | float) -> str:

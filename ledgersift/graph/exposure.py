@@ -34,7 +34,8 @@ def network_risk(transactions: DataFrame) -> DataFrame:
 
     def links_into(side: str) -> Sliced:
         node, neighbour = _SIDES[side]
-        links = slice_by(edges.selectExpr(f"{node} AS node", f"{neighbour} AS neighbour", "weight"), ["neighbour"], ["node"])
+        directed = edges.selectExpr(f"{node} AS node", f"{neighbour} AS neighbour", "weight")
+        links = slice_by(directed, ["neighbour"], ["node"])
         # Partitioned once for all joins, so that each step moves only the risks.
         return replace(links, rows=links.rows.repartition(*links.cuts.partition).persist())
 
@@ -62,7 +63,8 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 def _relax(side: str, nodes: DataFrame, neighbours: DataFrame, links: Sliced) -> DataFrame:
     """Move one side's risks towards, and slightly past, what the other side's present risks imply."""
-    heard = links.attach(neighbours.selectExpr("node AS neighbour", "risk")).rows.selectExpr("node", "weight * risk AS heard")
+    joined = links.attach(neighbours.selectExpr("node AS neighbour", "risk")).rows
+    heard = joined.selectExpr("node", "weight * risk AS heard")
     own = {name: f"max({name})" for name in ("transactions", "base_risk", "risk")}
     totals = nodes.unionByName(heard, allowMissingColumns=True).groupBy("node").agg(*named(heard="sum(heard)", **own))
     implied = f"{1 - NEIGHBOUR_SHARE}D * base_risk + {NEIGHBOUR_SHARE}D * heard / transactions"

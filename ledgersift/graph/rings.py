@@ -24,7 +24,8 @@ def device_rings(transactions: DataFrame) -> DataFrame:
     users = usage.groupBy("device_id").agg(*named(first_user="min(account_id)", users="count(*)"))
     shared = materialise(users.where("users > 1").drop("users"), "devices")
     links = lookup(usage, shared, ["device_id"], ["account_id"]).where("account_id != first_user")
-    members = connected_components(materialise(links.selectExpr("account_id AS a", "first_user AS b").distinct(), "links"))
+    edges = materialise(links.selectExpr("account_id AS a", "first_user AS b").distinct(), "links")
+    members = connected_components(edges)
 
     anomalies = once_each(transactions.where("true_label = 1 AND account_id IS NOT NULL"), "account_id")
     per_account = (

@@ -32,6 +32,12 @@ def pack(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(matrix.shape[1] * 8), len(matrix), [None, data]).cast(pa.binary())
 
 
+def to_lists(owners: np.ndarray, every_owner: np.ndarray, values: pa.Array) -> pa.ListArray:
+    """One list for each of the ascending ``every_owner``, from values that are sorted by their ``owners``."""
+    starts = np.append(np.searchsorted(owners, every_owner), len(owners))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), values)
+
+
 def group_numbers(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
     """Number the runs of equal, non-null keys from 0."""
     changes = np.zeros(table.num_rows, bool)

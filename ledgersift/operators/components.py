@@ -28,7 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the text columns ``a`` and ``b`` a ``component``: one of its nodes."""
     merges = []
     for step in count():
-        prioritised = derive(edges.select("a", "b"), a_priority=f"xxhash64(a, {step})", b_priority=f"xxhash64(b, {step})")
+        prioritised = derive(
+            edges.select("a", "b"), a_priority=f"xxhash64(a, {step})", b_priority=f"xxhash64(b, {step})"
+        )
         proposals = prioritised.mapInArrow(_merge_locally, "node string, component string, priority bigint")
         merge = proposals.groupBy("node").agg(*named(component="min(struct(priority, component)).component"))
         merges.append(materialise(merge, "merges"))
@@ -58,7 +60,9 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         order = np.argsort(priority)
         lowest = order[_lowest_connected(*np.split(np.argsort(order)[codes], 2), len(order))]
         names = ends.dictionary
-        yield pa.record_batch({"node": names.take(order), "component": names.take(lowest), "priority": priority[lowest]})
+        yield pa.record_batch(
+            {"node": names.take(order), "component": names.take(lowest), "priority": priority[lowest]}
+        )
 
 
 def _lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:

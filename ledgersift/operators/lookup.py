@@ -12,6 +12,14 @@ from ledgersift.operators.slices import Cuts
 from ledgersift.session import estimated_bytes
 
 SALT = "_salt"
+BYTES_PER_KEY = 16
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Check a table's bytes and, since keys can compress very well, also its rows unless it is tiny."""
+    size, limit = estimated_bytes(table), Tuning.BROADCAST_BYTES.of(table.sparkSession)
+    most_rows = limit // BYTES_PER_KEY
+    return size <= most_rows or (size <= limit and table.count() <= most_rows)
 
 
 def lookup(
@@ -26,7 +34,7 @@ def lookup(
     A small table is broadcast. Otherwise the join is shuffled, with the frequent keys salted by ranges
     of ``row_id``. They are found from ``like`` if given: rows with the same keys that are cheaper to scan.
     """
-    if estimated_bytes(table) <= Tuning.BROADCAST_BYTES.of(rows.sparkSession):
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), "left")
     cuts = Cuts.measure(rows if like is None else like, on, row_id)
     return cuts.assign(rows, name=SALT).join(cuts.to_every_slice(table, SALT), [SALT, *on], "left").drop(SALT)

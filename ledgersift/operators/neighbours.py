@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import Tuning
 from ledgersift.functions.columns import derive, named
 from ledgersift.operators import voronoi
-from ledgersift.operators.arrow import pack, single, to_matrix
+from ledgersift.operators.arrow import pack, single, to_lists, to_matrix
 from ledgersift.operators.slices import Cuts, over
 from ledgersift.session import in_parallel, parallelism
 from ledgersift.sources.scratch import materialise
@@ -32,7 +32,7 @@ APPROXIMATE = 0.35
 
 # Regions grow rather than exceed this number, which bounds the broadcast tree of pivots.
 MAX_REGIONS = 250_000
-REGIONS_PER_CORE = 4
+REGIONS_PER_CORE = 6
 FAN_OUT = 256
 MAX_DEPTH = 7
 OVERSIZE = 4
@@ -52,12 +52,14 @@ class NeighbourIndex:
 
     tree: PivotTree
     points: DataFrame
+    size: int
 
     @classmethod
     def build(cls, vectors: DataFrame) -> NeighbourIndex:
         """Index ``vectors``, which are scanned a few times."""
-        tree = _fit_tree(vectors)
-        return cls(tree, _locate(vectors, tree))
+        size = vectors.count()
+        tree = _fit_tree(vectors, size)
+        return cls(tree, _locate(vectors, tree), size)
 
     def own_neighbours(self, k: int, reach: float) -> DataFrame:
         """For each indexed point, its ``k`` nearest others as the sorted array ``neighbours``."""
@@ -81,17 +83,25 @@ class NeighbourIndex:
         def search_abroad(asked: pa.Table, points: pa.Table) -> pa.Table:
             return _search_region(asked, asked["radius"].to_numpy(), points, k, reach)[0]
 
-        candidates, home_cuts = in_parallel(spark, lambda: self._candidates(k), lambda: _region_cuts(queries))
+        candidates, home_cuts = in_parallel(spark, lambda: self._candidates(k), lambda: self._cuts(queries))
         home_schema = f"{_FOUND}, point binary, radius double, regions array<bigint>"
         home = materialise(self._meet(queries, candidates, home_cuts).applyInArrow(search_home, home_schema), "near")
         visits = home.selectExpr("id", "point", "radius", "explode(regions) AS region")
-        abroad = self._meet(visits, candidates, _region_cuts(visits)).applyInArrow(search_abroad, _FOUND)
-        return (
-            home.select("id", "neighbours")
-            .unionByName(abroad.where("size(neighbours) > 0"))
+        closer = (
+            self._meet(visits, candidates, self._cuts(visits))
+            .applyInArrow(search_abroad, _FOUND)
+            .where("size(neighbours) > 0")
             .groupBy("id")
-            .agg(*named(neighbours=f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"))
+            .agg(*named(closer="flatten(collect_list(neighbours))"))
         )
+        merged = f"slice(sort_array(concat(neighbours, coalesce(closer, array()))), 1, {k})"
+        return home.join(closer, "id", "left").select("id", *named(neighbours=merged))
+
+    def _cuts(self, queries: DataFrame) -> Cuts:
+        """Each slice needs its own copy of the region's points, so only a crowd of queries is cut."""
+        spark = queries.sparkSession
+        crowd = max(OVERSIZE * _region_rows(spark, self.size), Tuning.MIN_SLICE_ROWS.of(spark))
+        return Cuts.measure(queries, ["region"], ["id"], min(crowd, OVERSIZE * Tuning.MAX_REGION_ROWS.of(spark)))
 
     def _candidates(self, k: int) -> DataFrame:
         """The points that can be a neighbour. No pivot separates copies, but only the first ``k`` ever win."""
@@ -111,15 +121,19 @@ class NeighbourIndex:
         return asked.cogroup(offered)
 
 
-def _region_cuts(queries: DataFrame) -> Cuts:
-    return Cuts.measure(queries, ["region"], ["id"], Tuning.MAX_REGION_ROWS.of(queries.sparkSession))
+def _region_rows(spark: SparkSession, total: int) -> int:
+    """The usual size of a region among ``total`` points."""
+    balanced = max(total // (REGIONS_PER_CORE * parallelism(spark)), Tuning.MIN_REGION_ROWS.of(spark))
+    return max(min(balanced, Tuning.MAX_REGION_ROWS.of(spark)), total // MAX_REGIONS)
 
 
 def _child(node: int, pivot: int) -> int:
     return node * FAN_OUT + pivot + 1
 
 
-def _descend(tree: PivotTree, vectors: np.ndarray, margin: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+def _descend(
+    tree: PivotTree, vectors: np.ndarray, margin: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each region with the vectors that lie in it or, given margins, that close to its border."""
     pending = [(ROOT, np.arange(len(vectors)))]
     while pending:
@@ -152,11 +166,10 @@ def _locate(vectors: DataFrame, tree: PivotTree) -> DataFrame:
     return materialise(_with_regions(vectors, tree), "points")
 
 
-def _fit_tree(vectors: DataFrame) -> PivotTree:
+def _fit_tree(vectors: DataFrame, total: int) -> PivotTree:
     """Split level by level, each node in a task of its own, until no region is much too large."""
-    spark, total = vectors.sparkSession, vectors.count()
-    balanced = max(total // (REGIONS_PER_CORE * parallelism(spark)), Tuning.MIN_REGION_ROWS.of(spark))
-    region_rows = max(min(balanced, Tuning.MAX_REGION_ROWS.of(spark)), total // MAX_REGIONS)
+    spark = vectors.sparkSession
+    region_rows = _region_rows(spark, total)
     stride = max(region_rows // (2 * voronoi.SAMPLES_PER_PIVOT), 1)
     sample = vectors.where(f"pmod(xxhash64(id), {stride}) = 0")
 
@@ -189,11 +202,6 @@ def _fit_tree(vectors: DataFrame) -> PivotTree:
     return tree
 
 
-def _lists(owners: np.ndarray, count: int, values: pa.Array) -> pa.ListArray:
-    """One list per owner from 0 to ``count``, from values that are sorted by owner."""
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
-
-
 def _search_region(
     asked: pa.Table, radius: np.ndarray, points: pa.Table, k: int, reach: float
 ) -> tuple[pa.Table, np.ndarray]:
@@ -201,11 +209,13 @@ def _search_region(
     points = points.sort_by("id")
     query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
     if asked.num_rows and points.num_rows:
-        query, point, distance = voronoi.nearest(to_matrix(asked["point"]), radius, to_matrix(points["point"]), k, reach)
+        query, point, distance = voronoi.nearest(
+            to_matrix(asked["point"]), radius, to_matrix(points["point"]), k, reach
+        )
     farthest = np.where(np.bincount(query, minlength=asked.num_rows) >= k, 0, np.inf)
     np.maximum.at(farthest, query, distance)
     entries = pa.StructArray.from_arrays([pa.array(distance), single(points["id"]).take(point)], ["distance", "id"])
-    return pa.table({"id": asked["id"], "neighbours": _lists(query, asked.num_rows, entries)}), farthest
+    return pa.table({"id": asked["id"], "neighbours": to_lists(query, np.arange(asked.num_rows), entries)}), farthest
 
 
 def _other_regions(tree: PivotTree, asked: pa.Table, margin: np.ndarray) -> pa.ListArray:
@@ -218,4 +228,4 @@ def _other_regions(tree: PivotTree, asked: pa.Table, margin: np.ndarray) -> pa.L
                 pairs.append((rows + part.start, np.full(len(rows), region)))
     query, region = map(np.concatenate, zip(*pairs))
     order = np.argsort(query, kind="stable")
-    return _lists(query[order], asked.num_rows, pa.array(region[order]))
+    return to_lists(query[order], np.arange(asked.num_rows), pa.array(region[order]))

@@ -102,7 +102,9 @@ def _histograms(rows: DataFrame, expressions: Sequence[str], bucket: str) -> lis
 
 
 def _split(rows: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, pd.DataFrame]:
-    inside = [f"IF({b.expression} BETWEEN {double(b.low)} AND {double(b.high)}, {b.expression}, NULL)" for b in brackets]
+    inside = [
+        f"IF({b.expression} BETWEEN {double(b.low)} AND {double(b.high)}, {b.expression}, NULL)" for b in brackets
+    ]
     low = f"array({', '.join(double(b.low) for b in brackets)})[source]"
     width = f"array({', '.join(double(b.high - b.low) for b in brackets)})[source]"
     return dict(zip(brackets, _histograms(rows, inside, f"floor((value - {low}) / {width} * {BUCKETS_PER_BRACKET})")))

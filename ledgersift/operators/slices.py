@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.config import Tuning
-from ledgersift.functions.columns import derive, named
+from ledgersift.functions.columns import derive, named, union_all
 from ledgersift.session import estimated_bytes, parallelism
+from ledgersift.sources.scratch import materialise
 
 SLICE = "_slice"
 # The first order value at which a row's slice and the next one begin; null at either end of the key.
@@ -61,15 +62,25 @@ class Cuts:
         return self.most > 0
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], max_rows: int | None = None) -> Cuts:
-        """Find the cuts from a hashed sample. ``rows`` is scanned twice and may hold repeated rows."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None) -> Cuts:
+        """Find the cuts from samples. ``rows`` is scanned up to twice and may hold repeated rows.
+
+        Unless the ``size`` of a slice is given, it is chosen to keep all cores busy.
+        """
         spark, uncut = rows.sparkSession, cls(keys, order)
-        largest = max_rows or Tuning.MAX_SLICE_ROWS.of(spark)
-        smallest = max(min(Tuning.MIN_SLICE_ROWS.of(spark), largest), FEWEST_ROWS)
-        if estimated_bytes(rows) <= smallest * FEWEST_BYTES_PER_ROW or (total := rows.count()) <= smallest:
+        largest = size or Tuning.MAX_SLICE_ROWS.of(spark)
+        smallest = max(size or min(Tuning.MIN_SLICE_ROWS.of(spark), largest), FEWEST_ROWS)
+        if estimated_bytes(rows) <= smallest * FEWEST_BYTES_PER_ROW:
+            return uncut
+
+        fraction = min(SAMPLES_PER_SLICE / smallest, 1.0)
+        sizes = rows.selectExpr(*keys).sample(fraction, seed=0).groupBy(*keys).agg(*named(n=f"count(*) / {fraction}"))
+        total, busiest = (int(n or 0) for n in sizes.selectExpr("sum(n)", f"max(IF({uncut.has_key}, n, 0))").first())
+        balanced = total // (SLICES_PER_CORE * parallelism(spark))
+        slice_rows = max(min(balanced, largest), smallest, total // MAX_SLICES)
+        if busiest <= slice_rows:
             return uncut
 
-        slice_rows = max(min(total // (SLICES_PER_CORE * parallelism(spark)), largest), smallest, total // MAX_SLICES)
         stride = max(slice_rows // SAMPLES_PER_SLICE, 1)
         points = (
             rows.where(f"{uncut.has_key} AND pmod(xxhash64({', '.join(order)}), {stride}) = 0")
@@ -101,9 +112,7 @@ class Cuts:
         return derive(self._search(rows, position or {}), **{name: self._row_slice("_number")}).drop("_number", "_cuts")
 
     def assign_with_edges(self, rows: DataFrame) -> DataFrame:
-        """Like ``assign``; if there are cuts, it also adds where the row's slice and the next one begin."""
-        if not self:
-            return self.assign(rows)
+        """Like ``assign`` where there are cuts, but also add where the row's slice and the next one begin."""
         first = self.order[0]
         edges = {SLICE_START: f"get(_cuts, _number - 1).{first}", NEXT_SLICE_START: f"get(_cuts, _number).{first}"}
         return derive(self._search(rows, {}), **{SLICE: self._row_slice("_number")}, **edges).drop("_number", "_cuts")
@@ -117,8 +126,10 @@ class Cuts:
         copies = f"transform(sequence(0, {last}), _n -> struct({', '.join(self.keys)}, {self._slice('_n')} AS {name}))"
         return table.selectExpr(*others, f"inline({copies})")
 
-    def cut_keys_only(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.points.drop("_cuts")), list(self.keys), "left_semi")
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the cut keys, and all other rows."""
+        cut_keys = F.broadcast(self.points.drop("_cuts"))
+        return rows.join(cut_keys, list(self.keys), "left_semi"), rows.join(cut_keys, list(self.keys), "left_anti")
 
     def _with_points(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self.points), list(self.keys), "left")
@@ -130,7 +141,8 @@ class Cuts:
         for bit in reversed(range(self.most.bit_length())):
             probe = f"_number + {1 << bit}"
             rows = derive(rows, _number=f"IF(get(_cuts, {probe} - 1) <= _at, {probe}, _number)")
-        return rows.drop("_at")
+        # No filter is pushed below a generator. One that was would inline the steps and triple in size with each.
+        return derive(rows.drop("_at"), _number="explode(array(_number))")
 
     def _slice(self, number: str) -> str:
         """Consecutive within a key. It leads with the key's hash, so sorts seldom have to compare text."""
@@ -154,9 +166,17 @@ class Sliced:
     rows: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, cuts: Cuts) -> Sliced:
-        base = cuts.assign_with_edges(rows)
-        return cls(cuts, base, cuts.assign_with_edges(cuts.cut_keys_only(rows)) if cuts else None, base)
+    def of(cls, rows: DataFrame, cuts: Cuts, store_cut_rows: bool = False) -> Sliced:
+        """Slice ``rows``. Storing the cut rows pays if several figures will pass between slices."""
+        if not cuts:
+            base = cuts.assign(rows)
+            return cls(cuts, base, None, base)
+        large, others = cuts.separate(rows)
+        base, cut_rows = cuts.assign_with_edges(rows), cuts.assign_with_edges(large)
+        if store_cut_rows:
+            cut_rows = materialise(cut_rows, "large-keys")
+            base = union_all(Cuts(cuts.keys, cuts.order).assign(others), cut_rows)
+        return cls(cuts, base, cut_rows, base)
 
     def derive(self, **expressions: str) -> Sliced:
         return replace(self, rows=derive(self.rows, **expressions))

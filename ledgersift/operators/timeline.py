@@ -18,7 +18,6 @@ from ledgersift.functions.clock import epoch_seconds
 from ledgersift.functions.columns import derive, named, union_all
 from ledgersift.functions.money import pence
 from ledgersift.operators.slices import BEFORE, NEXT_SLICE_START, SLICE, SLICE_START, Cuts, Sliced, over
-from ledgersift.sources.scratch import materialise
 from ledgersift.sources.tables import once_each
 
 SECOND = "ts_unix"
@@ -66,8 +65,7 @@ def with_clock(rows: DataFrame) -> DataFrame:
 def timeline_of(rows: DataFrame, like: DataFrame | None = None) -> Sliced:
     """Slice rows that are unique by id. Large accounts are found from ``like`` if that is cheaper to scan."""
     cuts = Cuts.measure(with_clock(rows if like is None else like), ACCOUNT, TIME_ORDER)
-    timeline = Sliced.of(with_clock(rows), cuts)
-    return replace(timeline, cut_rows=materialise(timeline.cut_rows, "large-accounts")) if cuts else timeline
+    return Sliced.of(with_clock(rows), cuts, store_cut_rows=True)
 
 
 def account_timeline(transactions: DataFrame, *columns: str) -> Sliced:

@@ -34,7 +34,9 @@ def _follow(position: np.ndarray, zeros: np.ndarray, to_ones: np.ndarray) -> np.
     return np.where(to_ones, zeros[-1] + position - before, before)
 
 
-def select(values: np.ndarray, weights: np.ndarray, start: np.ndarray, stop: np.ndarray, place: np.ndarray) -> np.ndarray:
+def select(
+    values: np.ndarray, weights: np.ndarray, start: np.ndarray, stop: np.ndarray, place: np.ndarray
+) -> np.ndarray:
     """The value at ``place``, from 0, in each sorted range, where a value counts ``weight`` times."""
     found = np.zeros(len(start), np.int64)
     for bit, is_zero in _levels(values, values.max()):

@@ -18,7 +18,7 @@ from ledgersift.evaluation import importance
 from ledgersift.features.table import INPUT_COLUMNS, MODEL_FEATURES, build_features, model_input
 from ledgersift.operators.neighbours import APPROXIMATE, NeighbourIndex
 from ledgersift.plans.workspace import IS_HISTORY, IS_HOLDOUT, output_path
-from ledgersift.sources.scratch import materialise
+from ledgersift.sources.scratch import distil, materialise
 from ledgersift.sources.tables import once_each, read_ledger, small_table
 
 
@@ -27,7 +27,7 @@ def _model_input(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return materialise(_model_input(spark, data_dir, *keep), "features")
+    return distil(spark, "features", lambda: _model_input(spark, data_dir, *keep))
 
 
 def zscore_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,9 @@ def robust_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = scaling.Scaler.from_quartiles(quartiles)
     save_parameters(spark, output_path(spark, data_dir, "robust_scaler.json"), scaler=scaler)
     schema = {"feature": "string", "q1": "double", "center": "double", "q3": "double", "scale": "double"}
-    return small_table(spark, schema, ((name, *own, scale) for name, own, scale in zip(MODEL_FEATURES, quartiles, scaler.scale)))
+    return small_table(
+        spark, schema, ((name, *own, scale) for name, own, scale in zip(MODEL_FEATURES, quartiles, scaler.scale))
+    )
 
 
 def approx_robust_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

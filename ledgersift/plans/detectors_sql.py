@@ -67,7 +67,8 @@ GROUP BY feature
 """
 
 STANDARDISED_FEATURES = f"""
-WITH vectors AS (SELECT transaction_id, [*COLUMNS(* EXCLUDE transaction_id)]::DOUBLE[] AS vector FROM ({FEATURE_TABLE})),
+WITH vectors AS (
+    SELECT transaction_id, [*COLUMNS(* EXCLUDE transaction_id)]::DOUBLE[] AS vector FROM ({FEATURE_TABLE})),
 cells AS (SELECT transaction_id, generate_subscripts(vector, 1) AS place, unnest(vector) AS v FROM vectors),
 moments AS (SELECT place, avg(v) AS mean, stddev_pop(v) AS std FROM cells GROUP BY place)
 SELECT transaction_id, list(if(std > 1e-9, (v - mean) / std, 0) ORDER BY place) AS features

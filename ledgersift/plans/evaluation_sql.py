@@ -43,8 +43,8 @@ FROM ({ROC_PR_CURVES}) AS b LEFT JOIN ({ROC_PR_CURVES}) AS a ON a.point = b.poin
 
 RECALL_BY_ANOMALY_TYPE = f"""
 SELECT anomaly_type,
-       array_to_string([upper(word[1]) || lower(word[2:]) FOR word IN string_split(replace(anomaly_type, '_', ' '), ' ')], ' ')
-           AS type_label,
+       array_to_string([upper(word[1]) || lower(word[2:])
+                        FOR word IN string_split(replace(anomaly_type, '_', ' '), ' ')], ' ') AS type_label,
        count(*) AS n, count(*) FILTER (is_flagged) AS caught, {rounded_ratio("caught", "n", 3)} AS recall
 FROM ({SCORED}) WHERE true_label = 1 AND anomaly_type IS NOT NULL GROUP BY anomaly_type
 """

@@ -45,7 +45,9 @@ def account_running_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amount against its account's previous seven transactions."""
-    return _one_group(spark, data_dir, behaviour.RECENT_AMOUNTS, "rolling_7d_mean", "rolling_7d_std", "rolling_7d_ratio")
+    return _one_group(
+        spark, data_dir, behaviour.RECENT_AMOUNTS, "rolling_7d_mean", "rolling_7d_std", "rolling_7d_ratio"
+    )
 
 
 def rolling_week_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +102,9 @@ def device_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account's usual device, and whether this one is known, unknown or a switch."""
     timeline = with_groups(account_timeline(read_ledger(spark, data_dir), "device_id"), DEVICE_SWITCH)
     rows = with_device_flags(network.with_account_profile(timeline)).rows
-    return rows.select(*_IDS, "acct_primary_device", "is_known_device", "is_unknown_device", "prev_device", "device_switched")
+    return rows.select(
+        *_IDS, "acct_primary_device", "is_known_device", "is_unknown_device", "prev_device", "device_switched"
+    )
 
 
 def categorical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +129,12 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(model_input(features), output_path(spark, data_dir, "features"))
 
 
+def engineered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions with every feature and flag, also those that no model reads, for analysis."""
+    ledger = read_ledger(spark, data_dir)
+    return build_features(ledger).rows.join(running_median(ledger).drop("account_id"), "transaction_id")
+
+
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model feature: count, mean, standard deviation, minimum and maximum."""
     return describe_features(build_features(read_ledger(spark, data_dir).select(*INPUT_COLUMNS)).rows)

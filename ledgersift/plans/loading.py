@@ -14,7 +14,8 @@ from ledgersift.sources.tables import read_ledger, read_table
 
 
 def _quarantine_feed(spark: SparkSession, data_dir: str) -> None:
-    store(feed.invalid_messages(read_table(spark, data_dir, "txn_feed")), output_path(spark, data_dir, "feed_quarantine"))
+    invalid = feed.invalid_messages(read_table(spark, data_dir, "txn_feed"))
+    store(invalid, output_path(spark, data_dir, "feed_quarantine"))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ FROM ({VALID_MESSAGES}) AS m LEFT JOIN merchants USING (merchant) LEFT JOIN acco
 IS_NEWEST = "row_number() OVER (PARTITION BY transaction_id ORDER BY received_at DESC, message_id DESC) = 1"
 
 FEED_ENRICHMENT = f"""
-SELECT message_id, transaction_id, account_id, account_type, merchant, category, amount, currency, amount_gbp, is_foreign
+SELECT message_id, transaction_id, account_id, account_type, merchant, category,
+       amount, currency, amount_gbp, is_foreign
 FROM ({ENRICHED_MESSAGES})
 """
 
@@ -35,8 +36,8 @@ FROM newest LEFT JOIN ledger USING (transaction_id)
 """
 
 FX_RECONCILIATION = f"""
-SELECT currency, date_trunc('month', txn_ts)::DATE AS month_start, rate IS NOT NULL AS has_rate, count(*) AS transactions,
-       count(*) FILTER (abs(pence - expected) > 1) AS mismatched,
+SELECT currency, date_trunc('month', txn_ts)::DATE AS month_start, rate IS NOT NULL AS has_rate,
+       count(*) AS transactions, count(*) FILTER (abs(pence - expected) > 1) AS mismatched,
        count(*) FILTER (abs(pence - expected) > 1 AND amount_gbp = amount) AS unconverted,
        sum(pence) / 100 AS booked_gbp, sum(expected) / 100 AS expected_gbp
 FROM (SELECT *, {CONVERTED_PENCE} AS expected FROM ({TRANSACTIONS}) LEFT JOIN fx_rates USING (currency))

@@ -7,7 +7,8 @@ from ledgersift.plans.features_sql import TRANSACTIONS
 RUN_SUMMARY = f"""
 SELECT count(*) AS total_transactions, count(*) FILTER (is_flagged) AS anomalies_flagged,
        {rounded_ratio("100 * anomalies_flagged", "total_transactions", 2)} AS anomaly_rate_pct,
-       count(*) FILTER (risk_level = 'Critical') AS critical_alerts, count(*) FILTER (risk_level = 'High') AS high_alerts,
+       count(*) FILTER (risk_level = 'Critical') AS critical_alerts,
+       count(*) FILTER (risk_level = 'High') AS high_alerts,
        count(*) FILTER (risk_level = 'Medium') AS medium_alerts, critical_alerts + high_alerts AS critical_and_high,
        coalesce(sum(pence) FILTER (is_flagged), 0) / 100 AS total_flagged_gbp,
        count(DISTINCT account_id) FILTER (is_flagged) AS accounts_flagged
@@ -95,7 +96,8 @@ boxes AS (
            a - 1.5 * (b - a) AS lo, b + 1.5 * (b - a) AS hi
     FROM scores GROUP BY risk_level)
 SELECT risk_level, count(*) AS transactions, a / 1e6 AS q1, m / 1e6 AS median, b / 1e6 AS q3,
-       least(min(v) FILTER (v >= lo), a) / 1e6 AS whisker_low, greatest(max(v) FILTER (v <= hi), b) / 1e6 AS whisker_high,
+       least(min(v) FILTER (v >= lo), a) / 1e6 AS whisker_low,
+       greatest(max(v) FILTER (v <= hi), b) / 1e6 AS whisker_high,
        count(*) FILTER (v < lo OR v > hi) AS outliers
 FROM scores JOIN boxes USING (risk_level) GROUP BY risk_level, a, m, b
 """

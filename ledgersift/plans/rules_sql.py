@@ -62,7 +62,8 @@ UNION SELECT transaction_id, 'account_takeover' FROM ({ACCOUNT_TAKEOVERS})
 
 RULE_BACKTEST = f"""
 WITH t AS ({TRANSACTIONS}),
-found AS (SELECT *, count(*) OVER (PARTITION BY transaction_id) AS rules FROM ({RULE_HITS}) JOIN t USING (transaction_id)),
+found AS (
+    SELECT *, count(*) OVER (PARTITION BY transaction_id) AS rules FROM ({RULE_HITS}) JOIN t USING (transaction_id)),
 names AS (
     SELECT unnest(['large_fraud', 'velocity_abuse', 'round_trip', 'night_foreign', 'structuring', 'account_takeover'])
         AS typology),
@@ -115,7 +116,9 @@ reached AS (
     SELECT account_id, other FROM links
     UNION SELECT reached.account_id, links.other FROM reached JOIN links ON links.account_id = reached.other),
 members AS (SELECT account_id, min(other) AS ring_id FROM reached GROUP BY ALL),
-devices AS (SELECT ring_id, count(DISTINCT device_id) AS shared_devices FROM members JOIN links USING (account_id) GROUP BY ALL),
+devices AS (
+    SELECT ring_id, count(DISTINCT device_id) AS shared_devices
+    FROM members JOIN links USING (account_id) GROUP BY ALL),
 sizes AS (
     SELECT ring_id, count(DISTINCT account_id) AS ring_accounts, count(*) FILTER (true_label = 1) AS ring_anomalies
     FROM members JOIN t USING (account_id) GROUP BY ALL)
@@ -129,7 +132,8 @@ ends AS (
     SELECT 'account' AS node_type, account_id AS node, 'merchant' AS other_type, merchant AS other, true_label FROM t
     UNION ALL SELECT 'merchant', merchant, 'account', account_id, true_label FROM t),
 steps AS (
-    SELECT DISTINCT 0 AS step, node_type, node, 0::BIGINT AS transactions, 0::DOUBLE AS base_risk, 0::DOUBLE AS risk FROM ends
+    SELECT DISTINCT 0 AS step, node_type, node, 0::BIGINT AS transactions, 0::DOUBLE AS base_risk, 0::DOUBLE AS risk
+    FROM ends
     UNION ALL
     SELECT step + 1, ends.node_type, ends.node, count(*), avg(if(true_label = 1, 1, 0)),
            avg(if(true_label = 1, 1, 0)) / 2 + avg(risk) / 2

@@ -38,6 +38,11 @@ def request_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(_validated(spark, data_dir))
 
 
+def request_conform_converted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, but an item without a pound amount is converted at the listed rate rather than one to one."""
+    return conform(_validated(spark, data_dir), read_table(spark, data_dir, "fx_rates"))
+
+
 def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and write each accepted request as a batch of its own, with the saved model."""
     model = ledger_registry(spark, data_dir).load()

@@ -21,7 +21,8 @@ GROUP BY account_id, window_start HAVING high_count OR high_amount
 """
 
 ACCOUNT_PROFILES = f"""
-SELECT account_id, count(*) AS transactions, avg(pence) / 100 AS mean_gbp, coalesce(stddev_samp(pence) / 100, 1) AS std_gbp,
+SELECT account_id, count(*) AS transactions, avg(pence) / 100 AS mean_gbp,
+       coalesce(stddev_samp(pence) / 100, 1) AS std_gbp,
        max(amount_gbp) AS max_gbp, last_ts, last(device_id ORDER BY txn_ts, transaction_id) AS last_device,
        count(*) FILTER (txn_ts >= last_ts - INTERVAL 72 HOUR) AS recent_count
 FROM (SELECT *, max(txn_ts) OVER (PARTITION BY owner) AS last_ts FROM ({TRANSACTIONS}))
@@ -54,7 +55,9 @@ FROM ({VALID_MESSAGES}) JOIN ({FENCES}) USING (account_id) WHERE amount_gbp NOT
 
 DAILY_COMPLIANCE = f"""
 SELECT txn_ts::DATE AS txn_date, count(*) AS transactions, sum(pence) / 100 AS total_gbp,
-       count(*) FILTER (pence >= 1000000) AS over_10k, count(*) FILTER (pence > 0 AND pence % 50000 = 0) AS round_amounts,
-       count(*) FILTER (is_foreign) AS foreign_txns, count(*) FILTER (hour(txn_ts) <= 5 OR hour(txn_ts) = 23) AS night_txns
+       count(*) FILTER (pence >= 1000000) AS over_10k,
+       count(*) FILTER (pence > 0 AND pence % 50000 = 0) AS round_amounts,
+       count(*) FILTER (is_foreign) AS foreign_txns,
+       count(*) FILTER (hour(txn_ts) <= 5 OR hour(txn_ts) = 23) AS night_txns
 FROM (FROM ({VALID_MESSAGES}) QUALIFY {IS_NEWEST}) GROUP BY txn_date
 """

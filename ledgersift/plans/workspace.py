@@ -29,9 +29,9 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """The place of an output that a rerun replaces and that other jobs may read."""
     if workspace := spark.conf.get(WORKSPACE_SETTING, None):
         return f"{workspace}/{name}"
-    ledger = table_path(data_dir, LEDGER)
-    state = repr((files.matching(spark, ledger), files.total_bytes(spark, ledger))) if files.exists(spark, ledger) else ledger
-    return f"{application_folder(spark)}/{hashlib.sha256(state.encode()).hexdigest()[:16]}/{name}"
+    ledger = files.matching(spark, table_path(data_dir, LEDGER))
+    state = [str(data_dir), *((entry, files.total_bytes(spark, entry.path)) for entry in ledger)]
+    return f"{application_folder(spark)}/{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}/{name}"
 
 
 def state_path(spark: SparkSession, name: str) -> str:

@@ -47,10 +47,10 @@ def top_values(transactions: DataFrame) -> DataFrame:
         .groupBy("dimension", "value")
         .agg(*named(transactions="count(*)"))
     )
-    listed = f"rank <= CASE dimension WHEN 'category' THEN {TOP_CATEGORIES} WHEN 'currency' THEN {TOP_CURRENCIES} ELSE rank END"
+    limits = f"WHEN 'category' THEN {TOP_CATEGORIES} WHEN 'currency' THEN {TOP_CURRENCIES}"
     return (
         derive(counts, rank="row_number() OVER (PARTITION BY dimension ORDER BY transactions DESC, value)")
-        .where(listed)
+        .where(f"rank <= CASE dimension {limits} ELSE rank END")
         .select(
             *("dimension", "rank", "value", "transactions"),
             *named(share_pct="100 * transactions / sum(transactions) OVER (PARTITION BY dimension)"),

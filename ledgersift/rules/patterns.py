@@ -51,7 +51,7 @@ class Rule:
 
 
 def _trailing(name: str, counted: str, seconds: int) -> FeatureGroup:
-    """``<name>_count`` and ``<name>_gbp`` of the counted rows in the last ``seconds``, the whole present second included."""
+    """``<name>_count`` and ``<name>_gbp`` of the counted rows from ``seconds`` ago through the present second."""
     values = {"count": f"IF({counted}, 1, 0)", "pence": f"IF({counted}, {PENCE}, 0)"}
     edges = {"end": -1, "start": seconds}
     return FeatureGroup(
@@ -100,7 +100,9 @@ STRUCTURING = Rule(
 # A record-sized payment from an unknown device and a foreign IP address.
 ACCOUNT_TAKEOVER = Rule(
     condition=f"{_ANY_UNKNOWN_DEVICE} AND ip_country IS DISTINCT FROM '{HOME_COUNTRY}' AND amount_gbp >= acct_max",
-    figures=FeatureGroup({"prior_max": Earlier("amount_gbp", "max")}, [{"acct_max": "coalesce(prior_max, amount_gbp)"}]),
+    figures=FeatureGroup(
+        {"prior_max": Earlier("amount_gbp", "max")}, [{"acct_max": "coalesce(prior_max, amount_gbp)"}]
+    ),
     reads=["device_id", "ip_country"],
     reports=["amount_gbp", "acct_max", "device_id", "ip_country"],
 )

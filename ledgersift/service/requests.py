@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import derive, named
-from ledgersift.functions.money import HOME_CURRENCY
+from ledgersift.functions.money import HOME_CURRENCY, converted
 from ledgersift.functions.parsing import parse_number, parse_timestamp
 from ledgersift.functions.risk import HOME_COUNTRY
+from ledgersift.operators.lookup import lookup
 
 MAX_ITEMS = 10_000
 ACCEPTED = "accepted"
@@ -36,7 +37,10 @@ _REQUIRED = ("timestamp", "account_id", "merchant", "amount")
 # One bad item refuses its request, for the first of these reasons that any item gives.
 _ITEM_FAULTS = {
     "missing_field": " OR ".join(
-        [*(f"item.{name} IS NULL" for name in _REQUIRED), "(map_contains_key(item, 'currency') AND item.currency IS NULL)"]
+        [
+            *(f"item.{name} IS NULL" for name in _REQUIRED),
+            "(map_contains_key(item, 'currency') AND item.currency IS NULL)",
+        ]
     ),
     "bad_amount": f"({_AMOUNT} > 0) IS NOT TRUE",
     "bad_timestamp": f"{_TIMESTAMP} IS NULL",
@@ -71,13 +75,15 @@ def validate(requests: DataFrame) -> DataFrame:
 
 def refused(validated: DataFrame) -> DataFrame:
     """The refused requests as they were sent, with the ``reason``."""
-    return validated.where(f"NOT {IS_ACCEPTED}").selectExpr("request_id", "received_at", "endpoint", "body", "status AS reason")
+    return validated.where(f"NOT {IS_ACCEPTED}").selectExpr(
+        "request_id", "received_at", "endpoint", "body", "status AS reason"
+    )
 
 
-def conform(validated: DataFrame) -> DataFrame:
+def conform(validated: DataFrame, rates: DataFrame | None = None) -> DataFrame:
     """One typed row per item of each accepted request, with defaults filled in; no value is null.
 
-    A missing ``amount_gbp`` is taken to be the amount itself. Nothing is converted or trimmed.
+    A missing ``amount_gbp`` is taken to be the amount itself, unless ``rates`` are given to convert it.
     """
 
     def text(name: str) -> str:
@@ -85,7 +91,7 @@ def conform(validated: DataFrame) -> DataFrame:
         return f"IF(map_contains_key(item, '{name}'), coalesce(nullif(item.{name}, ''), '{if_blank}'), '{if_absent}')"
 
     items = validated.where(IS_ACCEPTED).selectExpr("request_id", "posexplode(items) AS (item_index, item)")
-    return items.select(
+    typed = items.select(
         *ITEM_KEY,
         *named(
             transaction_id=f"coalesce(nullif(item.transaction_id, ''), format_string('{GENERATED_ID}', item_index))",
@@ -96,7 +102,7 @@ def conform(validated: DataFrame) -> DataFrame:
             category=text("category"),
             amount=_AMOUNT,
             currency=f"coalesce(item.currency, '{HOME_CURRENCY}')",
-            amount_gbp=f"coalesce(nullif({parse_number('item.amount_gbp')}, 0D), {_AMOUNT})",
+            amount_gbp=f"nullif({parse_number('item.amount_gbp')}, 0D)",
             channel=text("channel"),
             location=text("location"),
             is_foreign="coalesce(try_cast(item.is_foreign AS BOOLEAN), false)",
@@ -104,3 +110,7 @@ def conform(validated: DataFrame) -> DataFrame:
             ip_country=text("ip_country"),
         ),
     )
+    if rates is None:
+        return derive(typed, amount_gbp="coalesce(amount_gbp, amount)")
+    rated = lookup(typed, rates, ["currency"], ITEM_KEY)
+    return derive(rated, amount_gbp=f"coalesce(amount_gbp, {converted('amount', 'rate')})").select(typed.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from ledgersift.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A thread-local Spark property, which the threads of ``in_parallel`` inherit.
 _OPEN_SCOPE = "ledgersift.scratchScope"
+# Dictionary encoding is not worth its time for a table that is read only a few times.
+_PLAIN = {"parquet.enable.dictionary": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,5 +70,12 @@ def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table. Dictionary encoding is not worth its time there."""
-    return store(rows, scratch_folder(rows.sparkSession, purpose), **{"parquet.enable.dictionary": "false"})
+    """Compute ``rows`` once into a scratch table."""
+    return store(rows, scratch_folder(rows.sparkSession, purpose), **_PLAIN)
+
+
+def distil(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of ``compute`` as a scratch table, and none of the scratch tables that it needed."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope(spark):
+        return store(compute(), folder, **_PLAIN)

@@ -107,7 +107,8 @@ class DailyCompliance(StreamJob):
         if stored is None:
             return derive(arrived, added="IF(false, adds, NULL)")
         replaced = stored.selectExpr("transaction_id", "version AS stored_version", "adds AS added")
-        return arrived.join(replaced, "transaction_id", "left").where("stored_version IS NULL OR version > stored_version")
+        compared = arrived.join(replaced, "transaction_id", "left")
+        return compared.where("stored_version IS NULL OR version > stored_version")
 
     def _changed_totals(self, changes: DataFrame, number: int) -> DataFrame:
         signed = changes.selectExpr("stack(2, 1, adds, -1, added) AS (sign, figures)").where("figures IS NOT NULL")

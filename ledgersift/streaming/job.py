@@ -19,7 +19,9 @@ from ledgersift.sources.versioned import VersionedTable
 # Applied to a query unless the session sets them: state on disk rather than on the heap, sessions merged
 # before the shuffle, and no extra batches merely to evict state.
 STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",

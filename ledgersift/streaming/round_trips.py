@@ -17,7 +17,13 @@ class RoundTripMatches(PunctualLedgerJob):
     would keep the same rows, but would list every pair of a busy account.
     """
 
-    columns = {"out_id": "string", "account_id": "string", "out_gbp": "double", "return_id": "string", "return_gbp": "double"}
+    columns = {
+        "out_id": "string",
+        "account_id": "string",
+        "out_gbp": "double",
+        "return_id": "string",
+        "return_gbp": "double",
+    }
 
     def main(self, ledger: DataFrame) -> Sink:
         return Sink(on_time(ledger.where(CAN_TAKE_PART), "merchant", "booked_at").drop(EVENT_TIME), self._advance)

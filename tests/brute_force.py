@@ -12,7 +12,9 @@ from tests.support import duck
 def feature_matrix(data_dir) -> tuple[list[str], np.ndarray]:
     """The sorted ids and their features, as DuckDB computes them."""
     rows = duck(data_dir, f"FROM ({FEATURE_TABLE}) ORDER BY transaction_id")
-    return [row["transaction_id"] for row in rows], np.array([[row[name] for name in MODEL_FEATURES] for row in rows], float)
+    return [row["transaction_id"] for row in rows], np.array(
+        [[row[name] for name in MODEL_FEATURES] for row in rows], float
+    )
 
 
 def robustly_scaled(matrix):

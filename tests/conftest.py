@@ -16,7 +16,11 @@ from tests.support import STRAINED, spark_conf
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with daylight saving, to show that no result depends on the session's zone.
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "8g"}
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "8g",
+    }
     session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get(CHECKPOINT_SETTING, None) is None:

@@ -23,7 +23,23 @@ _ARROW_TYPES = {
 
 # The last two sort differently by code point than by UTF-16 unit.
 ODD_TEXTS = ["", " Shop ", "SHOP", 'a,"b"', "back\\", "two\nlines", "cr\r\nlf\r", "None", "N/A", "é", "é", "Ａ", "🛒"]
-EDGE_AMOUNTS = [0.0, 0.01, 5.0, 5.01, 484.99, 485.0, 500.0, 1000.0, 4850.0, 5000.0, 5000.01, 9000.0, 9999.0, 9999.01, 10000.0]
+EDGE_AMOUNTS = [
+    0.0,
+    0.01,
+    5.0,
+    5.01,
+    484.99,
+    485.0,
+    500.0,
+    1000.0,
+    4850.0,
+    5000.0,
+    5000.01,
+    9000.0,
+    9999.0,
+    9999.01,
+    10000.0,
+]
 
 
 def payment(number, minutes=0.0, pounds=10.0, **fields) -> dict:
@@ -89,7 +105,24 @@ def awkward_ledger(seed=7) -> list[dict]:
     """Rows that sit on every boundary: shared instants, exact window lengths, limit amounts, nulls and odd text."""
     rng = random.Random(seed)
     numbers = iter(rng.sample(range(10**6), 2_000))
-    steps = [0, 0, 1e-6, 0.5, 1, 599, 600, 600.000001, 3599, 3600, 3601, 6 * 3600, 8 * 3600, 86_400, 72 * 3600, 144 * 3600]
+    steps = [
+        0,
+        0,
+        1e-6,
+        0.5,
+        1,
+        599,
+        600,
+        600.000001,
+        3599,
+        3600,
+        3601,
+        6 * 3600,
+        8 * 3600,
+        86_400,
+        72 * 3600,
+        144 * 3600,
+    ]
     delays = [0, 0, 0, 60, 5 * 3600, 72 * 3600, 72 * 3600 + 1e-6, 40 * 86_400, -120]
     accounts = ["HOT"] * 6 + [None, None, "", "hot", *(f"ACC{n}" for n in range(8))]
     # Clocks in New York skip the hour after 02:00 on 10 March 2024.
@@ -113,14 +146,18 @@ def awkward_ledger(seed=7) -> list[dict]:
             currency=rng.choice(["GBP", "GBP", "gbp", "EUR", "JPY", "XXX", ""]),
             channel=rng.choice(["web", "WEB", "", None]),
             is_foreign=rng.choice([True, False, None]),
-            device_id=rng.choice([f"DEV-{account}"] * 3 + ["N/A", "", None, "UNKNOWN-DEVICE", "UNKNOWN-DEVICE-2", "unknown-device"]),
+            device_id=rng.choice(
+                [f"DEV-{account}"] * 3 + ["N/A", "", None, "UNKNOWN-DEVICE", "UNKNOWN-DEVICE-2", "unknown-device"]
+            ),
             ip_country=rng.choice(["GB", "GB", "gb", "NA", "", None]),
             true_label=rng.choice([0, 0, 0, 1, None]),
             anomaly_type=rng.choice(["normal", "round_trip", "structuring", "LARGE_fraud", None]),
         )
     for n in range(60):
         add(anchors[1], 2.5, account_id="HOT")
-        add(anchors[2] + timedelta(minutes=10 * n, microseconds=n // 20), 1.0, account_id="TESTER", delay=n % 3 * 86_400)
+        add(
+            anchors[2] + timedelta(minutes=10 * n, microseconds=n // 20), 1.0, account_id="TESTER", delay=n % 3 * 86_400
+        )
     for n in range(10):
         add(START + timedelta(days=n), 19.99 if n else 700.07, account_id="EXACTLY-THREE", device_id=None)
         add(START + timedelta(days=n), 0.1, account_id="CONSTANT", category="Constant", merchant=None, device_id="N/A")
@@ -128,8 +165,16 @@ def awkward_ledger(seed=7) -> list[dict]:
         for link in (n, n + 1):
             add(START, 3.0 + link, account_id=f"CHAIN{9 - n}", device_id=f"DEV-LINK{link}", merchant="Island")
     for n in range(130):
-        add(START + timedelta(hours=n), 20.0 + n % 3 if n != 99 else 50_000.0, account_id="SPIKE", device_id="DEV-SPIKE")
-    add(datetime(2031, 1, 1), 1.0, account_id="FUTURE", device_id=None, delay=(anchors[0] - datetime(2031, 1, 1)).total_seconds())
+        add(
+            START + timedelta(hours=n), 20.0 + n % 3 if n != 99 else 50_000.0, account_id="SPIKE", device_id="DEV-SPIKE"
+        )
+    add(
+        datetime(2031, 1, 1),
+        1.0,
+        account_id="FUTURE",
+        device_id=None,
+        delay=(anchors[0] - datetime(2031, 1, 1)).total_seconds(),
+    )
     add(datetime(1969, 12, 31, 23, 59, 59, 500_000), 1.0, account_id="PAST", device_id=None)
     rows += rng.sample(rows, 40) + [rows[0]] * 300
     rng.shuffle(rows)
@@ -160,13 +205,25 @@ def awkward_feed(ledger, seed=8) -> list[dict]:
 
 def write_awkward_tables(folder) -> str:
     ledger = awkward_ledger()
-    limits = [("standard", 10_000.0, 5, 20, 5_000.0, 500.0), ("any", 1.0, 1, 1, 1.0, 1.0), ("it's none", 1e9, 10**6, 10**6, 1e9, 1e9)]
+    limits = [
+        ("standard", 10_000.0, 5, 20, 5_000.0, 500.0),
+        ("any", 1.0, 1, 1, 1.0, 1.0),
+        ("it's none", 1e9, 10**6, 10**6, 1e9, 1e9),
+    ]
     return write_tables(
         folder,
         bank_transactions=ledger,
         txn_feed=awkward_feed(ledger),
         accounts=[{"account_id": "HOT", "account_type": "business"}, {"account_id": "ACC1"}],
-        merchants=[{"merchant": "Shop", "category": "Groceries"}, {"merchant": "é", "category": "Cafes"}, {"merchant": ""}],
-        fx_rates=[{"currency": "GBP", "rate": 1.0}, {"currency": "EUR", "rate": 0.5}, {"currency": "JPY", "rate": 0.00497}],
+        merchants=[
+            {"merchant": "Shop", "category": "Groceries"},
+            {"merchant": "é", "category": "Cafes"},
+            {"merchant": ""},
+        ],
+        fx_rates=[
+            {"currency": "GBP", "rate": 1.0},
+            {"currency": "EUR", "rate": 0.5},
+            {"currency": "JPY", "rate": 0.00497},
+        ],
         rule_settings=[dict(zip(TABLES["rule_settings"], row)) for row in limits],
     )

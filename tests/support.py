@@ -75,5 +75,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         return [repr(row[name]) for name in names]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        differing = {name: (got[name], wanted[name]) for name in got if not is_close(got[name], wanted[name], tolerance)}
+        differing = {
+            name: (got[name], wanted[name]) for name in got if not is_close(got[name], wanted[name], tolerance)
+        }
         assert not differing, f"(actual, expected) {differing} in {got}"

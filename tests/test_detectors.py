@@ -64,7 +64,9 @@ def test_approximate_outlier_factors(spark, medium_dir, medium, exact_factors):
 def test_approximate_neighbours(spark, medium_dir, medium):
     ids, points = medium[0], brute_force.robustly_scaled(medium[1])
     found = detectors.approx_nearest_neighbours(spark, medium_dir).orderBy("transaction_id", "rank").toArrow()
-    own, other = (np.searchsorted(ids, found[name].to_pylist()).reshape(-1, 20) for name in ("transaction_id", "neighbour_id"))
+    own, other = (
+        np.searchsorted(ids, found[name].to_pylist()).reshape(-1, 20) for name in ("transaction_id", "neighbour_id")
+    )
     distances = found["distance"].to_numpy().reshape(-1, 20)
     assert (own == np.arange(len(ids))[:, None]).all() and (own != other).all()
     assert (np.diff(np.sort(other)) > 0).all() and (np.diff(distances) >= 0).all()
@@ -142,7 +144,9 @@ def test_average_path_length():
 
 def test_forest_ignores_input_order_and_labels(spark, awkward_dir, tmp_path):
     reordered = write_tables(tmp_path, bank_transactions=[row | {"true_label": None} for row in awkward_ledger()[::-1]])
-    assert_same_rows(*(detectors.isolation_forest_detector(spark, folder) for folder in (awkward_dir, reordered)), tolerance=0)
+    assert_same_rows(
+        *(detectors.isolation_forest_detector(spark, folder) for folder in (awkward_dir, reordered)), tolerance=0
+    )
 
 
 def test_scores_with_swaps_equal_scoring_the_swapped_rows(spark, awkward_dir):
@@ -160,14 +164,24 @@ def test_scores_with_swaps_equal_scoring_the_swapped_rows(spark, awkward_dir):
 def test_permutation_importance(spark, tmp_path):
     def row(n):
         is_fraud = n % 25 == 0
-        return payment(n, 977 * n % 40_000, 9_000.0 + n if is_fraud else 10.0 + n % 7, account_id=f"ACC{n % 31}", true_label=int(is_fraud))
+        return payment(
+            n,
+            977 * n % 40_000,
+            9_000.0 + n if is_fraud else 10.0 + n % 7,
+            account_id=f"ACC{n % 31}",
+            true_label=int(is_fraud),
+        )
 
     rows = [row(n) for n in range(600)] + [payment(600, true_label=None)]
     data_dir = write_tables(tmp_path, bank_transactions=rows)
     found = by("feature", detectors.permutation_importance(spark, data_dir))
-    (raw,) = columns(detectors.isolation_forest_detector(spark, data_dir), [row["transaction_id"] for row in rows], "raw_score")
+    (raw,) = columns(
+        detectors.isolation_forest_detector(spark, data_dir), [row["transaction_id"] for row in rows], "raw_score"
+    )
     baseline = brute_force.roc_auc(raw, [row["true_label"] for row in rows])
-    assert all(entry["evaluated_rows"] == 600 and entry["baseline_auc"] == pytest.approx(baseline) for entry in found.values())
+    assert all(
+        entry["evaluated_rows"] == 600 and entry["baseline_auc"] == pytest.approx(baseline) for entry in found.values()
+    )
     assert found["channel_enc"]["importance"] == 0
     ranked = sorted(found.values(), key=lambda entry: entry["rank"])
     assert ranked == sorted(ranked, key=lambda entry: (-entry["importance"], entry["feature"]))
@@ -187,7 +201,9 @@ class TestSketches:
         return request.getfixturevalue(tables)
 
     def test_fences(self, spark, data_dir):
-        statement = f"SELECT account_id, list(amount_gbp) AS amounts FROM ({TRANSACTIONS}) WHERE account_id IS NOT NULL GROUP BY 1"
+        statement = f"""
+            SELECT account_id, list(amount_gbp) AS amounts
+            FROM ({TRANSACTIONS}) WHERE account_id IS NOT NULL GROUP BY 1"""
         found, exact = by("account_id", detectors.approx_iqr_fences(spark, data_dir)), duck(data_dir, statement)
         assert len(found) == len(exact)
         for account in exact:
@@ -198,7 +214,9 @@ class TestSketches:
             assert fences["hi"] == pytest.approx(2.5 * fences["q3"] - 1.5 * fences["q1"])
 
     def test_robust_scaler(self, spark, data_dir):
-        found, (ids, matrix) = by("feature", detectors.approx_robust_scaler(spark, data_dir)), brute_force.feature_matrix(data_dir)
+        found, (ids, matrix) = by(
+            "feature", detectors.approx_robust_scaler(spark, data_dir)
+        ), brute_force.feature_matrix(data_dir)
         for name, values in zip(MODEL_FEATURES, matrix.T):
             assert found[name]["value_count"] == len(ids)
             assert found[name]["scale"] == (found[name]["q3"] - found[name]["q1"] or 1)
@@ -215,7 +233,9 @@ class TestSketches:
         for account in exact:
             estimate = found[account["account_id"]]
             assert estimate["active_months"] == account["active_months"]
-            assert all(estimate[name] == pytest.approx(account[name], rel=0.05) for name in ("merchants", "ip_countries"))
+            assert all(
+                estimate[name] == pytest.approx(account[name], rel=0.05) for name in ("merchants", "ip_countries")
+            )
 
     def test_ranking_metrics(self, spark, data_dir):
         statement = f"""

@@ -1,13 +1,15 @@
 import json
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from ledgersift import cli
 from ledgersift.config import DETECTORS, STANDARD_WEIGHTS, ComplianceLimits, Settings
-from ledgersift.detectors.ensemble import detect, fit_ensemble, with_ensemble_verdict
+from ledgersift.detectors.ensemble import detect, with_ensemble_verdict
 from ledgersift.detectors.registry import ModelRegistry
 from ledgersift.evaluation.detectors import agreement, compare
 from ledgersift.evaluation.flags import confusion_metrics
@@ -16,9 +18,10 @@ from ledgersift.functions.risk import REASONS
 from ledgersift.plans import ensemble
 from ledgersift.plans.detectors_sql import FENCE_SCORE, FENCES, ZSCORE_VERDICTS
 from ledgersift.plans.features_sql import TRANSACTIONS
-from ledgersift.plans.workspace import output_path
+from ledgersift.plans.workspace import output_path, run_paths
 from ledgersift.reports.charts import export_charts
 from ledgersift.reports.metrics import NO_METRICS, read_metrics
+from ledgersift.reports.page import render_page
 from ledgersift.sources import files
 from ledgersift.sources.scratch import materialise
 from tests import brute_force
@@ -38,14 +41,18 @@ def column(rows, name):
 def test_results_combine_the_five_detectors(results, small_dir):
     rows = sorted(records(results), key=lambda row: row["transaction_id"])
     assert_same_rows(results.select(*duck(small_dir, ZSCORE_VERDICTS)[0]), duck(small_dir, ZSCORE_VERDICTS))
-    fenced = f"SELECT transaction_id, {FENCE_SCORE} AS score_iqr FROM ({TRANSACTIONS}) LEFT JOIN ({FENCES}) USING (account_id)"
+    fenced = f"""
+        SELECT transaction_id, {FENCE_SCORE} AS score_iqr
+        FROM ({TRANSACTIONS}) LEFT JOIN ({FENCES}) USING (account_id)"""
     assert_same_rows(results.select("transaction_id", "score_iqr"), duck(small_dir, fenced))
     scores = column(rows, "ensemble_score")
     assert np.allclose(scores, sum(weight * column(rows, f"score_{name}") for name, weight in STANDARD_WEIGHTS.items()))
     assert (column(rows, "is_anomaly") == (scores >= 0.45)).all() and column(rows, "is_anomaly").any()
     assert all(0 <= row[f"score_{name}"] <= 1 for row in rows for name in DETECTORS)
     assert all(0.045 <= column(rows, f"flag_{name}").mean() <= 0.055 for name in ("iso_forest", "autoencoder", "lof"))
-    assert all(row["alert_reason"] == ("; ".join(REASONS[flag] for flag in REASONS if row[flag]) or "—") for row in rows)
+    assert all(
+        row["alert_reason"] == ("; ".join(REASONS[flag] for flag in REASONS if row[flag]) or "—") for row in rows
+    )
     assert brute_force.roc_auc(scores, column(rows, "true_label")) > 0.75
 
 
@@ -64,7 +71,9 @@ def test_results_combine_the_five_detectors(results, small_dir):
     ],
 )
 def test_tiers_and_their_overrides(spark, score, is_large, unknown_device, monotone, level, is_anomaly):
-    row = spark.sql(f"SELECT {score}D AS score_lof, {is_large} AS flag_over_10k, {unknown_device} AS flag_unknown_device")
+    row = spark.sql(
+        f"SELECT {score}D AS score_lof, {is_large} AS flag_over_10k, {unknown_device} AS flag_unknown_device"
+    )
     verdict = with_ensemble_verdict(row, Settings(monotone_overrides=monotone), {"lof": 1.0}).first()
     assert (verdict.risk_level, verdict.is_anomaly) == (level, is_anomaly)
 
@@ -102,7 +111,12 @@ def test_tiny_unlabelled_batches_are_scored(spark, count):
 
 
 @pytest.mark.parametrize(
-    "values", [{"contamination": 0}, {"score_threshold": 2}, {"weights": {"lof": 1}}, {"weights": dict.fromkeys(DETECTORS, 1)}]
+    "values", [
+        {"contamination": 0},
+        {"score_threshold": 2},
+        {"weights": {"lof": 1}},
+        {"weights": dict.fromkeys(DETECTORS, 1)},
+    ]
 )
 def test_impossible_settings_are_refused(values):
     with pytest.raises(ValueError):
@@ -141,7 +155,9 @@ def test_tuned_weights_reach_the_best_of_the_grid(results):
     scores, labels = np.column_stack([column(rows, f"score_{name}") for name in DETECTORS]), column(rows, "true_label")
     best = max(brute_force.roc_auc(scores @ tenths, labels) for tenths in np.ndindex((11,) * 5) if sum(tenths) == 10)
     outcome = by("weighting", tuned.comparison)
-    assert outcome["tuned"]["tuning_auc"] == pytest.approx(brute_force.roc_auc(scores @ list(tuned.weights.values()), labels))
+    assert outcome["tuned"]["tuning_auc"] == pytest.approx(
+        brute_force.roc_auc(scores @ list(tuned.weights.values()), labels)
+    )
     assert outcome["tuned"]["tuning_auc"] >= max(best - 0.004, outcome["standard"]["tuning_auc"])
     assert tune_weights(results.where(f"{is_tuning} OR true_label = 0"), is_tuning).weights == tuned.weights
     assert tune_weights(results, "true_label = 0").weights == STANDARD_WEIGHTS
@@ -151,9 +167,15 @@ def test_holdout_jobs_share_one_saved_model(spark, small_dir):
     scored = by("transaction_id", ensemble.saved_model_detect(spark, small_dir))
     holdout = by("transaction_id", duck(small_dir, f"FROM ({TRANSACTIONS}) WHERE txn_ts >= DATE '2024-04-01'"))
     assert scored.keys() == holdout.keys()
-    assert all(max(row[f"score_{name}"] for row in scored.values()) > 0.999 for name in ("iso_forest", "autoencoder", "lof"))
-    auc = brute_force.roc_auc([scored[key]["ensemble_score"] for key in holdout], column(holdout.values(), "true_label"))
-    assert by("detector", ensemble.detector_holdout_comparison(spark, small_dir))["ensemble"]["roc_auc"] == pytest.approx(auc)
+    assert all(
+        max(row[f"score_{name}"] for row in scored.values()) > 0.999 for name in ("iso_forest", "autoencoder", "lof")
+    )
+    auc = brute_force.roc_auc(
+        [scored[key]["ensemble_score"] for key in holdout], column(holdout.values(), "true_label")
+    )
+    assert by(
+        "detector", ensemble.detector_holdout_comparison(spark, small_dir)
+    )["ensemble"]["roc_auc"] == pytest.approx(auc)
     assert auc > 0.55
 
     tuned = by("weighting", ensemble.ensemble_weight_tuning(spark, small_dir))["tuned"]
@@ -166,7 +188,9 @@ def test_run_report_and_charts_agree_and_a_rerun_changes_nothing(spark, awkward_
     (headline,) = records(ensemble.batch_detection_run(spark, awkward_dir))
     assert records(ensemble.batch_detection_run(spark, awkward_dir)) == [headline]
     rows = records(ensemble.ensemble_detect(spark, awkward_dir))
-    flagged = sorted((row for row in rows if row["is_anomaly"]), key=lambda row: (-row["ensemble_score"], row["transaction_id"]))
+    flagged = sorted(
+        (row for row in rows if row["is_anomaly"]), key=lambda row: (-row["ensemble_score"], row["transaction_id"])
+    )
     assert (headline["total_transactions"], headline["anomalies_flagged"]) == (len(rows), len(flagged))
     assert headline["total_flagged_gbp"] == pytest.approx(column(flagged, "amount_gbp").sum())
     assert headline["true_positives"] + headline["false_negatives"] == headline["true_anomalies"]
@@ -176,14 +200,28 @@ def test_run_report_and_charts_agree_and_a_rerun_changes_nothing(spark, awkward_
     assert {name: sections["kpi"][name]["value"] for name in headline} == headline
     assert column(sections["tier"].values(), "value").sum() == len(rows)
     assert column(sections["daily"].values(), "value").sum() == len(flagged)
-    assert [sections["top_alert"][row["transaction_id"]]["rank"] for row in flagged[:20]] == list(range(1, 21))[: len(flagged)]
+    assert [
+        sections["top_alert"][row["transaction_id"]]["rank"] for row in flagged[:20]
+    ] == list(range(1, 21))[: len(flagged)]
+
+    leaders = [row["transaction_id"] for row in records(ensemble.top_anomalies(spark, awkward_dir).orderBy("rank"))]
+    assert leaders == [row["transaction_id"] for row in flagged[:15]]
+    page = files.read_bytes(spark, f"{run_paths(spark, awkward_dir).report}/report.html").decode()
+    assert leaders[0] in page and "<polyline" in page
 
     charts = by("dataset", ensemble.chart_data_export(spark, awkward_dir))
     assert {row["status"] for row in charts.values()} == {"written"}
-    assert [charts[name]["row_count"] for name in ("score_distribution", "temporal_heatmap", "detector_agreement")] == [100, 7, 25]
+    assert [
+        charts[name]["row_count"] for name in ("score_distribution", "temporal_heatmap", "detector_agreement")
+    ] == [100, 7, 25]
     assert charts["daily_timeline"]["row_count"] == len(sections["daily"])
 
 
+def test_the_page_escapes_text_from_the_data():
+    page = render_page(defaultdict(list, top_alert=[Row(merchant="<b>Shop & Co</b>", amount_gbp=1200.5)]))
+    assert "<td>&lt;b&gt;Shop &amp; Co&lt;/b&gt;</td><td>1,200.5</td>" in page
+
+
 def test_a_chart_that_fails_or_lacks_labels_does_not_stop_the_others(results, tmp_path):
     outcome = by("dataset", export_charts(results.drop("true_label", "flag_lof"), str(tmp_path)))
     statuses = {name: row["status"] for name, row in outcome.items() if row["status"] != "written"}
@@ -197,8 +235,17 @@ def test_command_line_run(spark, small_dir, tmp_path, capsys):
     metrics = json.loads(capsys.readouterr().out)
     assert metrics == json.loads((tmp_path / "metrics.json").read_text()) and metrics["per_type"]
     assert not (tmp_path / "report").exists() and (tmp_path / "raw_csv").exists()
-    written = spark.read.options(header=True, multiLine=True, escape='"', inferSchema=True).csv(f"{tmp_path}/results_csv")
-    assert {"timestamp", "vel_72h", "acct_mean", "flag_round_amount", "score_lof", "alert_reason"} <= set(written.columns)
+    written = spark.read.options(
+        header=True, multiLine=True, escape='"', inferSchema=True
+    ).csv(f"{tmp_path}/results_csv")
+    assert {
+        "timestamp",
+        "vel_72h",
+        "acct_mean",
+        "flag_round_amount",
+        "score_lof",
+        "alert_reason",
+    } <= set(written.columns)
     assert written.where("ensemble_score >= 0.3").count() == metrics["anomalies_flagged"]
     forest = by("detector", ModelRegistry(spark, f"{tmp_path}/model").describe())["iso_forest"]
     assert forest["training_flagged"] == pytest.approx(0.1 * metrics["total_transactions"], abs=1)

@@ -22,7 +22,7 @@ from ledgersift.plans import (
     streams_sql,
 )
 from ledgersift.session import parallelism
-from tests.support import assert_same_rows, duck, spark_conf
+from tests.support import assert_same_rows, duck, records, spark_conf
 
 STATEMENTS = {
     features.temporal_features: features_sql.TEMPORAL_FEATURES,
@@ -111,5 +111,23 @@ def test_on_the_supplied_tables(spark, medium_dir, job):
 @each_job
 def test_on_awkward_rows_with_accounts_cut_joins_salted_and_streams_in_pieces(strained, awkward_dir, job):
     size = os.path.getsize(f"{awkward_dir}/{'txn_feed' if job in READ_THE_FEED else 'bank_transactions'}.parquet")
-    with spark_conf(strained, {Tuning.DELIVERY_BYTES_PER_CORE.key: str(size // DELIVERIES // parallelism(strained) + 1)}):
+    with spark_conf(
+        strained, {Tuning.DELIVERY_BYTES_PER_CORE.key: str(size // DELIVERIES // parallelism(strained) + 1)}
+    ):
         check(strained, awkward_dir, job)
+
+
+def test_engineered_transactions_hold_every_feature_group(spark, awkward_dir):
+    rows = records(features.engineered_transactions(spark, awkward_dir))
+    for statement in (
+        "SELECT DISTINCT * FROM bank_transactions",
+        features_sql.FEATURES_WITH_NULLS,
+        features_sql.TEMPORAL_FEATURES,
+        features_sql.ACCOUNT_HISTORY_FEATURES,
+        features_sql.ACCOUNT_RUNNING_MEDIAN,
+        features_sql.RECENT_AMOUNT_FEATURES,
+        features_sql.DEVICE_FEATURES,
+        features_sql.COMPLIANCE_FLAGS,
+    ):
+        expected = duck(awkward_dir, statement)
+        assert_same_rows([{name: row[name] for name in expected[0]} for row in rows], expected)

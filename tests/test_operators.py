@@ -25,13 +25,13 @@ def skewed(spark, count=30_000):
 
 def test_no_slice_holds_much_more_than_its_share(spark):
     rows = skewed(spark)
-    sizes = records(Cuts.measure(rows, ["key"], ["id"], max_rows=1_000).assign(rows).groupBy(SLICE, "key").count())
+    sizes = records(Cuts.measure(rows, ["key"], ["id"], size=1_000).assign(rows).groupBy(SLICE, "key").count())
     assert max(row["count"] for row in sizes) < 1_400
     assert sum(row["count"] for row in sizes) == 30_000
 
 
 def test_keys_of_ordinary_size_are_not_cut(spark):
-    assert not Cuts.measure(skewed(spark).where("key != 'hot'"), ["key"], ["id"], max_rows=1_000)
+    assert not Cuts.measure(skewed(spark).where("key != 'hot'"), ["key"], ["id"], size=1_000)
 
 
 def test_running_sums_carry_across_slices(strained):
@@ -46,7 +46,9 @@ def test_lookup_broadcasts_only_a_table_that_is_known_to_be_small(spark):
     rows = skewed(spark, 300)
     stored = materialise(rows.groupBy("key").count(), "test")
     unknown = spark.createDataFrame(spark.sparkContext.parallelize(stored.collect()), stored.schema)
-    plans = [lookup(rows, table, ["key"], ["id"])._jdf.queryExecution().sparkPlan().toString() for table in (stored, unknown)]
+    plans = [
+        lookup(rows, table, ["key"], ["id"])._jdf.queryExecution().sparkPlan().toString() for table in (stored, unknown)
+    ]
     assert "BroadcastHashJoin" in plans[0] and "BroadcastHashJoin" not in plans[1]
 
 

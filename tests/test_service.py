@@ -34,10 +34,25 @@ VERDICTS = [
     ("batch", [], "batch_size", 0, 0),
     *(
         ("single", body, "malformed", None, None)
-        for body in (None, "", "null", "7", '"text"', "a=b", GOOD[:-1], GOOD + "x", GOOD + "}", f"{GOOD},{GOOD}", f"[{GOOD}]")
+        for body in (
+            None,
+            "",
+            "null",
+            "7",
+            '"text"',
+            "a=b",
+            GOOD[:-1],
+            GOOD + "x",
+            GOOD + "}",
+            f"{GOOD},{GOOD}",
+            f"[{GOOD}]",
+        )
     ),
     ("single", GOOD.replace('"', "'"), "malformed", None, None),
-    *(("batch", body, "malformed", None, None) for body in (None, "", "{}", GOOD, f"[{GOOD}]", [item(), 3], [item(), None], [""])),
+    *(
+        ("batch", body, "malformed", None, None)
+        for body in (None, "", "{}", GOOD, f"[{GOOD}]", [item(), 3], [item(), None], [""])
+    ),
     ("batch", {"transactions": item()}, "malformed", None, None),
     ("batch", {"transactions": None}, "malformed", None, None),
     ("batch", {"Transactions": [item()]}, "malformed", None, None),
@@ -45,8 +60,14 @@ VERDICTS = [
     ("single", {}, "missing_field", 1, 1),
     ("single", item(merchant=None), "missing_field", 1, 1),
     ("single", item(currency=None), "missing_field", 1, 1),
-    *(("single", item(amount=bad), "bad_amount", 1, 1) for bad in (0, -1.5, "", "twelve", "12d", "NaN", "1e999", float("inf"))),
-    *(("single", item(timestamp=bad), "bad_timestamp", 1, 1) for bad in ("", "2024", "2024-05-01", "2023-02-29T10:00:00", "2024-05-01T25:00:00")),
+    *(
+        ("single", item(amount=bad), "bad_amount", 1, 1)
+        for bad in (0, -1.5, "", "twelve", "12d", "NaN", "1e999", float("inf"))
+    ),
+    *(
+        ("single", item(timestamp=bad), "bad_timestamp", 1, 1)
+        for bad in ("", "2024", "2024-05-01", "2023-02-29T10:00:00", "2024-05-01T25:00:00")
+    ),
     ("batch", [item(timestamp="soon"), item(), item(amount=0), without("merchant")], "missing_field", 4, 3),
 ]
 
@@ -70,26 +91,52 @@ def test_defaults_differ_for_absent_and_blank_fields(spark):
     ]
     rows = records(conform(validate(frame(spark, [request(1, items)], "score_requests"))).orderBy("item_index"))
     assert [[row[name] for name in (*optional, "currency", "amount_gbp", "is_foreign")] for row in rows] == [
-        ["TXN-API-000000", "medium_spender", "Online Shopping", "mobile_app", "London", "DEV-ABCD1234", "GB", "GBP", 25, False],
+        [
+            "TXN-API-000000",
+            "medium_spender",
+            "Online Shopping",
+            "mobile_app",
+            "London",
+            "DEV-ABCD1234",
+            "GB",
+            "GBP",
+            25,
+            False,
+        ],
         ["TXN-API-000001", "medium_spender", "Other", "web", "Unknown", "N/A", "GB", "USD", 25, False],
         ["TXN-API-000002", "medium_spender", "Other", "web", "Unknown", "N/A", "GB", "", 25, False],
         [*[" x "] * 7, "GBP", 19.75, True],
     ]
 
 
+def test_a_missing_pound_amount_can_be_converted(spark, tmp_path):
+    items = [item(currency="EUR", amount=0.05), item(currency="EUR", amount_gbp=7), item(currency="XXX")]
+    requests = [request(1, [*items, item(currency="EUR", amount=1e300)])]
+    data_dir = write_tables(tmp_path, score_requests=requests, fx_rates=[{"currency": "EUR", "rate": 0.5}])
+    rows = records(service.request_conform_converted(spark, data_dir).orderBy("item_index"))
+    assert [row["amount_gbp"] for row in rows] == [0.02, 7, 25, 5e299]
+
+
 def test_supplied_requests_are_read_as_python_reads_them(spark, medium_dir):
     verdicts = by("request_id", service.request_validation(spark, medium_dir))
     expected = []
     for row in duck(medium_dir, "SELECT DISTINCT * FROM score_requests"):
         verdict = verdicts.pop(row["request_id"])
         try:
-            items = [json.loads(row["body"])] if row["endpoint"] == "single" else json.loads(row["body"])["transactions"]
+            items = [
+                json.loads(row["body"])
+            ] if row["endpoint"] == "single" else json.loads(row["body"])["transactions"]
         except (TypeError, ValueError, KeyError):
             assert verdict["status"] == "malformed"
             continue
         try:
-            parsed = [(datetime.fromisoformat(i["timestamp"]), i["account_id"] + "", i["merchant"] + "", float(i["amount"])) for i in items]
-            is_sound = 0 < len(items) <= 10_000 and all(float(i["amount"]) > 0 and i.get("currency", "") is not None for i in items)
+            parsed = [
+                (datetime.fromisoformat(i["timestamp"]), i["account_id"] + "", i["merchant"] + "", float(i["amount"]))
+                for i in items
+            ]
+            is_sound = 0 < len(items) <= 10_000 and all(
+                float(i["amount"]) > 0 and i.get("currency", "") is not None for i in items
+            )
         except (TypeError, ValueError, KeyError):
             is_sound = False
         assert (verdict["status"] == "accepted", verdict["item_count"]) == (is_sound, len(items))
@@ -97,7 +144,9 @@ def test_supplied_requests_are_read_as_python_reads_them(spark, medium_dir):
             expected += [(row["request_id"], index, *values) for index, values in enumerate(parsed)]
     names = ("request_id", "item_index", "txn_ts", "account_id", "merchant", "amount")
     assert not verdicts
-    assert_same_rows(service.request_conform(spark, medium_dir).select(*names), [dict(zip(names, row)) for row in expected])
+    assert_same_rows(
+        service.request_conform(spark, medium_dir).select(*names), [dict(zip(names, row)) for row in expected]
+    )
 
 
 def random_items(count):
@@ -118,7 +167,11 @@ def random_items(count):
 @pytest.fixture(scope="module")
 def validated(spark):
     requests = [request(count, random_items(count)) for count in (1, 2, 7, 30, 500)]
-    requests += [request(0, random_items(1)[0], "single"), request(-1, "broken"), request(-2, [item(amount=1e300), item()])]
+    requests += [
+        request(0, random_items(1)[0], "single"),
+        request(-1, "broken"),
+        request(-2, [item(amount=1e300), item()]),
+    ]
     return validate(frame(spark, requests, "score_requests"))
 
 
@@ -137,7 +190,11 @@ def request_alone(items, request_id, folder):
 
 
 def scores_of(scored, request_id):
-    return [row["ensemble_score"] for row in sorted(scored, key=lambda row: row["item_index"]) if row["request_id"] == request_id]
+    return [
+        row["ensemble_score"]
+        for row in sorted(scored, key=lambda row: row["item_index"])
+        if row["request_id"] == request_id
+    ]
 
 
 def test_each_request_is_scored_as_a_batch_of_its_own(validated, fitted, tmp_path):
@@ -170,7 +227,10 @@ def test_scoring_on_the_models_scale(validated, fitted, small_dir, tmp_path):
 
     for request_id in (1, 30):
         rows, matrix = request_alone(items, request_id, tmp_path)
-        matrix[:, 26:30] = [[codes.get((name, row[name]), -1) for name in ("merchant", "channel", "ip_country", "category")] for row in rows]
+        matrix[:, 26:30] = [
+            [codes.get((name, row[name]), -1) for name in ("merchant", "channel", "ip_country", "category")]
+            for row in rows
+        ]
         points = model.scaler.apply(matrix)
         expected = (
             statistical_part(model, rows, matrix)
@@ -182,7 +242,9 @@ def test_scoring_on_the_models_scale(validated, fitted, small_dir, tmp_path):
 
 
 def test_every_request_gets_one_response(validated, fitted, tmp_path):
-    write_responses(envelopes(validated, score_as_batches(conform(validated), fitted.model)), str(tmp_path / "out"), 12.34)
+    write_responses(
+        envelopes(validated, score_as_batches(conform(validated), fitted.model)), str(tmp_path / "out"), 12.34
+    )
     lines = [line for path in Path(tmp_path / "out").glob("*.json") for line in path.read_text().splitlines()]
     responses = by("request_id", [json.loads(line) for line in lines])
     assert len(responses) == 8
