@@ -7,8 +7,9 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import astuple, fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.config import Settings
@@ -36,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -87,13 +88,16 @@ def _detect(options: argparse.Namespace) -> None:
     overrides = _given(contamination=options.contamination, score_threshold=options.threshold, seed=options.seed)
     settings = Settings.from_dict((files.read_json(spark, options.settings) if options.settings else {}) | overrides)
     own_paths = _given(**{path.name: getattr(options, path.name) for path in fields(RunPaths)})
+    paths = replace(RunPaths.under(options.output), **own_paths)
+    if any(files.is_within(spark, options.input, path) for path in astuple(paths)):
+        raise ValueError("the input lies within an output that this run would replace")
     if options.format == "csv":
         transactions = csv.read_transactions(spark, options.input)
     else:
         transactions = spark.read.schema(ddl(TRANSACTION)).parquet(options.input)
     metrics = run_detection(
         transactions,
-        replace(RunPaths.under(options.output), **own_paths),
+        paths,
         settings,
         load_model=options.load_model,
         save_model=options.save_model,

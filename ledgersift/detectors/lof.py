@@ -18,9 +18,9 @@ from ledgersift.detectors.scaling import Scaler
 from ledgersift.functions.columns import named
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import group_numbers, to_matrix, whole_groups
-from ledgersift.operators.lookup import lookup
+from ledgersift.operators.lookup import fits_broadcast, lookup, restrict
 from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex
-from ledgersift.sources.scratch import distil, materialise
+from ledgersift.sources.scratch import materialise
 
 # Keeps the density of coinciding points finite.
 SMOOTHING = 1e-10
@@ -42,8 +42,7 @@ def scaled_points(features: DataFrame, scaler: Scaler, row_id: str = "transactio
 
 def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityModel, DataFrame]:
     """The model, and the stored ``outlier_factor`` of each ``id`` among these points (1 for a lone point)."""
-    index, reach = NeighbourIndex.build(points), _reach(settings)
-    near = distil(points.sparkSession, "neighbours", lambda: index.own_neighbours(settings.neighbours, reach))
+    index, near = NeighbourIndex.self_join(points, settings.neighbours, _reach(settings))
     radii = materialise(near.selectExpr("id", "array_max(neighbours.distance) AS radius"), "radii")
     densities = _with_neighbours(near, radii).groupBy("id").agg(*named(radius="max(distance)", density=_DENSITY))
     densities = materialise(densities, "densities")
@@ -52,8 +51,11 @@ def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityM
 
 def novelty_factors(points: DataFrame, model: DensityModel, settings: Settings) -> DataFrame:
     """The ``outlier_factor`` of new points, each judged against the training points alone."""
-    near = model.index.neighbours_of(points, settings.neighbours, _reach(settings))
-    return _factors(materialise(near, "neighbours"), model.densities)
+    near = materialise(model.index.neighbours_of(points, settings.neighbours, _reach(settings)), "neighbours")
+    if fits_broadcast(model.densities):
+        return _factors(near, model.densities)
+    needed = materialise(near.selectExpr("explode(neighbours.id) AS id").distinct(), "needed")
+    return _factors(near, materialise(restrict(model.densities, needed, ["id"]), "densities"))
 
 
 def factors_within(points: DataFrame, group: str, order: Sequence[str], neighbours: int) -> DataFrame:

@@ -70,7 +70,7 @@ class ModelRegistry(Versions):
         tables = {
             "dictionaries": model.dictionaries,
             "fences": model.fences,
-            "points": model.density.index.points,
+            "points": model.density.index.points.repartition("region").sortWithinPartitions("region"),
             "densities": model.density.densities,
             "pivots": spark.createDataFrame(pa.table(pivots)),
         }
@@ -89,10 +89,11 @@ class ModelRegistry(Versions):
         path = self._saved_path(version)
         tables = {name: self.spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _TABLES.items()}
         tree = {node: np.frombuffer(data).reshape(-1, len(MODEL_FEATURES)) for node, data in tables["pivots"].collect()}
+        index = NeighbourIndex(tree, tables["points"], tables["points"].count())
         return EnsembleModel(
             dictionaries=tables["dictionaries"],
             fences=tables["fences"],
-            density=DensityModel(NeighbourIndex(tree, tables["points"], tables["points"].count()), tables["densities"]),
+            density=DensityModel(index, tables["densities"]),
             **load_parameters(self.spark, f"{path}/parameters.json"),
         )
 

@@ -15,8 +15,8 @@ from ledgersift.functions.stats import NEGLIGIBLE
 from ledgersift.operators.quantiles import column_quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
-# The approximate quartiles are off by at most one over this number in rank.
-SKETCH_ACCURACY = 2_500
+# A KLL sketch of this size is off by about 0.02% in rank.
+SKETCH_SIZE = 16_384
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,9 @@ def fit_robust_scaler(features: DataFrame) -> Scaler:
 
 def approximate_robust_scaling(features: DataFrame) -> DataFrame:
     """The robust scaling of each feature from sketches, in a single pass over rows that need not be stored."""
-    sketch = f"percentile_approx(value, array{QUARTILES}, {SKETCH_ACCURACY})"
-    sketched = per_feature(features, value_count="count(value)", q=sketch)
+    sketch = f"kll_sketch_agg_double(value, {SKETCH_SIZE})"
+    estimates = f"IF(count(value) > 0, kll_sketch_get_quantile_double({sketch}, array{QUARTILES}), NULL)"
+    sketched = per_feature(features, value_count="count(value)", q=estimates)
     quartiles = derive(sketched, q1="get(q, 0)", center="get(q, 1)", q3="get(q, 2)").drop("q")
     return derive(quartiles, scale=f"IF(q3 - q1 > {NEGLIGIBLE}, q3 - q1, 1D)")
 

@@ -11,6 +11,7 @@ from ledgersift.features.revision import DIGESTED_HISTORY, affected_timeline, as
 from ledgersift.features.velocity import amounts_spent, transaction_counts
 from ledgersift.functions.clock import DAY
 from ledgersift.functions.columns import derive
+from ledgersift.operators.lookup import restrict
 from ledgersift.sources.scratch import materialise, scratch_scope
 from ledgersift.sources.tables import once_each
 from ledgersift.sources.versioned import VersionedTable
@@ -31,7 +32,8 @@ class HistoryFeatureTable:
         with scratch_scope(load.sparkSession):
             fresh = once_each(load, *_INPUTS)
             if stored is not None:
-                fresh = fresh.join(stored.select("transaction_id"), "transaction_id", "left_anti")
+                seen = restrict(stored.select("transaction_id"), load, ["transaction_id"])
+                fresh = fresh.join(seen, "transaction_id", "left_anti")
             fresh = materialise(as_digests(derive(fresh, added_by=str(number)), "merchant", "added_by"), "load")
             if stored is not None and fresh.isEmpty():
                 return

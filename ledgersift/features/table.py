@@ -21,7 +21,7 @@ from ledgersift.features.groups import with_groups
 from ledgersift.features.network import account_profile, with_account_profile, with_merchant_use
 from ledgersift.features.temporal import with_temporal_features
 from ledgersift.features.velocity import AMOUNT_HOURS, COUNT_HOURS, amounts_spent, transaction_counts, with_daily_rank
-from ledgersift.functions.columns import require_columns
+from ledgersift.functions.columns import require_columns, require_values
 from ledgersift.operators.slices import Sliced
 from ledgersift.operators.timeline import timeline_of
 from ledgersift.session import in_parallel
@@ -108,7 +108,8 @@ def build_features(
     lazy: features that are not selected from them are never computed.
     """
     require_columns(transactions, *INPUT_COLUMNS)
-    unique = materialise(transactions.distinct(), "transactions")
+    checked = require_values(transactions, "transaction_id", "txn_ts", "amount_gbp")
+    unique = materialise(checked.distinct(), "transactions")
     timeline, profile, categories, codes = in_parallel(
         transactions.sparkSession,
         lambda: timeline_of(unique),

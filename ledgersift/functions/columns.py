@@ -44,3 +44,8 @@ def require_columns(rows: DataFrame, *names: str) -> None:
     missing = sorted(set(names) - set(rows.columns))
     if missing:
         raise ValueError(f"input lacks the required column(s): {', '.join(missing)}")
+
+
+def require_values(rows: DataFrame, *names: str) -> DataFrame:
+    """The same rows, but computing them fails with a clear message if one of these columns is null."""
+    return derive(rows, **{name: f"coalesce({name}, raise_error('a row has no {name}'))" for name in names})

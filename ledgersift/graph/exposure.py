@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from ledgersift.functions.columns import derive, double, named
-from ledgersift.operators.slices import Sliced, slice_by
+from ledgersift.functions.columns import derive, double, named, union_all
+from ledgersift.operators.slices import slice_by
 from ledgersift.session import in_parallel
-from ledgersift.sources.scratch import materialise
+from ledgersift.sources.scratch import distil, materialise
 from ledgersift.sources.tables import once_each
 
 NEIGHBOUR_SHARE = 0.5
@@ -23,54 +23,57 @@ RELAXATION = 2 / (1 + math.sqrt(1 - NEIGHBOUR_SHARE**2))
 # Once no risk is corrected by more than this, all are within 1e-8 of the solution.
 SETTLED = 8e-9
 
-_SIDES = {"account": ("account_id", "merchant"), "merchant": ("merchant", "account_id")}
+_COUNTS = ("weight", "anomalies")
 
 
 def network_risk(transactions: DataFrame) -> DataFrame:
     """One row per account and per merchant, with its ``transactions``, ``base_risk`` and ``risk``."""
+    return distil(transactions.sparkSession, "risks", lambda: _solve(transactions))
+
+
+def _solve(transactions: DataFrame) -> DataFrame:
     linked = transactions.where("account_id IS NOT NULL AND merchant IS NOT NULL")
     pairs = once_each(linked, "account_id", "merchant", "true_label").groupBy("account_id", "merchant")
     edges = materialise(pairs.agg(*named(weight="count(*)", anomalies="count_if(true_label = 1)")), "edges")
-
-    def links_into(side: str) -> Sliced:
-        node, neighbour = _SIDES[side]
-        directed = edges.selectExpr(f"{node} AS node", f"{neighbour} AS neighbour", "weight")
-        links = slice_by(directed, ["neighbour"], ["node"])
-        # Partitioned once for all joins, so that each step moves only the risks.
-        return replace(links, rows=links.rows.repartition(*links.cuts.partition).persist())
-
-    into_accounts, into_merchants, nodes = in_parallel(
-        edges.sparkSession, lambda: links_into("account"), lambda: links_into("merchant"), lambda: _nodes(edges)
+    side, other = sides = in_parallel(
+        edges.sparkSession,
+        lambda: _Side("account", edges.selectExpr("account_id AS node", "merchant AS neighbour", *_COUNTS)),
+        lambda: _Side("merchant", edges.selectExpr("merchant AS node", "account_id AS neighbour", *_COUNTS)),
     )
     try:
-        while not nodes.where(f"abs(correction) > {SETTLED}").isEmpty():
-            accounts, merchants = (nodes.where(f"node_type = '{side}'") for side in _SIDES)
-            accounts = _relax("account", accounts, merchants, into_accounts)
-            merchants = _relax("merchant", merchants, accounts, into_merchants)
-            nodes = materialise(accounts.unionByName(merchants), "risks")
+        while max(side.last_correction, other.last_correction) > SETTLED:
+            side.relax_towards(other)
+            side, other = other, side
     finally:
-        into_accounts.rows.unpersist()
-        into_merchants.rows.unpersist()
-    return nodes.select("node_type", "node", "transactions", "base_risk", "risk")
+        for side in sides:
+            side.links.rows.unpersist()
+    return union_all(*(side.nodes.selectExpr(f"'{side.node_type}' AS node_type", "*") for side in sides))
 
 
-def _nodes(edges: DataFrame) -> DataFrame:
-    ends = "stack(2, 'account', account_id, 'merchant', merchant) AS (node_type, node)"
-    totals = named(transactions="sum(weight)", base_risk="sum(anomalies) / sum(weight)")
-    nodes = edges.selectExpr(ends, "weight", "anomalies").groupBy("node_type", "node").agg(*totals)
-    return materialise(derive(nodes, risk="base_risk", correction="1D"), "risks")
+class _Side:
+    """The accounts or the merchants: their present risks, and their links to the other side."""
 
+    def __init__(self, node_type: str, edges: DataFrame):
+        self.node_type = node_type
+        self.last_correction = math.inf
+        totals = edges.groupBy("node").agg(*named(transactions="sum(weight)", base_risk="sum(anomalies) / sum(weight)"))
+        self.nodes = materialise(derive(totals, risk="base_risk"), "risks")
+        links = slice_by(edges.drop("anomalies"), ["neighbour"], ["node"])
+        # Partitioned once for all joins, so that each step moves only the risks.
+        self.links = replace(links, rows=links.rows.repartition(*links.cuts.partition).persist())
 
-def _relax(side: str, nodes: DataFrame, neighbours: DataFrame, links: Sliced) -> DataFrame:
-    """Move one side's risks towards, and slightly past, what the other side's present risks imply."""
-    joined = links.attach(neighbours.selectExpr("node AS neighbour", "risk")).rows
-    heard = joined.selectExpr("node", "weight * risk AS heard")
-    own = {name: f"max({name})" for name in ("transactions", "base_risk", "risk")}
-    totals = nodes.unionByName(heard, allowMissingColumns=True).groupBy("node").agg(*named(heard="sum(heard)", **own))
-    implied = f"{1 - NEIGHBOUR_SHARE}D * base_risk + {NEIGHBOUR_SHARE}D * heard / transactions"
-    return derive(
-        totals,
-        node_type=f"'{side}'",
-        correction=f"{implied} - risk",
-        risk=f"least(greatest(risk + {double(RELAXATION)} * ({implied} - risk), 0D), 1D)",
-    ).drop("heard")
+    def relax_towards(self, other: _Side) -> None:
+        """Move the risks towards, and slightly past, what the other side's present risks imply."""
+        joined = self.links.attach(other.nodes.selectExpr("node AS neighbour", "risk")).rows
+        own = {name: f"max({name})" for name in ("transactions", "base_risk", "risk")}
+        totals = (
+            union_all(self.nodes, joined.selectExpr("node", "weight * risk AS heard"))
+            .groupBy("node")
+            .agg(*named(**own, heard="sum(heard)"))
+        )
+        correction = f"({1 - NEIGHBOUR_SHARE}D * base_risk + {NEIGHBOUR_SHARE}D * heard / transactions - risk)"
+        step = Observation()
+        observed = totals.observe(step, *named(largest=f"coalesce(max(abs({correction})), 0D)"))
+        relaxed = derive(observed, risk=f"least(greatest(risk + {double(RELAXATION)} * {correction}, 0D), 1D)")
+        self.nodes = materialise(relaxed.drop("heard"), "risks")
+        self.last_correction = step.get["largest"]

@@ -38,3 +38,12 @@ def lookup(
         return rows.join(F.broadcast(table), list(on), "left")
     cuts = Cuts.measure(rows if like is None else like, on, row_id)
     return cuts.assign(rows, name=SALT).join(cuts.to_every_slice(table, SALT), [SALT, *on], "left").drop(SALT)
+
+
+def restrict(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Before a join: drop the rows of a large table whose key a small batch lacks, so that they are not shuffled.
+
+    If the batch is too large to broadcast, little would be saved, and the table is returned whole.
+    """
+    keys = batch.select(*on)
+    return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table

@@ -11,12 +11,13 @@ smaller id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import Tuning
@@ -24,18 +25,22 @@ from ledgersift.functions.columns import derive, named
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import pack, single, to_lists, to_matrix
 from ledgersift.operators.slices import Cuts, over
-from ledgersift.session import in_parallel, parallelism
-from ledgersift.sources.scratch import materialise
+from ledgersift.session import parallelism
+from ledgersift.sources.scratch import distil, materialise
 
 EXACT = 1.0
-APPROXIMATE = 0.35
+APPROXIMATE = 0.4
 
 # Regions grow rather than exceed this number, which bounds the broadcast tree of pivots.
 MAX_REGIONS = 250_000
-REGIONS_PER_CORE = 6
 FAN_OUT = 256
 MAX_DEPTH = 7
+# A region is split again if it is this many times the usual size.
 OVERSIZE = 4
+# Queries are sliced once a region has this many times as many as it usually has points.
+QUERIES_PER_POINT = 6
+# Up to this many regions are worth naming in a filter on the stored points.
+FEW_REGIONS = 10_000
 # Above this many copies of one point, it pays to set aside those that can be nobody's neighbour.
 MANY_COPIES = 128
 
@@ -48,72 +53,73 @@ PivotTree = dict[int, np.ndarray]
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """The pivot tree, and the stored points (``id``, ``region``, ``point``) that it locates."""
+    """The pivot tree, the stored points (``id``, ``region``, ``point``) that can be neighbours, and how many."""
 
     tree: PivotTree
     points: DataFrame
     size: int
 
     @classmethod
-    def build(cls, vectors: DataFrame) -> NeighbourIndex:
-        """Index ``vectors``, which are scanned a few times."""
+    def self_join(cls, vectors: DataFrame, k: int, reach: float) -> tuple[NeighbourIndex, DataFrame]:
+        """Index ``vectors``, which are scanned a few times, for searches of up to ``k`` neighbours.
+
+        Also returns, stored, each point's ``k`` nearest others as the sorted array ``neighbours``.
+        """
         size = vectors.count()
         tree = _fit_tree(vectors, size)
-        return cls(tree, _locate(vectors, tree), size)
+        located = points = _locate(vectors, tree)
+        # No pivot can separate copies of a point, but only the first few by id ever win a place.
+        if not located.groupBy(F.xxhash64("point")).count().where(f"count > {MANY_COPIES}").isEmpty():
+            numbered = derive(located, copy=f"row_number() {over(['point'], ['id'])}")
+            points = materialise(numbered.where(f"copy <= {k + 1}").drop("copy"), "points")
+        index = cls(tree, points, size)
+
+        def search() -> DataFrame:
+            others = f"slice(filter(neighbours, other -> other.id != id), 1, {k})"
+            return derive(index._search(located, k + 1, reach), neighbours=others)
 
-    def own_neighbours(self, k: int, reach: float) -> DataFrame:
-        """For each indexed point, its ``k`` nearest others as the sorted array ``neighbours``."""
-        found = self._search(self.points, k + 1, reach)
-        return derive(found, neighbours=f"slice(filter(neighbours, other -> other.id != id), 1, {k})")
+        return index, distil(vectors.sparkSession, "neighbours", search)
 
     def neighbours_of(self, vectors: DataFrame, k: int, reach: float) -> DataFrame:
-        """For each of some new vectors, its ``k`` nearest indexed points."""
-        return self._search(_locate(vectors, self.tree), k, reach)
+        """For each of some new vectors, its ``k`` nearest indexed points. Only the regions visited are read."""
+        found = self._search(_locate(vectors, self.tree), k, reach, visited_only=True)
+        return derive(found, neighbours=f"slice(neighbours, 1, {k})")
 
-    def _search(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
-        spark = queries.sparkSession
-        tree = spark.sparkContext.broadcast(self.tree)
+    def _search(self, queries: DataFrame, k: int, reach: float, visited_only: bool = False) -> DataFrame:
+        """At least the ``k`` nearest points of each query, sorted."""
+        tree = queries.sparkSession.sparkContext.broadcast(self.tree)
 
         def search_home(asked: pa.Table, points: pa.Table) -> pa.Table:
             found, radius = _search_region(asked, np.full(asked.num_rows, np.inf), points, k, reach)
             regions = _other_regions(tree.value, asked, reach * radius)
-            extra = {"point": asked["point"], "radius": radius, "regions": regions}
-            return pa.table({**dict(zip(found.column_names, found.columns)), **extra})
+            return pa.table({**found, "point": asked["point"], "radius": radius, "regions": regions})
 
         def search_abroad(asked: pa.Table, points: pa.Table) -> pa.Table:
-            return _search_region(asked, asked["radius"].to_numpy(), points, k, reach)[0]
+            return pa.table(_search_region(asked, asked["radius"].to_numpy(), points, k, reach)[0])
 
-        candidates, home_cuts = in_parallel(spark, lambda: self._candidates(k), lambda: self._cuts(queries))
         home_schema = f"{_FOUND}, point binary, radius double, regions array<bigint>"
-        home = materialise(self._meet(queries, candidates, home_cuts).applyInArrow(search_home, home_schema), "near")
+        home = materialise(self._meet(queries, visited_only).applyInArrow(search_home, home_schema), "near")
         visits = home.selectExpr("id", "point", "radius", "explode(regions) AS region")
-        closer = (
-            self._meet(visits, candidates, self._cuts(visits))
-            .applyInArrow(search_abroad, _FOUND)
-            .where("size(neighbours) > 0")
+        abroad = self._meet(visits, visited_only).applyInArrow(search_abroad, _FOUND)
+        return (
+            home.select("id", "neighbours")
+            .unionByName(abroad.where("size(neighbours) > 0"))
             .groupBy("id")
-            .agg(*named(closer="flatten(collect_list(neighbours))"))
+            .agg(*named(neighbours="sort_array(flatten(collect_list(neighbours)))"))
         )
-        merged = f"slice(sort_array(concat(neighbours, coalesce(closer, array()))), 1, {k})"
-        return home.join(closer, "id", "left").select("id", *named(neighbours=merged))
-
-    def _cuts(self, queries: DataFrame) -> Cuts:
-        """Each slice needs its own copy of the region's points, so only a crowd of queries is cut."""
-        spark = queries.sparkSession
-        crowd = max(OVERSIZE * _region_rows(spark, self.size), Tuning.MIN_SLICE_ROWS.of(spark))
-        return Cuts.measure(queries, ["region"], ["id"], min(crowd, OVERSIZE * Tuning.MAX_REGION_ROWS.of(spark)))
-
-    def _candidates(self, k: int) -> DataFrame:
-        """The points that can be a neighbour. No pivot separates copies, but only the first ``k`` ever win."""
-        if self.points.groupBy(F.xxhash64("point")).count().where(f"count > {MANY_COPIES}").isEmpty():
-            return self.points
-        return derive(self.points, copy=f"row_number() {over(['point'], ['id'])}").where(f"copy <= {k}").drop("copy")
-
-    def _meet(self, queries: DataFrame, candidates: DataFrame, cuts: Cuts):
-        """Group each region's points with its queries, or with one slice of them at a time."""
-        spark = queries.sparkSession
-        regions = max(sum(map(len, self.tree.values())), 1)
-        tasks = max(min(regions, REGIONS_PER_CORE * parallelism(spark)), regions // REGIONS_PER_CORE, cuts.most + 1)
+
+    def _meet(self, queries: DataFrame, visited_only: bool) -> PandasCogroupedOps:
+        """Group each region's points with its queries, or, for a crowd of queries, with one slice at a time."""
+        spark, candidates = queries.sparkSession, self.points
+        if visited_only:
+            visited = [row.region for row in queries.select("region").distinct().take(FEW_REGIONS + 1)]
+            if len(visited) <= FEW_REGIONS:
+                candidates = candidates.where(f"region IN ({', '.join(map(str, visited)) or 'NULL'})")
+
+        region_rows = _region_rows(spark, self.size)
+        cuts = Cuts.measure(queries, ["region"], ["id"], QUERIES_PER_POINT * region_rows)
+        regions = max(self.size // region_rows, 1)
+        tasks = max(min(regions, 4 * parallelism(spark)), regions // 4, cuts.most + 1)
         asked, offered = (
             side.repartition(tasks, *cuts.partition).groupBy(cuts.partition)
             for side in (cuts.assign(queries), cuts.to_every_slice(candidates.toDF(*candidates.columns)))
@@ -122,8 +128,8 @@ class NeighbourIndex:
 
 
 def _region_rows(spark: SparkSession, total: int) -> int:
-    """The usual size of a region among ``total`` points."""
-    balanced = max(total // (REGIONS_PER_CORE * parallelism(spark)), Tuning.MIN_REGION_ROWS.of(spark))
+    """The usual size of a region. The cluster's size plays no part, so approximate results do not depend on it."""
+    balanced = max(10 * math.isqrt(total), Tuning.MIN_REGION_ROWS.of(spark))
     return max(min(balanced, Tuning.MAX_REGION_ROWS.of(spark)), total // MAX_REGIONS)
 
 
@@ -204,7 +210,7 @@ def _fit_tree(vectors: DataFrame, total: int) -> PivotTree:
 
 def _search_region(
     asked: pa.Table, radius: np.ndarray, points: pa.Table, k: int, reach: float
-) -> tuple[pa.Table, np.ndarray]:
+) -> tuple[dict[str, pa.Array], np.ndarray]:
     """The neighbours that one region offers each query, and a radius that holds ``k`` (else infinity)."""
     points = points.sort_by("id")
     query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
@@ -215,7 +221,7 @@ def _search_region(
     farthest = np.where(np.bincount(query, minlength=asked.num_rows) >= k, 0, np.inf)
     np.maximum.at(farthest, query, distance)
     entries = pa.StructArray.from_arrays([pa.array(distance), single(points["id"]).take(point)], ["distance", "id"])
-    return pa.table({"id": asked["id"], "neighbours": to_lists(query, np.arange(asked.num_rows), entries)}), farthest
+    return {"id": asked["id"], "neighbours": to_lists(query, np.arange(asked.num_rows), entries)}, farthest
 
 
 def _other_regions(tree: PivotTree, asked: pa.Table, margin: np.ndarray) -> pa.ListArray:

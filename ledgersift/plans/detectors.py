@@ -142,7 +142,7 @@ def approx_lof_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty look-alikes of each transaction, ranked by their true distance."""
-    near = NeighbourIndex.build(_points(spark, data_dir)).own_neighbours(Settings().neighbours, APPROXIMATE)
+    _, near = NeighbourIndex.self_join(_points(spark, data_dir), Settings().neighbours, APPROXIMATE)
     return near.selectExpr("id", "posexplode(neighbours) AS (place, other)").selectExpr(
         "id AS transaction_id", "place + 1 AS rank", "other.id AS neighbour_id", "other.distance"
     )

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.columns import derive, named
+from ledgersift.functions.columns import derive, named, union_all
+from ledgersift.operators.slices import slice_by
 from ledgersift.reports.distributions import histogram_by_label
+from ledgersift.reports.summary import top
+from ledgersift.sources.scratch import materialise
 from ledgersift.sources.tables import once_each
 
 AMOUNT_BINS = 60
-TOP_CATEGORIES = 10
-TOP_CURRENCIES = 8
+TOP_VALUES = {"category": 10, "currency": 8}
 
 
 def overview(transactions: DataFrame) -> DataFrame:
@@ -45,16 +47,20 @@ def top_values(transactions: DataFrame) -> DataFrame:
         .selectExpr(f"stack(3, {values}) AS (dimension, value)")
         .where("value IS NOT NULL")
         .groupBy("dimension", "value")
-        .agg(*named(transactions="count(*)"))
+        .agg(*named(transactions="count(*)", descending="-count(*)"))
     )
-    limits = f"WHEN 'category' THEN {TOP_CATEGORIES} WHEN 'currency' THEN {TOP_CURRENCIES}"
-    return (
-        derive(counts, rank="row_number() OVER (PARTITION BY dimension ORDER BY transactions DESC, value)")
-        .where(f"rank <= CASE dimension {limits} ELSE rank END")
-        .select(
-            *("dimension", "rank", "value", "transactions"),
-            *named(share_pct="100 * transactions / sum(transactions) OVER (PARTITION BY dimension)"),
+    counts = materialise(counts, "counts")
+    listed = [
+        derive(
+            top(counts.where(f"dimension = '{dimension}'"), limit, "descending", "value"),
+            total="sum(transactions) OVER ()",
         )
+        for dimension, limit in TOP_VALUES.items()
+    ]
+    types = slice_by(counts.where("dimension = 'anomaly_type'"), ["dimension"], ["descending", "value"])
+    types = types.with_running_sums(_n="1", _all="transactions").derive(rank="INT(_n_before + 1)", total="_all_total")
+    return union_all(*listed, types.result()).selectExpr(
+        "dimension", "rank", "value", "transactions", "100 * transactions / total AS share_pct"
     )
 
 

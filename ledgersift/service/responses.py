@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.columns import double, named
 from ledgersift.service.requests import IS_ACCEPTED
 from ledgersift.service.scoring import RESULT_FIELDS
+from ledgersift.sources import files
 
 
 def envelopes(validated: DataFrame, scored: DataFrame) -> DataFrame:
@@ -39,4 +40,4 @@ def write_responses(responses: DataFrame, path: str, processing_ms: float) -> No
             processing_time_ms=double(round(processing_ms, 1)),
         ),
     )
-    documents.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path)
+    files.replacing(documents, path).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path)

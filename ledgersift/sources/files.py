@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Entry(NamedTuple):
@@ -25,6 +25,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. A path that holds anything else is refused."""
+    system, location = locate(rows.sparkSession, path)
+    if system.exists(location):
+        visible, parts = (len(system.globStatus(location.suffix(names)) or []) for names in ("/[!_.]*", "/part-*"))
+        if system.isFile(location) or visible > parts:
+            raise FileExistsError(f"{path} holds something other than an earlier output")
+    return rows.write.mode("overwrite")
+
+
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    inner, outer = (system.makeQualified(at).toString() for system, at in (locate(spark, path), locate(spark, folder)))
+    return f"{inner}/".startswith(f"{outer}/")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = locate(spark, path)
     system.mkdirs(location)

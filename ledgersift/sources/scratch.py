@@ -65,7 +65,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of what ``path`` held, and return the written table."""
-    rows.write.mode("overwrite").options(**options).parquet(path)
+    files.replacing(rows, path).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

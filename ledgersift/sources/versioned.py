@@ -83,7 +83,7 @@ class VersionedTable(Versions):
         if version in self.committed():
             return
         stamped = rows.withColumn(VERSION, F.lit(version))
-        stamped.write.mode("overwrite").parquet(self.path(version))
+        files.replacing(stamped, self.path(version)).parquet(self.path(version))
         files.write_json(self.spark, f"{self.path(version)}/_schema.json", stamped.schema.jsonValue())
         self.commit(version, kind)
 

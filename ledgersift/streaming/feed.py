@@ -8,6 +8,7 @@ from ledgersift.detectors.fences import with_fence_verdict
 from ledgersift.features.compliance import STANDARD_RULES
 from ledgersift.functions.columns import derive, flag, named
 from ledgersift.functions.money import pence, pounds
+from ledgersift.operators.lookup import restrict
 from ledgersift.session import in_parallel
 from ledgersift.sources.feed import IS_VALID, MESSAGE, VERSION_ORDER, invalid_messages, newest_versions, with_pounds
 from ledgersift.sources.scratch import materialise
@@ -107,7 +108,7 @@ class DailyCompliance(StreamJob):
         if stored is None:
             return derive(arrived, added="IF(false, adds, NULL)")
         replaced = stored.selectExpr("transaction_id", "version AS stored_version", "adds AS added")
-        compared = arrived.join(replaced, "transaction_id", "left")
+        compared = arrived.join(restrict(replaced, batch, ["transaction_id"]), "transaction_id", "left")
         return compared.where("stored_version IS NULL OR version > stored_version")
 
     def _changed_totals(self, changes: DataFrame, number: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgersift.features.revision import as_digests, fold
 from ledgersift.functions.columns import derive, named
 from ledgersift.functions.stats import mean_pounds, sample_std_pounds, square
-from ledgersift.operators.lookup import lookup
+from ledgersift.operators.lookup import lookup, restrict
 from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.sources.scratch import materialise
 from ledgersift.streaming.job import Sink, StreamJob
@@ -61,5 +61,6 @@ class AccountProfiles(StreamJob):
         changed = materialise(fold(digests, squares="sum(squares)"), "profiles")
         dated = lookup(moments, changed.selectExpr("account_id", "txn_ts AS last_ts"), ACCOUNT)
         recent.replace(dated.where(f"last_ts IS NULL OR txn_ts >= last_ts - {RECENT}").drop("last_ts"), number)
-        counts = recent.read(before=number + 1).groupBy(*ACCOUNT).agg(*named(recent_count="count(*)"))
+        active = restrict(recent.read(before=number + 1), changed, ACCOUNT)
+        counts = active.groupBy(*ACCOUNT).agg(*named(recent_count="count(*)"))
         profiles.write(derive(changed.join(counts, "account_id"), **_PROFILE), number)

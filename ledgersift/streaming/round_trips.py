@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from ledgersift.operators.lookup import restrict
+from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.rules.round_trip import CAN_TAKE_PART, LONGEST_GAP, round_trips
 from ledgersift.session import in_parallel
 from ledgersift.streaming.job import Sink
@@ -36,9 +38,12 @@ class RoundTripMatches(PunctualLedgerJob):
             return
         waiting = self.table("waiting")
         earlier = waiting.read(before=number)
-        payments = batch if earlier is None else earlier.unionByName(batch)
+        payments, affected = batch, batch
+        if earlier is not None:
+            payments = earlier.unionByName(batch)
+            affected = restrict(earlier, batch.select(*ACCOUNT).distinct(), ACCOUNT).unionByName(batch)
         in_parallel(
             self.spark,
-            lambda: self.table("matches", "out_id").write(round_trips(payments).select(*self.columns), number),
+            lambda: self.table("matches", "out_id").write(round_trips(affected).select(*self.columns), number),
             lambda: waiting.replace(payments.where(within_reach(batch, LONGEST_GAP)), number),
         )

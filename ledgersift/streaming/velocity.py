@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import ComplianceLimits
 from ledgersift.functions.clock import from_event_time
-from ledgersift.functions.columns import named
+from ledgersift.functions.columns import derive, named
 from ledgersift.functions.money import sum_pounds
 from ledgersift.streaming.job import Sink
 from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time
 
-WINDOW, SLIDE = "1 hour", "10 minutes"
+WINDOW_MINUTES, SLIDE_MINUTES = 60, 10
 
 
 class VelocityAlerts(PunctualLedgerJob):
@@ -38,21 +38,30 @@ class VelocityAlerts(PunctualLedgerJob):
         self._alerts = self.table("alerts", "account_id", "window_start")
 
     def main(self, ledger: DataFrame) -> Sink:
-        windows = (
+        # A transaction lies in six windows but in at most two blocks, each of which holds the six windows
+        # that start within one clock hour. Keeping state per block takes a third of the reads and writes.
+        block = F.window(EVENT_TIME, f"{2 * WINDOW_MINUTES - SLIDE_MINUTES} minutes", f"{WINDOW_MINUTES} minutes")
+        figures = ", ".join(map(_window_figures, range(0, WINDOW_MINUTES, SLIDE_MINUTES)))
+        windows = derive(
             on_time(ledger)
-            .groupBy("account_id", F.window(EVENT_TIME, WINDOW, SLIDE))
-            .agg(*named(transactions="count(*)", total_gbp=sum_pounds()))
-            .select(
-                *("account_id", "transactions", "total_gbp"),
-                *named(
-                    window_start=from_event_time("window.start"),
-                    window_end=from_event_time("window.end"),
-                    high_count=f"transactions >= {self._limits.velocity_1h_threshold}",
-                    high_amount=f"total_gbp >= {self._limits.amount_velocity_1h_threshold}",
-                ),
-            )
+            .select("*", block)
+            .groupBy("account_id", "window")
+            .agg(*named(windows=f"array({figures})"))
+            .selectExpr("account_id", "inline(windows)"),
+            window_end=f"window_start + INTERVAL {WINDOW_MINUTES} MINUTES",
+            high_count=f"transactions >= {self._limits.velocity_1h_threshold}",
+            high_amount=f"total_gbp >= {self._limits.amount_velocity_1h_threshold}",
         )
         return Sink(windows.where("high_count OR high_amount"), self._alerts.write, "update")
 
     def written(self) -> DataFrame | None:
         return self._alerts.read()
+
+
+def _window_figures(minutes: int) -> str:
+    """Aggregate: the start, count and spend of the window that starts so far into its block."""
+    seconds_in = f"unix_seconds({EVENT_TIME}) - unix_seconds(window.start)"
+    inside = f"{seconds_in} >= {minutes * 60} AND {seconds_in} < {(minutes + WINDOW_MINUTES) * 60}"
+    start = f"{from_event_time('window.start')} + INTERVAL {minutes} MINUTES"
+    figures = f"count_if({inside}) AS transactions, {sum_pounds(where=inside)} AS total_gbp"
+    return f"struct({start} AS window_start, {figures})"

@@ -161,31 +161,48 @@ def test_scores_with_swaps_equal_scoring_the_swapped_rows(spark, awkward_dir):
         assert (found[:, position] == forest.raw_scores(swapped)).all()
 
 
-def test_permutation_importance(spark, tmp_path):
-    def row(n):
-        is_fraud = n % 25 == 0
-        return payment(
-            n,
-            977 * n % 40_000,
-            9_000.0 + n if is_fraud else 10.0 + n % 7,
-            account_id=f"ACC{n % 31}",
-            true_label=int(is_fraud),
-        )
-
-    rows = [row(n) for n in range(600)] + [payment(600, true_label=None)]
-    data_dir = write_tables(tmp_path, bank_transactions=rows)
+def checked_importance(spark, data_dir):
+    """The job's rows by rank, after comparing each with shuffling that feature by hand."""
     found = by("feature", detectors.permutation_importance(spark, data_dir))
-    (raw,) = columns(
-        detectors.isolation_forest_detector(spark, data_dir), [row["transaction_id"] for row in rows], "raw_score"
-    )
-    baseline = brute_force.roc_auc(raw, [row["true_label"] for row in rows])
-    assert all(
-        entry["evaluated_rows"] == 600 and entry["baseline_auc"] == pytest.approx(baseline) for entry in found.values()
-    )
-    assert found["channel_enc"]["importance"] == 0
+    table = features.feature_table_build(spark, data_dir)
+    scaler = fit_robust_scaler(table)
+    forest = fit_forest(table, scaler, Settings())
+    ids, matrix = brute_force.feature_matrix(data_dir)
+    (draws,) = columns(table.selectExpr("transaction_id", "xxhash64(transaction_id, 42L) AS draw"), ids, "draw")
+    labels = labels_of(data_dir, ids)
+    cycle = [at for at in np.argsort(draws) if labels[at] is not None]
+    points, labels = scaler.apply(matrix)[cycle], labels[cycle]
+    baseline = brute_force.roc_auc(forest.raw_scores(points), labels)
+    for position, name in enumerate(MODEL_FEATURES):
+        shuffled = points.copy()
+        shuffled[:, position] = np.roll(points[:, position], 1)
+        permuted = brute_force.roc_auc(forest.raw_scores(shuffled), labels)
+        measures = [found[name][column] for column in ("evaluated_rows", "baseline_auc", "permuted_auc", "importance")]
+        assert measures == pytest.approx([len(cycle), baseline, permuted, baseline - permuted], abs=1e-12)
     ranked = sorted(found.values(), key=lambda entry: entry["rank"])
     assert ranked == sorted(ranked, key=lambda entry: (-entry["importance"], entry["feature"]))
-    assert ranked[0]["importance"] > 0 and ("amount" in ranked[0]["feature"] or "ratio" in ranked[0]["feature"])
+    return ranked
+
+
+def test_permutation_importance(spark, small_dir):
+    assert checked_importance(spark, small_dir)[0]["importance"] > 0
+
+
+def test_the_one_telling_feature_ranks_first_and_a_constant_one_counts_for_nothing(spark, tmp_path):
+    # Without accounts, a row's channel affects no other feature, and many rows tie in score.
+    rows = [
+        payment(
+            n,
+            60 * (n % 7),
+            10.0 + n % 3,
+            account_id=None,
+            **({"channel": "atm", "true_label": 1} if n % 25 == 0 else {}),
+        )
+        for n in range(600)
+    ]
+    ranked = checked_importance(spark, write_tables(tmp_path, bank_transactions=[*rows, payment(600, true_label=None)]))
+    assert ranked[0]["feature"] == "channel_enc" and ranked[0]["importance"] > 0.3
+    assert by("feature", ranked)["merchant_enc"]["importance"] == 0
 
 
 def assert_within_rank(estimate, values, probability, error):

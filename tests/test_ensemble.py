@@ -123,6 +123,13 @@ def test_impossible_settings_are_refused(values):
         Settings(**values)
 
 
+def test_incomplete_transactions_are_refused_with_a_clear_message(spark):
+    with pytest.raises(ValueError, match="device_id"):
+        detect(frame(spark, [payment(1)]).drop("device_id"))
+    with pytest.raises(Exception, match="a row has no txn_ts"):
+        detect(frame(spark, [payment(1, txn_ts=None)]))
+
+
 def test_evaluation_refuses_input_without_labels(results):
     with pytest.raises(ValueError, match="true_label"):
         confusion_metrics(results.drop("true_label"))

@@ -115,9 +115,9 @@ def assert_neighbours(found, prefix, expected):
 
 def test_exact_neighbours_across_many_regions(strained):
     points = hard_points(2_400)
-    index = NeighbourIndex.build(vectors(strained, points))
+    index, near = NeighbourIndex.self_join(vectors(strained, points), 20, EXACT)
     assert index.points.select("region").distinct().count() > 10
-    assert_neighbours(by("id", index.own_neighbours(20, EXACT)), "p", brute_force.neighbours(points, 20))
+    assert_neighbours(by("id", near), "p", brute_force.neighbours(points, 20))
     queries = np.vstack([points[:50] + 0.25, [[1e7] * 6]])
     found = by("id", index.neighbours_of(vectors(strained, queries, "q"), 20, EXACT))
     assert_neighbours(found, "q", brute_force.neighbours(points, 20, queries))
@@ -126,15 +126,15 @@ def test_exact_neighbours_across_many_regions(strained):
 def test_exact_neighbours_under_a_tree_of_several_levels(strained, monkeypatch):
     monkeypatch.setattr("ledgersift.operators.neighbours.FAN_OUT", 3)
     points = np.random.default_rng(1).normal(size=(2_000, 4))
-    index = NeighbourIndex.build(vectors(strained, points))
+    index, near = NeighbourIndex.self_join(vectors(strained, points), 20, EXACT)
     assert len(index.tree) > 3
-    assert_neighbours(by("id", index.own_neighbours(20, EXACT)), "p", brute_force.neighbours(points, 20))
+    assert_neighbours(by("id", near), "p", brute_force.neighbours(points, 20))
 
 
 @pytest.mark.parametrize("count", [1, 2, 5])
 def test_few_points_are_all_each_others_neighbours(spark, count):
     points = np.arange(count * 2.0).reshape(count, 2) ** 2
-    found = by("id", NeighbourIndex.build(vectors(spark, points)).own_neighbours(20, EXACT))
+    found = by("id", NeighbourIndex.self_join(vectors(spark, points), 20, EXACT)[1])
     assert_neighbours(found, "p", brute_force.neighbours(points, 20))
 
 

@@ -14,7 +14,7 @@ from ledgersift.service.responses import envelopes, write_responses
 from ledgersift.service.scoring import score_as_batches, score_on_model_scale
 from tests import brute_force
 from tests.made_up import START, frame, item, request, write_tables
-from tests.support import assert_same_rows, by, duck, records
+from tests.support import STRAINED, assert_same_rows, by, duck, records, spark_conf
 
 GOOD = json.dumps(item())
 
@@ -241,6 +241,13 @@ def test_scoring_on_the_models_scale(validated, fitted, small_dir, tmp_path):
         assert scores_of(scored, request_id) == pytest.approx(expected, abs=5.1e-5)
 
 
+def test_scores_are_the_same_when_the_models_tables_are_too_large_to_broadcast(spark, validated, fitted):
+    for score in (score_as_batches, score_on_model_scale):
+        expected = records(score(conform(validated), fitted.model))
+        with spark_conf(spark, STRAINED):
+            assert_same_rows(score(conform(validated), fitted.model), expected)
+
+
 def test_every_request_gets_one_response(validated, fitted, tmp_path):
     write_responses(
         envelopes(validated, score_as_batches(conform(validated), fitted.model)), str(tmp_path / "out"), 12.34
