@@ -1,6 +1,7 @@
 """Every job that SQL can state, against that statement in DuckDB."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,8 +22,10 @@ from ledgersift.plans import (
     streams,
     streams_sql,
 )
+from ledgersift.plans.workspace import WORKSPACE_SETTING
 from ledgersift.session import parallelism
-from tests.support import assert_same_rows, duck, records, spark_conf
+from ledgersift.sources.tables import LEDGER, table_path
+from tests.support import STRAINED, assert_same_rows, duck, records, spark_conf
 
 STATEMENTS = {
     features.temporal_features: features_sql.TEMPORAL_FEATURES,
@@ -93,28 +96,43 @@ STATEMENTS = {
 TOLERANCES = {rules.merchant_network_risk: 1e-8}
 READ_THE_FEED = {streams.stream_fence_alerts, streams.stream_daily_compliance}
 DELIVERIES = 4
+JOBS_AT_ONCE = 4
 
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
-def check(spark, data_dir, job):
-    expected = duck(data_dir, STATEMENTS[job])
-    assert expected, "an empty result proves nothing"
-    assert_same_rows(job(spark, data_dir), expected, TOLERANCES.get(job, 1e-9))
+def in_deliveries(spark, data_dir, job):
+    size = os.path.getsize(table_path(data_dir, "txn_feed" if job in READ_THE_FEED else LEDGER))
+    return {Tuning.DELIVERY_BYTES_PER_CORE.key: str(size // DELIVERIES // parallelism(spark) + 1)}
 
 
-@each_job
-def test_on_the_supplied_tables(spark, medium_dir, job):
-    check(spark, medium_dir, job)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, medium_dir, awkward_dir, tmp_path_factory):
+    """Start all selected comparisons, a few at a time: on tables this small, one job leaves most cores idle."""
+
+    def run(job, tables, workspace):
+        data_dir, settings = medium_dir, {WORKSPACE_SETTING: str(workspace)}
+        if tables == "awkward":
+            data_dir, settings = awkward_dir, settings | STRAINED | in_deliveries(spark, awkward_dir, job)
+        session = spark.newSession()
+        with spark_conf(session, settings):
+            return records(job(session, data_dir)), duck(data_dir, STATEMENTS[job])
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {
+        item: pool.submit(run, **item.callspec.params, workspace=tmp_path_factory.mktemp("job")) for item in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @each_job
-def test_on_awkward_rows_with_accounts_cut_joins_salted_and_streams_in_pieces(strained, awkward_dir, job):
-    size = os.path.getsize(f"{awkward_dir}/{'txn_feed' if job in READ_THE_FEED else 'bank_transactions'}.parquet")
-    with spark_conf(
-        strained, {Tuning.DELIVERY_BYTES_PER_CORE.key: str(size // DELIVERIES // parallelism(strained) + 1)}
-    ):
-        check(strained, awkward_dir, job)
+@pytest.mark.parametrize("tables", ["supplied", "awkward"])
+def test_job_matches_its_statement(request, outcomes, tables, job):
+    """The awkward tables are run with accounts cut, joins salted and streams in several batches."""
+    actual, expected = outcomes.pop(request.node).result()
+    assert expected, "an empty result proves nothing"
+    assert_same_rows(actual, expected, TOLERANCES.get(job, 1e-9))
 
 
 def test_engineered_transactions_hold_every_feature_group(spark, awkward_dir):
