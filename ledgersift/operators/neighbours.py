@@ -213,7 +213,7 @@ def _search_region(
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
     """The neighbours that one region offers each query, and a radius that holds ``k`` (else infinity)."""
     points = points.sort_by("id")
-    query, point, distance = np.empty(0, int), np.empty(0, int), np.empty(0)
+    query, point, distance = voronoi.NO_PAIRS
     if asked.num_rows and points.num_rows:
         query, point, distance = voronoi.nearest(
             to_matrix(asked["point"]), radius, to_matrix(points["point"]), k, reach

@@ -6,6 +6,8 @@ plane halfway between the two pivots, so a cell whose plane lies beyond the sear
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 CELL_ROWS = 384
@@ -17,6 +19,17 @@ BLOCK_ENTRIES = 2_000_000
 DOUBLE_ERROR, SINGLE_ERROR = 1e-13, 1e-5
 
 
+class Pairs(NamedTuple):
+    """Positions of queries and of points, and the distances between them."""
+
+    query: np.ndarray
+    point: np.ndarray
+    distance: np.ndarray
+
+
+NO_PAIRS = Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))
+
+
 def blocks(count: int, width: int) -> list[slice]:
     step = max(BLOCK_ENTRIES // max(width, 1), 1)
     return [slice(start, start + step) for start in range(0, count, step)]
@@ -90,16 +103,14 @@ class _Cell:
         return rows, self.positions[columns]
 
 
-def nearest(
-    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` nearest points within each query's radius, which may be infinite, and any that tie with the last.
+def nearest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float) -> Pairs:
+    """The ``k`` nearest points within each query's radius, which may be infinite; ties go to the first point.
 
-    Returns query positions (ascending), point positions and distances. Cells are searched if their border
-    is within ``reach`` times the radius; a reach of 1 misses nothing.
+    The pairs are ordered by query. Cells are searched if their border is within ``reach`` times the
+    radius; a reach of 1 misses nothing.
     """
     pivots = fit_pivots(points, -(-len(points) // CELL_ROWS))
-    cells = {number: _Cell(points, positions) for number, positions in members(closest(points, pivots))}
+    cells = {number: _Cell(points, _first_copies(points, at, k)) for number, at in members(closest(points, pivots))}
     large = [number for number, cell in cells.items() if len(cell.positions) >= k]
     found = []
     for part in blocks(len(queries), max(len(pivots), CELL_ROWS // 4)):
@@ -110,15 +121,26 @@ def nearest(
                 bound[unbounded[rows]] = cells[large[at]].radius_holding(block[unbounded[rows]], k)
 
         wanted = np.ascontiguousarray((border_distances(block, pivots) <= reach * bound[:, None]).T)
-        pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        pairs, held = [NO_PAIRS], 0
         for number, cell in cells.items():
-            if len(rows := np.flatnonzero(wanted[number])):
+            visitors = np.flatnonzero(wanted[number])
+            for rows in (visitors[some] for some in blocks(len(visitors), len(cell.positions))):
                 at, point = cell.screen(block[rows], bound[rows])
-                pairs.append((rows[at], point, _distances(block, rows[at], points, point)))
-        query, point, distance = map(np.concatenate, zip(*pairs))
-        best = _shortest(query, distance, k)
-        found.append((query[best] + part.start, point[best], distance[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+                pairs.append(Pairs(rows[at], point, _distances(block, rows[at], points, point)))
+                # From far enough away all points look alike to the screen, so its yield is thinned as it grows.
+                if (held := held + len(at)) > BLOCK_ENTRIES:
+                    pairs, held = [_shortest(pairs, k)], 0
+        best = _shortest(pairs, k)
+        found.append(best._replace(query=best.query + part.start))
+    return Pairs(*map(np.concatenate, zip(*found)))
+
+
+def _first_copies(points: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:
+    """Leave only the first ``k`` copies of each point in an overfull cell. No later one can win a tie."""
+    if len(positions) <= 4 * CELL_ROWS:
+        return positions
+    copies = members(np.unique(points[positions], axis=0, return_inverse=True)[1].ravel())
+    return positions[np.concatenate([rows[:k] for _, rows in copies])]
 
 
 def _distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -130,11 +152,18 @@ def _distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point
     return np.sqrt(squares)
 
 
-def _shortest(query: np.ndarray, distance: np.ndarray, k: int) -> np.ndarray:
-    """The pairs, by query, that are no longer than their query's k-th shortest in single precision."""
+def _shortest(pairs: list[Pairs], k: int) -> Pairs:
+    """The ``k`` shortest pairs of each query, ordered by query."""
+    query, point, distance = map(np.concatenate, zip(*pairs))
     # The bits of a non-negative float sort like the float, so one plain integer sort orders all pairs.
     keys = query << 32 | distance.astype(np.float32).view(np.int32)
     counts = np.bincount(query)
-    kth = np.sort(keys)[np.cumsum(counts) - counts + np.minimum(counts, k) - 1]
-    kept = np.flatnonzero(keys <= kth[query])
-    return kept[np.argsort(query[kept].astype(np.min_scalar_type(len(counts))), kind="stable")]
+    kth = np.sort(keys)[np.cumsum(counts) - counts + np.minimum(counts, k) - 1][query]
+    # Only what ties with the k-th in single precision needs a second, exact look.
+    sure, tied = np.flatnonzero(keys < kth), np.flatnonzero(keys == kth)
+    tied = tied[np.lexsort((point[tied], distance[tied], query[tied]))]
+    place = np.arange(len(tied)) - np.searchsorted(query[tied], query[tied])
+    room = k - np.bincount(query[sure], minlength=len(counts))
+    kept = np.concatenate([sure, tied[place < room[query[tied]]]])
+    kept = kept[np.argsort(query[kept].astype(np.min_scalar_type(len(counts))), kind="stable")]
+    return Pairs(query[kept], point[kept], distance[kept])

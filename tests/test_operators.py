@@ -138,12 +138,13 @@ def test_few_points_are_all_each_others_neighbours(spark, count):
     assert_neighbours(found, "p", brute_force.neighbours(points, 20))
 
 
-def test_search_within_a_task_misses_nothing():
-    points = np.unique(hard_points(9_000), axis=0)
-    query, point, _ = voronoi.nearest(points[::7], np.full(len(points[::7]), np.inf), points, 5, EXACT)
-    found = set(zip(query.tolist(), point.tolist()))
-    expected, _ = brute_force.neighbours(points, 5, points[::7])
-    assert all((at, other) in found for at, others in enumerate(expected.tolist()) for other in others)
+@pytest.mark.parametrize("shift", [0, 1e9])
+def test_search_within_a_task_finds_exactly_k_even_among_copies_and_from_afar(shift):
+    points = hard_points(9_000)
+    queries = points[::7] + [shift, 0, 0, 0, 0, 0]
+    found = voronoi.nearest(queries, np.full(len(queries), np.inf), points, 5, EXACT)
+    assert (found.query == np.repeat(np.arange(len(queries)), 5)).all()
+    assert (np.sort(found.point.reshape(-1, 5)) == np.sort(brute_force.neighbours(points, 5, queries)[0])).all()
 
 
 @settings(deadline=None, database=None)

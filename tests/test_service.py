@@ -248,6 +248,12 @@ def test_scores_are_the_same_when_the_models_tables_are_too_large_to_broadcast(s
             assert_same_rows(score(conform(validated), fitted.model), expected)
 
 
+def test_a_full_request_of_indistinguishable_items_scores_them_alike(spark, fitted):
+    requests = frame(spark, [request(1, [item(account_id=f"NEW{n}") for n in range(10_000)])], "score_requests")
+    scored = records(score_as_batches(conform(validate(requests)), fitted.model))
+    assert len(scored) == 10_000 and {row["ensemble_score"] for row in scored} == {0.25}
+
+
 def test_every_request_gets_one_response(validated, fitted, tmp_path):
     write_responses(
         envelopes(validated, score_as_batches(conform(validated), fitted.model)), str(tmp_path / "out"), 12.34
