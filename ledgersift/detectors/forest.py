@@ -42,12 +42,12 @@ class Forest:
 
     def raw_scores(self, points: np.ndarray) -> np.ndarray:
         """``2 ** -(mean path length / average path length)`` of scaled points: near 1 for clear anomalies."""
-        values, row_start = points.ravel(), np.arange(len(points)) * points.shape[1]
+        values, rows = points.T.ravel(), np.arange(len(points))
         total = np.zeros(len(points))
-        for feature, threshold, leaf_length in self._trees():
+        for column_start, threshold, leaf_length in self._trees(len(points)):
             node = np.ones(len(points), np.intp)
             for _ in range(self.depth):
-                node += node + (values.take(row_start + feature.take(node)) > threshold.take(node))
+                node += node + (values.take(column_start.take(node) + rows) > threshold.take(node))
             total += leaf_length.take(node - len(leaf_length))
         return self._score(total)
 
@@ -57,30 +57,29 @@ class Forest:
         A path changes only where the donor's value falls on the other side of a cut, so only those few
         combinations of row and feature are walked again.
         """
-        count, width = points.shape
-        own, donated, row_start = points.ravel(), donors.ravel(), np.arange(count) * width
-        total, change = np.zeros(count), np.zeros(count * width)
-        for feature, threshold, leaf_length in self._trees():
-            node, diverging = np.ones(count, np.intp), [np.empty(0, np.intp)]
+        own, donated, rows = points.T.ravel(), donors.T.ravel(), np.arange(len(points))
+        total, change = np.zeros(len(points)), np.zeros(points.size)
+        for column_start, threshold, leaf_length in self._trees(len(points)):
+            node, diverging = np.ones(len(points), np.intp), []
             for _ in range(self.depth):
-                cell, cut = row_start + feature.take(node), threshold.take(node)
+                cell, cut = column_start.take(node) + rows, threshold.take(node)
                 right = own.take(cell) > cut
-                diverging.append(cell[right != (donated.take(cell) > cut)])
+                diverging.append(cell.compress(right != (donated.take(cell) > cut)))
                 node += node + right
             length = leaf_length.take(node - len(leaf_length))
             total += length
 
             swapped = np.concatenate(diverging)
-            rows = swapped // width
-            node, start = np.ones(len(swapped), np.intp), rows * width
+            node, row, gift = np.ones(len(swapped), np.intp), swapped % len(points), donated.take(swapped)
             for _ in range(self.depth):
-                cell = start + feature.take(node)
-                node += node + (np.where(cell == swapped, donated.take(cell), own.take(cell)) > threshold.take(node))
-            change[swapped] += leaf_length.take(node - len(leaf_length)) - length.take(rows)
-        return self._score(np.column_stack([total[:, None] + change.reshape(count, width), total]))
-
-    def _trees(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        return zip(self.feature, self.threshold, self.leaf_length)
+                cell = column_start.take(node) + row
+                node += node + (np.where(cell == swapped, gift, own.take(cell)) > threshold.take(node))
+            change[swapped] += leaf_length.take(node - len(leaf_length)) - length.take(row)
+        return self._score(np.vstack([total + change.reshape(-1, len(points)), total]).T)
+
+    def _trees(self, count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The trees, with features as offsets into ``count`` points that lie feature by feature, for the CPU cache."""
+        return zip(self.feature * count, self.threshold, self.leaf_length)
 
     def _score(self, total_length: np.ndarray) -> np.ndarray:
         expected = len(self.feature) * average_path_length(self.sample_size)
