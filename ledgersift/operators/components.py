@@ -25,13 +25,13 @@ BATCHES_AT_ONCE = 50
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the text columns ``a`` and ``b`` a ``component``: one of its nodes."""
-    merges = []
+    """Give each ``node`` of the text or integer columns ``a`` and ``b`` a ``component``: one of its nodes."""
+    merges, kind = [], edges.schema["a"].dataType.simpleString()
     for step in count():
         prioritised = derive(
             edges.select("a", "b"), a_priority=f"xxhash64(a, {step})", b_priority=f"xxhash64(b, {step})"
         )
-        proposals = prioritised.mapInArrow(_merge_locally, "node string, component string, priority bigint")
+        proposals = prioritised.mapInArrow(_merge_locally, f"node {kind}, component {kind}, priority bigint")
         merge = proposals.groupBy("node").agg(*named(component="min(struct(priority, component)).component"))
         merges.append(materialise(merge, "merges"))
         renamed = _rename(_rename(edges, "a", "b", merges[-1]), "b", "a", merges[-1])
