@@ -1,8 +1,8 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Documents with the same set of shingles become one *node*.
-2. Shingles are ordered with the corpus's frequent ones last. Two similar sets must share some of their first
-   shingles in that order, so only these are posted to corpus-wide inverted lists.
+2. Shingles are ordered longest first, as long ones are rare, and with the corpus's frequent ones last. Two
+   similar sets must share some of their first shingles, so only these are posted to corpus-wide inverted lists.
 3. Each list belongs to the *block* of its first node. A node joins the blocks of its lists, so near copies
    meet in a few blocks, and a node that shares next to nothing joins none.
 4. A large block is cut into slices, and each pair of slices is a *tile* of bounded size. In a tile, the
@@ -39,6 +39,10 @@ FREQUENT_DOCS, FREQUENT_CHUNK_BYTES, MOST_FREQUENT = 3, 8 << 20, 1 << 19
 # A node may stay out of blocks that hold up to about one in this many of its shingles.
 SLACK_DIVISOR = 40
 SLICE_NODES, SLICE_SHINGLES = 1_000, 500_000
+# The leading bits of a shingle's key hold its length; the others are a hash.
+LENGTH_BITS = 7
+# With the hash of its text, an id names one text even if several rows have it.
+DOCUMENT = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -71,17 +75,18 @@ def similarity_join(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     The component is the smallest id that links lead to, and ``n_links`` counts the other rows linked directly.
-    Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by 64-bit hashes.
+    Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by length and hash.
     A text with too few words is one shingle. One that is null or has no words links with nothing, and neither
     does a row without an id, whose component is null. Repeated rows link with each other like any copies.
     """
-    texts = docs.select(*named(doc_id="BIGINT(doc_id)", text=VALID_TEXT))
+    texts = docs.select(*named(doc_id="BIGINT(doc_id)", version="xxhash64(text)", text=VALID_TEXT))
 
     def compute() -> DataFrame:
         profiles = materialise(_profiles(texts, similarity), "profiles")
         with_set = profiles.where("fingerprint IS NOT NULL")
-        figures = named(node="min(node)", doc_id="min(doc_id)", copies="count(*)", size="max(n_shingles)")
-        nodes = materialise(with_set.groupBy("fingerprint").agg(*figures, *named(slack="max(slack)")), "nodes")
+        first = named(node="min(node)", doc_id="min(doc_id)", version="min_by(version, doc_id)")
+        figures = named(copies="count(*)", size="max(n_shingles)", slack="max(slack)")
+        nodes = materialise(with_set.groupBy("fingerprint").agg(*first, *figures), "nodes")
         members = materialise(_block_members(with_set, nodes, slice_nodes), "members")
         found = materialise(_search_tiles(texts, members, similarity), "links")
         rows = profiles.select("node", "doc_id", "n_shingles", "fingerprint")
@@ -105,17 +110,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> list[np.ndarray]:
-    """The distinct shingle hashes of each text, ascending."""
+    """The keys of each text's distinct shingles, longest shingle first."""
     words = split_words(pc.ascii_lower(texts))
     hashes = words.vocabulary_hashes()[words.codes]
     words_left = np.repeat(words.starts[1:], np.diff(words.starts)) - np.arange(len(hashes))
-    shingles = hashes.copy()
+    word_lengths = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
+    shingles, lengths = hashes.copy(), word_lengths.copy()
     for step in range(1, words_per_shingle):
-        np.copyto(shingles[:-step], extend(shingles[:-step], hashes[step:]), where=words_left[:-step] > step)
-    shingles, sets = shingles.view(np.int64), []
+        in_text = words_left[:-step] > step
+        np.copyto(shingles[:-step], extend(shingles[:-step], hashes[step:]), where=in_text)
+        lengths[:-step] += word_lengths[step:] * in_text
+    shortness = np.maximum((1 << LENGTH_BITS) - 1 - lengths, 0).astype(np.uint64)
+    keys, sets = shortness << (64 - LENGTH_BITS) | shingles >> LENGTH_BITS, []
     for start, end in pairwise(words.starts.tolist()):
-        own = np.sort(shingles[start : max(end - words_per_shingle + 1, min(start + 1, end))])
-        sets.append(own[run_starts(own)])
+        own = np.sort(keys[start : max(end - words_per_shingle + 1, min(start + 1, end))])
+        sets.append(own[run_starts(own)].view(np.int64))
     return sets
 
 
@@ -186,7 +195,7 @@ def _block_members(profiles: DataFrame, nodes: DataFrame, slice_nodes: int) -> D
     whole_list = "OVER (PARTITION BY shingle)"
     posted = derive(once_per_node("rare", "shingle"), block=f"min(node) {whole_list}", length=f"count(*) {whole_list}")
     entries = posted.where("length > 1").select("node", "block").union(once_per_node("stand_ins", "block"))
-    weighed = entries.repartition("node").groupBy("node", "block").count().join(nodes, "node")
+    weighed = entries.repartition("node").groupBy("node", "block").count().join(nodes.drop("fingerprint"), "node")
     lightest_first = derive(weighed, ignored="sum(count) OVER (PARTITION BY node ORDER BY count, block)")
     joined = materialise(lightest_first.where("ignored > slack").drop("count", "ignored", "slack"), "joined")
 
@@ -194,22 +203,20 @@ def _block_members(profiles: DataFrame, nodes: DataFrame, slice_nodes: int) -> D
     blocks = joined.groupBy("block").agg(*named(slices=slices, n="count(*)")).where("n > 1").drop("n")
     shared = lookup(joined, materialise(blocks, "blocks"), ["block"], ["node"]).where("slices IS NOT NULL")
     own_blocks = named(blocks="sort_array(collect_list(struct(block, slices)))")
-    return shared.groupBy("node", "doc_id", "fingerprint", "copies").agg(*own_blocks)
+    return shared.groupBy("node", *DOCUMENT, "copies").agg(*own_blocks)
 
 
 def _search_tiles(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and linked node: the ``root`` of its component in the tile, and the rows it ``links`` with."""
 
     def whole_sets(chunk: pa.Array) -> list[pa.Array]:
-        sets = [own.tobytes() for own in shingle_sets(chunk, similarity.words)]
-        return [pa.array(sets), pa.array([xxhash.xxh3_128_digest(own) for own in sets])]
+        return [pa.array([own.tobytes() for own in shingle_sets(chunk, similarity.words)])]
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, similarity)
 
-    wanted = restrict(texts.where("doc_id IS NOT NULL"), members, ["doc_id"]).join(members, "doc_id")
-    sets = add_columns(wanted, {"shingles": "binary", "digest": "binary"}, lambda: whole_sets, "text").drop("text")
-    placed = sets.where("digest = fingerprint").dropDuplicates(["doc_id", "node"]).selectExpr("*", "inline(blocks)")
+    wanted = restrict(texts, members, ["doc_id"]).dropDuplicates(DOCUMENT).join(members, DOCUMENT)
+    placed = add_columns(wanted, {"shingles": "binary"}, lambda: whole_sets, "text").selectExpr("*", "inline(blocks)")
     sliced = derive(placed, slice="pmod(hash(node), slices)", other="explode(sequence(0, slices - 1))")
     tiles = sliced.select(
         *("node", "copies", "shingles", "block", "slice"),
