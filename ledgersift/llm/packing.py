@@ -10,10 +10,12 @@ import heapq
 import os
 import struct
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,12 +25,15 @@ from tokenizers import Tokenizer
 from ledgersift.functions.columns import derive, named
 from ledgersift.llm.rows import VALID_TEXT, add_columns, unwrap, wrap
 from ledgersift.llm.words import split_words
-from ledgersift.operators.slices import slice_by
+from ledgersift.operators.slices import Cuts, Sliced
 from ledgersift.sources.scratch import materialise
 from ledgersift.sources.tables import small_table
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 500_000
+CHUNK_BYTES, REMEMBERED_BYTES = 8 << 20, 48 << 20
+SEPARATOR, WORDS_PER_CALL = "\x01", 200
+# The pieces of one length are ranked in slices of about a shuffle partition's share, within these bounds.
+FEWEST_SLICE_ROWS, MOST_SLICE_ROWS = 256, 1_000_000
 SLOTS = dict.fromkeys(("slot_length", "first_rank", "end_rank", "per_pack", "first_sequence", "first_offset"), "bigint")
 
 
@@ -46,11 +51,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, ca
     Gives ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are unsigned little-endian 32-bit
     numbers. A null or empty text is the end id alone. Every row counts, also a repeated one or one without an id.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     end, step = _as_bytes([end_id]), capacity * ID_BYTES
 
     def make_cutter():
-        encoder = TextEncoder(definition.value)
+        # A worker keeps its copy of a broadcast value from task to task, and with it the encoder's memory.
+        if (encoder := shared.value.get("encoder")) is None:
+            encoder = shared.value["encoder"] = TextEncoder(shared.value["definition"])
 
         def cut(texts: pa.Array) -> list[pa.Array]:
             encoded = [ids + end for ids in encoder(texts)]
@@ -60,7 +67,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, ca
         return cut
 
     fields = {"doc_tokens": "bigint", "pieces": "array<binary>"}
-    tokenised = add_columns(docs.select("doc_id", "text"), fields, make_cutter, VALID_TEXT)
+    tokenised = add_columns(docs.select("doc_id", "text"), fields, make_cutter, VALID_TEXT, chunk_size=CHUNK_BYTES)
     return tokenised.selectExpr("doc_id", "doc_tokens", "posexplode(pieces) AS (place, ids)").select(
         "doc_id", *named(start=f"place * {capacity}L", length=f"length(ids) DIV {ID_BYTES}"), "doc_tokens", "ids"
     )
@@ -79,7 +86,9 @@ def pack(pieces: DataFrame, capacity: int = 2_048) -> DataFrame:
     if None in histogram:
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
     slots = small_table(pieces.sparkSession, SLOTS, _slots(plan_patterns(histogram, capacity)))
-    ranked = slice_by(rows, ["length"], list(keys)).with_running_sums(rank="1").result()
+    share = sum(histogram.values()) // int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = Cuts.measure(rows, ["length"], list(keys), min(max(share, FEWEST_SLICE_ROWS), MOST_SLICE_ROWS))
+    ranked = Sliced.of(rows, cuts).with_running_sums(rank="1").result()
     has_place = "length = slot_length AND rank_before >= first_rank AND rank_before < end_rank"
     return unwrap(
         ranked.join(F.broadcast(slots), F.expr(has_place)),
@@ -140,7 +149,7 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 class TextEncoder:
-    """A tokenizer for one task. If it drops white space, each distinct word is encoded only once."""
+    """A tokenizer for one worker process. If it drops white space, it remembers the ids of the words it has met."""
 
     def __init__(self, definition: str):
         # Spark gives a task one core.
@@ -149,23 +158,44 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         probe = " One  of\nthe\t2 words,\r\nit 's said .\x0b\x0c"
-        self.by_word = self._encode([probe])[0] == b"".join(self._encode(probe.split()))
-        self.known: dict[str, bytes] = {}
+        whole, self.separator, *parts = self._encode([probe, SEPARATOR, *probe.split()])
+        self.by_word = whole == list(chain(*parts)) and len(self.separator) == 1
+        self.known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self.by_word:
-            return self._encode(texts.fill_null("").to_pylist())
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            return [_as_bytes(*self._encode([text])) for text in texts.fill_null("").to_pylist()]
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        fresh = [word for word in vocabulary if word not in self.known]
-        self.known.update(zip(fresh, self._encode(fresh)))
-        ids = pa.array([self.known[word] for word in vocabulary], pa.binary()).take(words.codes)
+        ids = self._word_ids(words.vocabulary.cast(pa.string())).take(words.codes)
         return pc.binary_join(pa.ListArray.from_arrays(words.starts, ids), b"").to_pylist()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [_as_bytes(found.ids) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
+        # The words met first are mostly the common ones, and stay.
+        while self.known.nbytes > REMEMBERED_BYTES:
+            self.known = self.known[: self.known.num_rows // 2]
+        rows = np.full(len(vocabulary) + 1, -1)
+        rows[pc.index_in(self.known["word"], vocabulary).fill_null(-1).to_numpy()] = np.arange(self.known.num_rows)
+        missing = np.flatnonzero(rows[:-1] < 0)
+        rows[missing] = self.known.num_rows + np.arange(len(missing))
+        fresh = vocabulary.take(missing)
+        spelled = fresh.to_numpy(zero_copy_only=False)
+        ids = [self._encode_words(some) for some in batched(spelled, WORDS_PER_CALL)]
+        encoded = pa.table({"word": fresh, "ids": pa.chunked_array(ids, pa.binary()).combine_chunks()})
+        self.known = pa.concat_tables([self.known, encoded])
+        return self.known["ids"].take(rows[:-1]).combine_chunks()
+
+    def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        """A call to the tokenizer costs more than a word does, so many words go into one, between separators."""
+        ids = np.array(*self._encode([f" {SEPARATOR} ".join(words)]), "<u4")
+        marks = np.flatnonzero(ids == self.separator[0])
+        if len(marks) != len(words) - 1:
+            return pa.array(map(_as_bytes, self._encode(list(words))), pa.binary())
+        starts = np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]]) * ID_BYTES
+        buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(np.delete(ids, marks))]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _as_bytes(ids: list[int]) -> bytes:

@@ -47,6 +47,7 @@ def add_columns(
     fields: dict[str, str],
     make_kernel: Callable[[], Callable[..., list[pa.Array]]],
     *inputs: str,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Add columns that a Python kernel computes from the SQL expressions ``inputs``, without a shuffle.
 
@@ -57,7 +58,7 @@ def add_columns(
         kernel = make_kernel()
         for batch in batches:
             columns = batch.flatten()
-            for chunk in chunks(columns[0]):
+            for chunk in chunks(columns[0], chunk_size):
                 yield pa.StructArray.from_arrays(kernel(*(column[chunk] for column in columns)), list(fields))
 
     compute = F.arrow_udf(apply, ", ".join(f"{name} {kind}" for name, kind in fields.items()))

@@ -21,7 +21,7 @@ def numbers(ids):
 
 
 @settings(deadline=None)
-@given(st.text() | st.text("aΣ's \n\u0301\u00a0\x1c1."))
+@given(st.text() | st.text("aΣ's \n\u0301\u00a0\x1c\x011."))
 def test_encoding_by_word_equals_encoding_the_text(text):
     assert ENCODER.by_word
     assert numbers(ENCODER(pa.array([text]))[0]) == TOKENIZER.encode(text, add_special_tokens=False).ids
