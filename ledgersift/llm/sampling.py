@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import derive, named
 from ledgersift.llm.rows import unwrap, wrap
-from ledgersift.sources.tables import small_table
 
 MOST_GROUPS = 1_000
 
@@ -21,8 +20,8 @@ def bounded_sample(rows: DataFrame, limit: int, per: str = "''") -> DataFrame:
     sizes = drawn.groupBy("stratum").agg(*named(n="approx_count_distinct(draw)")).limit(MOST_GROUPS + 1).collect()
     if len(sizes) > MOST_GROUPS:
         raise ValueError(f"{per} has more than {MOST_GROUPS} values")
-    shares = [(stratum, (2 * limit + 20) / n) for stratum, n in sizes]
-    cutoffs = small_table(rows.sparkSession, {"stratum": "string", "share": "double"}, shares)
-    likely = drawn.join(F.broadcast(cutoffs), "stratum").where("draw < share").dropDuplicates(["stratum", "draw"])
+    shares = {stratum: (2 * limit + 20) / n for stratum, n in sizes if stratum is not None} or {"": 0.0}
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("stratum")]
+    likely = drawn.where(F.col("draw") < share).dropDuplicates(["stratum", "draw"])
     placed = derive(likely, place="row_number() OVER (PARTITION BY stratum ORDER BY draw)")
     return unwrap(placed.where(f"place <= {limit}"))
