@@ -7,7 +7,7 @@ counts does nothing, which makes the replay of a streaming batch harmless.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,9 @@ from pyspark.sql.types import StructType
 
 from ledgersift.sources import files
 
-FULL, CHANGES = "full", "changes"
 VERSION = "_version"
-# A keyed table is rewritten whole after this many sets of changes, so that reading it stays cheap.
-COMPACT_AFTER = 16
+# Stored versions are merged once this many of them are about equally large or smaller.
+COMPACT_AFTER = 8
 
 
 @dataclass(frozen=True)
@@ -32,10 +31,10 @@ class Versions:
     def path(self, version: int) -> str:
         return f"{self.folder}/v{version:09d}"
 
-    def committed(self) -> dict[int, str]:
-        """The kind of each version that counts, oldest first."""
+    def committed(self) -> dict[int, int]:
+        """The versions that count, oldest first, each with the first version whose place it takes."""
         names = (entry.path.rsplit("/", 1)[1] for entry in files.matching(self.spark, f"{self.folder}/_commits/[0-9]*"))
-        return {int(number): kind for number, kind in (name.split(".") for name in names)}
+        return {int(number): int(since) for number, since in (name.split(".") for name in names)}
 
     def latest(self) -> int | None:
         return max(self.committed(), default=None)
@@ -43,8 +42,8 @@ class Versions:
     def following(self) -> int:
         return max(self.committed(), default=-1) + 1
 
-    def commit(self, version: int, kind: str = FULL) -> None:
-        files.write_bytes(self.spark, f"{self.folder}/_commits/{version:09d}.{kind}", b"")
+    def commit(self, version: int, since: int = 0) -> None:
+        files.write_bytes(self.spark, f"{self.folder}/_commits/{version:09d}.{since}", b"")
 
 
 @dataclass(frozen=True)
@@ -56,42 +55,56 @@ class VersionedTable(Versions):
     def read(self, before: int | None = None) -> DataFrame | None:
         """The table now, or as it was before a version. ``None`` if nothing had been written."""
         live = self._live(before)
-        if not live:
-            return None
-        if not self.keys or len(live) == 1:
-            return self._scan(live).drop(VERSION)
-        newest_first = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {VERSION} DESC)"
-        changes = self._scan(live[1:])
-        if len(live) > 2:
-            changes = changes.withColumn("_age", F.expr(newest_first)).where("_age = 1").drop("_age")
-        return self._overlay(self._scan(live[:1]), changes).drop(VERSION)
+        return self._combine(live) if live else None
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
-        """Append ``rows``, or with ``keys`` upsert them (they must then be unique by key)."""
+    def write(
+        self, rows: DataFrame, version: int | None = None, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Append ``rows``, or with ``keys`` upsert them (they must then be unique by key).
+
+        Now and then the newest versions are merged in, but never one that outweighs all after it. So a row is
+        rewritten a logarithmic number of times, and a small write never pays for a large table. ``tidy`` may
+        drop or fold the rows that are being written, such as those that have expired.
+        """
+        version = self.following() if version is None else version
         live = self._live(version)
-        if self.keys and len(live) > COMPACT_AFTER:
-            self.replace(self._overlay(self.read(version), rows), version)
+        sizes = [files.total_bytes(self.spark, self.path(n)) for n in live] if len(live) >= COMPACT_AFTER else []
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live))
+        if len(live) - first < COMPACT_AFTER:
+            first = len(live)
         else:
-            self._add(rows, version, CHANGES if live else FULL)
+            stored = self._combine(live[first:])
+            rows = self._overlay(stored, rows) if self.keys else rows.unionByName(stored)
+        self._add(tidy(rows), version, live[first - 1] + 1 if first else 0)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._add(rows, version, FULL)
+        self._add(rows, self.following() if version is None else version, 0)
 
-    def _add(self, rows: DataFrame, version: int | None, kind: str) -> None:
-        version = self.following() if version is None else version
+    def _add(self, rows: DataFrame, version: int, since: int) -> None:
         if version in self.committed():
             return
         stamped = rows.withColumn(VERSION, F.lit(version))
         files.replacing(stamped, self.path(version)).parquet(self.path(version))
         files.write_json(self.spark, f"{self.path(version)}/_schema.json", stamped.schema.jsonValue())
-        self.commit(version, kind)
+        self.commit(version, since)
 
     def _live(self, before: int | None) -> list[int]:
-        """The last full version and the changes since."""
-        committed = {number: kind for number, kind in self.committed().items() if before is None or number < before}
-        last_full = max((number for number, kind in committed.items() if kind == FULL), default=0)
-        return [number for number in committed if number >= last_full]
+        """The versions whose place no later one has taken."""
+        live: list[int] = []
+        for number, since in self.committed().items():
+            if before is None or number < before:
+                live = [*(earlier for earlier in live if earlier < since), number]
+        return live
+
+    def _combine(self, versions: Sequence[int]) -> DataFrame:
+        if not self.keys or len(versions) == 1:
+            return self._scan(versions).drop(VERSION)
+        newest_first = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {VERSION} DESC)"
+        changes = self._scan(versions[1:])
+        if len(versions) > 2:
+            changes = changes.withColumn("_age", F.expr(newest_first)).where("_age = 1").drop("_age")
+        return self._overlay(self._scan(versions[:1]), changes).drop(VERSION)
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(files.read_json(self.spark, f"{self.path(versions[-1])}/_schema.json"))
