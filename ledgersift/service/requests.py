@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import derive, named
 from ledgersift.functions.money import HOME_CURRENCY, converted
-from ledgersift.functions.parsing import parse_number, parse_timestamp
+from ledgersift.functions.parsing import parse_iso_timestamp, parse_number
 from ledgersift.functions.risk import HOME_COUNTRY
 from ledgersift.operators.lookup import lookup
 
@@ -31,8 +31,14 @@ TEXT_DEFAULTS = {
 GENERATED_ID = "TXN-API-%06d"
 
 _AMOUNT = parse_number("item.amount")
-_TIMESTAMP = parse_timestamp("item.timestamp", r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?")
+_TIMESTAMP = parse_iso_timestamp("item.timestamp")
 _REQUIRED = ("timestamp", "account_id", "merchant", "amount")
+_FIELDS = (*_REQUIRED, *TEXT_DEFAULTS, "transaction_id", "currency", "amount_gbp", "is_foreign")
+# A parsed map keeps a repeated key and answers with its first value, but the last one counts.
+_LAST_ENTRIES = f"transform(array{_FIELDS}, name -> try_element_at(filter(map_entries(item), e -> e.key = name), -1))"
+_LAST_VALUES = (
+    f"IF(size(array_distinct(map_keys(item))) = size(item), item, map_from_entries(array_compact({_LAST_ENTRIES})))"
+)
 
 # One bad item refuses its request, for the first of these reasons that any item gives.
 _ITEM_FAULTS = {
@@ -47,7 +53,7 @@ _ITEM_FAULTS = {
 }
 
 _ENVELOPE = "body struct<transactions: array<map<string, string>>>, complete boolean, damaged string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damaged"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -58,16 +64,19 @@ def validate(requests: DataFrame) -> DataFrame:
     # Behind a generator, the body is parsed once: the optimizer cannot copy the parse into later filters.
     parsed = F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))).alias("parsed")
     items = "parsed.body.transactions"
+    # Text after a first value could pass inside an object or inside an array, but never as the one value of both.
     is_sound = (
         f"parsed.damaged IS NULL AND parsed.complete AND forall({items}, item -> item IS NOT NULL)"
-        f" AND (endpoint != 'single' OR size({items}) = 1)"
+        " AND json_array_length(concat('[', body, ']')) = 1"
+        """ AND (endpoint != 'single' OR size(json_object_keys(concat('{"body":', body, '}'))) = 1)"""
     )
     cases = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(_ITEM_FAULTS.values()))
     status = (
         f"CASE WHEN items IS NULL THEN 'malformed' WHEN size(items) NOT BETWEEN 1 AND {MAX_ITEMS} THEN 'batch_size'"
         f" ELSE coalesce(get(array{tuple(_ITEM_FAULTS)}, array_min(faults)), '{ACCEPTED}') END"
     )
-    rows = derive(requests.dropDuplicates(["request_id"]).select("*", parsed), items=f"IF({is_sound}, {items}, NULL)")
+    sound_items = f"explode(array(IF({is_sound}, transform({items}, item -> {_LAST_VALUES}), NULL)))"
+    rows = derive(requests.dropDuplicates(["request_id"]).select("*", parsed), items=sound_items)
     rows = derive(rows, faults=f"explode(array(array_compact(transform(items, item -> CASE {cases} END))))")
     figures = named(status=status, item_count="array_size(items)", bad_items="array_size(faults)")
     return rows.select(*requests.columns, *figures, "items")
