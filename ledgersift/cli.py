@@ -12,7 +12,7 @@ from dataclasses import astuple, fields, replace
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.config import Settings
+from ledgersift.config import VERDICT_SETTINGS, Settings
 from ledgersift.detectors.registry import ModelRegistry
 from ledgersift.plans import detectors, ensemble, evaluation, features, loading, reports, rules, service, streams
 from ledgersift.plans.workspace import WORKSPACE_SETTING
@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--contamination", type=float, help=f"expected share of anomalies ({Settings.contamination})")
     detect.add_argument("--threshold", type=float, help=f"lowest score that is flagged ({Settings.score_threshold})")
     detect.add_argument("--seed", type=int, help=f"seed of the isolation forest ({Settings.seed})")
-    detect.add_argument("--load-model", action="store_true", help="use the saved model and its settings, if any")
+    detect.add_argument("--load-model", action="store_true", help="use any saved model; weights and threshold apply")
     detect.add_argument("--save-model", action="store_true", help="save a newly fitted model")
     detect.add_argument("--no-report", action="store_true", help="skip the risk report")
     detect.add_argument("--no-csv", action="store_true", help="skip the CSV copies and the features in the results")
@@ -86,7 +86,7 @@ def _detect(options: argparse.Namespace) -> None:
     """Score transactions with the ensemble, and write results, metrics and the risk report."""
     spark = build_session(options.master)
     overrides = _given(contamination=options.contamination, score_threshold=options.threshold, seed=options.seed)
-    settings = Settings.from_dict((files.read_json(spark, options.settings) if options.settings else {}) | overrides)
+    given = (files.read_json(spark, options.settings) if options.settings else {}) | overrides
     own_paths = _given(**{path.name: getattr(options, path.name) for path in fields(RunPaths)})
     paths = replace(RunPaths.under(options.output), **own_paths)
     if any(files.is_within(spark, options.input, path) for path in astuple(paths)):
@@ -98,11 +98,12 @@ def _detect(options: argparse.Namespace) -> None:
     metrics = run_detection(
         transactions,
         paths,
-        settings,
+        Settings.from_dict(given),
         load_model=options.load_model,
         save_model=options.save_model,
         report=not options.no_report,
         csv=not options.no_csv,
+        **{name: given[name] for name in VERDICT_SETTINGS if name in given},
     )
     print(json.dumps(metrics, indent=2))
 

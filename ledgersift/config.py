@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 # Share of each detector in the ensemble score.
 STANDARD_WEIGHTS = {"zscore": 0.10, "iqr": 0.10, "iso_forest": 0.35, "autoencoder": 0.25, "lof": 0.20}
 DETECTORS = tuple(STANDARD_WEIGHTS)
+# The settings that fitting does not read, and that can therefore be changed when a saved model scores.
+VERDICT_SETTINGS = ("weights", "score_threshold", "zscore_threshold", "monotone_overrides")
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class ComplianceLimits:
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of the ensemble. They are saved with a model and apply whenever it scores."""
+    """Parameters of the ensemble. They are saved with a model, and apply when it scores unless overridden."""
 
     contamination: float = 0.05
     score_threshold: float = 0.45

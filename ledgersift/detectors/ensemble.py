@@ -6,22 +6,24 @@ Labels are never read. Results keep every column of the input.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgersift.config import Settings
+from ledgersift.config import DETECTORS, VERDICT_SETTINGS, Settings
 from ledgersift.detectors.calibration import Calibration, calibrate, with_verdicts
 from ledgersift.detectors.fences import fit_fences, with_fence_verdict
 from ledgersift.detectors.forest import Forest, fit_forest
-from ledgersift.detectors.lof import DensityModel, fit_outlier_factors, scaled_points
+from ledgersift.detectors.lof import DensityModel, fit_outlier_factors, novelty_factors, scaled_points
 from ledgersift.detectors.measures import forest_measure, reconstruction_measure
 from ledgersift.detectors.reconstruction import Projection, fit_projection
 from ledgersift.detectors.scaling import Scaler, fit_robust_scaler
 from ledgersift.detectors.zscore import with_zscore_verdict
+from ledgersift.features.median import running_median
 from ledgersift.features.table import build_features, model_input
-from ledgersift.functions.columns import derive, double, flag, present
+from ledgersift.functions.columns import derive, double, flag, present, union_all
 from ledgersift.functions.risk import REASONS, alert_reason, risk_level, weighted_score
 from ledgersift.session import in_parallel
 from ledgersift.sources.scratch import materialise
@@ -43,6 +45,12 @@ class EnsembleModel:
     density: DensityModel
     calibrations: Mapping[str, Calibration]
 
+    def judging_by(self, **overrides: Any) -> EnsembleModel:
+        """The same model under other ``weights``, another ``score_threshold``, or any of ``VERDICT_SETTINGS``."""
+        if fitted := sorted(set(overrides) - set(VERDICT_SETTINGS)):
+            raise ValueError(f"{', '.join(fitted)} cannot be changed without a refit")
+        return replace(self, settings=replace(self.settings, **overrides))
+
 
 class Fitted(NamedTuple):
     """A model, and the results for its training transactions, which fitting yields anyway."""
@@ -92,6 +100,30 @@ def detect(transactions: DataFrame, model: EnsembleModel | None = None, all_feat
     return _results(measured, factors, model, calibrations | lof_calibration)
 
 
+def detect_in_context(transactions: DataFrame, is_due: str, model: EnsembleModel, *shown: str) -> DataFrame:
+    """Score the transactions that meet ``is_due``, with features that count all the others as their history.
+
+    Codes, neighbours, cutoffs and score ranges are the model's, so scores compare from run to run.
+    The results also carry the features that are ``shown``.
+    """
+    rows = build_features(transactions, model.dictionaries, model.settings.limits).rows
+    keep = [*transactions.columns, *shown, *verdict_inputs(rows)]
+    features = materialise(model_input(rows, *keep).where(is_due), "features")
+    measures = forest_measure(model.forest, model.scaler), reconstruction_measure(model.projection)
+    measured = derive(features.select(*keep, *measures), id="transaction_id")
+    rows = with_zscore_verdict(on_model_scale(measured, features, model), model.settings.zscore_threshold)
+    rows = with_fence_verdict(rows, model.fences, like=features)
+    return with_ensemble_verdict(rows, model.settings).drop("id", "lo", "hi")
+
+
+def on_model_scale(
+    measured: DataFrame, features: DataFrame, model: EnsembleModel, row_id: str = "transaction_id"
+) -> DataFrame:
+    """Add the three trained detectors' verdicts, judged against the training data, to rows with that ``id``."""
+    factors = novelty_factors(scaled_points(features, model.scaler, row_id), model.density, model.settings)
+    return with_verdicts(measured.join(factors, "id", "left").fillna({"outlier_factor": 1.0}), model.calibrations)
+
+
 def with_ensemble_verdict(
     scored: DataFrame, settings: Settings, weights: Mapping[str, float] | None = None
 ) -> DataFrame:
@@ -107,6 +139,21 @@ def with_ensemble_verdict(
     )
 
 
+def rejudge(results: DataFrame, alternatives: Mapping[str, Settings]) -> DataFrame:
+    """Stored results under each named ``setting``, with its ``verdict_change``: raised, cleared or same."""
+    earlier = derive(results, was_anomaly="is_anomaly")
+    judged = (
+        derive(
+            with_ensemble_verdict(earlier, settings),
+            weights=f"array({', '.join(double(settings.weights[detector]) for detector in DETECTORS)})",
+            score_threshold=double(settings.score_threshold),
+            verdict_change="array('cleared', 'same', 'raised')[1 + is_anomaly - was_anomaly]",
+        ).withColumn("setting", F.lit(name))
+        for name, settings in alternatives.items()
+    )
+    return union_all(*judged).drop("was_anomaly")
+
+
 def verdict_inputs(features: DataFrame) -> list[str]:
     """The features that results carry in any case."""
     return ["amount_zscore", "compliance_score", *present(features, *REASONS)]
@@ -117,6 +164,9 @@ def _stored_features(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The feature table, the dictionaries behind it, and those of its columns that go into the results."""
     rows, dictionaries = build_features(transactions, dictionaries, settings.limits)
+    if all_features:
+        medians = running_median(transactions).select("transaction_id", "acct_median")
+        rows = rows.drop("acct_median").join(medians, "transaction_id")
     keep = list(dict.fromkeys([*transactions.columns, *(rows.columns if all_features else verdict_inputs(rows))]))
     return materialise(model_input(rows, *keep), "features"), dictionaries, keep
 

@@ -20,6 +20,7 @@ from ledgersift.operators.timeline import ACCOUNT, PENCE
 from ledgersift.sources.tables import once_each
 from ledgersift.sources.versioned import VersionedTable
 
+QUARTILES = {"q1": 0.25, "q3": 0.75}
 WHISKER = 1.5
 LOWER_FENCE = f"q1 - {WHISKER}D * (q3 - q1)"
 UPPER_FENCE = f"q3 + {WHISKER}D * (q3 - q1)"
@@ -27,7 +28,8 @@ UPPER_FENCE = f"q3 + {WHISKER}D * (q3 - q1)"
 SKETCH_ACCURACY = 500
 
 
-def _fences(quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fences_from(quartiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fences in pounds, from the count ``n`` and the quartiles ``q1`` and ``q3`` in pence."""
     in_pence = {"q1": "q1", "q3": "q3", "lo": LOWER_FENCE, "hi": UPPER_FENCE}
     return quartiles.select(*keys, *named(transactions="n", **{name: pounds(sql) for name, sql in in_pence.items()}))
 
@@ -37,7 +39,7 @@ def fit_fences(transactions: DataFrame, keys: Sequence[str] = ACCOUNT) -> DataFr
     amounts = derive(transactions, **{PENCE: pence()})
     cuts = Cuts.measure(amounts, keys, [PENCE, "transaction_id"])
     by_amount = Sliced.of(once_each(amounts.where(cuts.has_key), *keys, PENCE), cuts)
-    return _fences(group_quantiles(by_amount, PENCE, {"q1": 0.25, "q3": 0.75}), keys)
+    return fences_from(group_quantiles(by_amount, PENCE, QUARTILES), keys)
 
 
 def fit_approximate_fences(transactions: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def fit_approximate_fences(transactions: DataFrame) -> DataFrame:
         .groupBy("account_id")
         .agg(*named(n="count(*)", q=f"percentile_approx({pence()}, array(0.25, 0.75), {SKETCH_ACCURACY})"))
     )
-    return _fences(derive(sketched, q1="q[0]", q3="q[1]"), ACCOUNT)
+    return fences_from(derive(sketched, q1="q[0]", q3="q[1]"), ACCOUNT)
 
 
 def save_fences(fences: DataFrame, folder: str) -> DataFrame:
@@ -73,8 +75,7 @@ def with_fence_verdict(
 
     A row without fences scores 0.
     """
-    amount = pounds(pence())
-    overshoot = f"greatest({amount} - hi, lo - {amount}, 0D)"
+    overshoot = "greatest(amount_gbp - hi, lo - amount_gbp, 0D)"
     return derive(
         lookup(rows, fences.select(*keys, "lo", "hi"), keys, row_id, like),
         score_iqr=f"IF({overshoot} > 0, least({overshoot} / (hi - lo + {NEGLIGIBLE}), 1D), 0D)",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.config import Settings
 from ledgersift.detectors.scaling import Scaler
-from ledgersift.features.table import FEATURE_VECTOR
+from ledgersift.features.table import feature_vector
 from ledgersift.operators.arrow import to_matrix
 from ledgersift.session import parallelism
 
@@ -113,10 +113,11 @@ def fit_forest(features: DataFrame, scaler: Scaler, settings: Settings) -> Fores
         arrays = _grow_tree(sample, depth, np.random.default_rng([settings.seed, number]))
         return pa.table([[number], *([array] for array in arrays)], ["tree", "feature", "threshold", "leaf_length"])
 
+    vector = feature_vector(scaler.features)
     trees = (
         features.selectExpr("*", f"explode(sequence(0, {deals - 1})) AS deal")
         .selectExpr("*", f"xxhash64(transaction_id, deal, {settings.seed}L) AS draw")
-        .selectExpr(f"deal * {hands}L + pmod(draw, {hands}L) AS tree", "draw", f"{FEATURE_VECTOR} AS vector")
+        .selectExpr(f"deal * {hands}L + pmod(draw, {hands}L) AS tree", "draw", f"{vector} AS vector")
         .where(f"tree < {settings.trees}")
         .repartition(min(settings.trees, parallelism(features.sparkSession)), "tree")
         .groupBy("tree")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.config import Settings
 from ledgersift.detectors.scaling import Scaler
-from ledgersift.functions.columns import named
+from ledgersift.functions.columns import double, named
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import group_numbers, to_matrix, whole_groups
 from ledgersift.operators.lookup import fits_broadcast, lookup, restrict
@@ -24,6 +24,8 @@ from ledgersift.sources.scratch import materialise
 
 # Keeps the density of coinciding points finite.
 SMOOTHING = 1e-10
+# The search screens in single precision, where squares overflow not far beyond this coordinate.
+SEARCHABLE = 2.0**50
 
 _DENSITY = f"1 / (avg(greatest(distance, radius)) + {SMOOTHING})"
 
@@ -50,12 +52,17 @@ def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityM
 
 
 def novelty_factors(points: DataFrame, model: DensityModel, settings: Settings) -> DataFrame:
-    """The ``outlier_factor`` of new points, each judged against the training points alone."""
-    near = materialise(model.index.neighbours_of(points, settings.neighbours, _reach(settings)), "neighbours")
-    if fits_broadcast(model.densities):
-        return _factors(near, model.densities)
-    needed = materialise(near.selectExpr("explode(neighbours.id) AS id").distinct(), "needed")
-    return _factors(near, materialise(restrict(model.densities, needed, ["id"]), "densities"))
+    """The ``outlier_factor`` of new points, each judged against the training points alone.
+
+    It is infinite for a point so remote that all training points are equally far from it.
+    """
+    is_remote = f"greatest(array_max(vector), -array_min(vector)) > {double(SEARCHABLE)}"
+    found = model.index.neighbours_of(points.where(f"NOT {is_remote}"), settings.neighbours, _reach(settings))
+    near, densities = materialise(found, "neighbours"), model.densities
+    if not fits_broadcast(densities):
+        needed = materialise(near.selectExpr("explode(neighbours.id) AS id").distinct(), "needed")
+        densities = materialise(restrict(densities, needed, ["id"]), "densities")
+    return _factors(near, densities).union(points.where(is_remote).selectExpr("id", double(np.inf)))
 
 
 def factors_within(points: DataFrame, group: str, order: Sequence[str], neighbours: int) -> DataFrame:
@@ -95,6 +102,10 @@ def _group_factors(points: np.ndarray, neighbours: int) -> np.ndarray:
     if count <= 2:
         return np.ones(count)
     with_self = min(neighbours + 1, count)
+    # The factor does not depend on the unit of length, and dividing by a power of two is exact.
+    points = np.nan_to_num(points)
+    unit = 2.0 ** max(np.frexp(np.abs(points).max() / SEARCHABLE)[1], 0)
+    points = points / unit
     if count <= voronoi.CELL_ROWS:
         table = np.linalg.norm(points[:, None] - points, axis=2)
         others = np.argsort(table, axis=1, kind="stable")[:, :with_self]
@@ -106,5 +117,6 @@ def _group_factors(points: np.ndarray, neighbours: int) -> np.ndarray:
         others, distances = point[first], distance[first]
     self_last = np.argsort(others == np.arange(count)[:, None], axis=1, kind="stable")
     others, distances = (np.take_along_axis(array, self_last[:, :-1], axis=1) for array in (others, distances))
-    density = 1 / (np.maximum(distances, distances[:, -1][others]).mean(axis=1) + SMOOTHING)
-    return density[others].mean(axis=1) / density
+    density = 1 / (np.maximum(distances, distances[:, -1][others]).mean(axis=1) + SMOOTHING / unit)
+    with np.errstate(over="ignore"):
+        return np.nan_to_num(density[others].mean(axis=1) / density)

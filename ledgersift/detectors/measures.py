@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.detectors.forest import Forest
 from ledgersift.detectors.reconstruction import Projection
 from ledgersift.detectors.scaling import Scaler
-from ledgersift.features.table import FEATURE_VECTOR
+from ledgersift.features.table import feature_vector
 from ledgersift.operators.arrow import to_matrix
 
 
@@ -20,7 +20,7 @@ def forest_measure(forest: Forest, scaler: Scaler) -> Column:
     def isolation(vectors: pa.Array) -> pa.Array:
         return pa.array(forest.raw_scores(scaler.apply(to_matrix(vectors))))
 
-    return isolation(F.expr(FEATURE_VECTOR)).alias("raw_score")
+    return isolation(F.expr(feature_vector(scaler.features))).alias("raw_score")
 
 
 def reconstruction_measure(projection: Projection) -> Column:
@@ -30,4 +30,4 @@ def reconstruction_measure(projection: Projection) -> Column:
     def reconstruction(vectors: pa.Array) -> pa.Array:
         return pa.array(projection.errors(to_matrix(vectors)))
 
-    return reconstruction(F.expr(FEATURE_VECTOR)).alias("reconstruction_error")
+    return reconstruction(F.expr(feature_vector(projection.scaler.features))).alias("reconstruction_error")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.detectors.scaling import Scaler, fit_standard_scaler
-from ledgersift.features.table import FEATURE_VECTOR, MODEL_FEATURES
+from ledgersift.features.table import feature_vector
 from ledgersift.functions.columns import named
 from ledgersift.operators.arrow import to_matrix
 from ledgersift.sources.tables import small_table
@@ -31,12 +31,16 @@ class Projection:
     variances: np.ndarray
     total_variance: float
 
-    def errors(self, features: np.ndarray) -> np.ndarray:
-        """Each row's mean squared residual. ``einsum`` gives a row the same bits in any batch."""
+    def residuals(self, features: np.ndarray) -> np.ndarray:
+        """The standardised rows less their reconstructions. ``einsum`` gives a row the same bits in any batch."""
         points = self.scaler.apply(features)
         weights = np.einsum("rf,cf->rc", points, self.components)
-        residual = points - np.einsum("rc,cf->rf", weights, self.components)
-        errors = np.square(residual).mean(axis=1)
+        return points - np.einsum("rc,cf->rf", weights, self.components)
+
+    def errors(self, features: np.ndarray) -> np.ndarray:
+        """Each row's mean squared residual; the largest double where that overflows."""
+        with np.errstate(over="ignore", invalid="ignore"):
+            errors = np.nan_to_num(np.square(self.residuals(features)).mean(axis=1), nan=np.finfo(float).max)
         return np.where(errors < _NOISE, 0.0, errors)
 
     def loadings(self, spark: SparkSession) -> DataFrame:
@@ -51,14 +55,15 @@ class Projection:
         rows = (
             (number, feature, loading, variance, variance / self.total_variance if self.total_variance else 0.0)
             for number, (component, variance) in enumerate(zip(self.components, self.variances), start=1)
-            for feature, loading in zip(MODEL_FEATURES, component)
+            for feature, loading in zip(self.scaler.features, component)
         )
         return small_table(spark, schema, rows)
 
 
 def fit_projection(features: DataFrame, components: int) -> Projection:
-    """Fit on a stored feature table. Tasks add up the scatter matrix; only its 34 x 34 sum is collected."""
-    scaler, width = fit_standard_scaler(features), len(MODEL_FEATURES)
+    """Fit on a stored feature table. Tasks add up the scatter matrix; only their sum is collected."""
+    scaler = fit_standard_scaler(features)
+    width = len(scaler.features)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, count = np.zeros((width, width)), 0
@@ -70,7 +75,7 @@ def fit_projection(features: DataFrame, components: int) -> Projection:
         yield pa.record_batch({"cell": cells, "product": products.ravel(), "n": np.full_like(cells, count)})
 
     cells = (
-        features.selectExpr(f"{FEATURE_VECTOR} AS vector")
+        features.selectExpr(f"{feature_vector(scaler.features)} AS vector")
         .mapInArrow(scatter, "cell bigint, product double, n bigint")
         .groupBy("cell")
         .agg(*named(covariance="sum(product) / greatest(sum(n) - 1, 1)"))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgersift.features.statistics import per_feature
-from ledgersift.features.table import MODEL_FEATURES
+from ledgersift.features.table import MODEL_FEATURES, features_in
 from ledgersift.functions.columns import derive, double
 from ledgersift.functions.stats import NEGLIGIBLE
 from ledgersift.operators.quantiles import column_quantiles
@@ -21,21 +21,22 @@ SKETCH_SIZE = 16_384
 
 @dataclass(frozen=True)
 class Scaler:
-    """``(value - center) / scale`` for each model feature. A feature without spread has scale 1."""
+    """``(value - center) / scale`` for each of the ``features``. One without spread has scale 1."""
 
     center: Sequence[float]
     scale: Sequence[float]
+    features: Sequence[str] = MODEL_FEATURES
 
     @classmethod
-    def from_quartiles(cls, quartiles: Sequence[Sequence[float]]) -> Scaler:
-        return cls([median for _, median, _ in quartiles], [_or_one(q3 - q1) for q1, _, q3 in quartiles])
+    def from_quartiles(cls, quartiles: Sequence[Sequence[float]], features: Sequence[str] = MODEL_FEATURES) -> Scaler:
+        return cls([median for _, median, _ in quartiles], [_or_one(q3 - q1) for q1, _, q3 in quartiles], features)
 
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         return (matrix - self.center) / self.scale
 
     def vector(self) -> str:
         """The scaled features as a SQL array."""
-        terms = zip(MODEL_FEATURES, map(double, self.center), map(double, self.scale))
+        terms = zip(self.features, map(double, self.center), map(double, self.scale))
         return f"array({', '.join(f'({name} - {center}) / {scale}' for name, center, scale in terms)})"
 
 
@@ -45,13 +46,13 @@ def _or_one(spread: float) -> float:
 
 def feature_quartiles(features: DataFrame) -> list[list[float]]:
     """The exact three quartiles of each feature of a stored table; zeros if it is empty."""
-    found = column_quantiles(features, MODEL_FEATURES, QUARTILES)
+    found = column_quantiles(features, features_in(features), QUARTILES)
     return [[value or 0.0 for value in quantiles.values] for quantiles in found]
 
 
 def fit_robust_scaler(features: DataFrame) -> Scaler:
     """Median and interquartile range, which the outliers being sought cannot distort."""
-    return Scaler.from_quartiles(feature_quartiles(features))
+    return Scaler.from_quartiles(feature_quartiles(features), features_in(features))
 
 
 def approximate_robust_scaling(features: DataFrame) -> DataFrame:
@@ -68,4 +69,4 @@ def fit_standard_scaler(features: DataFrame) -> Scaler:
     mean = "IF(min(value) = max(value), min(value), avg(value))"
     moments = per_feature(features, mean=f"coalesce({mean}, 0D)", std="coalesce(stddev_pop(value), 0D)")
     rows = sorted(moments.collect(), key=lambda row: MODEL_FEATURES.index(row.feature))
-    return Scaler([row.mean for row in rows], [_or_one(row.std) for row in rows])
+    return Scaler([row.mean for row in rows], [_or_one(row.std) for row in rows], features_in(features))

@@ -17,7 +17,7 @@ from ledgersift.config import Tuning
 from ledgersift.detectors.forest import Forest
 from ledgersift.detectors.measures import forest_measure
 from ledgersift.detectors.scaling import Scaler
-from ledgersift.features.table import FEATURE_VECTOR, MODEL_FEATURES
+from ledgersift.features.table import MODEL_FEATURES, feature_vector
 from ledgersift.functions.columns import derive, named, require_columns
 from ledgersift.operators.arrow import single, to_lists, to_matrix
 from ledgersift.operators.slices import BEFORE, MAX_SLICES, over
@@ -55,7 +55,9 @@ def permutation_importance(features: DataFrame, forest: Forest, scaler: Scaler,
         return _into_bands(scores, cycle["true_label"].to_numpy(), edges)
 
     bands = (
-        labelled.selectExpr("true_label", "draw", f"pmod(draw, {cycles}L) AS cycle", f"{FEATURE_VECTOR} AS vector")
+        labelled.selectExpr(
+            "true_label", "draw", f"pmod(draw, {cycles}L) AS cycle", f"{feature_vector(MODEL_FEATURES)} AS vector"
+        )
         .repartition(max(4 * parallelism(spark), cycles // CYCLES_PER_TASK), "cycle")
         .groupBy("cycle")
         .applyInArrow(score_cycle, _BANDS)

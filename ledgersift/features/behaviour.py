@@ -29,22 +29,32 @@ RECENT_TRANSACTIONS = 7
 
 _MOMENTS = {"n": "1", "sum": PENCE, "squares": square(PENCE)}
 
-# Everything that the account spent before.
+# The mean of all that the account spent before. This is as much of its history as the models read.
+PRIOR_MEAN = FeatureGroup(
+    measures={"_prior_n": Earlier("1"), "_prior_sum": Earlier(PENCE)},
+    steps=[
+        {"acct_mean": mean_pounds("_prior_n", "_prior_sum", otherwise="amount_gbp")},
+        {
+            "amount_vs_mean": f"least(greatest(amount_gbp - acct_mean, -{MAX_DIFFERENCE}D), {MAX_DIFFERENCE}D)",
+            "amount_mean_ratio": ratio_to_mean("amount_gbp", "acct_mean"),
+        },
+    ],
+)
+
+# The same with the spread and the largest amount.
 HISTORY = FeatureGroup(
     measures={
-        **{f"_prior_{moment}": Earlier(value) for moment, value in _MOMENTS.items()},
+        **PRIOR_MEAN.measures,
+        "_prior_squares": Earlier(square(PENCE)),
         "_prior_max": Earlier("amount_gbp", "max"),
     },
     steps=[
         {
-            "acct_mean": mean_pounds("_prior_n", "_prior_sum", otherwise="amount_gbp"),
+            **PRIOR_MEAN.steps[0],
             "acct_std": sample_std_pounds("_prior_n", "_prior_sum", "_prior_squares"),
             "acct_max": "coalesce(_prior_max, amount_gbp)",
         },
-        {
-            "amount_vs_mean": f"least(greatest(amount_gbp - acct_mean, -{MAX_DIFFERENCE}D), {MAX_DIFFERENCE}D)",
-            "amount_mean_ratio": ratio_to_mean("amount_gbp", "acct_mean"),
-        },
+        PRIOR_MEAN.steps[1],
     ],
 )
 
@@ -89,8 +99,8 @@ def with_account_zscore(accounts: Sliced) -> Sliced:
     return totals.derive(amount_zscore=zscore(PENCE, "_account_mean", "_account_std"))
 
 
-def _category_figures(window: str = "") -> dict[str, str]:
-    count, total, squares = (f"sum({value}) {window}" for value in ("1", pence(), square(pence())))
+def _category_figures() -> dict[str, str]:
+    count, total, squares = (f"sum({value})" for value in ("1", pence(), square(pence())))
     return {"category_mean": mean_pounds(count, total), "category_std": population_std_pounds(count, total, squares)}
 
 
@@ -104,7 +114,12 @@ def with_category_zscore(rows: DataFrame, statistics: DataFrame, like: DataFrame
     return derive(lookup(rows, statistics, ["category"], like=like), cat_amount_zscore=_CATEGORY_ZSCORE)
 
 
-def with_local_category_zscore(rows: DataFrame, group: str) -> DataFrame:
-    """The same within each ``group``, for groups of a checked size whose rows all have a category."""
-    figures = derive(rows, **_category_figures(f"OVER (PARTITION BY {group}, category)"))
-    return derive(figures, cat_amount_zscore=_CATEGORY_ZSCORE)
+def with_local_zscore(rows: DataFrame, name: str, *group: str) -> DataFrame:
+    """Add the z-score of the amount within each ``group``, for groups of a checked size.
+
+    Amounts are taken relative to the group's largest, so their squares stay in range however large they are.
+    """
+    within = f"OVER (PARTITION BY {', '.join(group)})"
+    relative = derive(rows, _relative=f"try_divide(amount_gbp, max(abs(amount_gbp)) {within})")
+    score = zscore("_relative", f"avg(_relative) {within}", f"stddev_pop(_relative) {within}")
+    return derive(relative, **{name: score}).drop("_relative")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.columns import derive
+from ledgersift.functions.columns import derive, flag
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.slices import slice_by
 from ledgersift.sources.scratch import materialise
@@ -17,6 +17,7 @@ DICTIONARY_SCHEMA = "dimension string, value string, code bigint"
 
 MISSING_TEXT = "None"
 UNSEEN = -1
+UNSEEN_VALUES = " + ".join(flag(f"{code} = {UNSEEN}") for code in CODES)
 
 
 def _text(column: str) -> str:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgersift.features.table import FEATURE_VECTOR, MODEL_FEATURES
+from ledgersift.features.table import feature_vector, features_in
 from ledgersift.functions.columns import named
 
 
 def per_feature(features: DataFrame, **aggregates: str) -> DataFrame:
     """Aggregates of ``value``, one row per ``feature``, in one scan and with one small generated loop."""
-    stacked = features.selectExpr(f"posexplode({FEATURE_VECTOR}) AS (position, value)")
+    names = features_in(features)
+    stacked = features.selectExpr(f"posexplode({feature_vector(names)}) AS (position, value)")
     # One null per feature keeps its row in the result when there are no transactions.
-    blanks = features.sparkSession.range(len(MODEL_FEATURES), numPartitions=1).selectExpr("INT(id)", "DOUBLE(NULL)")
+    blanks = features.sparkSession.range(len(names), numPartitions=1).selectExpr("INT(id)", "DOUBLE(NULL)")
     totals = stacked.union(blanks).groupBy("position").agg(*named(**aggregates))
-    return totals.selectExpr(f"array{MODEL_FEATURES}[position] AS feature", *(f"`{name}`" for name in aggregates))
+    return totals.select(F.lit(names)[F.col("position")].alias("feature"), *aggregates)
 
 
 def describe_features(features: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,11 @@ from ledgersift.features.behaviour import (
 from ledgersift.features.codes import fit_dictionaries, with_codes
 from ledgersift.features.compliance import with_compliance_flags
 from ledgersift.features.device import DEVICE_SWITCH, with_device_flags
-from ledgersift.features.groups import with_groups
+from ledgersift.features.groups import FeatureGroup, with_groups
 from ledgersift.features.network import account_profile, with_account_profile, with_merchant_use
 from ledgersift.features.temporal import with_temporal_features
 from ledgersift.features.velocity import AMOUNT_HOURS, COUNT_HOURS, amounts_spent, transaction_counts, with_daily_rank
-from ledgersift.functions.columns import require_columns, require_values
+from ledgersift.functions.columns import present, require_columns, require_values
 from ledgersift.operators.slices import Sliced
 from ledgersift.operators.timeline import timeline_of
 from ledgersift.session import in_parallel
@@ -81,8 +82,6 @@ MODEL_FEATURES = (
 # Null for a transaction without an account or merchant; the models read them as 0.
 OPTIONAL_FEATURES = ("daily_tx_rank", "acct_merchant_diversity", "acct_ip_diversity", "merchant_acct_freq")
 
-FEATURE_VECTOR = f"array({', '.join(f'DOUBLE({name})' for name in MODEL_FEATURES)})"
-
 
 class Features(NamedTuple):
     """One row per transaction with every feature, and the dictionaries behind its codes."""
@@ -91,9 +90,25 @@ class Features(NamedTuple):
     dictionaries: DataFrame
 
 
-def account_features(timeline: Sliced, limits: ComplianceLimits, profile: DataFrame | None = None) -> DataFrame:
+def features_in(rows: DataFrame) -> list[str]:
+    """Those of the model features that ``rows`` has, in their usual order."""
+    if names := present(rows, *MODEL_FEATURES):
+        return names
+    raise ValueError("input has none of the model features")
+
+
+def feature_vector(names: Sequence[str]) -> str:
+    return f"array({', '.join(f'DOUBLE({name})' for name in names)})"
+
+
+def account_features(
+    timeline: Sliced,
+    limits: ComplianceLimits,
+    profile: DataFrame | None = None,
+    spending: Sequence[FeatureGroup] = (HISTORY, amounts_spent(*AMOUNT_HOURS)),
+) -> DataFrame:
     """Every feature that depends on one account only."""
-    groups = HISTORY, RECENT_AMOUNTS, transaction_counts(*COUNT_HOURS), amounts_spent(*AMOUNT_HOURS), DEVICE_SWITCH
+    groups = *spending, RECENT_AMOUNTS, transaction_counts(*COUNT_HOURS), DEVICE_SWITCH
     timeline = with_account_profile(with_account_zscore(with_groups(timeline, *groups)), profile)
     timeline = with_merchant_use(with_daily_rank(with_device_flags(timeline)))
     return with_compliance_flags(with_temporal_features(timeline.result()), limits)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from ledgersift.features.groups import FeatureGroup
 from ledgersift.functions.clock import HOUR
 from ledgersift.functions.money import pounds
-from ledgersift.operators.slices import Sliced
-from ledgersift.operators.timeline import PENCE, Earlier, Older
+from ledgersift.operators.slices import BEFORE, Sliced, over
+from ledgersift.operators.timeline import PENCE, SECOND, Earlier, Older
 
 COUNT_HOURS = (1, 6, 24, 72)
 AMOUNT_HOURS = (1, 24)
@@ -28,6 +30,14 @@ def amounts_spent(*hours: int) -> FeatureGroup:
     )
 
 
+def amounts_spent_within(keys: Sequence[str], order: Sequence[str], *hours: int) -> FeatureGroup:
+    """The same for groups of a checked size, summed afresh for each row, so that no huge amount lingers in a total."""
+    same_second = f"coalesce(sum({PENCE}) {over([*keys, SECOND], order, BEFORE)}, 0)"
+    frames = {h: over(keys, [SECOND], f"RANGE BETWEEN {h * HOUR} PRECEDING AND 1 PRECEDING") for h in hours}
+    sums = {f"amt_vel_{h}h": pounds(f"coalesce(sum({PENCE}) {frames[h]}, 0) + {same_second}") for h in hours}
+    return FeatureGroup(measures={}, steps=[sums])
+
+
 def with_daily_rank(timeline: Sliced) -> Sliced:
     """Number an account's transactions of each date from 1."""
     return timeline.with_running_sums(within=["txn_date"], _today="1").derive(daily_tx_rank="_today_before + 1")

@@ -4,9 +4,20 @@ HOME_CURRENCY = "GBP"
 
 
 def pence(amount: str = "amount_gbp") -> str:
+    """For booked amounts, which have two decimals at most."""
     return f"BIGINT(rint({amount} * 100))"
 
 
+def decimal_pence(amount: str = "amount_gbp") -> str:
+    """The same for amounts below 1e25 pounds, with room for their sums; null beyond."""
+    return f"CAST(try_cast({amount} AS DECIMAL(27, 2)) * 100 AS DECIMAL(28, 0))"
+
+
+def fractional_pence(amount: str = "amount_gbp") -> str:
+    """Any amount as a double number of pence, which is exactly whole if the amount has two decimals."""
+    return f"IF(rint({amount} * 100D) / 100 = {amount}, rint({amount} * 100D), {amount} * 100D)"
+
+
 def pounds(amount_in_pence: str) -> str:
     return f"(({amount_in_pence}) / 100D)"
 
@@ -19,16 +30,18 @@ def sum_pounds(amount: str = "amount_gbp", where: str = "true") -> str:
 def converted(amount: str, rate: str) -> str:
     """The exact decimal product of amount and rate (1 if null), rounded half-even to pence.
 
-    A value too large for decimals has no pence to round, and is multiplied as it is.
+    The amount keeps all its digits, in the finest decimal type that can hold it. One that is too large for any
+    has no pence to round, and is multiplied as it is.
     """
     rate = f"coalesce({rate}, 1D)"
-    product = f"try_cast({amount} AS DECIMAL(23, 2)) * try_cast({rate} AS DECIMAL(14, 5))"
-    return f"coalesce(DOUBLE(bround({product}, 2)), {amount} * {rate})"
+    products = (f"try_cast({amount} AS DECIMAL(24, {n})) * try_cast({rate} AS DECIMAL(13, 5))" for n in (20, 13, 6, 0))
+    return f"coalesce({', '.join(f'DOUBLE(bround({product}, 2))' for product in products)}, {amount} * {rate})"
 
 
 def is_multiple_of(amount: str, step: str | float) -> str:
     """Whether the amount is a positive whole multiple of ``step``."""
-    return f"({amount} > 0 AND {pence(amount)} % {pence(str(step))} = 0)"
+    rest = f"IF({step} = rint({step}), {amount} % {step}, {fractional_pence(amount)} % {fractional_pence(str(step))})"
+    return f"({amount} > 0 AND {rest} = 0)"
 
 
 def is_finite(number: str) -> str:

@@ -2,25 +2,36 @@
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.config import Settings
 from ledgersift.detectors import fences, scaling
 from ledgersift.detectors.calibration import calibrate, with_verdicts
+from ledgersift.detectors.explanations import explain_errors
 from ledgersift.detectors.forest import fit_forest
 from ledgersift.detectors.lof import fit_outlier_factors, scaled_points
-from ledgersift.detectors.measures import forest_measure, reconstruction_measure
 from ledgersift.detectors.parameters import save_parameters
 from ledgersift.detectors.reconstruction import fit_projection
+from ledgersift.detectors.standalone import SavedDetector, fit_forest_detector, fit_reconstruction_detector
 from ledgersift.detectors.statistical import triage
 from ledgersift.detectors.zscore import detect_by_zscore
 from ledgersift.evaluation import importance
-from ledgersift.features.table import INPUT_COLUMNS, MODEL_FEATURES, build_features, model_input
+from ledgersift.features.codes import CODED_COLUMNS, CODES, UNSEEN_VALUES, with_codes
+from ledgersift.features.drift import feature_drift
+from ledgersift.features.table import INPUT_COLUMNS, MODEL_FEATURES, Features, build_features, model_input
 from ledgersift.operators.neighbours import APPROXIMATE, NeighbourIndex
 from ledgersift.plans.workspace import IS_HISTORY, IS_HOLDOUT, output_path
-from ledgersift.sources.scratch import distil, materialise
+from ledgersift.session import in_parallel
+from ledgersift.sources.scratch import distil, materialise, scratch_scope
 from ledgersift.sources.tables import once_each, read_ledger, small_table
 
+NEED_DEVICE_OR_IP = (
+    *("acct_ip_diversity", "ip_country_enc", "is_known_device"),
+    *("is_unknown_device", "device_switched", "compliance_score"),
+)
+
 
 def _model_input(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return model_input(build_features(read_ledger(spark, data_dir).select(*INPUT_COLUMNS, *keep)).rows, *keep)
@@ -85,14 +96,9 @@ def standardised_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each transaction by how easily it is isolated; scaler, forest and cutoff are saved."""
-    settings, features = Settings(), _stored_features(spark, data_dir)
-    scaler = scaling.fit_robust_scaler(features)
-    forest = fit_forest(features, scaler, settings)
-    measured = materialise(features.select("transaction_id", forest_measure(forest, scaler)), "measures")
-    calibrations = calibrate(measured, {"iso_forest": 1 - settings.contamination})
-    path = output_path(spark, data_dir, "isolation_forest.json")
-    save_parameters(spark, path, scaler=scaler, forest=forest, calibrations=calibrations)
-    return with_verdicts(measured, calibrations)
+    detector, verdicts = fit_forest_detector(_stored_features(spark, data_dir))
+    save_parameters(spark, output_path(spark, data_dir, "isolation_forest.json"), **detector.parameters())
+    return verdicts
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +117,59 @@ def principal_components_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstruction_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each transaction by how badly the components reconstruct it; components and cutoff are saved."""
-    settings, features = Settings(), _stored_features(spark, data_dir)
-    projection = fit_projection(features, settings.components)
-    measured = materialise(features.select("transaction_id", reconstruction_measure(projection)), "measures")
-    calibrations = calibrate(measured, {"autoencoder": settings.reconstruction_quantile})
-    path = output_path(spark, data_dir, "reconstruction.json")
-    save_parameters(spark, path, projection=projection, calibrations=calibrations)
-    return with_verdicts(measured, calibrations)
+    detector, verdicts = fit_reconstruction_detector(_stored_features(spark, data_dir))
+    save_parameters(spark, output_path(spark, data_dir, "reconstruction.json"), **detector.parameters())
+    return verdicts
+
+
+def reconstruction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reconstruction alert: every feature's value, its expected value and its share of the error."""
+    features = _stored_features(spark, data_dir)
+    detector, verdicts = fit_reconstruction_detector(features)
+    flagged = features.join(verdicts.where("flag_autoencoder = 1"), "transaction_id", "left_semi")
+    return explain_errors(flagged, detector.projection)
+
+
+def _period_features(spark: SparkSession, data_dir: str, period: str) -> Features:
+    """The stored features of a period on its own, with the text columns, so that other codes can be applied."""
+    rows, dictionaries = build_features(read_ledger(spark, data_dir).where(period).select(*INPUT_COLUMNS))
+    return Features(materialise(model_input(rows, *CODED_COLUMNS), "features"), dictionaries)
+
+
+def saved_detector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the holdout with a saved forest and saved components, each fitted on the history only if absent."""
+    forest = SavedDetector(spark, output_path(spark, data_dir, "history_forest"))
+    components = SavedDetector(spark, output_path(spark, data_dir, "history_components"))
+    history = cache(partial(_period_features, spark, data_dir, IS_HISTORY))
+    with scratch_scope(spark):
+        for saved, fit in ((forest, fit_forest_detector), (components, fit_reconstruction_detector)):
+            if saved.latest() is None:
+                saved.fit(fit, history())
+    batch = _period_features(spark, data_dir, IS_HOLDOUT).rows
+    isolated = forest.score(batch, *CODES).selectExpr(
+        "transaction_id", f"{UNSEEN_VALUES} AS unseen_values", "raw_score", "score_iso_forest", "flag_iso_forest"
+    )
+    return isolated.join(components.score(batch), "transaction_id")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature: how far its distribution in the holdout has moved from that in the history."""
+    history, holdout = in_parallel(
+        spark, *(partial(_period_features, spark, data_dir, period) for period in (IS_HISTORY, IS_HOLDOUT))
+    )
+    return feature_drift(history.rows, with_codes(holdout.rows.drop(*CODES), history.dictionaries))
+
+
+def partial_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three trained detectors as for a source without device and IP data, on the features that remain."""
+    features = _stored_features(spark, data_dir).drop(*NEED_DEVICE_OR_IP)
+    (forest, isolated), (_, reconstructed) = in_parallel(
+        spark, partial(fit_forest_detector, features), partial(fit_reconstruction_detector, features)
+    )
+    outlying = _outlier_verdicts(scaled_points(features, forest.scaler), Settings())
+    verdicts = isolated.join(reconstructed, "transaction_id").join(outlying, "transaction_id")
+    count = len(forest.scaler.features)
+    return verdicts.selectExpr("transaction_id", f"{count} AS feature_count", *verdicts.columns[1:])
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.features import behaviour, network, velocity
-from ledgersift.features.codes import CODED_COLUMNS, CODES, UNSEEN, fit_dictionaries, with_codes
+from ledgersift.features.codes import CODED_COLUMNS, CODES, UNSEEN_VALUES, fit_dictionaries, with_codes
 from ledgersift.features.compliance import check_compliance
 from ledgersift.features.device import DEVICE_SWITCH, with_device_flags
 from ledgersift.features.groups import FeatureGroup, with_groups
@@ -14,7 +14,7 @@ from ledgersift.features.refresh import HistoryFeatureTable
 from ledgersift.features.statistics import describe_features
 from ledgersift.features.table import INPUT_COLUMNS, build_features, model_input
 from ledgersift.features.temporal import with_temporal_features
-from ledgersift.functions.columns import derive, flag
+from ledgersift.functions.columns import derive
 from ledgersift.operators.timeline import account_timeline
 from ledgersift.plans.workspace import HOLDOUT_START, IS_HISTORY, IS_HOLDOUT, output_path, state_path
 from ledgersift.sources.scratch import materialise, store
@@ -120,7 +120,7 @@ def fitted_code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = store(fit_dictionaries(ledger.where(IS_HISTORY)), output_path(spark, data_dir, "dictionaries"))
     holdout = ledger.where(IS_HOLDOUT)
     coded = with_codes(once_each(holdout, *CODED_COLUMNS), saved, like=holdout).select("transaction_id", *CODES)
-    return derive(coded, unseen_values=" + ".join(flag(f"{code} = {UNSEEN}") for code in CODES))
+    return derive(coded, unseen_values=UNSEEN_VALUES)
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,10 @@ def records(frame) -> list[dict]:
     return frame if isinstance(frame, list) else frame.toArrow().to_pylist()
 
 
+def columns_of(frame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+
+
 def by(key, frame) -> dict:
     rows = records(frame)
     keyed = {row[key]: row for row in rows}

@@ -8,13 +8,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from ledgersift.plans import service
+from ledgersift.plans import service, streams
 from ledgersift.service.requests import conform, refused, validate
 from ledgersift.service.responses import envelopes, write_responses
 from ledgersift.service.scoring import score_as_batches, score_on_model_scale
 from tests import brute_force
 from tests.made_up import START, frame, item, request, write_tables
-from tests.support import STRAINED, assert_same_rows, by, duck, records, spark_conf
+from tests.support import STRAINED, assert_same_rows, by, columns_of, duck, records, spark_conf
 
 GOOD = json.dumps(item())
 
@@ -62,12 +62,24 @@ VERDICTS = [
     ("single", item(currency=None), "missing_field", 1, 1),
     *(
         ("single", item(amount=bad), "bad_amount", 1, 1)
-        for bad in (0, -1.5, "", "twelve", "12d", "NaN", "1e999", float("inf"))
+        for bad in (0, -1.5, "", "twelve", "12d", "NaN", "1e999")
     ),
     *(
         ("single", item(timestamp=bad), "bad_timestamp", 1, 1)
         for bad in ("", "2024", "2024-05-01", "2023-02-29T10:00:00", "2024-05-01T25:00:00")
     ),
+    ("batch", f'{{"transactions":[{GOOD}]}},"x":1', "malformed", None, None),
+    ("batch", f'{{"transactions":[{GOOD}]}},"complete":true}} junk', "malformed", None, None),
+    ("single", f'{GOOD}],"x":[1', "malformed", None, None),
+    ("single", item(memo=float("nan")), "malformed", None, None),
+    ("single", item(amount=float("inf")), "malformed", None, None),
+    ("single", f'{GOOD[:-1]}, "amount": 0}}', "bad_amount", 1, 1),
+    ("single", f'{{"amount": null, "currency": null, "currency": "EUR", {GOOD[1:]}', "accepted", 1, 0),
+    ("batch", f'{{"transactions": [], "transactions": [{GOOD}]}}', "accepted", 1, 0),
+    *(
+        ("single", item(timestamp=zoned), "bad_timestamp", 1, 1)
+        for zoned in ("2024-05-01T10:00:00Z", "20240501T100000+01", "2024-05-01T10:00-05:00")
+    ),
     ("batch", [item(timestamp="soon"), item(), item(amount=0), without("merchant")], "missing_field", 4, 3),
 ]
 
@@ -81,6 +93,37 @@ def test_validation(spark):
     assert refused(validated).count() == sum(status != "accepted" for _, _, status, *_ in VERDICTS)
 
 
+def test_mutated_bodies_are_malformed_exactly_when_a_strict_parser_says_so(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def is_sound(body, endpoint):
+        try:
+            value = json.loads(body, parse_constant=refuse)
+            items = [value] if endpoint == "single" else value["transactions"]
+        except (ValueError, TypeError, KeyError):
+            return False
+        return isinstance(items, list) and all(isinstance(entry, dict) for entry in items)
+
+    rng, requests = random.Random(0), []
+    scraps = [*'{}[],:"\' \n\\0.-e\x01', "NaN", "null", ',"x":1', '],"x":[', "}}", "/**/", ',"complete":true}', ""]
+    for number in range(4_000):
+        endpoint, body = rng.choice(["single", "batch"]), '{"a":[1.5,{"b":null}],"c":"d"}'
+        body = body if endpoint == "single" else f'{{"x":["y",0],"transactions":[{body}]}}'
+        for _ in range(rng.randint(1, 2)):
+            at = rng.choice([rng.randrange(len(body)), len(body)])
+            body = body[:at] + rng.choice(scraps) + body[at + rng.randint(0, 1) :]
+        requests.append(request(number, body, endpoint))
+    found = records(validate(frame(spark, requests, "score_requests")).drop("items"))
+    assert [row for row in found if (row["status"] == "malformed") == is_sound(row["body"], row["endpoint"])] == []
+
+
+def test_iso_timestamps_in_basic_and_extended_format(spark):
+    texts = ["20240501T120000", "2024-05-01T12:00:00,5", "20240501 1230", "2024-05-01T12", "20240501T120159.1234567"]
+    rows = records(conform(validate(frame(spark, [request(1, [item(timestamp=t) for t in texts])], "score_requests"))))
+    assert [row["txn_ts"] for row in rows] == list(map(datetime.fromisoformat, texts))
+
+
 def test_defaults_differ_for_absent_and_blank_fields(spark):
     optional = ("transaction_id", "account_type", "category", "channel", "location", "device_id", "ip_country")
     items = [
@@ -111,10 +154,11 @@ def test_defaults_differ_for_absent_and_blank_fields(spark):
 
 def test_a_missing_pound_amount_can_be_converted(spark, tmp_path):
     items = [item(currency="EUR", amount=0.05), item(currency="EUR", amount_gbp=7), item(currency="XXX")]
-    requests = [request(1, [*items, item(currency="EUR", amount=1e300)])]
-    data_dir = write_tables(tmp_path, score_requests=requests, fx_rates=[{"currency": "EUR", "rate": 0.5}])
+    requests = [request(1, [*items, item(currency="EUR", amount=1e300), item(currency="CHF", amount=10.005)])]
+    rates = [{"currency": "EUR", "rate": 0.5}, {"currency": "CHF", "rate": 0.8437}]
+    data_dir = write_tables(tmp_path, score_requests=requests, fx_rates=rates)
     rows = records(service.request_conform_converted(spark, data_dir).orderBy("item_index"))
-    assert [row["amount_gbp"] for row in rows] == [0.02, 7, 25, 5e299]
+    assert [row["amount_gbp"] for row in rows] == [0.02, 7, 25, 5e299, 8.44]
 
 
 def test_supplied_requests_are_read_as_python_reads_them(spark, medium_dir):
@@ -241,6 +285,51 @@ def test_scoring_on_the_models_scale(validated, fitted, small_dir, tmp_path):
         assert scores_of(scored, request_id) == pytest.approx(expected, abs=5.1e-5)
 
 
+@pytest.mark.parametrize("score", [score_as_batches, score_on_model_scale])
+def test_amounts_are_judged_as_sent(spark, fitted, score):
+    next_day = {"timestamp": "2024-05-02T10:00:00"}
+    bodies = [
+        *([item(amount=amount)] for amount in (0.004, 499.996, 500.004, 500, 1_000_000_000_123)),
+        [item(amount=2e12)] * 11 + [item(amount=9e14)],
+        [item(amount=1e300), item(amount=6_001, **next_day), item(amount=7, **next_day)],
+        [*random_items(400), item(amount=1.7e308), item(amount=1, amount_gbp=-1.7e308), item(amount=5e-324)],
+    ]
+    requests = frame(spark, [request(number, body) for number, body in enumerate(bodies)], "score_requests")
+    rows = records(score(conform(validate(requests)), fitted.model.judging_by(score_threshold=0)))
+    found = {(row["request_id"], row["item_index"]): row for row in rows}
+    assert len(found) == sum(map(len, bodies))
+    assert all(0 <= row["ensemble_score"] <= 1 and row["is_anomaly"] == 1 for row in rows)
+    # A new merchant counts 1, a round amount 1, and an amount over both 1,000 and 10,000 counts 2.
+    assert [found[number, 0]["compliance_score"] for number in range(5)] == [1, 1, 1, 2, 3]
+    assert ["High z-score" in found[5, index]["alert_reason"] for index in range(12)] == [False] * 11 + [True]
+    # The last item follows 6,001 pounds within the hour, which the day-old 1e300 must not swallow.
+    assert [found[6, index]["compliance_score"] for index in (1, 2)] == [1, 1]
+
+
+def test_the_three_scoring_jobs_answer_every_accepted_item(spark, small_dir):
+    def keyed(rows):
+        return {(row["request_id"], row["item_index"]): row for row in records(rows)}
+
+    items = keyed(service.request_conform(spark, small_dir))
+    batch, stream = service.request_scoring(spark, small_dir), streams.stream_request_scoring(spark, small_dir)
+    for scored in (batch, stream):
+        assert keyed(scored).keys() == items.keys()
+        assert columns_of(scored) == (
+            "request_id bigint, item_index int, transaction_id string, account_id string, txn_ts timestamp_ntz, "
+            "amount_gbp double, ensemble_score double, is_anomaly int, risk_level string, alert_reason string, "
+            "flag_over_10k int, flag_night_tx int, flag_foreign_tx int, flag_unknown_device int, "
+            "compliance_score double"
+        )
+    responses = by("request_id", service.request_envelopes(spark, small_dir))
+    assert responses.keys() == by("request_id", service.request_validation(spark, small_dir)).keys()
+    nested = {
+        (number, result["item_index"]): result["ensemble_score"]
+        for number, response in responses.items()
+        for result in response["results"] or []
+    }
+    assert nested == {key: row["ensemble_score"] for key, row in keyed(batch).items()}
+
+
 def test_scores_are_the_same_when_the_models_tables_are_too_large_to_broadcast(spark, validated, fitted):
     for score in (score_as_batches, score_on_model_scale):
         expected = records(score(conform(validated), fitted.model))
