@@ -1,27 +1,42 @@
-"""Monthly refits of the fence detector, replayed with only what was known at the time."""
+"""Monthly refits of the fence detector, replayed with only what was known at the time.
+
+Amounts are counted by account and by the first month that knows them, and sorted once. Every month's quartiles
+are then read off running counts, so what is shuffled does not grow with the number of months.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgersift.detectors.fences import fit_fences, with_fence_verdict
+from ledgersift.detectors.fences import QUARTILES, fences_from, with_fence_verdict
 from ledgersift.evaluation.flags import RATIOS, confusion_counts
 from ledgersift.functions.clock import month_start
 from ledgersift.functions.columns import derive, named
+from ledgersift.functions.money import pence
+from ledgersift.operators.arrow import group_numbers, whole_groups
+from ledgersift.operators.slices import BEFORE, SLICE, WHOLE, Sliced, over, slice_by
+from ledgersift.operators.timeline import ACCOUNT, PENCE
 from ledgersift.sources.scratch import materialise
 from ledgersift.sources.tables import once_each
 
 _FIT = ("account_id", "month_start")
+_SLICE_KEY = (SLICE, "account_id")
+_COHORT = ("account_id", "known_after")
+_OUTSIDE = 2**63 - 1
+_SHARES = "account_id string, month_start date, n bigint, q1 double, q3 double"
 
 
 def walk_forward(transactions: DataFrame) -> DataFrame:
     """Per month, the outcome of fences fitted on what had both happened and been booked before it began."""
-    dated = derive(transactions, month_start=month_start())
-    months = ", ".join(f"DATE '{row.month_start}'" for row in dated.select("month_start").distinct().collect())
-    known = derive(transactions, month_start=f"explode(CAST(array({months}) AS ARRAY<DATE>))")
-    fences = materialise(fit_fences(known.where("DATE(greatest(txn_ts, booked_at)) < month_start"), _FIT), "fences")
+    dated = derive(transactions, month_start=month_start(), known_after=month_start("greatest(txn_ts, booked_at)"))
+    unique = materialise(once_each(dated, *_FIT, "known_after", "amount_gbp", "true_label"), "transactions")
+    fences = materialise(monthly_fences(unique), "fences")
 
-    scored = with_fence_verdict(once_each(dated, *_FIT, "amount_gbp", "true_label"), fences, _FIT, like=dated)
     counts = {
         "transactions": "count(*)",
         "unscored": "count_if(lo IS NULL)",
@@ -29,10 +44,59 @@ def walk_forward(transactions: DataFrame) -> DataFrame:
         **confusion_counts("flag_iqr"),
     }
     fitted = fences.groupBy("month_start").agg(*named(fitted_accounts="count(*)"))
-    outcome = scored.groupBy("month_start").agg(*named(**counts)).join(fitted, "month_start", "left")
+    scored = with_fence_verdict(unique, fences, _FIT).groupBy("month_start").agg(*named(**counts))
+    outcome = scored.join(fitted, "month_start", "left")
     return outcome.select(
         "month_start",
         *named(fitted_accounts="coalesce(fitted_accounts, 0)"),
         *counts,
         *named(precision=RATIOS["precision"], recall=RATIOS["recall"]),
     ).drop("true_negatives")
+
+
+def monthly_fences(dated: DataFrame) -> DataFrame:
+    """Each account's fences for every ``month_start``, from its rows whose ``known_after`` lies before that."""
+    months = dated.select("month_start").distinct().toArrow()[0].to_numpy()
+    amounts = dated.where("account_id IS NOT NULL").groupBy(*_COHORT, *named(**{PENCE: pence()}))
+    sliced = slice_by(materialise(amounts.agg(*named(n="count(*)")), "amounts"), ACCOUNT, [PENCE, "known_after"])
+    rows = sliced.base.select(SLICE, *_COHORT, PENCE, "n")
+    if sliced.cuts:
+        rows = rows.unionByName(_other_slices(sliced))
+    shares = (
+        rows.repartition(*_SLICE_KEY)
+        .sortWithinPartitions(*_SLICE_KEY, PENCE)
+        .mapInArrow(partial(_quartile_shares, months), _SHARES)
+    )
+    return fences_from(shares.groupBy(*_FIT).agg(*named(n="max(n)", q1="sum(q1)", q3="sum(q3)")), _FIT)
+
+
+def _other_slices(sliced: Sliced) -> DataFrame:
+    """For each slice of a cut account and each month, two rows that count the smaller and the larger amounts."""
+    held = sliced.cut_rows.select(SLICE, *_COHORT, "n")
+    vacant = derive(sliced.cuts.to_every_slice(held.select(*_COHORT).distinct()), n="0L")
+    grid = derive(
+        held.unionByName(vacant).groupBy(SLICE, *_COHORT).agg(*named(own="sum(n)")),
+        below=f"coalesce(sum(own) {over(_COHORT, [SLICE], BEFORE)}, 0)",
+        total=f"sum(own) {over(_COHORT, [SLICE], WHOLE)}",
+    )
+    ends = f"stack(2, {-_OUTSIDE}L, below, {_OUTSIDE}L, total - below - own) AS ({PENCE}, n)"
+    return grid.selectExpr(SLICE, *_COHORT, ends)
+
+
+def _quartile_shares(months: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each slice adds to each month's quartiles: its part of the two amounts that are interpolated."""
+    for table in whole_groups(batches, _SLICE_KEY):
+        amounts, counts, known_after = (table[name].to_numpy() for name in (PENCE, "n", "known_after"))
+        amounts = np.where(np.abs(amounts) == _OUTSIDE, 0, amounts)
+        edges = np.flatnonzero(np.diff(group_numbers(table, _SLICE_KEY), prepend=-1, append=-1))
+        for month in months:
+            running = np.append(0, np.cumsum(counts * (known_after < month)))
+            sizes = np.diff(running[edges])
+            starts, sizes = edges[:-1][sizes > 0], sizes[sizes > 0]
+            columns = {"account_id": table["account_id"].take(starts), "month_start": np.full(len(starts), month)}
+            columns["n"] = sizes
+            for name, share in QUARTILES.items():
+                place = share * (sizes - 1)
+                low, high = (np.searchsorted(running, running[starts] + f(place), "right") for f in (np.floor, np.ceil))
+                columns[name] = amounts[low - 1] * (1 - place % 1) + amounts[high - 1] * (place % 1)
+            yield from pa.table(columns).to_batches()

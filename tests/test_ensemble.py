@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import Row
 
 from ledgersift import cli
-from ledgersift.config import DETECTORS, STANDARD_WEIGHTS, ComplianceLimits, Settings
+from ledgersift.config import DETECTORS, ComplianceLimits, Settings
 from ledgersift.detectors.ensemble import detect, with_ensemble_verdict
 from ledgersift.detectors.registry import ModelRegistry
 from ledgersift.evaluation.detectors import agreement, compare
 from ledgersift.evaluation.flags import confusion_metrics
-from ledgersift.evaluation.weights import tune_weights
-from ledgersift.functions.risk import REASONS
+from ledgersift.evaluation.weights import screen_weightings, tune_weights
 from ledgersift.plans import ensemble
 from ledgersift.plans.detectors_sql import FENCE_SCORE, FENCES, ZSCORE_VERDICTS
 from ledgersift.plans.features_sql import TRANSACTIONS
@@ -26,7 +25,21 @@ from ledgersift.sources import files
 from ledgersift.sources.scratch import materialise
 from tests import brute_force
 from tests.made_up import frame, payment
-from tests.support import assert_same_rows, by, duck, records
+from tests.support import assert_same_rows, by, columns_of, duck, records
+
+STANDARD_WEIGHTS = {"zscore": 0.10, "iqr": 0.10, "iso_forest": 0.35, "autoencoder": 0.25, "lof": 0.20}
+REASONS = {
+    "flag_zscore": "High z-score",
+    "flag_iqr": "IQR outlier",
+    "flag_iso_forest": "Isolation Forest",
+    "flag_autoencoder": "Reconstruction error",
+    "flag_lof": "LOF outlier",
+    "flag_over_10k": "Amount ≥ £10,000",
+    "flag_unknown_device": "Unknown device",
+    "flag_high_vel_1h": "High velocity (1h)",
+    "flag_night_tx": "Night transaction",
+    "flag_foreign_tx": "Foreign currency",
+}
 
 
 @pytest.fixture(scope="module")
@@ -170,6 +183,13 @@ def test_tuned_weights_reach_the_best_of_the_grid(results):
     assert tune_weights(results, "true_label = 0").weights == STANDARD_WEIGHTS
 
 
+def test_heavily_tied_scores_leave_one_weighting_to_measure(spark):
+    scores = (f"DOUBLE(pmod(hash(id, '{name}'), 40) = 0) AS score_{name}" for name in DETECTORS)
+    rows = spark.range(5_000, numPartitions=2)
+    tied = rows.selectExpr("id AS transaction_id", "INT(id % 9 = 0) AS true_label", *scores)
+    assert len(screen_weightings(tied)) == 1
+
+
 def test_holdout_jobs_share_one_saved_model(spark, small_dir):
     scored = by("transaction_id", ensemble.saved_model_detect(spark, small_dir))
     holdout = by("transaction_id", duck(small_dir, f"FROM ({TRANSACTIONS}) WHERE txn_ts >= DATE '2024-04-01'"))
@@ -188,6 +208,17 @@ def test_holdout_jobs_share_one_saved_model(spark, small_dir):
     tuned = by("weighting", ensemble.ensemble_weight_tuning(spark, small_dir))["tuned"]
     written = Settings.from_dict(files.read_json(spark, output_path(spark, small_dir, "tuned_settings.json")))
     assert written.weights == {name: tuned[f"w_{name}"] for name in DETECTORS}
+
+    rescored = records(ensemble.saved_model_rescore(spark, small_dir))
+    assert len({(row["setting"], row["transaction_id"]) for row in rescored}) == len(rescored) == 2 * len(scored)
+    for row in rescored:
+        weights, threshold = {"sensitive": (STANDARD_WEIGHTS, 0.35), "tuned": (written.weights, 0.45)}[row["setting"]]
+        before = scored[row["transaction_id"]]
+        assert (row["weights"], row["score_threshold"]) == (list(weights.values()), threshold)
+        assert row["ensemble_score"] == pytest.approx(sum(w * before[f"score_{name}"] for name, w in weights.items()))
+        change = {(0, 1): "raised", (1, 0): "cleared"}.get((before["is_anomaly"], row["is_anomaly"]), "same")
+        assert (row["is_anomaly"], row["verdict_change"]) == (row["ensemble_score"] >= threshold, change)
+    assert any(row["verdict_change"] == "raised" for row in rescored)
     assert list(ModelRegistry(spark, output_path(spark, small_dir, "history_model")).committed()) == [0]
 
 
@@ -216,6 +247,14 @@ def test_run_report_and_charts_agree_and_a_rerun_changes_nothing(spark, awkward_
     page = files.read_bytes(spark, f"{run_paths(spark, awkward_dir).report}/report.html").decode()
     assert leaders[0] in page and "<polyline" in page
 
+    described = by("detector", ensemble.ensemble_fit_save(spark, awkward_dir))
+    assert {name: row["weight"] for name, row in described.items()} == STANDARD_WEIGHTS
+    pairs = ensemble.detector_agreement(spark, awkward_dir)
+    assert columns_of(pairs).startswith("detector_a string, detector_b string, ")
+    for pair in records(pairs):
+        flagged_a = column(rows, f"flag_{pair['detector_a']}").sum()
+        assert pair["flagged_a"] == described[pair["detector_a"]]["training_flagged"] == flagged_a
+
     charts = by("dataset", ensemble.chart_data_export(spark, awkward_dir))
     assert {row["status"] for row in charts.values()} == {"written"}
     assert [
@@ -249,6 +288,7 @@ def test_command_line_run(spark, small_dir, tmp_path, capsys):
         "timestamp",
         "vel_72h",
         "acct_mean",
+        "acct_median",
         "flag_round_amount",
         "score_lof",
         "alert_reason",
@@ -256,3 +296,10 @@ def test_command_line_run(spark, small_dir, tmp_path, capsys):
     assert written.where("ensemble_score >= 0.3").count() == metrics["anomalies_flagged"]
     forest = by("detector", ModelRegistry(spark, f"{tmp_path}/model").describe())["iso_forest"]
     assert forest["training_flagged"] == pytest.approx(0.1 * metrics["total_transactions"], abs=1)
+
+    large_zscores = written.where("score_zscore >= 0.25").count()
+    (tmp_path / "tuned.json").write_text(json.dumps({"weights": dict.fromkeys(DETECTORS, 0) | {"zscore": 1}}))
+    options = ["--load-model", "--settings", f"{tmp_path}/tuned.json", "--threshold", "0.25", "--no-report", "--no-csv"]
+    cli.main(["detect", f"{small_dir}/bank_transactions.parquet", str(tmp_path), "--save-model", *options])
+    assert json.loads(capsys.readouterr().out)["anomalies_flagged"] == large_zscores
+    assert ModelRegistry(spark, f"{tmp_path}/model").latest() == 0
