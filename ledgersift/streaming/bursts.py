@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ledgersift.functions.clock import epoch_seconds
 from ledgersift.functions.columns import derive, named
 from ledgersift.functions.money import pence, pounds
+from ledgersift.operators.lookup import restrict
+from ledgersift.operators.slices import BEFORE, over
+from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.rules.patterns import BURST_PAYMENTS, SMALL_PAYMENT
 from ledgersift.streaming.job import Sink
-from ledgersift.streaming.lateness import EVENT_TIME, MAIN, PunctualLedgerJob, on_time
+from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time, within_reach
 
-LONGEST_PAUSE = "10 minutes"
+LONGEST_PAUSE = 600
 
 _FIGURES = {"first_ts": "min(txn_ts)", "last_ts": "max(txn_ts)", "payments": "count(*)", "pence": f"sum({pence()})"}
+_MERGED = {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)", "payments": "sum(payments)", "pence": "sum(pence)"}
+_ORDER = ["first_ts", "payments DESC"]
+_LAST_BEFORE = f"max(last_ts) {over(ACCOUNT, _ORDER, BEFORE)}"
+_IS_ATTACK = f"payments >= {BURST_PAYMENTS}"
 
 
 class BurstEpisodes(PunctualLedgerJob):
-    """One row per session of tiny payments that is long enough to be an attack.
+    """One row per session of tiny payments that is long enough to be an attack, ongoing ones included.
 
-    A session is written once no punctual row can extend it or join it to another. Until then it is read
-    from the query's state, so an attack that is still going on shows in the result too.
+    Payments are first summed per account and slot of ten minutes, which no pause can split. Only those sums,
+    at most 144 a day however busy the account, are chained with each other and with the stored sessions.
+    A session that grows is written again; its earlier rows lie inside the new one and no longer count.
     """
 
     columns = {
@@ -32,18 +40,26 @@ class BurstEpisodes(PunctualLedgerJob):
     }
 
     def main(self, ledger: DataFrame) -> Sink:
-        small = on_time(ledger.where(SMALL_PAYMENT))
-        sessions = small.groupBy("account_id", F.session_window(EVENT_TIME, LONGEST_PAUSE)).agg(*named(**_FIGURES))
-        return Sink(self._episodes(sessions), self.table("episodes").write)
+        return Sink(on_time(ledger.where(SMALL_PAYMENT), "booked_at").drop(EVENT_TIME), self._advance)
 
     def written(self) -> DataFrame | None:
-        closed = self.table("episodes")
-        batch = self.last_finished_batch(MAIN)
-        if batch is None:
-            return None
-        state = self.spark.read.format("statestore").option("batchId", batch).load(self.checkpoint(MAIN))
-        still_open = state.select("value.*").toDF("account_id", "session", *_FIGURES)
-        return closed.read(before=batch + 1).unionByName(self._episodes(still_open))
-
-    def _episodes(self, sessions: DataFrame) -> DataFrame:
-        return derive(sessions.where(f"payments >= {BURST_PAYMENTS}"), total_gbp=pounds("pence")).select(*self.columns)
+        sessions = self.table("sessions").read()
+        return None if sessions is None else derive(_current(sessions.where(_IS_ATTACK)), total_gbp=pounds("pence"))
+
+    def _advance(self, batch: DataFrame, number: int) -> None:
+        if batch.isEmpty():
+            return
+        sessions = self.table("sessions")
+        slots = batch.groupBy(*ACCOUNT, *named(slot=f"floor({epoch_seconds()} / {LONGEST_PAUSE})"))
+        parts = slots.agg(*named(**_FIGURES, is_new="true")).drop("slot")
+        if (stored := sessions.read(before=number)) is not None:
+            parts = parts.unionByName(derive(_current(restrict(stored, batch, ACCOUNT)), is_new="false"))
+        marked = derive(parts, starts=f"first_ts > {_LAST_BEFORE} + INTERVAL {LONGEST_PAUSE} SECONDS")
+        chained = derive(marked, chain=f"count_if(starts) {over(ACCOUNT, _ORDER)}").groupBy(*ACCOUNT, "chain")
+        changed = chained.agg(*named(**_MERGED, is_new="any(is_new)")).where("is_new").select(*ACCOUNT, *_MERGED)
+        still_matters = f"{_IS_ATTACK} OR {within_reach(batch, LONGEST_PAUSE, 'last_ts')}"
+        sessions.write(changed, number, tidy=lambda rows: _current(rows.where(still_matters)))
+
+
+def _current(sessions: DataFrame) -> DataFrame:
+    return derive(sessions, outgrown=f"last_ts <= {_LAST_BEFORE}").where("outgrown IS NOT TRUE").drop("outgrown")

@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.detectors.fences import with_fence_verdict
 from ledgersift.features.compliance import STANDARD_RULES
 from ledgersift.functions.columns import derive, flag, named
-from ledgersift.functions.money import pence, pounds
+from ledgersift.functions.money import decimal_pence
 from ledgersift.operators.lookup import restrict
 from ledgersift.session import in_parallel
 from ledgersift.sources.feed import IS_VALID, MESSAGE, VERSION_ORDER, invalid_messages, newest_versions, with_pounds
 from ledgersift.sources.scratch import materialise
 from ledgersift.streaming.job import Sink, StreamJob
 
-# What one transaction adds to the totals of its date.
+# What one transaction adds to the totals of its date. The feed is unchecked, so a value may be too large even for
+# decimal pence; such values are summed apart, where they cannot blur the others once they are corrected.
 _CONTRIBUTION = {
     "transactions": "1",
-    "pence": pence(),
+    "pence": f"coalesce({decimal_pence()}, 0)",
+    "oversized": flag(f"{decimal_pence()} IS NULL"),
+    "oversized_gbp": f"IF({decimal_pence()} IS NULL, amount_gbp, 0D)",
     "over_10k": flag(STANDARD_RULES["flag_over_10k"]),
     "round_amounts": flag(STANDARD_RULES["flag_round_amount"]),
     "foreign_txns": flag(STANDARD_RULES["flag_foreign_tx"]),
@@ -86,7 +89,8 @@ class DailyCompliance(StreamJob):
 
     def written(self) -> DataFrame | None:
         totals = self._totals.read()
-        return None if totals is None else derive(totals.where("transactions > 0"), total_gbp=pounds("pence"))
+        total = "DOUBLE(pence) / 100 + oversized_gbp"
+        return None if totals is None else derive(totals.where("transactions > 0"), total_gbp=total)
 
     def _advance(self, batch: DataFrame, number: int) -> None:
         changes = materialise(self._newer_versions(batch, number), "changes")
@@ -99,7 +103,7 @@ class DailyCompliance(StreamJob):
 
     def _newer_versions(self, batch: DataFrame, number: int) -> DataFrame:
         """What each superseding message ``adds``, and what its predecessor had ``added``."""
-        figures = ", ".join(f"BIGINT({sql}) AS {name}" for name, sql in _CONTRIBUTION.items())
+        figures = ", ".join(f"{sql} AS {name}" for name, sql in _CONTRIBUTION.items())
         arrived = with_pounds(newest_versions(batch), self._rates, like=batch).select(
             "transaction_id",
             *named(version=f"struct({', '.join(VERSION_ORDER)})", adds=f"struct(DATE(txn_ts) AS txn_date, {figures})"),
@@ -116,4 +120,5 @@ class DailyCompliance(StreamJob):
         parts = signed.selectExpr("figures.txn_date", *(f"sign * figures.{name} AS {name}" for name in _CONTRIBUTION))
         if (stored := self._totals.read(before=number)) is not None:
             parts = parts.unionByName(stored.join(parts.select("txn_date").distinct(), "txn_date", "left_semi"))
-        return parts.groupBy("txn_date").agg(*named(**{name: f"sum({name})" for name in _CONTRIBUTION}))
+        totals = parts.groupBy("txn_date").agg(*named(**{name: f"sum({name})" for name in _CONTRIBUTION}))
+        return derive(totals, oversized_gbp="IF(oversized > 0, oversized_gbp, 0D)")

@@ -86,9 +86,9 @@ class StreamJob(ABC):
     def checkpoint(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 
-    def last_finished_batch(self, query: str) -> int | None:
-        commits = files.matching(self.spark, f"{self.checkpoint(query)}/commits/[0-9]*")
-        return max((int(entry.path.rsplit("/", 1)[1]) for entry in commits), default=None)
+    def would_miss(self, rows: DataFrame, earlier: DataFrame) -> bool:
+        """Whether some of ``rows`` would come too late once ``earlier`` has been read. Most jobs take any order."""
+        return False
 
     def _run_batch(self, sink: Sink, batch: DataFrame, number: int) -> None:
         """Compute the batch exactly once, which also commits its state, and hand it over as a stored table.

@@ -54,13 +54,21 @@ class AccountProfiles(StreamJob):
         digests = derive(batch, squares=f"CAST({square('total_pence')} AS DECIMAL(38, 0))")
         moments = batch.select("transaction_id", "account_id", "txn_ts")
         if (stored := profiles.read(before=number)) is not None:
-            touched = stored.join(batch.select(*ACCOUNT).distinct(), "account_id", "left_semi")
+            touched = restrict(stored, batch, ACCOUNT).join(batch.select(*ACCOUNT).distinct(), *ACCOUNT, "left_semi")
             digests = digests.unionByName(touched.select(digests.columns))
-            moments = moments.unionByName(recent.read(before=number))
 
         changed = materialise(fold(digests, squares="sum(squares)"), "profiles")
-        dated = lookup(moments, changed.selectExpr("account_id", "txn_ts AS last_ts"), ACCOUNT)
-        recent.replace(dated.where(f"last_ts IS NULL OR txn_ts >= last_ts - {RECENT}").drop("last_ts"), number)
-        active = restrict(recent.read(before=number + 1), changed, ACCOUNT)
+        recent.write(moments, number, tidy=_without_expired)
+        active = _recent_at(restrict(recent.read(before=number + 1), changed, ACCOUNT), changed)
         counts = active.groupBy(*ACCOUNT).agg(*named(recent_count="count(*)"))
         profiles.write(derive(changed.join(counts, "account_id"), **_PROFILE), number)
+
+
+def _recent_at(moments: DataFrame, latest: DataFrame) -> DataFrame:
+    """The moments that are recent at their account's stored ``txn_ts``."""
+    dated = lookup(moments, latest.selectExpr("account_id", "txn_ts AS last_ts"), ACCOUNT)
+    return dated.where(f"txn_ts >= last_ts - {RECENT}").drop("last_ts")
+
+
+def _without_expired(moments: DataFrame) -> DataFrame:
+    return _recent_at(moments, materialise(moments.groupBy(*ACCOUNT).agg(*named(txn_ts="max(txn_ts)")), "latest"))

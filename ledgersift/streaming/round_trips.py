@@ -36,14 +36,21 @@ class RoundTripMatches(PunctualLedgerJob):
     def _advance(self, batch: DataFrame, number: int) -> None:
         if batch.isEmpty():
             return
-        waiting = self.table("waiting")
-        earlier = waiting.read(before=number)
-        payments, affected = batch, batch
-        if earlier is not None:
-            payments = earlier.unionByName(batch)
-            affected = restrict(earlier, batch.select(*ACCOUNT).distinct(), ACCOUNT).unionByName(batch)
+        waiting, can_still_match = self.table("waiting"), within_reach(batch, LONGEST_GAP)
+        matches = _new_matches(batch, waiting.read(before=number)).select(*self.columns)
         in_parallel(
             self.spark,
-            lambda: self.table("matches", "out_id").write(round_trips(affected).select(*self.columns), number),
-            lambda: waiting.replace(payments.where(within_reach(batch, LONGEST_GAP)), number),
+            lambda: self.table("matches", "out_id").write(matches, number),
+            lambda: waiting.write(batch, number, tidy=lambda payments: payments.where(can_still_match)),
         )
+
+
+def _new_matches(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The round trips in which a payment of the batch takes part. All others are already written."""
+    if earlier is None:
+        return round_trips(batch)
+    matches = round_trips(restrict(earlier, batch, ACCOUNT).unionByName(batch))
+    for side in ("out", "return"):
+        arrived = batch.selectExpr(f"transaction_id AS {side}_id", f"true AS new_{side}")
+        matches = matches.join(arrived, f"{side}_id", "left")
+    return matches.where("new_out OR new_return")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgersift.config import ComplianceLimits
 from ledgersift.functions.clock import from_event_time
-from ledgersift.functions.columns import derive, named
-from ledgersift.functions.money import sum_pounds
+from ledgersift.functions.columns import derive, flag, named
+from ledgersift.functions.money import pence, pounds
 from ledgersift.streaming.job import Sink
 from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time
 
@@ -41,13 +41,22 @@ class VelocityAlerts(PunctualLedgerJob):
         # A transaction lies in six windows but in at most two blocks, each of which holds the six windows
         # that start within one clock hour. Keeping state per block takes a third of the reads and writes.
         block = F.window(EVENT_TIME, f"{2 * WINDOW_MINUTES - SLIDE_MINUTES} minutes", f"{WINDOW_MINUTES} minutes")
-        figures = ", ".join(map(_window_figures, range(0, WINDOW_MINUTES, SLIDE_MINUTES)))
+        slotted = derive(
+            on_time(ledger).select("*", block),
+            pence=pence(),
+            minute=f"(unix_seconds({EVENT_TIME}) - unix_seconds(window.start)) DIV 60",
+        )
+        sums, figures = {}, []
+        for start in range(0, WINDOW_MINUTES, SLIDE_MINUTES):
+            inside = f"minute >= {start} AND minute < {start + WINDOW_MINUTES}"
+            sums |= {f"count_{start}": f"sum({flag(inside)})", f"pence_{start}": f"sum(IF({inside}, pence, 0))"}
+            figures.append(
+                f"struct({from_event_time('window.start')} + INTERVAL {start} MINUTES AS window_start,"
+                f" count_{start} AS transactions, {pounds(f'pence_{start}')} AS total_gbp)"
+            )
+        blocks = slotted.groupBy("account_id", "window").agg(*named(**sums))
         windows = derive(
-            on_time(ledger)
-            .select("*", block)
-            .groupBy("account_id", "window")
-            .agg(*named(windows=f"array({figures})"))
-            .selectExpr("account_id", "inline(windows)"),
+            blocks.selectExpr("account_id", f"inline(array({', '.join(figures)}))"),
             window_end=f"window_start + INTERVAL {WINDOW_MINUTES} MINUTES",
             high_count=f"transactions >= {self._limits.velocity_1h_threshold}",
             high_amount=f"total_gbp >= {self._limits.amount_velocity_1h_threshold}",
@@ -56,12 +65,3 @@ class VelocityAlerts(PunctualLedgerJob):
 
     def written(self) -> DataFrame | None:
         return self._alerts.read()
-
-
-def _window_figures(minutes: int) -> str:
-    """Aggregate: the start, count and spend of the window that starts so far into its block."""
-    seconds_in = f"unix_seconds({EVENT_TIME}) - unix_seconds(window.start)"
-    inside = f"{seconds_in} >= {minutes * 60} AND {seconds_in} < {(minutes + WINDOW_MINUTES) * 60}"
-    start = f"{from_event_time('window.start')} + INTERVAL {minutes} MINUTES"
-    figures = f"count_if({inside}) AS transactions, {sum_pounds(where=inside)} AS total_gbp"
-    return f"struct({start} AS window_start, {figures})"

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # Generated code that does not compile would otherwise only be logged, and run slowly.
+        "spark.sql.codegen.fallback": "false",
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
