@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.columns import derive, named
+from ledgersift.functions.columns import named
 from ledgersift.llm.rows import unwrap, wrap
+from ledgersift.sources.scratch import materialise
 
 MOST_GROUPS = 1_000
+BINS = 256
 
 
 def bounded_sample(rows: DataFrame, limit: int, per: str = "''") -> DataFrame:
-    """The ``limit`` distinct rows of smallest hash, for each non-null value of ``per``.
+    """For each non-null value of ``per``, the distinct rows of smallest hash: all, or just under ``limit``.
 
-    The choice does not depend on the order or partitioning of the rows. About twice the limit is shuffled.
+    About twice the limit is drawn and stored, and a histogram of its hashes shows where to cut. The choice
+    does not depend on the order or partitioning of the rows.
     """
     drawn = wrap(rows, stratum=f"STRING({per})", draw="shiftrightunsigned(xxhash64(*), 11) / pow(2, 53)")
     sizes = drawn.groupBy("stratum").agg(*named(n="approx_count_distinct(draw)")).limit(MOST_GROUPS + 1).collect()
     if len(sizes) > MOST_GROUPS:
         raise ValueError(f"{per} has more than {MOST_GROUPS} values")
-    shares = {stratum: (2 * limit + 20) / n for stratum, n in sizes if stratum is not None} or {"": 0.0}
-    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("stratum")]
-    likely = drawn.where(F.col("draw") < share).dropDuplicates(["stratum", "draw"])
-    placed = derive(likely, place="row_number() OVER (PARTITION BY stratum ORDER BY draw)")
-    return unwrap(placed.where(f"place <= {limit}"))
+    widths = {stratum: (2 * limit + 20) / n / BINS for stratum, n in sizes if stratum is not None}
+    binned = drawn.withColumn("bin", F.floor(F.col("draw") / _of_stratum(widths)))
+    likely = materialise(binned.where(f"bin < {BINS}").dropDuplicates(["stratum", "draw"]), "sample")
+
+    taken, last_bins = Counter(), {}
+    for stratum, number, size in sorted(likely.groupBy("stratum", "bin").count().collect()):
+        taken[stratum] += size
+        if taken[stratum] <= limit:
+            last_bins[stratum] = number
+    return unwrap(likely.where(F.col("bin") <= _of_stratum(last_bins)))
+
+
+def _of_stratum(values: dict[str, float]) -> Column:
+    if not values:
+        return F.lit(None).cast("double")
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("stratum")]
