@@ -5,7 +5,7 @@ Labels are never read. Results keep every column of the input.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
@@ -26,7 +26,7 @@ from ledgersift.features.table import build_features, model_input
 from ledgersift.functions.columns import derive, double, flag, present, union_all
 from ledgersift.functions.risk import REASONS, alert_reason, risk_level, weighted_score
 from ledgersift.session import in_parallel
-from ledgersift.sources.scratch import materialise
+from ledgersift.sources.scratch import COMPACT, materialise
 
 
 @dataclass(frozen=True)
@@ -71,14 +71,14 @@ def fit_ensemble(transactions: DataFrame, settings: Settings = Settings(), all_f
 
     def fit_row_models() -> tuple[Forest, Projection, DataFrame, dict[str, Calibration]]:
         forest, projection = fit_forest(features, scaler, settings), fit_projection(features, settings.components)
-        return forest, projection, *_measure_rows(features, keep, scaler, forest, projection, settings)
+        return forest, projection, *_measure_rows(features, scaler, forest, projection, settings)
 
     (forest, projection, measured, calibrations), (density, factors, lof_calibration) = in_parallel(
         spark, fit_row_models, lambda: _measure_density(features, scaler, settings)
     )
     calibrations |= lof_calibration
     model = EnsembleModel(settings, dictionaries, fences, scaler, forest, projection, density, calibrations)
-    return Fitted(model, _results(measured, factors, model, calibrations))
+    return Fitted(model, _results(features.select(*keep), measured, factors, model, calibrations))
 
 
 def detect(transactions: DataFrame, model: EnsembleModel | None = None, all_features: bool = False) -> DataFrame:
@@ -93,11 +93,11 @@ def detect(transactions: DataFrame, model: EnsembleModel | None = None, all_feat
     features, _, keep = _stored_features(transactions, settings, model.dictionaries, all_features)
     (measured, ranges), (_, factors, lof_calibration) = in_parallel(
         transactions.sparkSession,
-        lambda: _measure_rows(features, keep, model.scaler, model.forest, model.projection, settings),
+        lambda: _measure_rows(features, model.scaler, model.forest, model.projection, settings),
         lambda: _measure_density(features, model.scaler, settings),
     )
     calibrations = {name: own._replace(cutoff=model.calibrations[name].cutoff) for name, own in ranges.items()}
-    return _results(measured, factors, model, calibrations | lof_calibration)
+    return _results(features.select(*keep), measured, factors, model, calibrations | lof_calibration)
 
 
 def detect_in_context(transactions: DataFrame, is_due: str, model: EnsembleModel, *shown: str) -> DataFrame:
@@ -108,7 +108,7 @@ def detect_in_context(transactions: DataFrame, is_due: str, model: EnsembleModel
     """
     rows = build_features(transactions, model.dictionaries, model.settings.limits).rows
     keep = [*transactions.columns, *shown, *verdict_inputs(rows)]
-    features = materialise(model_input(rows, *keep).where(is_due), "features")
+    features = materialise(model_input(rows, *keep).where(is_due), "features", COMPACT)
     measures = forest_measure(model.forest, model.scaler), reconstruction_measure(model.projection)
     measured = derive(features.select(*keep, *measures), id="transaction_id")
     rows = with_zscore_verdict(on_model_scale(measured, features, model), model.settings.zscore_threshold)
@@ -168,14 +168,14 @@ def _stored_features(
         medians = running_median(transactions).select("transaction_id", "acct_median")
         rows = rows.drop("acct_median").join(medians, "transaction_id")
     keep = list(dict.fromkeys([*transactions.columns, *(rows.columns if all_features else verdict_inputs(rows))]))
-    return materialise(model_input(rows, *keep), "features"), dictionaries, keep
+    return materialise(model_input(rows, *keep), "features", COMPACT), dictionaries, keep
 
 
 def _measure_rows(
-    features: DataFrame, keep: Sequence[str], scaler: Scaler, forest: Forest, projection: Projection, settings: Settings
+    features: DataFrame, scaler: Scaler, forest: Forest, projection: Projection, settings: Settings
 ) -> tuple[DataFrame, dict[str, Calibration]]:
     measures = forest_measure(forest, scaler), reconstruction_measure(projection)
-    measured = materialise(features.select(*keep, *measures), "measures")
+    measured = materialise(features.select("transaction_id", *measures), "measures", COMPACT)
     quantiles = {"iso_forest": 1 - settings.contamination, "autoencoder": settings.reconstruction_quantile}
     return measured, calibrate(measured, quantiles)
 
@@ -188,9 +188,14 @@ def _measure_density(
 
 
 def _results(
-    measured: DataFrame, factors: DataFrame, model: EnsembleModel, calibrations: Mapping[str, Calibration]
+    carried: DataFrame,
+    measured: DataFrame,
+    factors: DataFrame,
+    model: EnsembleModel,
+    calibrations: Mapping[str, Calibration],
 ) -> DataFrame:
-    rows = with_fence_verdict(with_zscore_verdict(measured, model.settings.zscore_threshold), model.fences)
-    rows = rows.drop("outlier_factor").join(factors.withColumnRenamed("id", "transaction_id"), "transaction_id")
+    measures = measured.join(factors.withColumnRenamed("id", "transaction_id"), "transaction_id")
+    rows = with_fence_verdict(with_zscore_verdict(carried, model.settings.zscore_threshold), model.fences)
+    rows = rows.drop(*measures.columns[1:]).join(measures, "transaction_id")
     rows = with_ensemble_verdict(with_verdicts(rows, calibrations), model.settings)
-    return rows.select(*dict.fromkeys([*measured.columns, *rows.columns])).drop("lo", "hi")
+    return rows.select(*dict.fromkeys([*carried.columns, *measured.columns, *rows.columns])).drop("lo", "hi")

@@ -18,9 +18,8 @@ from ledgersift.detectors.scaling import Scaler
 from ledgersift.functions.columns import double, named
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import group_numbers, to_matrix, whole_groups
-from ledgersift.operators.lookup import fits_broadcast, lookup, restrict
-from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex
-from ledgersift.sources.scratch import materialise
+from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex, with_figures
+from ledgersift.sources.scratch import COMPACT, scratch_folder, scratch_scope, store
 
 # Keeps the density of coinciding points finite.
 SMOOTHING = 1e-10
@@ -44,11 +43,14 @@ def scaled_points(features: DataFrame, scaler: Scaler, row_id: str = "transactio
 
 def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityModel, DataFrame]:
     """The model, and the stored ``outlier_factor`` of each ``id`` among these points (1 for a lone point)."""
-    index, near = NeighbourIndex.self_join(points, settings.neighbours, _reach(settings))
-    radii = materialise(near.selectExpr("id", "array_max(neighbours.distance) AS radius"), "radii")
-    densities = _with_neighbours(near, radii).groupBy("id").agg(*named(radius="max(distance)", density=_DENSITY))
-    densities = materialise(densities, "densities")
-    return DensityModel(index, densities), materialise(_factors(near, densities), "factors")
+    spark = points.sparkSession
+    index, located = NeighbourIndex.build(points, settings.neighbours)
+    densities_folder, factors_folder = scratch_folder(spark, "densities"), scratch_folder(spark, "factors")
+    with scratch_scope(spark):
+        near = index.others_near(located, settings.neighbours, _reach(settings))
+        reaches = with_figures(near, near.select("id", "radius")).groupBy("id")
+        densities = store(reaches.agg(*named(radius="max(distance)", density=_DENSITY)), densities_folder, **COMPACT)
+        return DensityModel(index, densities), store(_factors(near, densities), factors_folder, **COMPACT)
 
 
 def novelty_factors(points: DataFrame, model: DensityModel, settings: Settings) -> DataFrame:
@@ -57,12 +59,8 @@ def novelty_factors(points: DataFrame, model: DensityModel, settings: Settings)
     It is infinite for a point so remote that all training points are equally far from it.
     """
     is_remote = f"greatest(array_max(vector), -array_min(vector)) > {double(SEARCHABLE)}"
-    found = model.index.neighbours_of(points.where(f"NOT {is_remote}"), settings.neighbours, _reach(settings))
-    near, densities = materialise(found, "neighbours"), model.densities
-    if not fits_broadcast(densities):
-        needed = materialise(near.selectExpr("explode(neighbours.id) AS id").distinct(), "needed")
-        densities = materialise(restrict(densities, needed, ["id"]), "densities")
-    return _factors(near, densities).union(points.where(is_remote).selectExpr("id", double(np.inf)))
+    near = model.index.neighbours_of(points.where(f"NOT {is_remote}"), settings.neighbours, _reach(settings))
+    return _factors(near, model.densities).union(points.where(is_remote).selectExpr("id", double(np.inf)))
 
 
 def factors_within(points: DataFrame, group: str, order: Sequence[str], neighbours: int) -> DataFrame:
@@ -86,15 +84,9 @@ def _reach(settings: Settings) -> float:
     return EXACT if settings.exact_neighbours else APPROXIMATE
 
 
-def _with_neighbours(near: DataFrame, figures: DataFrame) -> DataFrame:
-    """One row per point and neighbour, with the neighbour's figures."""
-    edges = near.selectExpr("id", "inline_outer(neighbours) AS (distance, neighbour)")
-    return lookup(edges, figures.withColumnRenamed("id", "neighbour"), ["neighbour"], ["id"])
-
-
 def _factors(near: DataFrame, densities: DataFrame) -> DataFrame:
     factor = f"coalesce(avg(density) / ({_DENSITY}), 1D)"
-    return _with_neighbours(near, densities).groupBy("id").agg(*named(outlier_factor=factor))
+    return with_figures(near, densities).groupBy("id").agg(*named(outlier_factor=factor))
 
 
 def _group_factors(points: np.ndarray, neighbours: int) -> np.ndarray:

@@ -26,7 +26,7 @@ from ledgersift.functions.columns import present, require_columns, require_value
 from ledgersift.operators.slices import Sliced
 from ledgersift.operators.timeline import timeline_of
 from ledgersift.session import in_parallel
-from ledgersift.sources.scratch import materialise
+from ledgersift.sources.scratch import COMPACT, materialise
 
 INPUT_COLUMNS = (
     "transaction_id",
@@ -124,7 +124,7 @@ def build_features(
     """
     require_columns(transactions, *INPUT_COLUMNS)
     checked = require_values(transactions, "transaction_id", "txn_ts", "amount_gbp")
-    unique = materialise(checked.distinct(), "transactions")
+    unique = materialise(checked.distinct(), "transactions", COMPACT)
     timeline, profile, categories, codes = in_parallel(
         transactions.sparkSession,
         lambda: timeline_of(unique),

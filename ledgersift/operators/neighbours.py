@@ -5,6 +5,9 @@ first meets the points of its own region, which gives an upper bound on the dist
 neighbour. It is then sent only to the regions whose border lies within ``reach`` times that bound. A
 reach of 1 is exact; a smaller one skips regions that the search ball barely touches.
 
+The results are kept in *blocks* of a few thousand queries that lie close together. These share most of
+their neighbours, so a neighbour's id is stored, and its figures are fetched, about once per block.
+
 Inputs have the columns ``id`` (text, unique) and ``vector``. Distance is Euclidean; ties go to the
 smaller id.
 """
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +28,10 @@ from ledgersift.config import Tuning
 from ledgersift.functions.columns import derive, named
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import pack, single, to_lists, to_matrix
-from ledgersift.operators.slices import Cuts, over
+from ledgersift.operators.lookup import fits_broadcast, lookup, restrict
+from ledgersift.operators.slices import SLICE, Cuts, over
 from ledgersift.session import parallelism
-from ledgersift.sources.scratch import distil, materialise
+from ledgersift.sources.scratch import COMPACT, PLAIN, distil, materialise
 
 EXACT = 1.0
 APPROXIMATE = 0.4
@@ -43,9 +48,17 @@ QUERIES_PER_POINT = 6
 FEW_REGIONS = 10_000
 # Above this many copies of one point, it pays to set aside those that can be nobody's neighbour.
 MANY_COPIES = 128
+BLOCK_ROWS = 4_096
 
 ROOT = 0
-_FOUND = "id string, neighbours array<struct<distance: double, id: string>>"
+_FOUND = "id string, neighbours array<struct<distance: double, id: string>>, block bigint"
+_POINTS = COMPACT | PLAIN
+# With room for all ids of a row group in its dictionary, a neighbour is stored as a small number.
+_LISTS = _POINTS | {
+    "parquet.enable.dictionary#neighbours.list.element.id": "true",
+    "parquet.dictionary.page.size": str(16 << 20),
+    "parquet.block.size": str(64 << 20),
+}
 
 # The pivots of every node that is split. Any other node is a region.
 PivotTree = dict[int, np.ndarray]
@@ -60,10 +73,10 @@ class NeighbourIndex:
     size: int
 
     @classmethod
-    def self_join(cls, vectors: DataFrame, k: int, reach: float) -> tuple[NeighbourIndex, DataFrame]:
+    def build(cls, vectors: DataFrame, k: int) -> tuple[NeighbourIndex, DataFrame]:
         """Index ``vectors``, which are scanned a few times, for searches of up to ``k`` neighbours.
 
-        Also returns, stored, each point's ``k`` nearest others as the sorted array ``neighbours``.
+        Also returns all of them as stored points, including the copies that the index can do without.
         """
         size = vectors.count()
         tree = _fit_tree(vectors, size)
@@ -71,42 +84,57 @@ class NeighbourIndex:
         # No pivot can separate copies of a point, but only the first few by id ever win a place.
         if not located.groupBy(F.xxhash64("point")).count().where(f"count > {MANY_COPIES}").isEmpty():
             numbered = derive(located, copy=f"row_number() {over(['point'], ['id'])}")
-            points = materialise(numbered.where(f"copy <= {k + 1}").drop("copy"), "points")
-        index = cls(tree, points, size)
+            points = materialise(numbered.where(f"copy <= {k + 1}").drop("copy"), "points", _POINTS)
+        return cls(tree, points, size), located
 
-        def search() -> DataFrame:
-            others = f"slice(filter(neighbours, other -> other.id != id), 1, {k})"
-            return derive(index._search(located, k + 1, reach), neighbours=others)
+    @classmethod
+    def self_join(cls, vectors: DataFrame, k: int, reach: float) -> tuple[NeighbourIndex, DataFrame]:
+        """Index ``vectors``, and find the ``k`` nearest others of each."""
+        index, located = cls.build(vectors, k)
+        return index, index.others_near(located, k, reach)
 
-        return index, distil(vectors.sparkSession, "neighbours", search)
+    def others_near(self, located: DataFrame, k: int, reach: float) -> DataFrame:
+        """For each point that ``build`` returned, its ``k`` nearest others.
+
+        The stored result has ``id``, ``block``, the sorted array ``neighbours``, and the ``radius`` that holds them.
+        """
+        return distil(located.sparkSession, "neighbours", lambda: self._search(located, k, reach, indexed=True), _LISTS)
 
     def neighbours_of(self, vectors: DataFrame, k: int, reach: float) -> DataFrame:
-        """For each of some new vectors, its ``k`` nearest indexed points. Only the regions visited are read."""
-        found = self._search(_locate(vectors, self.tree), k, reach, visited_only=True)
-        return derive(found, neighbours=f"slice(neighbours, 1, {k})")
+        """The same for new vectors and their ``k`` nearest indexed points. Only the regions visited are read."""
+
+        def search() -> DataFrame:
+            return self._search(_locate(vectors, self.tree), k, reach, indexed=False)
+
+        return distil(vectors.sparkSession, "neighbours", search, _LISTS)
 
-    def _search(self, queries: DataFrame, k: int, reach: float, visited_only: bool = False) -> DataFrame:
-        """At least the ``k`` nearest points of each query, sorted."""
+    def _search(self, queries: DataFrame, k: int, reach: float, indexed: bool) -> DataFrame:
+        """Queries that are ``indexed`` find themselves too, and so ask every region for one more."""
+        count, visited_only = k + indexed, not indexed
         tree = queries.sparkSession.sparkContext.broadcast(self.tree)
 
         def search_home(asked: pa.Table, points: pa.Table) -> pa.Table:
-            found, radius = _search_region(asked, np.full(asked.num_rows, np.inf), points, k, reach)
+            found, radius = _search_region(asked, np.full(asked.num_rows, np.inf), points, count, reach)
             regions = _other_regions(tree.value, asked, reach * radius)
-            return pa.table({**found, "point": asked["point"], "radius": radius, "regions": regions})
+            onward = pc.if_else(pc.greater(pc.list_value_length(regions), 0), asked["point"], None)
+            journey = {"point": onward, "radius": radius, "regions": regions}
+            block = voronoi.huddles(to_matrix(asked["point"]), BLOCK_ROWS) if asked.num_rows else np.empty(0, np.int64)
+            return pa.table({**found, "block": block, SLICE: asked[SLICE], **journey}).sort_by("block")
 
         def search_abroad(asked: pa.Table, points: pa.Table) -> pa.Table:
-            return pa.table(_search_region(asked, asked["radius"].to_numpy(), points, k, reach)[0])
+            found, _ = _search_region(asked, asked["radius"].to_numpy(), points, count, reach)
+            return pa.table({**found, "block": asked["block"]})
 
-        home_schema = f"{_FOUND}, point binary, radius double, regions array<bigint>"
-        home = materialise(self._meet(queries, visited_only).applyInArrow(search_home, home_schema), "near")
-        visits = home.selectExpr("id", "point", "radius", "explode(regions) AS region")
+        def merge(block: pa.Table) -> pa.Table:
+            return _nearest_of_all(block, k, without_self=indexed)
+
+        home_schema = f"{_FOUND}, {SLICE} bigint, point binary, radius double, regions array<bigint>"
+        home = self._meet(queries, visited_only).applyInArrow(search_home, home_schema)
+        home = materialise(derive(home, block=f"xxhash64({SLICE}, block)").drop(SLICE), "near", _LISTS)
+        visits = home.selectExpr("id", "block", "point", "radius", "explode(regions) AS region")
         abroad = self._meet(visits, visited_only).applyInArrow(search_abroad, _FOUND)
-        return (
-            home.select("id", "neighbours")
-            .unionByName(abroad.where("size(neighbours) > 0"))
-            .groupBy("id")
-            .agg(*named(neighbours="sort_array(flatten(collect_list(neighbours)))"))
-        )
+        offers = home.select(abroad.columns).union(abroad.where("size(neighbours) > 0"))
+        return derive(offers.groupBy("block").applyInArrow(merge, _FOUND), radius="array_max(neighbours.distance)")
 
     def _meet(self, queries: DataFrame, visited_only: bool) -> PandasCogroupedOps:
         """Group each region's points with its queries, or, for a crowd of queries, with one slice at a time."""
@@ -127,6 +155,35 @@ class NeighbourIndex:
         return asked.cogroup(offered)
 
 
+def with_figures(near: DataFrame, figures: DataFrame) -> DataFrame:
+    """One row per point and neighbour: the point's ``id``, their ``distance``, and the neighbour's ``figures``.
+
+    ``figures`` is a stored table with one row per ``id``. A point without neighbours has one row of nulls.
+    These rows are never shuffled and a point's stay together, so an aggregate by ``id`` reduces them in place.
+    """
+    values = figures.drop("id")
+    names = values.columns
+    if fits_broadcast(figures):
+        edges = near.selectExpr("id", "inline_outer(neighbours) AS (distance, neighbour)")
+        known = F.broadcast(figures.withColumnRenamed("id", "neighbour"))
+        return edges.join(known, "neighbour", "left").drop("neighbour")
+
+    def attach(block: pa.Table, fetched: pa.Table) -> pa.Table:
+        lists = single(block["neighbours"])
+        distances, ids = lists.flatten().flatten()
+        theirs = fetched.select(names).take(pc.index_in(ids, fetched["id"]))
+        entries = pa.StructArray.from_arrays([distances, *map(single, theirs.columns)], ["distance", *names])
+        owners = pc.list_parent_indices(lists).to_numpy()
+        return pa.table({"id": block["id"], "neighbours": to_lists(owners, np.arange(len(lists)), entries)})
+
+    wanted = materialise(near.selectExpr("block", "explode(neighbours.id) AS id").distinct(), "wanted", COMPACT)
+    fetched = lookup(wanted, restrict(figures, wanted, ["id"]), ["id"], ["block"])
+    entry = values.selectExpr("0D AS distance", "*").schema.simpleString()
+    blocks = near.select("block", "id", "neighbours").groupBy("block").cogroup(fetched.groupBy("block"))
+    attached = blocks.applyInArrow(attach, f"id string, neighbours array<{entry}>")
+    return attached.selectExpr("id", "inline_outer(neighbours)")
+
+
 def _region_rows(spark: SparkSession, total: int) -> int:
     """The usual size of a region. The cluster's size plays no part, so approximate results do not depend on it."""
     balanced = max(10 * math.isqrt(total), Tuning.MIN_REGION_ROWS.of(spark))
@@ -169,7 +226,7 @@ def _with_regions(vectors: DataFrame, tree: PivotTree) -> DataFrame:
 
 
 def _locate(vectors: DataFrame, tree: PivotTree) -> DataFrame:
-    return materialise(_with_regions(vectors, tree), "points")
+    return materialise(_with_regions(vectors, tree), "points", _POINTS)
 
 
 def _fit_tree(vectors: DataFrame, total: int) -> PivotTree:
@@ -224,6 +281,26 @@ def _search_region(
     return {"id": asked["id"], "neighbours": to_lists(query, np.arange(asked.num_rows), entries)}, farthest
 
 
+def _nearest_of_all(block: pa.Table, k: int, without_self: bool) -> pa.Table:
+    """Merge what several regions offer each query of one block."""
+    queries, lists = single(block["id"]).dictionary_encode(), single(block["neighbours"])
+    entries = pa.Table.from_struct_array(lists.flatten())
+    entries = entries.append_column("query", queries.indices.take(pc.list_parent_indices(lists)))
+    if without_self:
+        entries = entries.filter(pc.not_equal(entries["id"], queries.dictionary.take(entries["query"])))
+    entries = entries.sort_by([(name, "ascending") for name in ("query", "distance", "id")])
+    query, every_query = entries["query"].to_numpy(), np.arange(len(queries.dictionary))
+    wins = np.arange(len(query)) - np.searchsorted(query, query) < k
+    winners = pa.StructArray.from_arrays(map(single, entries.filter(wins).columns[:2]), ["distance", "id"])
+    return pa.table(
+        {
+            "id": queries.dictionary,
+            "neighbours": to_lists(query[wins], every_query, winners),
+            "block": pa.repeat(block["block"][0], len(every_query)),
+        }
+    )
+
+
 def _other_regions(tree: PivotTree, asked: pa.Table, margin: np.ndarray) -> pa.ListArray:
     """For each query of one region, the other regions within its margin."""
     pairs = [(np.empty(0, int), np.empty(0, np.int64))]

@@ -73,6 +73,16 @@ def members(cells: np.ndarray) -> list[tuple[int, np.ndarray]]:
     return list(zip(occupied.tolist(), np.split(order, starts[1:])))
 
 
+def huddles(points: np.ndarray, size: int) -> np.ndarray:
+    """Number groups of points that lie close together, each of about ``size`` and at most twice as many."""
+    cells = members(closest(points, fit_pivots(points, -(-len(points) // size))))
+    groups = (rows[start : start + 2 * size] for _, rows in cells for start in range(0, len(rows), 2 * size))
+    numbers = np.empty(len(points), np.int64)
+    for number, rows in enumerate(groups):
+        numbers[rows] = number
+    return numbers
+
+
 class _Cell:
     """A cell's points, prepared so that one single-precision product screens many queries."""
 

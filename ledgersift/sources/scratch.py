@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,9 @@ from ledgersift.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A thread-local Spark property, which the threads of ``in_parallel`` inherit.
 _OPEN_SCOPE = "ledgersift.scratchScope"
-# Dictionary encoding is not worth its time for a table that is read only a few times.
-_PLAIN = {"parquet.enable.dictionary": "false"}
+# Parquet options. Texts and hashes do not repay a dictionary; wide tables of recurring values do.
+PLAIN = {"parquet.enable.dictionary": "false"}
+COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "2"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,13 +70,15 @@ def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialise(rows: DataFrame, purpose: str) -> DataFrame:
+def materialise(rows: DataFrame, purpose: str, layout: Mapping[str, str] = PLAIN) -> DataFrame:
     """Compute ``rows`` once into a scratch table."""
-    return store(rows, scratch_folder(rows.sparkSession, purpose), **_PLAIN)
+    return store(rows, scratch_folder(rows.sparkSession, purpose), **layout)
 
 
-def distil(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+def distil(
+    spark: SparkSession, purpose: str, compute: Callable[[], DataFrame], layout: Mapping[str, str] = PLAIN
+) -> DataFrame:
     """Keep the result of ``compute`` as a scratch table, and none of the scratch tables that it needed."""
     folder = scratch_folder(spark, purpose)
     with scratch_scope(spark):
-        return store(compute(), folder, **_PLAIN)
+        return store(compute(), folder, **layout)

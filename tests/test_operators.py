@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from ledgersift.operators import arrow, voronoi, wavelet
 from ledgersift.operators.components import connected_components
 from ledgersift.operators.lookup import lookup
-from ledgersift.operators.neighbours import EXACT, NeighbourIndex
+from ledgersift.operators.neighbours import EXACT, NeighbourIndex, with_figures
 from ledgersift.operators.quantiles import column_quantiles
 from ledgersift.operators.slices import SLICE, Cuts, slice_by
 from ledgersift.sources.scratch import materialise
@@ -138,6 +138,29 @@ def test_few_points_are_all_each_others_neighbours(spark, count):
     assert_neighbours(found, "p", brute_force.neighbours(points, 20))
 
 
+@pytest.mark.parametrize("count", [1, 1_200])
+def test_figures_fetched_by_block_are_those_of_each_neighbour(strained, count):
+    points = hard_points(1_200)[:count]
+    near = NeighbourIndex.self_join(vectors(strained, points), 20, EXACT)[1]
+    edges = with_figures(near, near.selectExpr("id", "radius", "id AS name"))
+    lists = by("id", near)
+    expected = [
+        (own, other["distance"], lists[other["id"]]["radius"], other["id"])
+        for own, row in lists.items()
+        for other in row["neighbours"]
+    ]
+    assert sorted(map(tuple, edges.collect())) == (sorted(expected) or [("p00000", None, None, None)])
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("FlatMapCoGroupsInArrow")]
+
+
+def test_huddles_are_bounded_even_among_copies_and_keep_distant_points_apart():
+    points = np.vstack([np.zeros((900, 3)), np.random.default_rng(0).normal(100, size=(900, 3))])
+    numbers = voronoi.huddles(points, 100)
+    assert np.bincount(numbers).max() <= 200
+    assert not set(numbers[:900]) & set(numbers[900:])
+
+
 @pytest.mark.parametrize("shift", [0, 1e9])
 def test_search_within_a_task_finds_exactly_k_even_among_copies_and_from_afar(shift):
     points = hard_points(9_000)
