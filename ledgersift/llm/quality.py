@@ -18,13 +18,17 @@ from ledgersift.operators.lookup import lookup
 from ledgersift.sources.scratch import materialise
 
 WINDOW_WORDS = 8
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASURES = (
+    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    *("n_lines", "n_capitals", "n_echo_words"),
+)
 # Each rule is the condition under which a document fails it.
 BASE_RULES = {"too_short": "n_words < 20", "repetitive": "100 * n_repeat_words > 30 * n_words"}
 RULES = {
     **BASE_RULES,
     "symbols": "10 * n_symbols > n_words",
     "duplicate_lines": "2 * n_dup_lines > n_lines",
+    "stutter": "2 * n_echo_words > n_words",
     "capitals": "100 * n_capitals > 40 * word_chars",
     "word_length": "word_chars NOT BETWEEN 2 * n_words AND 12 * n_words",
 }
@@ -42,8 +46,9 @@ class BetaPrior(NamedTuple):
 def measure_texts(docs: DataFrame) -> DataFrame:
     """Add the ``MEASURES`` of ``text``, which are all 0 for a null or empty one. Words end at ASCII white space.
 
-    ``n_symbols`` counts ``#*$%&|<>``; ``n_dup_lines`` the lines with a word that equal an earlier line; and
-    ``n_repeat_words`` the words inside any run of eight that occurs twice or more.
+    ``n_symbols`` counts ``#*$%&|<>``; ``n_dup_lines`` the lines with a word that equal an earlier line;
+    ``n_repeat_words`` the words inside any run of eight that occurs twice or more; and ``n_echo_words`` those that
+    equal the word before them.
     """
     parts = wrap(docs, text="coalesce(STRING(text), '')").selectExpr(
         "*",
@@ -61,6 +66,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _repeated_words("words"),
         "n_lines": "size(lines)",
         "n_capitals": r"regexp_count(text, r'\p{Lu}')",
+        "n_echo_words": "size(filter(words, (word, n) -> word = get(words, n - 1)))",
     }
     return unwrap(parts, **{name: f"BIGINT({measures[name]})" for name in MEASURES})
 

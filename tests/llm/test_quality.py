@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -19,6 +20,7 @@ def measured_by_hand(text):
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(8)}),
+        "n_echo_words": sum(word == following for word, following in pairwise(words)),
     }
 
 
@@ -58,6 +60,7 @@ def test_each_rule_names_its_kind_of_junk(spark):
         "capitals": text.upper(),
         "repetitive": f"{text} {text}",
         "duplicate_lines": text + "\nmenu" * 5,
+        "stutter": " ".join(word for word in text.split() for _ in range(3)),
         "word_length": text.replace(" ", "abcdefghij "),
     }
     docs = documents(spark, [(1, junk, name, "web") for name, junk in cases.items()])
