@@ -36,7 +36,8 @@ from ledgersift.sources.scratch import COMPACT, PLAIN, distil, materialise
 EXACT = 1.0
 APPROXIMATE = 0.4
 
-# Regions grow rather than exceed this number, which bounds the broadcast tree of pivots.
+# Regions grow rather than exceed this number, which bounds the broadcast tree of pivots. Once they outgrow
+# a task, their points are searched in shards.
 MAX_REGIONS = 250_000
 FAN_OUT = 256
 MAX_DEPTH = 7
@@ -110,14 +111,14 @@ class NeighbourIndex:
 
     def _search(self, queries: DataFrame, k: int, reach: float, indexed: bool) -> DataFrame:
         """Queries that are ``indexed`` find themselves too, and so ask every region for one more."""
-        count, visited_only = k + indexed, not indexed
+        count, visited_only, shards = k + indexed, not indexed, self._shards
         tree = queries.sparkSession.sparkContext.broadcast(self.tree)
 
         def search_home(asked: pa.Table, points: pa.Table) -> pa.Table:
             found, radius = _search_region(asked, np.full(asked.num_rows, np.inf), points, count, reach)
-            regions = _other_regions(tree.value, asked, reach * radius)
+            regions = _regions_within(tree.value, asked, reach * radius, with_own=shards > 1)
             onward = pc.if_else(pc.greater(pc.list_value_length(regions), 0), asked["point"], None)
-            journey = {"point": onward, "radius": radius, "regions": regions}
+            journey = {"home": asked["region"], "point": onward, "radius": radius, "regions": regions}
             block = voronoi.huddles(to_matrix(asked["point"]), BLOCK_ROWS) if asked.num_rows else np.empty(0, np.int64)
             return pa.table({**found, "block": block, SLICE: asked[SLICE], **journey}).sort_by("block")
 
@@ -128,26 +129,36 @@ class NeighbourIndex:
         def merge(block: pa.Table) -> pa.Table:
             return _nearest_of_all(block, k, without_self=indexed)
 
-        home_schema = f"{_FOUND}, {SLICE} bigint, point binary, radius double, regions array<bigint>"
-        home = self._meet(queries, visited_only).applyInArrow(search_home, home_schema)
+        home_schema = f"{_FOUND}, {SLICE} bigint, home bigint, point binary, radius double, regions array<bigint>"
+        home = self._meet(derive(queries, shard=self._own_shard), visited_only).applyInArrow(search_home, home_schema)
         home = materialise(derive(home, block=f"xxhash64({SLICE}, block)").drop(SLICE), "near", _LISTS)
-        visits = home.selectExpr("id", "block", "point", "radius", "explode(regions) AS region")
+        stops = derive(home, region="explode(regions)", shard=f"explode(sequence(0, {shards - 1}))")
+        visits = stops.where(f"region != home OR shard != {self._own_shard}").drop("neighbours", "home", "regions")
         abroad = self._meet(visits, visited_only).applyInArrow(search_abroad, _FOUND)
         offers = home.select(abroad.columns).union(abroad.where("size(neighbours) > 0"))
         return derive(offers.groupBy("block").applyInArrow(merge, _FOUND), radius="array_max(neighbours.distance)")
 
+    @property
+    def _shards(self) -> int:
+        spark = self.points.sparkSession
+        return math.ceil(_region_rows(spark, self.size) / Tuning.MAX_REGION_ROWS.of(spark))
+
+    @property
+    def _own_shard(self) -> str:
+        return f"pmod(hash(id), {self._shards})"
+
     def _meet(self, queries: DataFrame, visited_only: bool) -> PandasCogroupedOps:
-        """Group each region's points with its queries, or, for a crowd of queries, with one slice at a time."""
-        spark, candidates = queries.sparkSession, self.points
+        """Group each shard of a region with its queries, or, for a crowd of queries, with one slice at a time."""
+        spark, candidates = queries.sparkSession, derive(self.points, shard=self._own_shard)
         if visited_only:
             visited = [row.region for row in queries.select("region").distinct().take(FEW_REGIONS + 1)]
             if len(visited) <= FEW_REGIONS:
                 candidates = candidates.where(f"region IN ({', '.join(map(str, visited)) or 'NULL'})")
 
-        region_rows = _region_rows(spark, self.size)
-        cuts = Cuts.measure(queries, ["region"], ["id"], QUERIES_PER_POINT * region_rows)
-        regions = max(self.size // region_rows, 1)
-        tasks = max(min(regions, 4 * parallelism(spark)), regions // 4, cuts.most + 1)
+        shard_rows = _region_rows(spark, self.size) // self._shards
+        cuts = Cuts.measure(queries, ["region", "shard"], ["id"], QUERIES_PER_POINT * shard_rows)
+        groups = max(self.size // shard_rows, 1)
+        tasks = max(min(groups, 4 * parallelism(spark)), groups // 4, cuts.most + 1)
         asked, offered = (
             side.repartition(tasks, *cuts.partition).groupBy(cuts.partition)
             for side in (cuts.assign(queries), cuts.to_every_slice(candidates.toDF(*candidates.columns)))
@@ -301,13 +312,13 @@ def _nearest_of_all(block: pa.Table, k: int, without_self: bool) -> pa.Table:
     )
 
 
-def _other_regions(tree: PivotTree, asked: pa.Table, margin: np.ndarray) -> pa.ListArray:
-    """For each query of one region, the other regions within its margin."""
+def _regions_within(tree: PivotTree, asked: pa.Table, margin: np.ndarray, with_own: bool) -> pa.ListArray:
+    """For each query of one region, the regions within its margin."""
     pairs = [(np.empty(0, int), np.empty(0, np.int64))]
     for part in voronoi.blocks(asked.num_rows, FAN_OUT):
         block = asked[part]
         for region, rows in _descend(tree, to_matrix(block["point"]), margin[part]):
-            if region != block["region"][0].as_py():
+            if with_own or region != block["region"][0].as_py():
                 pairs.append((rows + part.start, np.full(len(rows), region)))
     query, region = map(np.concatenate, zip(*pairs))
     order = np.argsort(query, kind="stable")

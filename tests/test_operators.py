@@ -131,6 +131,15 @@ def test_exact_neighbours_under_a_tree_of_several_levels(strained, monkeypatch):
     assert_neighbours(by("id", near), "p", brute_force.neighbours(points, 20))
 
 
+def test_regions_that_outgrow_a_task_are_searched_in_shards(strained, monkeypatch):
+    monkeypatch.setattr("ledgersift.operators.neighbours.MAX_REGIONS", 4)
+    points = np.random.default_rng(2).normal(size=(1_000, 4))
+    index, near = NeighbourIndex.self_join(vectors(strained, points), 20, EXACT)
+    assert 1 < index.points.select("region").distinct().count() <= 4
+    assert max(row["count"] for row in records(near.groupBy("block").count())) < 128
+    assert_neighbours(by("id", near), "p", brute_force.neighbours(points, 20))
+
+
 @pytest.mark.parametrize("count", [1, 2, 5])
 def test_few_points_are_all_each_others_neighbours(spark, count):
     points = np.arange(count * 2.0).reshape(count, 2) ** 2
