@@ -13,6 +13,10 @@ class Entry(NamedTuple):
     size: int
     modified_ms: int
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects for a path or URI."""

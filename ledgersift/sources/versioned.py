@@ -3,10 +3,14 @@
 Each change is written to a numbered folder of its own and counts only once an empty marker file names
 it. A job that stops halfway therefore leaves the table as it was, and writing a version that already
 counts does nothing, which makes the replay of a streaming batch harmless.
+
+Later markers are filed in nested folders by hundreds, so reading or writing lists only a few small folders,
+however long the table's history is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +23,7 @@ from ledgersift.sources import files
 VERSION = "_version"
 # Stored versions are merged once this many of them are about equally large or smaller.
 COMPACT_AFTER = 8
+MARKERS_PER_FOLDER = 100
 
 
 @dataclass(frozen=True)
@@ -33,17 +38,30 @@ class Versions:
 
     def committed(self) -> dict[int, int]:
         """The versions that count, oldest first, each with the first version whose place it takes."""
-        names = (entry.path.rsplit("/", 1)[1] for entry in files.matching(self.spark, f"{self.folder}/_commits/[0-9]*"))
-        return {int(number): int(since) for number, since in (name.split(".") for name in names)}
+        found: dict[int, int] = {}
+        while 0 not in found and (earlier := self._last_markers(min(found, default=math.inf))):
+            found = earlier | found
+        return found
 
     def latest(self) -> int | None:
-        return max(self.committed(), default=None)
+        return max(self._last_markers(), default=None)
 
     def following(self) -> int:
-        return max(self.committed(), default=-1) + 1
+        return max(self._last_markers(), default=-1) + 1
 
     def commit(self, version: int, since: int = 0) -> None:
-        files.write_bytes(self.spark, f"{self.folder}/_commits/{version:09d}.{since}", b"")
+        starts = {version - version % MARKERS_PER_FOLDER**level for level in range(1, 5)} - {0}
+        nesting = "".join(f"{start:09d}/" for start in sorted(starts))
+        files.write_bytes(self.spark, f"{self.folder}/_commits/{nesting}{version:09d}.{since}", b"")
+
+    def _last_markers(self, before: float = math.inf, within: str = "_commits") -> dict[int, int]:
+        """Of the versions before one, the latest and those that are filed with it, oldest first."""
+        names = [entry.name for entry in files.matching(self.spark, f"{self.folder}/{within}/[0-9]*")]
+        for name in filter(str.isdigit, reversed(names)):
+            if int(name) < before and (markers := self._last_markers(before, f"{within}/{name}")):
+                return markers
+        pairs = (map(int, name.split(".")) for name in names if not name.isdigit())
+        return {number: since for number, since in pairs if number < before}
 
 
 @dataclass(frozen=True)
@@ -82,7 +100,7 @@ class VersionedTable(Versions):
         self._add(rows, self.following() if version is None else version, 0)
 
     def _add(self, rows: DataFrame, version: int, since: int) -> None:
-        if version in self.committed():
+        if version in self._last_markers(version + 1):
             return
         stamped = rows.withColumn(VERSION, F.lit(version))
         files.replacing(stamped, self.path(version)).parquet(self.path(version))
@@ -91,10 +109,11 @@ class VersionedTable(Versions):
 
     def _live(self, before: int | None) -> list[int]:
         """The versions whose place no later one has taken."""
-        live: list[int] = []
-        for number, since in self.committed().items():
-            if before is None or number < before:
-                live = [*(earlier for earlier in live if earlier < since), number]
+        live, end = [], math.inf if before is None else before
+        while end > 0 and (markers := self._last_markers(end)):
+            for number, since in reversed(markers.items()):
+                if number < end:
+                    live, end = [number, *live], since
         return live
 
     def _combine(self, versions: Sequence[int]) -> DataFrame:
