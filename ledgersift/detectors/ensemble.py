@@ -22,7 +22,7 @@ from ledgersift.detectors.reconstruction import Projection, fit_projection
 from ledgersift.detectors.scaling import Scaler, fit_robust_scaler
 from ledgersift.detectors.zscore import with_zscore_verdict
 from ledgersift.features.median import running_median
-from ledgersift.features.table import build_features, model_input
+from ledgersift.features.table import UNCHECKED, build_features, model_input
 from ledgersift.functions.columns import derive, double, flag, present, union_all
 from ledgersift.functions.risk import REASONS, alert_reason, risk_level, weighted_score
 from ledgersift.session import in_parallel
@@ -104,9 +104,9 @@ def detect_in_context(transactions: DataFrame, is_due: str, model: EnsembleModel
     """Score the transactions that meet ``is_due``, with features that count all the others as their history.
 
     Codes, neighbours, cutoffs and score ranges are the model's, so scores compare from run to run.
-    The results also carry the features that are ``shown``.
+    The results also carry the features that are ``shown``. No amount, however large, stops the run.
     """
-    rows = build_features(transactions, model.dictionaries, model.settings.limits).rows
+    rows = build_features(transactions, model.dictionaries, model.settings.limits, UNCHECKED).rows
     keep = [*transactions.columns, *shown, *verdict_inputs(rows)]
     features = materialise(model_input(rows, *keep).where(is_due), "features", COMPACT)
     measures = forest_measure(model.forest, model.scaler), reconstruction_measure(model.projection)

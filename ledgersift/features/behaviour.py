@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from ledgersift.features.groups import FeatureGroup
 from ledgersift.functions.clock import DAY
 from ledgersift.functions.columns import derive, named
-from ledgersift.functions.money import pence, pounds
+from ledgersift.functions.money import OVERSIZED, ordinary_pence, pounds
 from ledgersift.functions.stats import (
+    WIDE_UNIT,
     mean_pounds,
     population_std_pounds,
     ratio_to_mean,
@@ -90,18 +91,27 @@ PAST_WEEK = FeatureGroup(
     ],
 )
 
-_CATEGORY_ZSCORE = zscore("amount_gbp", "category_mean", "category_std")
+_CATEGORY_ZSCORE = f"nanvl({zscore('amount_gbp', 'category_mean', 'category_std')}, 0D)"
 
 
 def with_account_zscore(accounts: Sliced) -> Sliced:
     """Add ``amount_zscore``, measured against all of the account's transactions, later ones included."""
-    totals = accounts.with_totals(_account_mean=f"avg({PENCE})", _account_std=f"stddev_pop({PENCE})")
-    return totals.derive(amount_zscore=zscore(PENCE, "_account_mean", "_account_std"))
+    amount = f"({PENCE} / {WIDE_UNIT})"
+    totals = accounts.with_totals(_account_mean=f"avg({amount})", _account_std=f"stddev_pop({amount})")
+    return totals.derive(amount_zscore=f"nanvl({zscore(amount, '_account_mean', '_account_std')}, 0D)")
 
 
 def _category_figures() -> dict[str, str]:
-    count, total, squares = (f"sum({value})" for value in ("1", pence(), square(pence())))
-    return {"category_mean": mean_pounds(count, total), "category_std": population_std_pounds(count, total, squares)}
+    """From exact sums, unless an oversized amount makes the pence of the others immaterial."""
+    count, total, squares = (f"sum({value})" for value in ("1", ordinary_pence(), square(ordinary_pence())))
+    figures = {
+        "category_mean": (mean_pounds(count, total), "avg"),
+        "category_std": (population_std_pounds(count, total, squares), "stddev_pop"),
+    }
+    return {
+        name: f"IF(max(amount_gbp) < {OVERSIZED}, {exact}, {aggregate}(amount_gbp / {WIDE_UNIT}) * {WIDE_UNIT})"
+        for name, (exact, aggregate) in figures.items()
+    }
 
 
 def fit_category_statistics(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from ledgersift.features.groups import FeatureGroup
 from ledgersift.functions.clock import HOUR
-from ledgersift.functions.money import pounds
+from ledgersift.functions.money import OVERSIZED, ordinary_pence, pounds
 from ledgersift.operators.slices import BEFORE, Sliced, over
 from ledgersift.operators.timeline import PENCE, SECOND, Earlier, Older
 
@@ -30,6 +30,23 @@ def amounts_spent(*hours: int) -> FeatureGroup:
     )
 
 
+def amounts_spent_of_any_size(*hours: int) -> FeatureGroup:
+    """The same with oversized amounts in a total of their own, so that they blur no window that they have left.
+
+    One that is lost in rounding beside a far larger earlier one still counts as oversized.
+    """
+    is_oversized = f"amount_gbp >= {OVERSIZED}"
+    parts = {"exact": ordinary_pence(), "huge": f"IF({is_oversized}, amount_gbp, 0D)", "n_huge": f"INT({is_oversized})"}
+    measures = {f"_prior_{part}": Earlier(value) for part, value in parts.items()}
+    sums = {}
+    for h in hours:
+        measures |= {f"_{part}_to_{h}h_ago": Older(value, h * HOUR) for part, value in parts.items()}
+        exact, huge, count = (f"(coalesce(_prior_{part}, 0) - _{part}_to_{h}h_ago)" for part in parts)
+        oversized = f"IF({count} > 0, greatest(nanvl({huge}, 0D), {count} * {OVERSIZED}D), 0D)"
+        sums[f"amt_vel_{h}h"] = f"{pounds(exact)} + {oversized}"
+    return FeatureGroup(measures, [sums])
+
+
 def amounts_spent_within(keys: Sequence[str], order: Sequence[str], *hours: int) -> FeatureGroup:
     """The same for groups of a checked size, summed afresh for each row, so that no huge amount lingers in a total."""
     same_second = f"coalesce(sum({PENCE}) {over([*keys, SECOND], order, BEFORE)}, 0)"

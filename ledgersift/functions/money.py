@@ -1,6 +1,8 @@
 """Money arithmetic. Sums and comparisons are made in whole pence, where they are exact."""
 
 HOME_CURRENCY = "GBP"
+# Amounts of this many pounds or more could overflow a sum of whole pence.
+OVERSIZED = 10**12
 
 
 def pence(amount: str = "amount_gbp") -> str:
@@ -8,8 +10,13 @@ def pence(amount: str = "amount_gbp") -> str:
     return f"BIGINT(rint({amount} * 100))"
 
 
+def ordinary_pence(amount: str = "amount_gbp") -> str:
+    """The same, but 0 for an oversized amount."""
+    return pence(f"IF({amount} < {OVERSIZED}, {amount}, 0D)")
+
+
 def decimal_pence(amount: str = "amount_gbp") -> str:
-    """The same for amounts below 1e25 pounds, with room for their sums; null beyond."""
+    """Whole pence of amounts below 1e25 pounds, with room for their sums; null beyond."""
     return f"CAST(try_cast({amount} AS DECIMAL(27, 2)) * 100 AS DECIMAL(28, 0))"
 
 

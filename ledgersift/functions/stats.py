@@ -7,6 +7,8 @@ spread of exactly 0.
 
 NEGLIGIBLE = 1e-9
 MAX_RATIO = 50
+# A power of two, which changes no digit. In this unit, the squares of a penny and of 1e300 pounds both fit a double.
+WIDE_UNIT = f"{2.0**500!r}D"
 
 
 def square(whole_number: str) -> str:

@@ -57,15 +57,15 @@ class Recent(NamedTuple):
 Measure = Earlier | Older | Recent
 
 
-def with_clock(rows: DataFrame) -> DataFrame:
+def with_clock(rows: DataFrame, in_pence: str = pence()) -> DataFrame:
     """Add the whole second, the date and the amount in pence."""
-    return derive(rows, **{SECOND: epoch_seconds(), "txn_date": "DATE(txn_ts)", PENCE: pence()})
+    return derive(rows, **{SECOND: epoch_seconds(), "txn_date": "DATE(txn_ts)", PENCE: in_pence})
 
 
-def timeline_of(rows: DataFrame, like: DataFrame | None = None) -> Sliced:
+def timeline_of(rows: DataFrame, like: DataFrame | None = None, in_pence: str = pence()) -> Sliced:
     """Slice rows that are unique by id. Large accounts are found from ``like`` if that is cheaper to scan."""
     cuts = Cuts.measure(with_clock(rows if like is None else like), ACCOUNT, TIME_ORDER)
-    return Sliced.of(with_clock(rows), cuts, store_cut_rows=True)
+    return Sliced.of(with_clock(rows, in_pence), cuts, store_cut_rows=True)
 
 
 def account_timeline(transactions: DataFrame, *columns: str) -> Sliced:

@@ -9,13 +9,13 @@ from ledgersift.detectors.fences import fit_fences
 from ledgersift.detectors.parameters import load_parameters
 from ledgersift.evaluation.walk_forward import monthly_fences
 from ledgersift.features.drift import feature_drift
-from ledgersift.features.table import MODEL_FEATURES
+from ledgersift.features.table import MODEL_FEATURES, UNCHECKED, build_features
 from ledgersift.plans import detectors, ensemble
 from ledgersift.plans.features_sql import FITTED_CODE_LOOKUP, TRANSACTIONS
 from ledgersift.plans.loading_sql import MERGED_TRANSACTIONS
 from ledgersift.plans.workspace import ledger_registry, output_path
 from tests import brute_force
-from tests.made_up import frame, payment, write_tables
+from tests.made_up import frame, message, payment, write_tables
 from tests.support import assert_same_rows, by, columns_of, duck, records
 
 CODED = ("merchant", "channel", "ip_country", "category")
@@ -131,6 +131,25 @@ def test_the_feed_is_scored_against_the_whole_history(spark, small_dir, tmp_path
     assert column(found, ids, "score_iso_forest") == pytest.approx(expected, abs=1e-6)
 
 
+def test_absurd_amounts_in_the_feed_are_scored_like_any_other(spark, tmp_path):
+    amounts = [1e17, 1e300, 1.7e308, 32.0]
+    feed = [message(n, 100 + n, n, amount=amount, account_id=f"ACC{n}") for n, amount in enumerate(amounts)]
+    ledger = [payment(n, -60 * n - 1, 10.0 + n, account_id=f"ACC{n % 4}") for n in range(40)]
+    scored = ensemble.feed_detection_run(spark, write_tables(tmp_path, bank_transactions=ledger, txn_feed=feed))
+    found = by("amount_gbp", scored)
+    assert sorted(found) == sorted(amounts) and all(0 <= row["ensemble_score"] <= 1 for row in found.values())
+    assert [found[amount]["risk_level"] == "Critical" for amount in amounts] == [True, True, True, False]
+
+
+def test_an_absurd_amount_blurs_no_window_that_it_has_left(strained):
+    rows = [payment(0, 0, 1e300), *(payment(n, 40 * n, 7.01) for n in range(1, 101))]
+    found = by("transaction_id", build_features(frame(strained, rows), amounts=UNCHECKED).rows)
+    ids = sorted(found)
+    assert column(found, ids, "amt_vel_1h").tolist() == [0, 1e300, *[7.01] * 99]
+    for name in ("amount_zscore", "cat_amount_zscore"):
+        assert column(found, ids, name) == pytest.approx([10, *[-0.1] * 100])
+
+
 def test_sixty_monthly_fits_shuffle_each_transaction_once(spark):
     rows = [payment(n, txn_ts=datetime(2019 + n % 5, 1 + n % 12, 9), pounds=n * 37 % 1009 / 4) for n in range(3_000)]
     month = "trunc(DATE(txn_ts), 'MONTH')"
