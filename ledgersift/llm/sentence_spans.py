@@ -1,8 +1,12 @@
 """Removing repeated passages by sliding spans of sentences (after Raffel et al., 2020).
 
-Every span is hashed to 128 bits, equal hashes are brought together over the whole corpus, and the sentences
+Every span is hashed to 96 bits, equal hashes are brought together over the whole corpus, and the sentences
 under each occurrence but the first are cut out. Occurrences are ordered by ``doc_id``, then by position.
 
+A passage that begins and ends inside sentences, has no stops, or was wrapped anew may share no span with its
+first occurrence. So windows of words, chosen by winnowing (Schleimer et al., 2003), are matched along with the
+spans. They take effect only where the spans leave a long repeated stretch standing.
+
 Matching the spans with their first occurrence is a join of the span table with itself, written as a window
 so that the table is shuffled once. A task settles the repeats among its own documents first and enters only
 its earliest occurrence, so a span that a third of the corpus shares does not gather in one task.
@@ -14,6 +18,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +27,13 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.columns import derive, named
 from ledgersift.llm.rows import VALID_TEXT, add_columns, chunks, unwrap, wrap
-from ledgersift.llm.words import extend, offsets, run_starts
+from ledgersift.llm.words import extend, offsets, run_starts, split_words
 
 # A line break, an ideographic stop, or a stop and any closing marks before white space; then that white space.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*(?=\s))\s*""")
-OCCURRENCES = "high bigint, low bigint, doc_id bigint, version bigint, span bigint, is_repeat boolean"
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# ``span`` holds the first and the end sentence in 32 bits each. A window's words are stored as the complement.
+OCCURRENCES = "high bigint, low int, doc_id bigint, version bigint, span bigint, is_repeat boolean"
 CUT = {"kept_text": "string", "n_removed_sentences": "bigint", "removed_spans": "array<struct<start: int, end: int>>"}
 SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 CHUNK_BYTES = 8 << 20
@@ -38,15 +45,20 @@ class SpanRule:
 
     It has ``sentences`` sentences and at least ``min_words`` words, since very short ones recur by chance.
     A run of ``long_words`` words does not, and counts however few sentences it has.
+
+    A repeat of ``passage_words`` words is found wherever its sentences end. With None, only whole sentences go.
     """
 
     sentences: int = 3
     min_words: int = 15
     long_words: int = 30
+    passage_words: int | None = 50
 
     def __post_init__(self) -> None:
         if min(self.sentences, self.min_words, self.long_words) < 1:
             raise ValueError("a span needs at least one sentence and one word")
+        if self.passage_words is not None and self.passage_words < self.long_words:
+            raise ValueError("passage_words must be at least long_words")
 
     def spans(self, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The shortest span from each sentence and up to each sentence. Together they cover every longer one."""
@@ -61,11 +73,22 @@ class SpanRule:
         return np.append(at[forward], firsts[backward]), np.append(ends[forward], at[backward])
 
 
+class Runs(NamedTuple):
+    """Hashed runs of sentences or of words. These are numbered through a chunk, in which texts begin at ``starts``."""
+
+    keys: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+    starts: np.ndarray
+
+
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut every repeated span but its first occurrence out of ``text``. All rows are returned.
 
     Adds ``n_removed_sentences``, ``n_removed_chars`` and ``removed_spans``, the half-open ranges of code points
     that were cut from the original. Sentences are compared word by word, so white space does not matter.
+    Part of a sentence goes only within a stretch of ``rule.long_words`` words that repeated windows cover.
+
     A null or empty text stays as it is, and a later copy of a document becomes empty. Repeated rows are one
     document and get the same result. A row without ``doc_id`` comes after all others; different texts under
     one id are ordered by their hash.
@@ -75,7 +98,12 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     def find_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch["text"], CHUNK_BYTES):
-                yield _occurrences(batch[chunk], rule)
+                yield from _occurrences(batch[chunk], rule)
+
+    def cut_all(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
+        pairs = zip(texts.to_pylist(), spans.to_numpy(zero_copy_only=False))
+        kept, counts, ranges = zip(*((None, 0, []) if text is None else _cut(text, own, rule) for text, own in pairs))
+        return [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(ranges, SPAN_LIST)]
 
     texts = docs.select(*named(doc_id="BIGINT(doc_id)", version="xxhash64(text)", text=VALID_TEXT))
     occurrences = texts.mapInArrow(find_occurrences, OCCURRENCES)
@@ -85,7 +113,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     joined = rows.join(cuts, (rows.version == cuts.cut_version) & rows.doc_id.eqNullSafe(cuts.cut_id), "left")
     affected_text = "IF(spans IS NULL, NULL, make_valid_utf8(original.text))"
     return unwrap(
-        add_columns(joined, CUT, lambda: _cut_all, affected_text, "spans"),
+        add_columns(joined, CUT, lambda: cut_all, affected_text, "spans"),
         text="coalesce(kept_text, original.text)",
         n_removed_sentences="n_removed_sentences",
         n_removed_chars="aggregate(removed_spans, 0L, (total, cut) -> total + cut.end - cut.start)",
@@ -100,17 +128,26 @@ def sentence_edges(text: str) -> list[int]:
     return edges if edges[-1] == len(text) else [*edges, len(text)]
 
 
-def _occurrences(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
+def _occurrences(docs: pa.RecordBatch, rule: SpanRule) -> Iterator[pa.RecordBatch]:
     distinct = {key: row for row, key in enumerate(zip(docs["doc_id"].to_pylist(), docs["version"].to_pylist()))}
     docs = docs.take(list(distinct.values())).sort_by([("doc_id", "ascending"), ("version", "ascending")])
+    yield _entries(docs, _sentence_runs(docs["text"], rule), of_words=False)
+    if rule.passage_words is not None:
+        yield _entries(docs, _word_windows(docs["text"], rule), of_words=True)
+
+
+def _as_keys(digests: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
+
+
+def _sentence_runs(texts: pa.Array, rule: SpanRule) -> Runs:
     digests, word_counts, sentence_counts = [], [], []
-    for text in docs["text"].fill_null("").to_pylist():
+    for text in texts.fill_null("").to_pylist():
         sentences = [text[start:end].split() for start, end in pairwise(sentence_edges(text))]
         digests += [xxhash.xxh3_128_digest(" ".join(words).encode()) for words in sentences]
         word_counts += map(len, sentences)
         sentence_counts.append(len(sentences))
-    hashes = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
-    owners = np.repeat(np.arange(docs.num_rows), sentence_counts)
+    hashes, owners = _as_keys(digests), np.repeat(np.arange(len(texts)), sentence_counts)
 
     firsts, ends = rule.spans(np.array(word_counts, np.int64))
     within_one = owners[firsts] == owners[ends - 1]
@@ -119,39 +156,89 @@ def _occurrences(docs: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     for step in range((ends - firsts).max(initial=0)):
         unfinished = np.flatnonzero(firsts + step < ends)
         keys[unfinished] = extend(keys[unfinished], hashes[firsts[unfinished] + step])
-
-    order = np.lexsort([firsts, keys[:, 0]])
-    (high, low), firsts, ends = keys[order].T.copy(), firsts[order], ends[order]
-    is_repeat = ~(run_starts(high) | run_starts(low))
-    # A known repeat only passes through the window, under a key that no other span has.
-    high[is_repeat] = extend(high[is_repeat], firsts[is_repeat].view(np.uint64) + hashes.sum())
-    rows = owners[firsts]
-    base = offsets(sentence_counts)[rows]
+    return Runs(keys, firsts, ends, offsets(sentence_counts))
+
+
+def _word_windows(texts: pa.Array, rule: SpanRule) -> Runs:
+    """Of each run of ``passage_words`` words, one window of ``long_words`` that its wording alone decides."""
+    words = split_words(texts)
+    hashes = words.vocabulary_hashes()[words.codes]
+    last_words = hashes[rule.long_words - 1 :]
+    least = _least_places(extend(hashes[: len(last_words)], last_words), rule.passage_words - rule.long_words + 1)
+    words_left = np.repeat(words.starts[1:], np.diff(words.starts)) - np.arange(len(hashes))
+    chosen = least[words_left[: len(least)] >= rule.passage_words]
+    firsts = chosen[run_starts(chosen)]
+    digests = [xxhash.xxh3_128_digest(hashes[first : first + rule.long_words]) for first in firsts.tolist()]
+    return Runs(_as_keys(digests), firsts, firsts + rule.long_words, words.starts)
+
+
+def _least_places(values: np.ndarray, width: int) -> np.ndarray:
+    """Where each run of ``width`` values has its first minimum."""
+    places, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        places = np.where(values[step:] < values[:-step], places[step:], places[:-step])
+        values, reach = np.minimum(values[step:], values[:-step]), reach + step
+    return places
+
+
+def _entries(docs: pa.RecordBatch, runs: Runs, of_words: bool) -> pa.RecordBatch:
+    """The earliest occurrence of each run in the chunk, and one entry for each overlapping group of later ones."""
+    order = np.lexsort([runs.firsts, runs.keys[:, 0]])
+    is_earliest = run_starts(runs.keys[order, 0]) | run_starts(runs.keys[order, 1])
+    earliest, later = np.sort(order[is_earliest]), order[~is_earliest]
+    later = later[np.argsort(runs.firsts[later], kind="stable")]
+    heads = np.flatnonzero(runs.firsts[later] >= np.append(0, np.maximum.accumulate(runs.ends[later]))[:-1])
+    entered = np.append(earliest, later[heads])
+    (high, low), firsts = runs.keys[entered].T.copy(), runs.firsts[entered]
+    ends = np.append(runs.ends[earliest], np.maximum.reduceat(runs.ends[later], heads))
+
+    is_repeat = np.arange(len(entered)) >= len(earliest)
+    # A known repeat only passes through the join, under a key that no other span has.
+    high[is_repeat] = extend(high[is_repeat], firsts[is_repeat].view(np.uint64) + runs.keys.sum())
+    rows = np.searchsorted(runs.starts, firsts, "right") - 1
+    spans = (firsts - runs.starts[rows]) << 32 | (ends - runs.starts[rows])
     return pa.record_batch(
         {
             "high": high.view(np.int64),
-            "low": low.view(np.int64),
+            "low": low.astype(np.int32),
             "doc_id": docs["doc_id"].take(rows),
             "version": docs["version"].take(rows),
-            "span": (firsts - base) << 32 | (ends - base),
+            "span": ~spans if of_words else spans,
             "is_repeat": is_repeat,
         }
     )
 
 
-def _cut_all(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
-    pairs = zip(texts.to_pylist(), spans.to_numpy(zero_copy_only=False))
-    kept, counts, ranges = zip(*((None, 0, []) if text is None else _cut(text, found) for text, found in pairs))
-    return [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(ranges, SPAN_LIST)]
+def _covered(spans: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` sentences or words lie under any of the spans."""
+    opened, closed = (np.bincount(at, minlength=count + 1) for at in np.divmod(spans, 1 << 32))
+    return np.cumsum(opened - closed)[:count] > 0
+
+
+def _stretches(flags: np.ndarray) -> np.ndarray:
+    """The start and the end of each run of set flags, as two columns."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _leftovers(text: str, windows: np.ndarray, cuts: np.ndarray, fewest_words: int) -> np.ndarray:
+    """Where the long stretches of words start and end that lie under the windows but outside the cuts."""
+    edges = np.array([*(word.start() for word in WORD.finditer(text)), len(text)])
+    passed = np.searchsorted(cuts, edges[:-1], "right")
+    is_uncut = (passed % 2 == 0) & (passed == np.searchsorted(cuts, edges[1:]))
+    found = _stretches(is_uncut & _covered(windows, len(is_uncut)))
+    return edges[found[found[:, 1] - found[:, 0] >= fewest_words]]
 
 
-def _cut(text: str, spans: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
+def _cut(text: str, spans: np.ndarray, rule: SpanRule) -> tuple[str, int, list[tuple[int, int]]]:
     edges = np.array(sentence_edges(text))
-    opened, closed = (np.bincount(at, minlength=len(edges)) for at in np.divmod(spans, 1 << 32))
-    is_covered = np.cumsum(opened - closed) > 0
-    changes = edges[np.diff(is_covered, prepend=False)].tolist()
+    is_covered, windows = _covered(spans[spans >= 0], len(edges) - 1), ~spans[spans < 0]
+    cuts = edges[_stretches(is_covered)].ravel()
+    if len(windows) and not is_covered.all():
+        # An edge that two ranges share drops out, which joins them.
+        cuts = np.setxor1d(cuts, _leftovers(text, windows, cuts, rule.long_words))
     kept, ranges, resume = [], [], 0
-    for start, end in zip(changes[::2], changes[1::2]):
+    for start, end in cuts.reshape(-1, 2).tolist():
         gap_before, gap_after = resume + len(text[resume:start].rstrip()), start + len(text[start:end].rstrip())
         # Of the white space on the two sides, keep that which ends a line.
         if gap_before and (end == len(text) or "\n" in text[gap_after:end]):

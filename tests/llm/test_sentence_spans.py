@@ -1,8 +1,12 @@
 import random
+import re
+import textwrap
 from itertools import combinations, pairwise
 
+import pytest
+
 from ledgersift.llm.sentence_spans import SpanRule, remove_repeated_spans, sentence_edges
-from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose
+from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose, word
 from tests.support import by, records
 
 
@@ -58,3 +62,55 @@ def test_passages_copies_and_odd_rows(spark):
     assert sorted(((row["doc_id"], row["before"], row["text"]) for row in found), key=repr) == sorted(cases, key=repr)
     assert_extras_survive(found)
     assert [row["removed_spans"] for row in found if row["doc_id"] is None] == [[{"start": 0, "end": len(passage) + 1}]]
+
+
+def later_runs(texts, size):
+    """For each text, the positions of the words in each run of ``size`` words that occurred before."""
+    seen, found = set(), []
+    for words in map(str.split, texts):
+        found.append([])
+        for at in range(len(words) - size + 1):
+            if (run := tuple(words[at : at + size])) in seen:
+                found[-1].append(set(range(at, at + size)))
+            seen.add(run)
+    return found
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_passages_inside_sentences_go_and_nothing_else(spark, partitions):
+    rng = random.Random(3)
+
+    def phrase(size):
+        return " ".join(word(rng) for _ in range(size))
+
+    stock = [*map(phrase, (29, 49, 50, 51, 80, 200)), f"{phrase(24)}. {phrase(6)}. {phrase(24)}", "la " * 70 + "la"]
+    texts = [
+        "".join(f"{phrase(rng.randint(1, 40))} {passage} " for passage in rng.choices(stock, k=n % 4)) + phrase(3)
+        for n in range(60)
+    ]
+    docs = documents(spark, list(enumerate(texts))).repartition(partitions)
+    found = by("doc_id", remove_repeated_spans(docs))
+    passages, windows = later_runs(texts, 50), later_runs(texts, 30)
+    assert sum(map(bool, passages)) > 30
+    for n, text in enumerate(texts):
+        cuts = [range(cut["start"], cut["end"]) for cut in found[n]["removed_spans"]]
+        words = list(re.finditer(r"\S+", text))
+        gone = {at for at, match in enumerate(words) if any(match.start() in cut for cut in cuts)}
+        assert found[n]["text"] == " ".join(match[0] for at, match in enumerate(words) if at not in gone)
+        assert all(len(passage & gone) >= 30 for passage in passages[n])
+        assert gone <= set().union(*windows[n])
+    assert remove_repeated_spans(docs, SpanRule(passage_words=None)).where("n_removed_chars > 0").isEmpty()
+
+
+def test_a_passage_that_was_wrapped_anew_goes(spark):
+    passage = prose(7, 30)
+    rows = [(1, passage), (2, textwrap.fill(passage, 40)), (None, textwrap.fill(passage, 55))]
+    found = by("doc_id", remove_repeated_spans(documents(spark, rows)))
+    assert found[1]["text"] == passage
+    assert len(found[2]["text"].split()) <= 40 and len(found[None]["text"].split()) <= 40
+
+
+def test_sentences_beside_a_cut_stay_whole(spark):
+    head, passage, tail = prose(1, 1), prose(2, 12), prose(3, 1).rstrip(".")
+    rows = [(n, f"Own{n} {head} {passage} {tail} own{n}.") for n in (1, 2)]
+    assert by("doc_id", remove_repeated_spans(documents(spark, rows)))[2]["text"] == f"Own2 {head} {tail} own2."
