@@ -84,14 +84,14 @@ class Classifier:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Frames are as bare as they can be, since fixed overhead would blur the margin of short texts."""
+    """Frames are bare and matching is lazy, since overhead and missed matches blur the margin of short texts."""
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_LAZY,
         window_log=(len(content) + BLOCK_BYTES).bit_length(),
-        hash_log=15,
-        chain_log=15,
-        search_log=2,
+        hash_log=16,
+        chain_log=16,
+        search_log=4,
         min_match=4,
         write_content_size=False,
     )
