@@ -83,3 +83,21 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
             name: (got[name], wanted[name]) for name in got if not is_close(got[name], wanted[name], tolerance)
         }
         assert not differing, f"(actual, expected) {differing} in {got}"
+
+
+def shuffled_rows(frame) -> list[int]:
+    """Run a query, and return how many rows each of its shuffles wrote."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for at in range(node.children().size()):
+            yield from below(node.children().apply(at))
+
+    frame.collect()
+    return list(below(frame._jdf.queryExecution().executedPlan()))
