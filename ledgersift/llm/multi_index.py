@@ -5,7 +5,7 @@ cells from a heap in order of summed distance until they hold enough entries, wh
 their exact distance. How many are enough is measured against brute force.
 
 The entries lie in shards of bounded size: runs of consecutive cells, with a crowded cell spread over several.
-A query is sent only to the shards of its cells, in blocks of bounded size.
+A query is sent only to the shards of its cells and streams past them, so an entry is shuffled once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,18 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.columns import derive, named
+from ledgersift.functions.columns import derive, named, union_all
 from ledgersift.llm.rows import add_columns
 from ledgersift.llm.sampling import bounded_sample
+from ledgersift.llm.shards import MOST_COMPONENTS, Server, stream_past
 from ledgersift.llm.words import offsets, run_starts
-from ledgersift.operators.arrow import single, to_matrix
+from ledgersift.operators.arrow import to_matrix
 from ledgersift.session import parallelism
 from ledgersift.sources.scratch import materialise
 
 FOUND = "query_id bigint, vec_id bigint, score double"
 ENTRIES_PER_CELL, MOST_CENTROIDS, KMEANS_ROUNDS = 8, 1_024, 12
-# Neither side of a task holds more vector components than this, nor does the sample that is fitted.
-MOST_COMPONENTS = 4 << 20
 FEWEST_ENTRIES = 1_000
 
 
@@ -97,12 +97,24 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(*named(embedding="min(embedding)"))
 
 
+def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.95) -> DataFrame:
+    """Index ``rows``, and ``search`` them as deeply as the ``recall`` needs.
+
+    Vectors of different lengths have no distance, so each length that a query has is indexed on its own.
+    """
+    vectors, asked = usable_vectors(rows), materialise(usable_vectors(queries), "queries")
+    found = []
+    for (length,) in asked.select(F.size("embedding")).distinct().collect() or [(0,)]:
+        index = build_index(vectors.where(f"size(embedding) = {length}"))
+        reach = measure_reach(index, k, recall)
+        found.append(search(index, asked.where(f"size(embedding) = {length}"), k, reach.entries))
+    return union_all(*found)
+
+
 def build_index(rows: DataFrame, sample_rows: int = 32_768, seed: int = 0) -> MultiIndex:
-    """Index every usable vector of the commonest length. The centroids are fitted on at most ``sample_rows``."""
+    """Index every usable vector; all must be equally long. The centroids are fitted on at most ``sample_rows``."""
     vectors = materialise(usable_vectors(rows), "vectors")
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    dimension, total = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    vectors = vectors.where(f"size(embedding) = {dimension}")
+    total, dimension = _count_and_length(vectors)
     sample = np.zeros((1, 0))
     if total:
         limit = min(sample_rows, MOST_COMPONENTS // dimension)
@@ -154,15 +166,16 @@ def search(index: MultiIndex, queries: DataFrame, k: int, reach: int, group_rows
 
     A query ranks whole cells until it has seen ``reach`` entries. The score is the Euclidean distance, ties go
     to the smaller id, and the entry with the query's own id is left out. An empty index gives no rows.
-    ``group_rows`` bounds the entries and the queries that one task holds at a time.
+    ``group_rows`` bounds the entries that one task holds. A query of another length than theirs is an error.
     """
     spark, codebooks, sizes = queries.sparkSession, index.codebooks, index.sizes
     group_rows = group_rows or MOST_COMPONENTS // max(codebooks.dimension, 1)
     shard_rows = min(group_rows, int(sizes.sum()) // parallelism(spark) + 1)
     before = offsets(sizes)
-    queries = materialise(usable_vectors(queries).where(f"size(embedding) = {codebooks.dimension}"), "queries")
-    # A query also carries the numbers of its cells, of which a shard may have as many as it has entries.
-    blocks = queries.count() // max(min(group_rows, 4 * MOST_COMPONENTS // min(reach, shard_rows)), 1) + 1
+    queries = materialise(usable_vectors(queries).where(F.lit(bool(sizes.any()))), "queries")
+    n_queries, length = _count_and_length(queries)
+    if n_queries and length != codebooks.dimension:
+        raise ValueError(f"the queries have {length} components, but the index has {codebooks.dimension}")
     shared_sizes = spark.sparkContext.broadcast(sizes)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,24 +186,26 @@ def search(index: MultiIndex, queries: DataFrame, k: int, reach: int, group_rows
                 shards, lists = _by_shard(cells, starts, shard_rows)
                 yield batch.take([row] * len(shards)).append_column("shard", shards).append_column("cells", lists)
 
-    def rerank(visits: pa.Table, entries: pa.Table) -> pa.Table:
-        return _rerank(visits, entries, k)
-
-    visits = queries.repartition(max(blocks, parallelism(spark)), "vec_id").mapInArrow(
+    # A task routes queries until they have passed about a hundred million entries between them.
+    visits = queries.repartition(max(n_queries * reach // 10**8, parallelism(spark)), "vec_id").mapInArrow(
         route, "vec_id bigint, embedding array<double>, shard bigint, cells array<int>"
     )
     layout = spark.createDataFrame(pa.table({"cell": np.arange(len(sizes)), "before": before[:-1], "size": sizes}))
-    sharded = derive(
-        index.entries.join(F.broadcast(layout), "cell"),
-        shard=f"(before + pmod(xxhash64(vec_id), size)) DIV {shard_rows}",
-        block=f"explode(sequence(0L, {blocks - 1}L))",
+    sharded = index.entries.join(F.broadcast(layout), "cell").select(
+        *index.entries.columns, *named(shard=f"(before + pmod(xxhash64(vec_id), size)) DIV {shard_rows}")
     )
-    grouped = derive(visits, block=f"pmod(xxhash64(vec_id), {blocks})").groupBy("shard", "block")
-    found = grouped.cogroup(sharded.groupBy("shard", "block")).applyInArrow(rerank, FOUND)
+    found = stream_past(sharded, visits, -(-int(before[-1]) // shard_rows), partial(_reranker, k=k), FOUND)
     ranked = derive(found, rank="row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id)")
     return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
 
 
+def _count_and_length(vectors: DataFrame) -> tuple[int, int]:
+    total, shortest, longest = vectors.selectExpr("count(*)", "min(size(embedding))", "max(size(embedding))").first()
+    if shortest != longest:
+        raise ValueError(f"the vectors have from {shortest} to {longest} components")
+    return total, longest or 0
+
+
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     middle = centres.mean(axis=0)
     points, centres = points - middle, centres - middle
@@ -235,12 +250,12 @@ def _by_shard(cells: np.ndarray, starts: np.ndarray, shard_rows: int) -> tuple[p
     return pa.array(shards[heads]), pa.ListArray.from_arrays(np.append(heads, len(shards)), cells.repeat(end - first))
 
 
-def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if visits.num_rows and entries.num_rows:
-        entries = entries.sort_by("cell")
-        ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), to_matrix(entries["embedding"])
-        queries = zip(visits["vec_id"].to_numpy(), to_matrix(visits["embedding"]), single(visits["cells"]))
+def _reranker(entries: pa.Table, k: int) -> Server:
+    entries = entries.sort_by("cell")
+    ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), to_matrix(entries["embedding"])
+
+    def rerank(visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        found, queries = [], zip(visits["vec_id"].to_numpy(), to_matrix(visits["embedding"]), visits["cells"])
         for query_id, query, wanted in queries:
             wanted = wanted.values.to_numpy()
             rows = _ranges(np.searchsorted(cells, wanted), np.searchsorted(cells, wanted, "right"))
@@ -251,4 +266,6 @@ def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
             close = np.flatnonzero(scores <= (np.partition(scores, k)[k] if len(scores) > k else np.inf))
             best = close[np.lexsort([ids[rows[close]], scores[close]])[:k]]
             found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+        yield pa.record_batch(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+
+    return rerank

@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgersift.llm.multi_index import Codebooks, build_index, measure_reach, search
-from tests.support import records
+from ledgersift.llm.multi_index import Codebooks, build_index, measure_reach, nearest_neighbours, search
+from tests.llm.corpus import CLASHING
+from tests.support import records, shuffled_rows
 
 
 def nearest(vectors, query_id, k=10):
@@ -55,10 +56,27 @@ def test_a_full_traversal_in_small_shards_and_blocks_is_exact(clustered):
     assert neighbour_lists(found) == {query: nearest(vectors, query) for query in range(0, 6000, 10)}
 
 
+def test_each_entry_is_shuffled_once_however_many_queries_there_are(clustered):
+    _, rows, index = clustered
+    queries, shards = 1500, 12
+    found = search(index, rows.where(f"vec_id < {queries}"), 1, reach=6000, group_rows=500)
+    assert max(shuffled_rows(found)) == 6000 + queries * shards
+
+
+def test_each_length_is_searched_on_its_own_and_an_index_refuses_a_mixture(spark):
+    data = [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (2, [4.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 2.0, 0.0])]
+    rows = spark.createDataFrame(data, "vec_id bigint, embedding array<float>")
+    rows = rows.selectExpr("*", *(f"1 AS `{name}`" for name in (*CLASHING, "shard", "cells", "score", "rank", "size")))
+    found = records(nearest_neighbours(rows, rows.where("vec_id != 1")))
+    assert neighbour_lists(found) == {0: [1, 2], 2: [0, 1], 3: [4], 4: [3]}
+    with pytest.raises(ValueError, match="from 2 to 3 components"):
+        build_index(rows)
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (1, [1.0, 3.0]), (2, [4.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     data = [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 3)]
     rows = spark.createDataFrame(data, "vec_id bigint, embedding array<float>")
-    found = records(search(build_index(rows), rows, 10, 1000))
+    found = records(nearest_neighbours(rows, rows))
     assert neighbour_lists(found) == {0: [1, 2], 1: [0, 2], 2: [0, 1]}
