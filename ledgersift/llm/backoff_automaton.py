@@ -7,7 +7,7 @@ token, weighted by its add-one probability. Longer histories are interpolated wi
     P(w | h) = (c(h w) + m(h) P(w | shorter h)) / (c(h) + m(h)),   m(h) = smoothing * (1 + c(h)) ** 0.75
 
 so a failure arc weighs m(h) / (c(h) + m(h)), and the probabilities of each state add up to one. This is
-Witten-Bell smoothing with the number of a history's distinct followers taken from Heaps' law.
+Dirichlet smoothing (MacKay and Peto, 1995) with a prior mass that grows with the history's count.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from ledgersift.llm.shared_counts import Counts
 from ledgersift.llm.words import GOLDEN, extend, offsets, split_words
 
-HEAPS_EXPONENT = 0.75
+MASS_EXPONENT = 0.75
 ROOT = 0
 LANE_TOKENS = 256
 
@@ -89,7 +89,7 @@ class BackoffAutomaton:
             own, shorter = np.arange(firsts[n], firsts[n + 1]), firsts[n - 1]
             if n > 1:
                 seen = corpus[n - 2].counts
-                mass = smoothing * (1 + seen) ** HEAPS_EXPONENT
+                mass = smoothing * (1 + seen) ** MASS_EXPONENT
                 self.failure_weight[shorter : firsts[n]] = np.log10(mass / (seen + mass))
                 probability = (counts + mass[level.history] * probability[level.suffix]) / (seen + mass)[level.history]
             self.weight[own] = np.log10(np.minimum(probability, 1))

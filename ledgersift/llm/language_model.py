@@ -2,7 +2,8 @@
 
 The model keeps every n-gram of every training text, so it grows with the corpus and is never in one place.
 The texts are stored in blocks of bounded size. A block sends its n-grams with their counts to be summed, gets
-the corpus-wide counts back, and builds from them the states and arcs that its own texts can reach.
+the corpus-wide counts back, and builds from them the states and arcs that its own texts can reach. The blocks
+lie in buckets, so the counts come to them and the texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -11,22 +12,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.columns import derive, named
 from ledgersift.llm import shared_counts
 from ledgersift.llm.backoff_automaton import BackoffAutomaton, TokenStream
 from ledgersift.llm.rows import VALID_TEXT, chunks
-from ledgersift.sources.scratch import materialise
+from ledgersift.sources.bucketed import Buckets, store_bucketed
+from ledgersift.sources.scratch import PLAIN, scratch_folder
 
 SCORES = (
     "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
 BLOCK_BYTES = 8 << 20
-# N-grams of several words travel as hashes this much longer than it takes to number the corpus's tokens.
-SPARE_HASH_BITS = 20
 
 
 def score_texts(
@@ -44,8 +43,8 @@ def score_texts(
     the text under add-one unigrams (``base_score``) and under the model (``score``).
 
     A null or empty text is the end alone. Every row counts, also a repeated one or one without an id; one whose
-    condition is null does not train. Without training rows both scores are 0. Words are told apart by 64-bit
-    hashes, and at most about one longer n-gram in a million shares its count with another.
+    condition is null does not train. Without training rows both scores are 0, and an empty table gives no rows.
+    A text of any length is scored whole. N-grams are told apart by their 64-bit hashes.
     """
     if order < 1 or smoothing <= 0:
         raise ValueError("order and smoothing must be positive")
@@ -55,18 +54,17 @@ def score_texts(
             yield from (_to_block(batch[rows]) for rows in chunks(batch["text"], block_bytes))
 
     rows = docs.select(*named(doc_id="BIGINT(doc_id)", is_training=f"({is_training}) IS TRUE", text=VALID_TEXT))
-    stored = derive(rows.mapInArrow(store, "rows binary, tokens bigint"), holder="monotonically_increasing_id()")
-    blocks = materialise(stored, "text-blocks")
-    n_blocks, n_tokens = blocks.selectExpr("count(*)", "coalesce(sum(tokens), 0)").first()
-    hops = shared_counts.plan_hops(n_blocks, bits_per_hop)
-    unused_bits = max(64 - n_tokens.bit_length() - SPARE_HASH_BITS, 0)
+    numbered = derive(rows.mapInArrow(store, "rows binary"), holder="monotonically_increasing_id()")
+    spark = docs.sparkSession
+    blocks = store_bucketed(numbered, scratch_folder(spark, "texts"), Buckets.like_shuffle(spark, ["holder"]), **PLAIN)
+    hops = shared_counts.plan_hops(blocks.count(), bits_per_hop)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for holder, block in zip(batch["holder"].to_pylist(), batch["rows"]):
                 for n, level in enumerate(_read_block(block, order)[1].levels):
-                    keys = level.hashes >> unused_bits << unused_bits if n else level.hashes
-                    yield from shared_counts.cut_parcels(holder, n, keys, level.training_counts, hops[0]).to_batches()
+                    parcels = shared_counts.cut_parcels(holder, n, level.hashes, level.training_counts, hops[0])
+                    yield from parcels.to_batches()
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         texts, stream = _read_block(block["rows"][0], order)
@@ -90,12 +88,11 @@ def score_texts(
 
 
 def _to_block(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """Many rows as one compressed value, with an upper bound of their tokens."""
+    """Many rows as one compressed value."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_batch(rows)
-    tokens = len(pc.ascii_split_whitespace(rows["text"]).values) + rows.num_rows
-    return pa.record_batch({"rows": [sink.getvalue().to_pybytes()], "tokens": [tokens]})
+    return pa.record_batch({"rows": [sink.getvalue().to_pybytes()]})
 
 
 def _read_block(block: pa.BinaryScalar, order: int) -> tuple[pa.RecordBatch, TokenStream]:

@@ -69,6 +69,25 @@ def test_without_training_rows_nothing_is_known(spark):
     assert_same_rows(found, scores_by_formula([(1, "a b", False)], 3, 1))
 
 
+def test_ngrams_whose_hashes_begin_alike_keep_their_own_counts(spark):
+    texts = [f"x w{n}" for n in range(300_000)]
+    stream = TokenStream(pa.array(texts), np.ones(len(texts), bool), order=2)
+    text_of, bigrams = dict(zip(stream.tokens[2::3].tolist(), texts)), stream.levels[1]
+    after_x = np.flatnonzero(bigrams.history == stream.tokens[1])
+    differences = bigrams.hashes[after_x[1:]] ^ bigrams.hashes[after_x[:-1]]
+    assert differences.min() < 1 << 32
+    seen, unseen = (text_of[token] for token in bigrams.token[after_x[differences.argmin() :][:2]])
+    found = score_texts(documents(spark, [(1, seen), (2, unseen)]), "doc_id = 1", order=2, smoothing=2)
+    assert_same_rows(found, scores_by_formula([(1, seen, True), (2, unseen, False)], 2, 2))
+
+
+def test_a_text_longer_than_a_block_is_scored_whole_and_no_text_is_shuffled(spark):
+    text = chatter(random.Random(5), 60_000)
+    found = score_texts(documents(spark, [(1, text), (2, "a b")]), smoothing=2, block_bytes=10_000)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    assert_same_rows(found, scores_by_formula([(1, text, True), (2, "a b", True)], 3, 2))
+
+
 def test_the_probabilities_of_every_state_add_up_to_one():
     rng = random.Random(0)
     stream = TokenStream(pa.array([chatter(rng, 40), chatter(rng, 9), "", "unseen"]), np.arange(4) < 3, order=3)
