@@ -6,7 +6,9 @@
 3. Each list belongs to the *block* of its first node. A node joins the blocks of its lists, so near copies
    meet in a few blocks, and a node that shares next to nothing joins none.
 4. A large block is cut into slices, and each pair of slices is a *tile* of bounded size. In a tile, the
-   T-occurrence search of ``divide_skip`` finds the sets that reach the required overlap.
+   T-occurrence search of ``divide_skip`` finds the sets that reach the required overlap. The smaller of two
+   linked sets must share some of its very first shingles (Xiao et al., 2008). Nodes that do not, such as pages
+   with one template and a few words of their own, get slices that never meet each other.
 5. A tile reports each node's number of links and one edge to its local component, never the pairs.
 
 The order and the blocks only save work; no link is lost wherever they fall.
@@ -32,6 +34,7 @@ from ledgersift.llm.rows import VALID_TEXT, add_columns, chunks, unwrap, wrap
 from ledgersift.llm.words import extend, offsets, run_starts, split_words
 from ledgersift.operators.components import connected_components
 from ledgersift.operators.lookup import lookup, restrict
+from ledgersift.operators.slices import Cuts, Sliced
 from ledgersift.sources.scratch import distil, materialise
 
 # A shingle is frequent if this many different documents of one chunk hold it. The commonest are broadcast.
@@ -68,6 +71,10 @@ class Similarity:
         unshared = (100 - self.percent) * size // 100
         return unshared + self.slack(size) + size // SLACK_DIVISOR + 1
 
+    def early(self, size: int) -> int:
+        """So many first shingles that a set shares more than twice its slack of them with a larger linked one."""
+        return size - self.least_overlap(size, size) + 2 * self.slack(size) + 1
+
 
 def similarity_join(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_nodes: int = SLICE_NODES
@@ -78,6 +85,7 @@ def similarity_join(
     Words are split at ASCII white space, with A-Z in lower case, and shingles are compared by length and hash.
     A text with too few words is one shingle. One that is null or has no words links with nothing, and neither
     does a row without an id, whose component is null. Repeated rows link with each other like any copies.
+    A text of any length is compared whole, and an empty table gives no rows.
     """
     texts = docs.select(*named(doc_id="BIGINT(doc_id)", version="xxhash64(text)", text=VALID_TEXT))
 
@@ -169,41 +177,57 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 pa.array([xxhash.xxh3_128_digest(own) for own in sets]),
                 pa.array(sizes),
                 pa.array([similarity.slack(size) for size in sizes]),
+                pa.array([similarity.early(size) for size in sizes]),
                 *(pa.array(lists, pa.list_(pa.int64())) for lists in (rare, stand_ins)),
             ]
 
         return profile
 
-    fields = {"fingerprint": "binary", "n_shingles": "bigint", "slack": "bigint"}
+    fields = {"fingerprint": "binary", "n_shingles": "bigint", "slack": "bigint", "early": "bigint"}
     lists = {"rare": "array<bigint>", "stand_ins": "array<bigint>"}
     return derive(
         add_columns(texts, fields | lists, make_profiler, "text").drop("text"),
         fingerprint="IF(n_shingles > 0 AND doc_id IS NOT NULL, fingerprint, NULL)",
         node="monotonically_increasing_id()",
+        early_stand_ins="early - size(rare)",
     )
 
 
 def _block_members(profiles: DataFrame, nodes: DataFrame, slice_nodes: int) -> DataFrame:
-    """The nodes that share a block with another, each with its ``blocks`` and their numbers of slices."""
+    """The nodes that can link in a block, with their ``blocks``: their slice there, and how many it ``meets``."""
 
-    def once_per_node(column: str, name: str) -> DataFrame:
+    def once_per_node(column: str, name: str, early: str) -> DataFrame:
         filled = profiles.where(f"size({column}) > 0").groupBy("fingerprint")
-        firsts = filled.agg(*named(node="min(node)", items=f"first({column})"))
-        return firsts.selectExpr("node", f"explode(items) AS {name}")
-
-    # A list that named a large share of the corpus would be a frequent shingle's, and is never formed.
-    whole_list = "OVER (PARTITION BY shingle)"
-    posted = derive(once_per_node("rare", "shingle"), block=f"min(node) {whole_list}", length=f"count(*) {whole_list}")
-    entries = posted.where("length > 1").select("node", "block").union(once_per_node("stand_ins", "block"))
-    weighed = entries.repartition("node").groupBy("node", "block").count().join(nodes.drop("fingerprint"), "node")
-    lightest_first = derive(weighed, ignored="sum(count) OVER (PARTITION BY node ORDER BY count, block)")
-    joined = materialise(lightest_first.where("ignored > slack").drop("count", "ignored", "slack"), "joined")
-
-    slices = f"INT(ceil(greatest(count(*) / {slice_nodes}, least(sum(size) / {SLICE_SHINGLES}, count(*)))))"
-    blocks = joined.groupBy("block").agg(*named(slices=slices, n="count(*)")).where("n > 1").drop("n")
-    shared = lookup(joined, materialise(blocks, "blocks"), ["block"], ["node"]).where("slices IS NOT NULL")
-    own_blocks = named(blocks="sort_array(collect_list(struct(block, slices)))")
-    return shared.groupBy("node", *DOCUMENT, "copies").agg(*own_blocks)
+        firsts = filled.agg(*named(node="min(node)", items=f"first({column})", early=f"first({early})"))
+        placed = firsts.selectExpr("node", "early", f"posexplode(items) AS (place, {name})")
+        return placed.selectExpr("node", name, "place < early AS is_early")
+
+    cuts = Cuts.measure(profiles.selectExpr("node", "explode(rare) AS shingle"), ["shingle"], ["node"])
+    lists = Sliced.of(once_per_node("rare", "shingle", "early"), cuts).with_totals(block="min(node)", length="count(*)")
+    stand_ins = once_per_node("stand_ins", "block", "early_stand_ins")
+    entries = lists.rows.where("length > 1").select(stand_ins.columns).union(stand_ins)
+    counted = entries.repartition("node").groupBy("node", "block").agg(*named(n="count(*)", early="count_if(is_early)"))
+    weighed = derive(
+        counted.join(nodes, "node"),
+        ignored="sum(n) OVER (PARTITION BY node ORDER BY n, block)",
+        can_lead="sum(early) OVER (PARTITION BY node) > 2 * slack",
+    )
+    joined = weighed.where("ignored > slack").select("node", *DOCUMENT, "copies", "size", "block", "can_lead")
+    joined = materialise(joined, "joined")
+
+    def slices(among: str) -> str:
+        count, shingles = f"count_if({among})", f"sum(IF({among}, size, 0))"
+        return f"INT(ceil(greatest({count} / {slice_nodes}, least({shingles} / {SLICE_SHINGLES}, {count}))))"
+
+    figures = named(leading=slices("can_lead"), trailing=f"IF({slices('true')} > 1, {slices('NOT can_lead')}, 0)")
+    blocks = joined.groupBy("block").agg(*figures, *named(n="count(*)")).where("n > 1 AND leading > 0").drop("n")
+    placed = derive(
+        lookup(joined, materialise(blocks, "blocks"), ["block"], ["node"]).where("leading IS NOT NULL"),
+        slice="IF(can_lead OR trailing = 0, pmod(hash(node), leading), leading + pmod(hash(node), trailing))",
+        meets="leading + IF(can_lead, trailing, 0)",
+    )
+    own_blocks = named(blocks="sort_array(collect_list(struct(block, slice, meets)))")
+    return placed.groupBy("node", *DOCUMENT, "copies").agg(*own_blocks)
 
 
 def _search_tiles(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -217,8 +241,7 @@ def _search_tiles(texts: DataFrame, members: DataFrame, similarity: Similarity)
 
     wanted = restrict(texts, members, ["doc_id"]).dropDuplicates(DOCUMENT).join(members, DOCUMENT)
     placed = add_columns(wanted, {"shingles": "binary"}, lambda: whole_sets, "text").selectExpr("*", "inline(blocks)")
-    sliced = derive(placed, slice="pmod(hash(node), slices)", other="explode(sequence(0, slices - 1))")
-    tiles = sliced.select(
+    tiles = derive(placed, other="explode(sequence(0, meets - 1))").select(
         *("node", "copies", "shingles", "block", "slice"),
         *named(low="least(slice, other)", high="greatest(slice, other)"),
         *named(earlier="filter(blocks.block, b -> b < block)"),

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from ledgersift.llm import jaccard_join
 from ledgersift.llm.divide_skip import InvertedLists, merge_skip
 from ledgersift.llm.jaccard_join import Similarity, similarity_join
 from tests.llm.corpus import ODD_TEXTS, documents, prose, word, words_of
@@ -81,3 +82,18 @@ def test_join_equals_a_comparison_of_all_pairs(spark, similarity, slice_nodes, s
     with spark_conf(spark, settings):
         found = similarity_join(documents(spark, rows), similarity, slice_nodes)
     assert_same_rows(found, compare_all_pairs(rows, similarity))
+
+
+def test_pages_that_share_only_a_template_are_not_paired_with_each_other(spark, monkeypatch):
+    template, search_tiles, tile_rows = " ".join(f"t{n}" for n in range(300)), jaccard_join._search_tiles, []
+
+    def count_and_search(texts, members, similarity):
+        tile_rows.append(members.selectExpr("inline(blocks)").selectExpr("sum(meets)").first()[0])
+        return search_tiles(texts, members, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_search_tiles", count_and_search)
+    own_words = [0, 5, 15, 16, 17, 18, *[28] * 150, *[34] * 150]
+    rows = [(page, template + "".join(f" p{page}w{n}" for n in range(own))) for page, own in enumerate(own_words)]
+    found = similarity_join(documents(spark, rows), Similarity(3, 90), slice_nodes=10)
+    assert_same_rows(found, compare_all_pairs(rows, Similarity(3, 90)))
+    assert tile_rows[0] < 2 * len(rows)
