@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
-return the columns that they were given. An empty table passes through as an empty table.
+return the columns that they were given, whatever these are called. Texts of any length are judged whole, and an
+empty table passes through as an empty table.
 """
 
 from __future__ import annotations
@@ -21,16 +22,20 @@ from ledgersift.sources.scratch import distil
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that no language of the corpus fits clearly, and those without a letter or a text.
 
-    The languages are learned from the rows that have a ``lang``; without any, nothing can be recognised and
-    nothing stays. A document's own label plays no part in its verdict and is left as it is.
+    The languages are learned from the rows that have a ``lang`` and a letter; a corpus without any is an error. A
+    document's own label plays no part in its verdict and is left as it is. A tie between languages is no clear
+    fit, and repeated rows fare alike.
     """
-    return unwrap(identify_language(wrap(docs, text="text"), fit_dictionaries(docs)).where("NOT rejected"))
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries and not docs.isEmpty():
+        raise ValueError("no document has both a lang and a letter, so no language can be learned")
+    return unwrap(identify_language(wrap(docs, text="text"), dictionaries).where("NOT rejected"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, as a null text does, and all of a source that mostly fails.
+    """Drop the documents that fail a quality rule, as a null or empty text does, and all of a mostly failing source.
 
-    A document without a source is judged by the rules alone.
+    A document without a source is judged by the rules alone. Repeated rows each count, and fare alike.
     """
     measured = measure_texts(wrap(docs, text="text", source="source"))
     return unwrap(judge_by_host(measured.drop("text")).where("kept"))
@@ -39,7 +44,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles keep the smallest id, and of repeated rows one.
 
-    Documents without words or without an id are linked with nothing.
+    Documents without an id or without words, such as null and empty texts, are linked with nothing.
     """
     return drop_near_duplicates(docs)
 
