@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs ``(spark, data_dir) -> DataFrame`` over ``documents``, ``embeddings`` and ``pages``."""
+"""Ready-made jobs ``(spark, data_dir) -> DataFrame`` over ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -13,11 +13,13 @@ from ledgersift.llm.jaccard_join import Similarity, similarity_join
 from ledgersift.llm.language_id import fit_dictionaries, identify_language
 from ledgersift.llm.language_model import score_texts
 from ledgersift.llm.licenses import scan_licenses
+from ledgersift.llm.quality_classifier import fit_quality_model, score_quality
 from ledgersift.llm.sentence_spans import remove_repeated_spans
 from ledgersift.llm.url_filter import ALLOW, BLOCK, Rule
 from ledgersift.sources.tables import table_path
 
 PIECE_MODEL, WORD_TOKENIZER, END_ID = "piece_bpe_32k.model", "word_bpe_49k.json", 1
+QUALITY_THRESHOLD = 0.3
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -36,9 +38,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def is_held_out(folds: int) -> str:
+def is_held_out(folds: int, fold: int = 2) -> str:
     """Whether a document lies in the one fold that no model learns from. One without an id does."""
-    return f"coalesce(crc32(BINARY(STRING(doc_id))) % {folds} = 2, true)"
+    return f"coalesce(crc32(BINARY(STRING(doc_id))) % {folds} = {fold}, true)"
 
 
 def dropout_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -53,9 +55,7 @@ def dropout_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search all embeddings for the ten nearest neighbours of each one whose id is divisible by 100."""
     embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
-    index = multi_index.build_index(embeddings)
-    reach = multi_index.measure_reach(index, k=10)
-    return multi_index.search(index, embeddings.where("vec_id % 100 = 0"), k=10, reach=reach.entries)
+    return multi_index.nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +117,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and where."""
     return scan_licenses(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a model of the reviewed labels, with a fifth held out to show how well it does."""
+    docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), is_held_out(5, fold=0)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).where(f"NOT {held_out}")
+    scored = score_quality(docs, fit_quality_model(docs, labels), QUALITY_THRESHOLD)
+    return scored.selectExpr("doc_id", f"{held_out} AS held_out", "score", "predicted", "main_flaw")

@@ -49,7 +49,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     The score is the margin: the share by which the best size undercuts the second best (with one language, the
     size without a dictionary). A text is rejected if that is below ``min_margin``, and still names the best
     language; ties go to the first by name. A text that is null or has no letter, and every text if there is no
-    dictionary, is ``und`` with score 0 and rejected.
+    dictionary, is ``und`` with score 0 and rejected. Repeated rows fare alike, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
     return add_columns(docs, FIELDS, lambda: Classifier(shared.value, min_margin), VALID_TEXT)

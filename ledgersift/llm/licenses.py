@@ -69,7 +69,8 @@ def scan_licenses(
     A match has its licence, its coefficient and its half-open range of code points. Matches do not overlap: that
     with more evidence wins, so a full text beats a notice inside it; ties go to the first name, then the first
     place. Case, punctuation and white space are ignored. A text without a match, also a null or empty one, gets an
-    empty list and nulls. Each row is scanned on its own, whether or not it is repeated.
+    empty list and nulls. Each row is scanned on its own, whether or not it is repeated, and whole at any length.
+    An empty table stays empty.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")

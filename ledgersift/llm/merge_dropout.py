@@ -68,7 +68,8 @@ def encode(docs: DataFrame, model: PieceModel, dropout: float = 0.1, seed: int =
     """Add ``piece_ids``, the segmentation of ``text``. Change the seed to get another one for each epoch.
 
     The dropout is keyed by ``doc_id``: repeated rows get the same pieces, and copies under other ids their own.
-    A null id is a key like any other. A null text gives null, an empty one no pieces.
+    A null id is a key like any other. A null text gives null, an empty one no pieces, and one of any length is
+    encoded whole. An empty table stays empty.
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"dropout must lie in [0, 1], not {dropout}")

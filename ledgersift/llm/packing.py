@@ -50,6 +50,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, ca
 
     Gives ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``, which are unsigned little-endian 32-bit
     numbers. A null or empty text is the end id alone. Every row counts, also a repeated one or one without an id.
+    A text of any length is tokenised whole.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     end, step = _as_bytes([end_id]), capacity * ID_BYTES

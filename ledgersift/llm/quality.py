@@ -48,7 +48,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     ``n_symbols`` counts ``#*$%&|<>``; ``n_dup_lines`` the lines with a word that equal an earlier line;
     ``n_repeat_words`` the words inside any run of eight that occurs twice or more; and ``n_echo_words`` those that
-    equal the word before them.
+    equal the word before them. A text of any length is measured whole, and an empty table stays empty.
     """
     parts = wrap(docs, text="coalesce(STRING(text), '')").selectExpr(
         "*",

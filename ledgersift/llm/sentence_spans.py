@@ -91,7 +91,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     A null or empty text stays as it is, and a later copy of a document becomes empty. Repeated rows are one
     document and get the same result. A row without ``doc_id`` comes after all others; different texts under
-    one id are ordered by their hash.
+    one id are ordered by their hash. A text of any length is compared whole, and an empty table stays empty.
     """
     rows = wrap(docs, doc_id="BIGINT(doc_id)", version="xxhash64(text)")
 

@@ -143,6 +143,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     The longest rule that fits decides; of equally long ones, that with the longer host, then one that blocks.
     Otherwise a URL is blocked if its probability exceeds ``threshold``, so a model of no rows allows all.
     A URL that is null or lacks ``://`` has an empty host and path, fits no rule, and is judged by the trees.
+    Repeated rows fare alike, and an empty table stays empty.
     The rules become one expression, which suits up to some hundreds of them.
     """
     if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:

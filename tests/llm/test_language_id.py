@@ -1,4 +1,5 @@
 import pytest
+import zstandard
 
 from ledgersift.llm.language_id import Classifier, fit_dictionaries, identify_language
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, assert_extras_survive, documents, prose
@@ -34,3 +35,14 @@ def test_ties_and_a_single_language(dictionaries):
     assert Classifier(dict.fromkeys("zy", dictionaries["aa"]), 0.01).judge(text) == ("y", 0, True)
     lang, margin, rejected = Classifier({"aa": dictionaries["aa"]}, 0.01).judge(text)
     assert lang == "aa" and margin > 0.01 and not rejected
+
+
+def test_mixed_texts_get_the_language_that_a_plain_compressor_packs_smallest(dictionaries):
+    def size(text, lang):
+        dictionary = zstandard.ZstdCompressionDict(dictionaries[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(level=6, dict_data=dictionary).compress(text))
+
+    classifier, languages = Classifier(dictionaries, 0.01), list(SYLLABLES)
+    for seed in range(300, 360):
+        text = f"{prose(seed, 5, languages[seed % 3])} {prose(seed, 1, languages[seed % 2])[:20]}".lower().encode()
+        assert classifier.judge(text)[0] == min(languages, key=lambda lang: size(text, lang))

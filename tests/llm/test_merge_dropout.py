@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgersift.llm import jobs
-from ledgersift.llm.merge_dropout import Encoder, decode, encode, load_piece_model
+from ledgersift.llm.merge_dropout import ABSORBED, ID_BITS, Encoder, decode, encode, load_piece_model
+from ledgersift.llm.words import extend
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose
 from tests.support import records
 
@@ -42,6 +45,26 @@ def test_the_matrix_and_the_heap_skip_the_same_candidates():
     assert grid[:, :-1].tolist() == [DROPPING.merge_alone(run.tolist(), int(key)) for run, key in zip(runs, keys)]
 
 
+def test_dropout_equals_trying_every_pair_of_neighbours_after_each_merge():
+    def merged_plainly(text, key):
+        edges = list(range(len(text) + 1))
+        while True:
+            spans = ((start, middle, end) for (start, middle), (_, end) in pairwise(pairwise(edges)))
+            candidates = [
+                (-MODEL.scores[piece], middle)
+                for start, middle, end in spans
+                if (piece := MODEL.piece_ids.get(text[start:end])) and extend(key, end << ID_BITS | piece) > 0.3 * 2**64
+            ]
+            if not candidates:
+                return [MODEL.piece_ids[text[start:end]] for start, end in pairwise(edges)]
+            edges.remove(min(candidates)[1])
+
+    for key in range(200):
+        text = prose(key, 1)
+        found = DROPPING.merge_alone([MODEL.piece_ids[character] for character in text], key)
+        assert [piece for piece in found if piece != ABSORBED] == merged_plainly(text, key)
+
+
 def test_merges_are_skipped_at_the_given_rate():
     unmerged = [len(ids) == 2 for ids in pieces(DROPPING, ["a"] * 4000)]
     assert np.mean(unmerged) == pytest.approx(0.3, abs=0.03)

@@ -2,12 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from ledgersift.llm.boosting import Boosting
+from ledgersift.llm.boosting import Boosting, fit_trees
 from ledgersift.llm.jobs import URL_RULES
-from ledgersift.llm.url_filter import fit_url_model, judge_urls, label_by_terms, lexical_features
-from tests.llm.corpus import word
+from ledgersift.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_terms, lexical_features
+from tests.llm.corpus import CLASHING, assert_extras_survive, word
 from tests.support import records
 
 # All addresses in this file are made up for the tests.
@@ -64,3 +65,34 @@ def test_trees_learn_an_interaction_and_a_suffix_without_python(spark):
     assert sum((row["verdict"] == "block") == row["is_bad"] for row in records(judged)) >= 0.98 * 2000
     assert len(model.trees.trees) == 4
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_of_equally_long_rules_the_longer_host_wins_and_then_the_one_that_blocks(spark):
+    untrained = fit_url_model(spark.createDataFrame([], "url string, blocked boolean"))
+    rules = [Rule(BLOCK, "org", "/ab"), Rule(ALLOW, "a.org", "/"), Rule(ALLOW, "b.org", "/"), Rule(BLOCK, "b.org", "/")]
+    pages = spark.createDataFrame([("http://a.org/ab",), ("http://b.org/",)], "url string")
+    found = records(judge_urls(pages.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING)), untrained, rules))
+    assert [(row["rule"], row["verdict"]) for row in found] == [("a.org/", ALLOW), ("b.org/", BLOCK)]
+    assert_extras_survive(found)
+
+
+def test_boosting_equals_an_exhaustive_search_for_every_split(spark):
+    rng = np.random.default_rng(0)
+    features = rng.integers(0, 6, (500, 3))
+    labels = rng.random(500) < (features[:, 0] * features[:, 1] + features[:, 2]) / 32
+
+    def steps(rows, gradient, hessian, depth):
+        if depth == 0:
+            return rows * -0.5 * gradient[rows].sum() / (hessian[rows].sum() + 1)
+        splits = ((rows & (column <= edge), rows & (column > edge)) for column in features.T for edge in range(5))
+        best = max(splits, key=lambda sides: sum(gradient[s].sum() ** 2 / (hessian[s].sum() + 1) for s in sides))
+        return sum(steps(side, gradient, hessian, depth - 1) for side in best)
+
+    log_odds = np.full(500, math.log((labels.sum() + 1) / ((~labels).sum() + 1)))
+    for _ in range(2):
+        expected = 1 / (1 + np.exp(-log_odds))
+        log_odds += steps(np.ones(500, bool), expected - labels, expected * (1 - expected), 2)
+    table = spark.createDataFrame(np.column_stack([features, labels]).tolist(), "a int, b int, c int, y int")
+    model = fit_trees(table, ["a", "b", "c"], "y = 1", Boosting(trees=2, depth=2, min_gain=0))
+    found = table.selectExpr(model.probability_sql()).collect()
+    assert [row[0] for row in found] == pytest.approx(1 / (1 + np.exp(-log_odds)))
