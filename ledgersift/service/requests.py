@@ -1,12 +1,12 @@
 """Checking logged scoring requests and unpacking them into transactions.
 
-An item is parsed as a map of text, which, unlike a struct, tells an absent field from a null one.
+A body is parsed once, into a VARIANT, so repeated keys are settled before its shape is looked at. An item is
+then read as a map of text, which, unlike a struct, tells an absent field from a null one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgersift.functions.columns import derive, named
 from ledgersift.functions.money import HOME_CURRENCY, converted
@@ -33,12 +33,6 @@ GENERATED_ID = "TXN-API-%06d"
 _AMOUNT = parse_number("item.amount")
 _TIMESTAMP = parse_iso_timestamp("item.timestamp")
 _REQUIRED = ("timestamp", "account_id", "merchant", "amount")
-_FIELDS = (*_REQUIRED, *TEXT_DEFAULTS, "transaction_id", "currency", "amount_gbp", "is_foreign")
-# A parsed map keeps a repeated key and answers with its first value, but the last one counts.
-_LAST_ENTRIES = f"transform(array{_FIELDS}, name -> try_element_at(filter(map_entries(item), e -> e.key = name), -1))"
-_LAST_VALUES = (
-    f"IF(size(array_distinct(map_keys(item))) = size(item), item, map_from_entries(array_compact({_LAST_ENTRIES})))"
-)
 
 # One bad item refuses its request, for the first of these reasons that any item gives.
 _ITEM_FAULTS = {
@@ -52,32 +46,39 @@ _ITEM_FAULTS = {
     "bad_timestamp": f"{_TIMESTAMP} IS NULL",
 }
 
-_ENVELOPE = "body struct<transactions: array<map<string, string>>>, complete boolean, damaged string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def validate(requests: DataFrame) -> DataFrame:
-    """Each request once, with its ``status``, ``item_count``, ``bad_items`` and parsed ``items``."""
-    as_batch = """IF(endpoint = 'single', concat('{"transactions":[', body, ']}'), body)"""
-    # The parser stops at the end of the first value; wrapping the body makes it read what follows too.
-    wrapped = F.expr(f"""concat('{{"body":', {as_batch}, ',"complete":true}}')""")
-    # Behind a generator, the body is parsed once: the optimizer cannot copy the parse into later filters.
-    parsed = F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))).alias("parsed")
-    items = "parsed.body.transactions"
-    # Text after a first value could pass inside an object or inside an array, but never as the one value of both.
-    is_sound = (
-        f"parsed.damaged IS NULL AND parsed.complete AND forall({items}, item -> item IS NOT NULL)"
-        " AND json_array_length(concat('[', body, ']')) = 1"
-        """ AND (endpoint != 'single' OR size(json_object_keys(concat('{"body":', body, '}'))) = 1)"""
+    """Each request once, with its ``status``, ``item_count``, ``bad_items`` and parsed ``items``.
+
+    A repeated key's last value counts. Spark offers that only as the setting ``LAST_KEY_WINS``, which it reads when
+    the result is computed, so this switches it on for the session.
+    """
+    requests.sparkSession.conf.set(LAST_KEY_WINS, "true")
+    # The parser stops at the end of the first value. So the body goes into an array, followed by its own digest, which
+    # it cannot contain: the digest is the second element only if the body is exactly one value.
+    sealed = """try_parse_json(concat('[', body, ',"', seal, '"]'))"""
+    items = (
+        "CASE WHEN try_variant_get(parsed, '$[1]', 'string') IS DISTINCT FROM seal THEN NULL"
+        " WHEN endpoint = 'single' THEN array(try_variant_get(parsed, '$[0]', 'map<string, string>'))"
+        " ELSE try_variant_get(parsed, '$[0].transactions', 'array<map<string, string>>') END"
     )
     cases = " ".join(f"WHEN {condition} THEN {number}" for number, condition in enumerate(_ITEM_FAULTS.values()))
     status = (
         f"CASE WHEN items IS NULL THEN 'malformed' WHEN size(items) NOT BETWEEN 1 AND {MAX_ITEMS} THEN 'batch_size'"
         f" ELSE coalesce(get(array{tuple(_ITEM_FAULTS)}, array_min(faults)), '{ACCEPTED}') END"
     )
-    sound_items = f"explode(array(IF({is_sound}, transform({items}, item -> {_LAST_VALUES}), NULL)))"
-    rows = derive(requests.dropDuplicates(["request_id"]).select("*", parsed), items=sound_items)
-    rows = derive(rows, faults=f"explode(array(array_compact(transform(items, item -> CASE {cases} END))))")
+    steps = {
+        "parsed": sealed,
+        "entries": items,
+        "items": "IF(forall(entries, item -> item IS NOT NULL), entries, NULL)",
+        "faults": f"array_compact(transform(items, item -> CASE {cases} END))",
+    }
+    rows = derive(requests.dropDuplicates(["request_id"]), seal="sha2(body, 256)")
+    # Behind a generator, each step runs once: the optimizer cannot copy it into later filters.
+    for name, sql in steps.items():
+        rows = derive(rows, **{name: f"explode(array({sql}))"})
     figures = named(status=status, item_count="array_size(items)", bad_items="array_size(faults)")
     return rows.select(*requests.columns, *figures, "items")
 

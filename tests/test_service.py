@@ -75,7 +75,18 @@ VERDICTS = [
     ("single", item(amount=float("inf")), "malformed", None, None),
     ("single", f'{GOOD[:-1]}, "amount": 0}}', "bad_amount", 1, 1),
     ("single", f'{{"amount": null, "currency": null, "currency": "EUR", {GOOD[1:]}', "accepted", 1, 0),
-    ("batch", f'{{"transactions": [], "transactions": [{GOOD}]}}', "accepted", 1, 0),
+    *(
+        ("batch", f'{{"transactions": {overridden}, "transactions": [{GOOD}]}}', "accepted", 1, 0)
+        for overridden in ("[]", "5", "[1]", "null", '{"a": 1, "a": 2}')
+    ),
+    ("batch", f'{{"transactions": [{GOOD}], "transactions": 5}}', "malformed", None, None),
+    ("single", f'{{"amount": [], "\\u0061mount": 0, {GOOD[1:]}', "accepted", 1, 0),
+    *(("single", GOOD.replace("25", number), "accepted", 1, 0) for number in ("1" + "0" * 60, "1e-300", "0.1" + "0" * 50)),
+    ("single", GOOD.replace("25", "1e999"), "bad_amount", 1, 1),
+    *(
+        ("single", item(timestamp=f"{date}T12:00:00"), "bad_timestamp", 1, 1)
+        for date in ("2024-W53-1", "2024-W00-7", "2024-W18-8", "2024-W183", "2024-W18", "2023-366", "2024-000")
+    ),
     *(
         ("single", item(timestamp=zoned), "bad_timestamp", 1, 1)
         for zoned in ("2024-05-01T10:00:00Z", "20240501T100000+01", "2024-05-01T10:00-05:00")
@@ -107,9 +118,11 @@ def test_mutated_bodies_are_malformed_exactly_when_a_strict_parser_says_so(spark
 
     rng, requests = random.Random(0), []
     scraps = [*'{}[],:"\' \n\\0.-e\x01', "NaN", "null", ',"x":1', '],"x":[', "}}", "/**/", ',"complete":true}', ""]
-    for number in range(4_000):
+    scraps += ['"transactions":5,', ',"transactions":[1]', '"a":[],']
+    for number in range(6_000):
         endpoint, body = rng.choice(["single", "batch"]), '{"a":[1.5,{"b":null}],"c":"d"}'
-        body = body if endpoint == "single" else f'{{"x":["y",0],"transactions":[{body}]}}'
+        first_key = rng.choice(["x", "transactions"])
+        body = body if endpoint == "single" else f'{{"{first_key}":["y",0],"transactions":[{body}]}}'
         for _ in range(rng.randint(1, 2)):
             at = rng.choice([rng.randrange(len(body)), len(body)])
             body = body[:at] + rng.choice(scraps) + body[at + rng.randint(0, 1) :]
@@ -124,6 +137,19 @@ def test_iso_timestamps_in_basic_and_extended_format(spark):
     assert [row["txn_ts"] for row in rows] == list(map(datetime.fromisoformat, texts))
 
 
+def test_week_and_ordinal_dates_around_the_turns_of_many_years(spark):
+    moments = [datetime(year, 1, 1, 9, 5) + timedelta(days) for year in range(2014, 2029) for days in (*range(-5, 6), 59)]
+    forms = ("%G-W%V-%uT%H:%M:%S", "%GW%V%uT%H%M", "%Y-%j %H:%M", "%Y%jT%H%M%S")
+    items = [item(timestamp=moment.strftime(form)) for form in forms for moment in moments]
+    rows = records(conform(validate(frame(spark, [request(1, items)], "score_requests"))))
+    assert [row["txn_ts"] for row in rows] == moments * len(forms)
+
+
+def test_a_body_is_parsed_once(spark, small_dir):
+    plan = service.request_conform(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and "from_json" not in plan
+
+
 def test_defaults_differ_for_absent_and_blank_fields(spark):
     optional = ("transaction_id", "account_type", "category", "channel", "location", "device_id", "ip_country")
     items = [
