@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgersift.config import Settings
+from ledgersift.detectors.calibration import calibrate, with_verdicts
 from ledgersift.detectors.scaling import Scaler
 from ledgersift.functions.columns import double, named
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import group_numbers, to_matrix, whole_groups
+from ledgersift.operators.descent import neighbour_graph
 from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex, with_figures
 from ledgersift.sources.scratch import COMPACT, scratch_folder, scratch_scope, store
 
@@ -47,19 +49,29 @@ def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityM
     index, located = NeighbourIndex.build(points, settings.neighbours)
     densities_folder, factors_folder = scratch_folder(spark, "densities"), scratch_folder(spark, "factors")
     with scratch_scope(spark):
-        near = index.others_near(located, settings.neighbours, _reach(settings))
+        if settings.exact_neighbours:
+            near = index.others_near(located, settings.neighbours, EXACT)
+        else:
+            near = neighbour_graph(index, located, settings.neighbours).lists
         reaches = with_figures(near, near.select("id", "radius")).groupBy("id")
         densities = store(reaches.agg(*named(radius="max(distance)", density=_DENSITY)), densities_folder, **COMPACT)
         return DensityModel(index, densities), store(_factors(near, densities), factors_folder, **COMPACT)
 
 
+def outlier_verdicts(points: DataFrame, settings: Settings) -> DataFrame:
+    """Each point's ``transaction_id``, ``outlier_factor``, score and flag, all from these points alone."""
+    factors = fit_outlier_factors(points, settings)[1].withColumnRenamed("id", "transaction_id")
+    return with_verdicts(factors, calibrate(factors, {"lof": 1 - settings.contamination}))
+
+
 def novelty_factors(points: DataFrame, model: DensityModel, settings: Settings) -> DataFrame:
     """The ``outlier_factor`` of new points, each judged against the training points alone.
 
     It is infinite for a point so remote that all training points are equally far from it.
     """
     is_remote = f"greatest(array_max(vector), -array_min(vector)) > {double(SEARCHABLE)}"
-    near = model.index.neighbours_of(points.where(f"NOT {is_remote}"), settings.neighbours, _reach(settings))
+    reach = EXACT if settings.exact_neighbours else APPROXIMATE
+    near = model.index.neighbours_of(points.where(f"NOT {is_remote}"), settings.neighbours, reach)
     return _factors(near, model.densities).union(points.where(is_remote).selectExpr("id", double(np.inf)))
 
 
@@ -80,10 +92,6 @@ def factors_within(points: DataFrame, group: str, order: Sequence[str], neighbou
     return points.repartition(group).sortWithinPartitions(group, *order).mapInArrow(score, schema)
 
 
-def _reach(settings: Settings) -> float:
-    return EXACT if settings.exact_neighbours else APPROXIMATE
-
-
 def _factors(near: DataFrame, densities: DataFrame) -> DataFrame:
     factor = f"coalesce(avg(density) / ({_DENSITY}), 1D)"
     return with_figures(near, densities).groupBy("id").agg(*named(outlier_factor=factor))

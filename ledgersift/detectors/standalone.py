@@ -1,6 +1,6 @@
-"""The isolation forest and the reconstruction detector, each fitted, saved and applied on its own.
+"""The three trained detectors, each fitted, saved and applied on its own.
 
-Both use whichever of the model features their input has, and remember which those were.
+Each uses whichever of the model features its input has, and remembers which those were.
 """
 
 from __future__ import annotations
@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from ledgersift.config import Settings
 from ledgersift.detectors.calibration import Calibration, calibrate, with_verdicts
 from ledgersift.detectors.forest import Forest, fit_forest
+from ledgersift.detectors.lof import outlier_verdicts, scaled_points
 from ledgersift.detectors.measures import forest_measure, reconstruction_measure
 from ledgersift.detectors.parameters import load_parameters, save_parameters
 from ledgersift.detectors.reconstruction import Projection, fit_projection
 from ledgersift.detectors.scaling import Scaler, fit_robust_scaler
 from ledgersift.features.codes import CODES, DICTIONARY_SCHEMA, with_codes
 from ledgersift.features.table import Features
+from ledgersift.functions.columns import named, require_columns
 from ledgersift.sources.scratch import materialise, store
 from ledgersift.sources.versioned import Versions
 
@@ -80,6 +82,44 @@ class SavedDetector(Versions):
         return detector.score(with_codes(features.drop(*CODES), dictionaries), *keep)
 
 
+@dataclass(frozen=True)
+class OutlierDetector:
+    """The local outlier detector. It judges a batch by the batch's own density, so it keeps no training rows.
+
+    All that it learns is the ``scaler``, which also names its features.
+    """
+
+    scaler: Scaler
+    settings: Settings
+
+    @classmethod
+    def fit(cls, features: DataFrame, settings: Settings = Settings()) -> OutlierDetector:
+        if features.isEmpty():
+            raise ValueError("there are no transactions to fit the detector on")
+        return cls(fit_robust_scaler(features), settings)
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """The verdicts on stored features, with each scaled point's ``center_distance`` from the training median."""
+        require_columns(features, "transaction_id", *self.scaler.features)
+        points = scaled_points(features, self.scaler)
+        length = "aggregate(vector, 0D, (length, x) -> hypot(length, x))"
+        placed = named(transaction_id="id", feature_count=str(len(self.scaler.features)), center_distance=length)
+        return points.select(*placed).join(outlier_verdicts(points, self.settings), "transaction_id")
+
+
+class SavedOutlierDetector(Versions):
+    """The versions of a local outlier detector under ``folder``."""
+
+    def save(self, detector: OutlierDetector) -> None:
+        save_parameters(self.spark, f"{self.path(version := self.following())}/parameters.json", **vars(detector))
+        self.commit(version)
+
+    def load(self) -> OutlierDetector:
+        if (version := self.latest()) is None:
+            raise FileNotFoundError(f"no detector is saved in {self.folder}")
+        return OutlierDetector(**load_parameters(self.spark, f"{self.path(version)}/parameters.json"))
+
+
 def _calibrated(parts: dict, features: DataFrame, quantiles: Mapping[str, float]) -> tuple[Detector, DataFrame]:
     measured = materialise(features.select("transaction_id", Detector({}, **parts).measure()), "measures")
     calibrations = calibrate(measured, quantiles)

@@ -3,7 +3,8 @@
 Space is divided into regions of bounded size by a tree of pivots that is fitted on a sample. Each query
 first meets the points of its own region, which gives an upper bound on the distance to its k-th
 neighbour. It is then sent only to the regions whose border lies within ``reach`` times that bound. A
-reach of 1 is exact; a smaller one skips regions that the search ball barely touches.
+reach of 1 is exact; a smaller one skips regions that the search ball barely touches. For the approximate
+neighbours of all indexed points at once, ``descent`` is cheaper on large inputs.
 
 The results are kept in *blocks* of a few thousand queries that lie close together. These share most of
 their neighbours, so a neighbour's id is stored, and its figures are fetched, about once per block.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import Tuning
-from ledgersift.functions.columns import derive, named
+from ledgersift.functions.columns import derive
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import pack, single, to_lists, to_matrix
 from ledgersift.operators.lookup import fits_broadcast, lookup, restrict
@@ -55,7 +56,7 @@ ROOT = 0
 _FOUND = "id string, neighbours array<struct<distance: double, id: string>>, block bigint"
 _POINTS = COMPACT | PLAIN
 # With room for all ids of a row group in its dictionary, a neighbour is stored as a small number.
-_LISTS = _POINTS | {
+LISTS = _POINTS | {
     "parquet.enable.dictionary#neighbours.list.element.id": "true",
     "parquet.dictionary.page.size": str(16 << 20),
     "parquet.block.size": str(64 << 20),
@@ -99,7 +100,7 @@ class NeighbourIndex:
 
         The stored result has ``id``, ``block``, the sorted array ``neighbours``, and the ``radius`` that holds them.
         """
-        return distil(located.sparkSession, "neighbours", lambda: self._search(located, k, reach, indexed=True), _LISTS)
+        return distil(located.sparkSession, "neighbours", lambda: self._search(located, k, reach, indexed=True), LISTS)
 
     def neighbours_of(self, vectors: DataFrame, k: int, reach: float) -> DataFrame:
         """The same for new vectors and their ``k`` nearest indexed points. Only the regions visited are read."""
@@ -107,11 +108,11 @@ class NeighbourIndex:
         def search() -> DataFrame:
             return self._search(_locate(vectors, self.tree), k, reach, indexed=False)
 
-        return distil(vectors.sparkSession, "neighbours", search, _LISTS)
+        return distil(vectors.sparkSession, "neighbours", search, LISTS)
 
     def _search(self, queries: DataFrame, k: int, reach: float, indexed: bool) -> DataFrame:
         """Queries that are ``indexed`` find themselves too, and so ask every region for one more."""
-        count, visited_only, shards = k + indexed, not indexed, self._shards
+        count, visited_only, shards = k + indexed, not indexed, self.shards
         tree = queries.sparkSession.sparkContext.broadcast(self.tree)
 
         def search_home(asked: pa.Table, points: pa.Table) -> pa.Table:
@@ -130,32 +131,37 @@ class NeighbourIndex:
             return _nearest_of_all(block, k, without_self=indexed)
 
         home_schema = f"{_FOUND}, {SLICE} bigint, home bigint, point binary, radius double, regions array<bigint>"
-        home = self._meet(derive(queries, shard=self._own_shard), visited_only).applyInArrow(search_home, home_schema)
-        home = materialise(derive(home, block=f"xxhash64({SLICE}, block)").drop(SLICE), "near", _LISTS)
+        home = self._meet(derive(queries, shard=self.own_shard), visited_only).applyInArrow(search_home, home_schema)
+        home = materialise(derive(home, block=f"xxhash64({SLICE}, block)").drop(SLICE), "near", LISTS)
         stops = derive(home, region="explode(regions)", shard=f"explode(sequence(0, {shards - 1}))")
-        visits = stops.where(f"region != home OR shard != {self._own_shard}").drop("neighbours", "home", "regions")
+        visits = stops.where(f"region != home OR shard != {self.own_shard}").drop("neighbours", "home", "regions")
         abroad = self._meet(visits, visited_only).applyInArrow(search_abroad, _FOUND)
         offers = home.select(abroad.columns).union(abroad.where("size(neighbours) > 0"))
         return derive(offers.groupBy("block").applyInArrow(merge, _FOUND), radius="array_max(neighbours.distance)")
 
     @property
-    def _shards(self) -> int:
+    def shards(self) -> int:
         spark = self.points.sparkSession
         return math.ceil(_region_rows(spark, self.size) / Tuning.MAX_REGION_ROWS.of(spark))
 
     @property
-    def _own_shard(self) -> str:
-        return f"pmod(hash(id), {self._shards})"
+    def parts(self) -> int:
+        """About how many shards all regions have between them."""
+        return max(self.size * self.shards // _region_rows(self.points.sparkSession, self.size), 1)
+
+    @property
+    def own_shard(self) -> str:
+        return f"pmod(hash(id), {self.shards})"
 
     def _meet(self, queries: DataFrame, visited_only: bool) -> PandasCogroupedOps:
         """Group each shard of a region with its queries, or, for a crowd of queries, with one slice at a time."""
-        spark, candidates = queries.sparkSession, derive(self.points, shard=self._own_shard)
+        spark, candidates = queries.sparkSession, derive(self.points, shard=self.own_shard)
         if visited_only:
             visited = [row.region for row in queries.select("region").distinct().take(FEW_REGIONS + 1)]
             if len(visited) <= FEW_REGIONS:
                 candidates = candidates.where(f"region IN ({', '.join(map(str, visited)) or 'NULL'})")
 
-        shard_rows = _region_rows(spark, self.size) // self._shards
+        shard_rows = _region_rows(spark, self.size) // self.shards
         cuts = Cuts.measure(queries, ["region", "shard"], ["id"], QUERIES_PER_POINT * shard_rows)
         groups = max(self.size // shard_rows, 1)
         tasks = max(min(groups, 4 * parallelism(spark)), groups // 4, cuts.most + 1)
@@ -195,6 +201,29 @@ def with_figures(near: DataFrame, figures: DataFrame) -> DataFrame:
     return attached.selectExpr("id", "inline_outer(neighbours)")
 
 
+def nearest_regions(
+    tree: PivotTree, vectors: np.ndarray, margin: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and regions: of the regions within each vector's margin, its own included, the ``count`` nearest."""
+    found, pending = [], [(ROOT, np.arange(len(vectors)), np.full(len(vectors), -np.inf))]
+    while pending:
+        node, rows, gaps = pending.pop()
+        if node not in tree:
+            found.append((rows, np.full(len(rows), node), gaps))
+            continue
+        for part in voronoi.blocks(len(rows), FAN_OUT):
+            borders = voronoi.border_distances(vectors[rows[part]], tree[node])
+            pivots = np.argpartition(borders, min(count, borders.shape[1]) - 1)[:, :count]
+            onward = np.maximum(np.take_along_axis(borders, pivots, axis=1), gaps[part, None])
+            at, place = np.nonzero(onward <= margin[rows[part], None])
+            for pivot, some in voronoi.members(pivots[at, place]):
+                pending.append((_child(node, pivot), rows[part][at[some]], onward[at[some], place[some]]))
+    rows, regions, gaps = map(np.concatenate, zip(*found))
+    order = np.lexsort((gaps, rows))
+    order = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < count]
+    return rows[order], regions[order]
+
+
 def _region_rows(spark: SparkSession, total: int) -> int:
     """The usual size of a region. The cluster's size plays no part, so approximate results do not depend on it."""
     balanced = max(10 * math.isqrt(total), Tuning.MIN_REGION_ROWS.of(spark))

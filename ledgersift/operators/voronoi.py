@@ -113,36 +113,59 @@ class _Cell:
         return rows, self.positions[columns]
 
 
-def nearest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float) -> Pairs:
-    """The ``k`` nearest points within each query's radius, which may be infinite; ties go to the first point.
-
-    The pairs are ordered by query. Cells are searched if their border is within ``reach`` times the
-    radius; a reach of 1 misses nothing.
-    """
-    pivots = fit_pivots(points, -(-len(points) // CELL_ROWS))
-    cells = {number: _Cell(points, _first_copies(points, at, k)) for number, at in members(closest(points, pivots))}
-    large = [number for number, cell in cells.items() if len(cell.positions) >= k]
-    found = []
-    for part in blocks(len(queries), max(len(pivots), CELL_ROWS // 4)):
-        block, bound = queries[part], radius[part].copy()
-        unbounded = np.flatnonzero(np.isinf(bound))
+class Cells:
+    """Points in cells of bounded size, for searches of ``k`` neighbours. It counts the distances that they take."""
+
+    def __init__(self, points: np.ndarray, k: int):
+        self.points, self.k, self.comparisons = points, k, 0
+        self.pivots = fit_pivots(points, -(-len(points) // CELL_ROWS))
+        occupied = members(closest(points, self.pivots))
+        self.cells = {number: _Cell(points, _first_copies(points, at, k)) for number, at in occupied}
+
+    def nearest(self, queries: np.ndarray, radius: np.ndarray, reach: float, most_cells: int | None = None) -> Pairs:
+        """The ``k`` nearest points within each query's radius, which may be infinite; ties go to the first point.
+
+        The pairs are ordered by query. Cells are searched if their border is within ``reach`` times the radius, and
+        among the ``most_cells`` nearest. A reach of 1 without such a limit misses nothing.
+        """
+        found = []
+        for part in blocks(len(queries), max(len(self.pivots), CELL_ROWS // 4)):
+            block, bound = queries[part], self._first_bound(queries[part], radius[part])
+            borders = border_distances(block, self.pivots)
+            wanted = borders <= reach * bound[:, None]
+            if most_cells and most_cells < len(self.pivots):
+                np.put_along_axis(wanted, np.argpartition(borders, most_cells)[:, most_cells:], False, axis=1)
+            best = self._search(block, bound, np.ascontiguousarray(wanted.T))
+            found.append(best._replace(query=best.query + part.start))
+            self.comparisons += borders.size
+        return Pairs(*map(np.concatenate, zip(*found)))
+
+    def _first_bound(self, queries: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """In place of an infinite radius, one that holds ``k`` points of the closest cell that has as many."""
+        large = [number for number, cell in self.cells.items() if len(cell.positions) >= self.k]
+        bound, unbounded = radius.copy(), np.flatnonzero(np.isinf(radius))
         if large and len(unbounded):
-            for at, rows in members(closest(block[unbounded], pivots[large])):
-                bound[unbounded[rows]] = cells[large[at]].radius_holding(block[unbounded[rows]], k)
+            for at, rows in members(closest(queries[unbounded], self.pivots[large])):
+                bound[unbounded[rows]] = self.cells[large[at]].radius_holding(queries[unbounded[rows]], self.k)
+        return bound
 
-        wanted = np.ascontiguousarray((border_distances(block, pivots) <= reach * bound[:, None]).T)
+    def _search(self, queries: np.ndarray, bound: np.ndarray, wanted: np.ndarray) -> Pairs:
         pairs, held = [NO_PAIRS], 0
-        for number, cell in cells.items():
+        for number, cell in self.cells.items():
             visitors = np.flatnonzero(wanted[number])
+            self.comparisons += len(visitors) * len(cell.positions)
             for rows in (visitors[some] for some in blocks(len(visitors), len(cell.positions))):
-                at, point = cell.screen(block[rows], bound[rows])
-                pairs.append(Pairs(rows[at], point, _distances(block, rows[at], points, point)))
+                at, point = cell.screen(queries[rows], bound[rows])
+                pairs.append(Pairs(rows[at], point, distances(queries, rows[at], self.points, point)))
                 # From far enough away all points look alike to the screen, so its yield is thinned as it grows.
                 if (held := held + len(at)) > BLOCK_ENTRIES:
-                    pairs, held = [_shortest(pairs, k)], 0
-        best = _shortest(pairs, k)
-        found.append(best._replace(query=best.query + part.start))
-    return Pairs(*map(np.concatenate, zip(*found)))
+                    pairs, held = [_shortest(pairs, self.k)], 0
+        return _shortest(pairs, self.k)
+
+
+def nearest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float) -> Pairs:
+    """A single search of ``Cells``."""
+    return Cells(points, k).nearest(queries, radius, reach)
 
 
 def _first_copies(points: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:
@@ -153,7 +176,7 @@ def _first_copies(points: np.ndarray, positions: np.ndarray, k: int) -> np.ndarr
     return positions[np.concatenate([rows[:k] for _, rows in copies])]
 
 
-def _distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
+def distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point: np.ndarray) -> np.ndarray:
     """Distances of pairs from their differences, in full precision, and in pieces that fit the CPU cache."""
     squares = np.empty(len(query))
     for start in range(0, len(query), CELL_ROWS):

@@ -8,20 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.config import Settings
 from ledgersift.detectors import fences, scaling
-from ledgersift.detectors.calibration import calibrate, with_verdicts
 from ledgersift.detectors.explanations import explain_errors
 from ledgersift.detectors.forest import fit_forest
-from ledgersift.detectors.lof import fit_outlier_factors, scaled_points
+from ledgersift.detectors.lof import outlier_verdicts, scaled_points
 from ledgersift.detectors.parameters import save_parameters
 from ledgersift.detectors.reconstruction import fit_projection
-from ledgersift.detectors.standalone import SavedDetector, fit_forest_detector, fit_reconstruction_detector
+from ledgersift.detectors.standalone import (
+    OutlierDetector,
+    SavedDetector,
+    SavedOutlierDetector,
+    fit_forest_detector,
+    fit_reconstruction_detector,
+)
 from ledgersift.detectors.statistical import triage
 from ledgersift.detectors.zscore import detect_by_zscore
 from ledgersift.evaluation import importance
 from ledgersift.features.codes import CODED_COLUMNS, CODES, UNSEEN_VALUES, with_codes
 from ledgersift.features.drift import feature_drift
 from ledgersift.features.table import INPUT_COLUMNS, MODEL_FEATURES, Features, build_features, model_input
-from ledgersift.operators.neighbours import APPROXIMATE, NeighbourIndex
+from ledgersift.operators.descent import neighbour_graph
+from ledgersift.operators.neighbours import NeighbourIndex
 from ledgersift.plans.workspace import IS_HISTORY, IS_HOLDOUT, output_path
 from ledgersift.session import in_parallel
 from ledgersift.sources.scratch import distil, materialise, scratch_scope
@@ -152,6 +158,20 @@ def saved_detector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return isolated.join(components.score(batch), "transaction_id")
 
 
+def saved_lof_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the holdout with a saved local outlier detector, which is fitted on the history only if absent."""
+    saved = SavedOutlierDetector(spark, output_path(spark, data_dir, "history_outlier_detector"))
+
+    def load_or_fit() -> OutlierDetector:
+        if saved.latest() is None:
+            with scratch_scope(spark):
+                saved.save(OutlierDetector.fit(_period_features(spark, data_dir, IS_HISTORY).rows))
+        return saved.load()
+
+    detector, batch = in_parallel(spark, load_or_fit, partial(_period_features, spark, data_dir, IS_HOLDOUT))
+    return detector.score(batch.rows)
+
+
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model feature: how far its distribution in the holdout has moved from that in the history."""
     history, holdout = in_parallel(
@@ -163,13 +183,14 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def partial_feature_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three trained detectors as for a source without device and IP data, on the features that remain."""
     features = _stored_features(spark, data_dir).drop(*NEED_DEVICE_OR_IP)
-    (forest, isolated), (_, reconstructed) = in_parallel(
-        spark, partial(fit_forest_detector, features), partial(fit_reconstruction_detector, features)
+    (_, isolated), (_, reconstructed), outlying = in_parallel(
+        spark,
+        partial(fit_forest_detector, features),
+        partial(fit_reconstruction_detector, features),
+        lambda: OutlierDetector.fit(features).score(features).drop("center_distance"),
     )
-    outlying = _outlier_verdicts(scaled_points(features, forest.scaler), Settings())
     verdicts = isolated.join(reconstructed, "transaction_id").join(outlying, "transaction_id")
-    count = len(forest.scaler.features)
-    return verdicts.selectExpr("transaction_id", f"{count} AS feature_count", *verdicts.columns[1:])
+    return verdicts.select(*dict.fromkeys(["transaction_id", "feature_count", *verdicts.columns]))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,24 +198,20 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaled_points(features, scaling.fit_robust_scaler(features))
 
 
-def _outlier_verdicts(points: DataFrame, settings: Settings) -> DataFrame:
-    factors = fit_outlier_factors(points, settings)[1].withColumnRenamed("id", "transaction_id")
-    return with_verdicts(factors, calibrate(factors, {"lof": 1 - settings.contamination}))
-
-
 def lof_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each transaction by its exact local outlier factor."""
-    return _outlier_verdicts(_points(spark, data_dir), Settings(exact_neighbours=True))
+    return outlier_verdicts(_points(spark, data_dir), Settings(exact_neighbours=True))
 
 
 def approx_lof_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each transaction by its local outlier factor among approximate neighbours."""
-    return _outlier_verdicts(_points(spark, data_dir), Settings(exact_neighbours=False))
+    return outlier_verdicts(_points(spark, data_dir), Settings(exact_neighbours=False))
 
 
 def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty look-alikes of each transaction, ranked by their true distance."""
-    _, near = NeighbourIndex.self_join(_points(spark, data_dir), Settings().neighbours, APPROXIMATE)
+    k = Settings().neighbours
+    near = neighbour_graph(*NeighbourIndex.build(_points(spark, data_dir), k), k).lists
     return near.selectExpr("id", "posexplode(neighbours) AS (place, other)").selectExpr(
         "id AS transaction_id", "place + 1 AS rank", "other.id AS neighbour_id", "other.distance"
     )

@@ -5,8 +5,10 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from ledgersift.config import Settings
 from ledgersift.detectors.fences import fit_fences
 from ledgersift.detectors.parameters import load_parameters
+from ledgersift.detectors.standalone import OutlierDetector, SavedOutlierDetector
 from ledgersift.evaluation.walk_forward import monthly_fences
 from ledgersift.features.drift import feature_drift
 from ledgersift.features.table import MODEL_FEATURES, UNCHECKED, build_features
@@ -68,6 +70,41 @@ def test_saved_detectors_score_a_later_batch_with_their_own_codes(spark, small_d
     )
 
 
+def test_a_saved_outlier_detector_scales_by_the_history_and_seeks_neighbours_in_the_batch(
+    spark, small_dir, periods, tmp_path
+):
+    rows = duck(small_dir, f"FROM ({TRANSACTIONS}) WHERE txn_ts >= DATE '2024-04-01'")
+    ids, batch = brute_force.feature_matrix(write_tables(tmp_path, bank_transactions=rows))
+    q1, median, q3 = np.quantile(periods[0], [0.25, 0.5, 0.75], axis=0)
+    points = (batch - median) / np.where(q3 - q1 > 1e-9, q3 - q1, 1)
+    scored = detectors.saved_lof_scoring(spark, small_dir)
+    found = by("transaction_id", scored)
+    factors = column(found, ids, "outlier_factor")
+    assert column(found, ids, "center_distance") == pytest.approx(np.linalg.norm(points, axis=1))
+    assert np.mean(np.abs(factors / brute_force.outlier_factors(points) - 1) <= 0.1) >= 0.98
+    assert column(found, ids, "score_lof") == pytest.approx(brute_force.rescaled(factors))
+    assert (column(found, ids, "flag_lof") == (factors > np.quantile(factors, 0.95))).all()
+    assert len(found) == len(ids) and set(column(found, ids, "feature_count")) == {34}
+    assert columns_of(scored) == (
+        "transaction_id string, feature_count int, center_distance double, "
+        "outlier_factor double, score_lof double, flag_lof int"
+    )
+
+
+def test_an_outlier_detector_keeps_its_own_features_and_settings(spark, tmp_path):
+    rows = spark.range(50).selectExpr("STRING(id) AS transaction_id", "DOUBLE(id * id) AS amount_gbp", "id % 7 AS month")
+    saved = SavedOutlierDetector(spark, str(tmp_path))
+    saved.save(OutlierDetector.fit(rows.where("month > 2"), Settings(neighbours=3, contamination=0.2)))
+    found = by("transaction_id", saved.load().score(rows.selectExpr("*", "hash(transaction_id) AS vel_1h")))
+    points, ids = saved.load().scaler.apply(np.array([[n % 7, n * n] for n in range(50)])), list(map(str, range(50)))
+    assert column(found, ids, "outlier_factor") == pytest.approx(brute_force.outlier_factors(points, 3))
+    assert column(found, ids, "flag_lof").sum() == 10 and found["0"]["feature_count"] == 2
+    with pytest.raises(ValueError, match="month"):
+        saved.load().score(rows.drop("month"))
+    with pytest.raises(ValueError, match="no transactions"):
+        OutlierDetector.fit(rows.limit(0))
+
+
 def test_drift_by_its_definition(spark, small_dir, periods):
     expected = []
     for name, old, new in zip(MODEL_FEATURES, *(np.sort(rows.round(6), axis=0).T for rows in periods[::2])):
