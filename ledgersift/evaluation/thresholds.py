@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.evaluation.flags import RATIOS
 from ledgersift.functions.columns import derive, double, flag, named, require_columns
-from ledgersift.functions.money import pence, pounds
+from ledgersift.functions.money import ordinary_pence, oversized_pounds, pounds
 
 THRESHOLDS_PCT = range(5, 100, 5)
 
@@ -19,7 +19,8 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     """
     require_columns(scored, "score", "true_label")
     reached = " + ".join(flag(f"score >= {double(pct / 100)}") for pct in THRESHOLDS_PCT)
-    sums = {"n": "1", "pence": pence(), "pos": flag("true_label = 1"), "neg": flag("true_label = 0")}
+    sums = {"n": "1", "pos": flag("true_label = 1"), "neg": flag("true_label = 0")}
+    sums |= {"pence": ordinary_pence(), "huge": oversized_pounds()}
     totals = {name: f"sum({name})" for name in sums}
     per_account = scored.groupBy("account_id", *named(reached=reached)).agg(
         *named(**{name: f"sum({value})" for name, value in sums.items()})
@@ -28,15 +29,16 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     marked = derive(per_account, accounts=flag(is_highest))
     levels = marked.groupBy("reached").agg(*named(accounts="sum(accounts)", **totals))
 
-    def total(column: str, step: str = "step") -> str:
-        return f"aggregate(levels, 0L, (total, level) -> total + IF(level.reached > {step}, level.{column}, 0))"
+    def total(column: str, step: str = "step", zero: str = "0L") -> str:
+        return f"aggregate(levels, {zero}, (total, level) -> total + IF(level.reached > {step}, level.{column}, 0))"
 
     figures = (
         levels.agg(*named(levels="collect_list(struct(*))"))
         .selectExpr("levels", f"posexplode(array{tuple(THRESHOLDS_PCT)}) AS (step, threshold_pct)")
         .select(
             "threshold_pct",
-            *named(flagged=total("n"), accounts_flagged=total("accounts"), flagged_gbp=pounds(total("pence"))),
+            *named(flagged=total("n"), accounts_flagged=total("accounts")),
+            *named(flagged_gbp=f"{pounds(total('pence'))} + {total('huge', zero='0D')}"),
             *named(true_positives=total("pos"), false_positives=total("neg")),
             *named(false_negatives=f"{total('pos', step='-1')} - {total('pos')}"),
         )

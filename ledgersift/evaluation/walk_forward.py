@@ -27,7 +27,7 @@ from ledgersift.sources.tables import once_each
 _FIT = ("account_id", "month_start")
 _SLICE_KEY = (SLICE, "account_id")
 _COHORT = ("account_id", "known_after")
-_OUTSIDE = 2**63 - 1
+_OUTSIDE = "DOUBLE('Infinity')"
 _SHARES = "account_id string, month_start date, n bigint, q1 double, q3 double"
 
 
@@ -79,7 +79,7 @@ def _other_slices(sliced: Sliced) -> DataFrame:
         below=f"coalesce(sum(own) {over(_COHORT, [SLICE], BEFORE)}, 0)",
         total=f"sum(own) {over(_COHORT, [SLICE], WHOLE)}",
     )
-    ends = f"stack(2, {-_OUTSIDE}L, below, {_OUTSIDE}L, total - below - own) AS ({PENCE}, n)"
+    ends = f"stack(2, -{_OUTSIDE}, below, {_OUTSIDE}, total - below - own) AS ({PENCE}, n)"
     return grid.selectExpr(SLICE, *_COHORT, ends)
 
 
@@ -87,7 +87,7 @@ def _quartile_shares(months: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
     """What each slice adds to each month's quartiles: its part of the two amounts that are interpolated."""
     for table in whole_groups(batches, _SLICE_KEY):
         amounts, counts, known_after = (table[name].to_numpy() for name in (PENCE, "n", "known_after"))
-        amounts = np.where(np.abs(amounts) == _OUTSIDE, 0, amounts)
+        amounts = np.where(np.isinf(amounts), 0, amounts)
         edges = np.flatnonzero(np.diff(group_numbers(table, _SLICE_KEY), prepend=-1, append=-1))
         for month in months:
             running = np.append(0, np.cumsum(counts * (known_after < month)))

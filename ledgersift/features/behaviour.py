@@ -10,16 +10,8 @@ from pyspark.sql import DataFrame
 from ledgersift.features.groups import FeatureGroup
 from ledgersift.functions.clock import DAY
 from ledgersift.functions.columns import derive, named
-from ledgersift.functions.money import OVERSIZED, ordinary_pence, pounds
-from ledgersift.functions.stats import (
-    WIDE_UNIT,
-    mean_pounds,
-    population_std_pounds,
-    ratio_to_mean,
-    sample_std_pounds,
-    square,
-    zscore,
-)
+from ledgersift.functions.money import pounds
+from ledgersift.functions.stats import ALL_PARTS, WIDE_UNIT, Moments, ratio_to_mean, zscore
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.slices import Sliced
 from ledgersift.operators.timeline import PENCE, Earlier, Older, Recent
@@ -28,37 +20,34 @@ from ledgersift.sources.scratch import materialise
 MAX_DIFFERENCE = 100_000
 RECENT_TRANSACTIONS = 7
 
-_MOMENTS = {"n": "1", "sum": PENCE, "squares": square(PENCE)}
-
-# The mean of all that the account spent before. This is as much of its history as the models read.
-PRIOR_MEAN = FeatureGroup(
-    measures={"_prior_n": Earlier("1"), "_prior_sum": Earlier(PENCE)},
-    steps=[
-        {"acct_mean": mean_pounds("_prior_n", "_prior_sum", otherwise="amount_gbp")},
-        {
-            "amount_vs_mean": f"least(greatest(amount_gbp - acct_mean, -{MAX_DIFFERENCE}D), {MAX_DIFFERENCE}D)",
-            "amount_mean_ratio": ratio_to_mean("amount_gbp", "acct_mean"),
-        },
-    ],
-)
+_PRIOR, _WEEK = Moments.named("_prior_{}"), Moments.named("_week_{}")
+_AGAINST_THE_MEAN = {
+    "amount_vs_mean": f"least(greatest(amount_gbp - acct_mean, -{MAX_DIFFERENCE}D), {MAX_DIFFERENCE}D)",
+    "amount_mean_ratio": ratio_to_mean("amount_gbp", "acct_mean"),
+}
 
-# The same with the spread and the largest amount.
+# The mean, the spread and the largest of all that the account spent before.
 HISTORY = FeatureGroup(
     measures={
-        **PRIOR_MEAN.measures,
-        "_prior_squares": Earlier(square(PENCE)),
+        **{f"_prior_{part}": Earlier(value) for part, value in ALL_PARTS.items()},
         "_prior_max": Earlier("amount_gbp", "max"),
     },
     steps=[
         {
-            **PRIOR_MEAN.steps[0],
-            "acct_std": sample_std_pounds("_prior_n", "_prior_sum", "_prior_squares"),
+            "acct_mean": _PRIOR.mean(otherwise="amount_gbp"),
+            "acct_std": _PRIOR.sample_std(),
             "acct_max": "coalesce(_prior_max, amount_gbp)",
         },
-        PRIOR_MEAN.steps[1],
+        _AGAINST_THE_MEAN,
     ],
 )
 
+# As much of that as the models read, for amounts that need not be whole pence.
+PRIOR_MEAN = FeatureGroup(
+    measures={"_prior_n": Earlier("1L"), "_prior_sum": Earlier(PENCE)},
+    steps=[{"acct_mean": "IF(_prior_n > 0, _prior_sum / (_prior_n * 100D), amount_gbp)"}, _AGAINST_THE_MEAN],
+)
+
 # The previous seven transactions. The models know these columns as "7d", though no days are counted.
 RECENT_AMOUNTS = FeatureGroup(
     measures={
@@ -77,16 +66,12 @@ RECENT_AMOUNTS = FeatureGroup(
 # The previous seven days of clock time, without the transaction's own second.
 PAST_WEEK = FeatureGroup(
     measures={
-        **{f"_{moment}_to_now": Older(value, 0) for moment, value in _MOMENTS.items()},
-        **{f"_{moment}_to_last_week": Older(value, 7 * DAY) for moment, value in _MOMENTS.items()},
+        **{f"_{part}_to_now": Older(value, 0) for part, value in ALL_PARTS.items()},
+        **{f"_{part}_to_last_week": Older(value, 7 * DAY) for part, value in ALL_PARTS.items()},
     },
     steps=[
-        {f"_week_{moment}": f"_{moment}_to_now - _{moment}_to_last_week" for moment in _MOMENTS},
-        {
-            "week_count": "_week_n",
-            "week_mean": mean_pounds("_week_n", "_week_sum", otherwise="amount_gbp"),
-            "week_std": sample_std_pounds("_week_n", "_week_sum", "_week_squares"),
-        },
+        {f"_week_{part}": f"_{part}_to_now - _{part}_to_last_week" for part in ALL_PARTS},
+        {"week_count": _WEEK.n, "week_mean": _WEEK.mean(otherwise="amount_gbp"), "week_std": _WEEK.sample_std()},
         {"week_ratio": ratio_to_mean("amount_gbp", "week_mean")},
     ],
 )
@@ -101,22 +86,20 @@ def with_account_zscore(accounts: Sliced) -> Sliced:
     return totals.derive(amount_zscore=f"nanvl({zscore(amount, '_account_mean', '_account_std')}, 0D)")
 
 
-def _category_figures() -> dict[str, str]:
-    """From exact sums, unless an oversized amount makes the pence of the others immaterial."""
-    count, total, squares = (f"sum({value})" for value in ("1", ordinary_pence(), square(ordinary_pence())))
-    figures = {
-        "category_mean": (mean_pounds(count, total), "avg"),
-        "category_std": (population_std_pounds(count, total, squares), "stddev_pop"),
-    }
-    return {
-        name: f"IF(max(amount_gbp) < {OVERSIZED}, {exact}, {aggregate}(amount_gbp / {WIDE_UNIT}) * {WIDE_UNIT})"
-        for name, (exact, aggregate) in figures.items()
-    }
+def category_moments(rows: DataFrame, sign: str = "1") -> DataFrame:
+    """The ``Moments`` of each category's amounts. Every row counts; one whose ``sign`` is -1 is taken away."""
+    sums = {part: f"sum(IF({sign} > 0, {value}, -({value})))" for part, value in ALL_PARTS.items()}
+    return rows.groupBy("category").agg(*named(**sums))
+
+
+def category_statistics(moments: DataFrame) -> DataFrame:
+    """The stored mean and population standard deviation of each category that has any amounts."""
+    figures = named(category_mean=Moments.named().mean(), category_std=Moments.named().population_std())
+    return materialise(moments.where("n > 0").select("category", *figures), "categories")
 
 
 def fit_category_statistics(rows: DataFrame) -> DataFrame:
-    """The stored mean and population standard deviation of each category's amounts. Every row counts."""
-    return materialise(rows.groupBy("category").agg(*named(**_category_figures())), "categories")
+    return category_statistics(category_moments(rows))
 
 
 def with_category_zscore(rows: DataFrame, statistics: DataFrame, like: DataFrame | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from ledgersift.operators.slices import BEFORE, SLICE, WHOLE, Cuts, Sliced, over
 from ledgersift.operators.timeline import ACCOUNT, PENCE, account_timeline
 from ledgersift.sources.scratch import materialise
 
-_BELOW_ALL, _ABOVE_ALL = -(2**62), 2**62
+_BELOW_ALL, _ABOVE_ALL = "DOUBLE('-Infinity')", "DOUBLE('Infinity')"
 _SLICE_KEY = (SLICE, "account_id")
 _BAND_KEY = ("band", "account_id")
 
@@ -37,7 +37,7 @@ def running_median(transactions: DataFrame) -> DataFrame:
         rows.repartition(*_SLICE_KEY)
         .sortWithinPartitions(*_SLICE_KEY, *cuts.order)
         .select(*_SLICE_KEY, "transaction_id", PENCE, "weight")
-        .mapInArrow(_medians, f"transaction_id string, account_id string, {PENCE} bigint, median double")
+        .mapInArrow(_medians, f"transaction_id string, account_id string, {PENCE} double, median double")
     )
     alone = derive(timeline.base.where("account_id IS NULL"), median=PENCE).select(medians.columns)
     return medians.unionByName(alone).select(
@@ -53,7 +53,7 @@ def _earlier_amounts(timeline: Sliced) -> DataFrame:
     middle = materialise(_middle_bands(counts, timeline.cuts), "bands")
 
     outside = middle.groupBy(*_SLICE_KEY).agg(*named(below="min(below)", above="min(earlier - below - held)"))
-    ends = f"stack(2, {_BELOW_ALL}L, below, {_ABOVE_ALL}L, above) AS ({PENCE}, weight)"
+    ends = f"stack(2, {_BELOW_ALL}, below, {_ABOVE_ALL}, above) AS ({PENCE}, weight)"
 
     runs = (
         derive(middle, run=f"{SLICE} - row_number() {over(_BAND_KEY, [SLICE])}")
@@ -107,7 +107,7 @@ def _medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = count > 0
         places = np.concatenate([(count[known] - 1) // 2, count[known] // 2])
         middle = wavelet.select(ranks, weights, np.tile(start[known], 2), np.tile(own[known], 2), places)
-        medians = amounts[own].astype(float)
+        medians = amounts[own]
         medians[known] = distinct[middle].reshape(2, -1).mean(axis=0)
         transactions = table.select(["transaction_id", "account_id", PENCE]).take(own)
         yield from transactions.append_column("median", [medians]).to_batches()

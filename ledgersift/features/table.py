@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from ledgersift.config import ComplianceLimits
 from ledgersift.features.behaviour import (
     HISTORY,
-    PRIOR_MEAN,
     RECENT_AMOUNTS,
     fit_category_statistics,
     with_account_zscore,
@@ -22,16 +21,8 @@ from ledgersift.features.device import DEVICE_SWITCH, with_device_flags
 from ledgersift.features.groups import FeatureGroup, with_groups
 from ledgersift.features.network import account_profile, with_account_profile, with_merchant_use
 from ledgersift.features.temporal import with_temporal_features
-from ledgersift.features.velocity import (
-    AMOUNT_HOURS,
-    COUNT_HOURS,
-    amounts_spent,
-    amounts_spent_of_any_size,
-    transaction_counts,
-    with_daily_rank,
-)
+from ledgersift.features.velocity import AMOUNT_HOURS, COUNT_HOURS, amounts_spent, transaction_counts, with_daily_rank
 from ledgersift.functions.columns import present, require_columns, require_values
-from ledgersift.functions.money import fractional_pence, pence
 from ledgersift.operators.slices import Sliced
 from ledgersift.operators.timeline import timeline_of
 from ledgersift.session import in_parallel
@@ -91,6 +82,8 @@ MODEL_FEATURES = (
 # Null for a transaction without an account or merchant; the models read them as 0.
 OPTIONAL_FEATURES = ("daily_tx_rank", "acct_merchant_diversity", "acct_ip_diversity", "merchant_acct_freq")
 
+SPENDING = (HISTORY, amounts_spent(*AMOUNT_HOURS))
+
 
 class Features(NamedTuple):
     """One row per transaction with every feature, and the dictionaries behind its codes."""
@@ -99,18 +92,6 @@ class Features(NamedTuple):
     dictionaries: DataFrame
 
 
-class Amounts(NamedTuple):
-    """How amounts are held as pence, and the features of spending that this allows."""
-
-    in_pence: str
-    spending: Sequence[FeatureGroup]
-
-
-BOOKED = Amounts(pence(), (HISTORY, amounts_spent(*AMOUNT_HOURS)))
-# For a feed, where any finite amount is valid. It gives all model features, but not ``acct_std`` or ``acct_max``.
-UNCHECKED = Amounts(fractional_pence(), (PRIOR_MEAN, amounts_spent_of_any_size(*AMOUNT_HOURS)))
-
-
 def features_in(rows: DataFrame) -> list[str]:
     """Those of the model features that ``rows`` has, in their usual order."""
     if names := present(rows, *MODEL_FEATURES):
@@ -126,7 +107,7 @@ def account_features(
     timeline: Sliced,
     limits: ComplianceLimits,
     profile: DataFrame | None = None,
-    spending: Sequence[FeatureGroup] = BOOKED.spending,
+    spending: Sequence[FeatureGroup] = SPENDING,
 ) -> DataFrame:
     """Every feature that depends on one account only."""
     groups = *spending, RECENT_AMOUNTS, transaction_counts(*COUNT_HOURS), DEVICE_SWITCH
@@ -139,7 +120,6 @@ def build_features(
     transactions: DataFrame,
     dictionaries: DataFrame | None = None,
     limits: ComplianceLimits = ComplianceLimits(),
-    amounts: Amounts = BOOKED,
 ) -> Features:
     """Add all features to raw transactions, keeping every input column and each transaction once.
 
@@ -151,12 +131,12 @@ def build_features(
     unique = materialise(checked.distinct(), "transactions", COMPACT)
     timeline, profile, categories, codes = in_parallel(
         transactions.sparkSession,
-        lambda: timeline_of(unique, in_pence=amounts.in_pence),
+        lambda: timeline_of(unique),
         lambda: materialise(account_profile(unique), "profiles"),
         lambda: fit_category_statistics(unique),
         lambda: materialise(fit_dictionaries(unique), "codes") if dictionaries is None else dictionaries,
     )
-    rows = with_category_zscore(account_features(timeline, limits, profile, amounts.spending), categories, like=unique)
+    rows = with_category_zscore(account_features(timeline, limits, profile), categories, like=unique)
     rows = with_codes(rows, codes, like=unique)
     return Features(rows.selectExpr(*(f"`{c}`" for c in dict.fromkeys([*unique.columns, *rows.columns]))), codes)
 

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from ledgersift.features.groups import FeatureGroup
 from ledgersift.functions.clock import HOUR
-from ledgersift.functions.money import OVERSIZED, ordinary_pence, pounds
+from ledgersift.functions.money import pounds
+from ledgersift.functions.stats import TOTAL_PARTS, Moments
 from ledgersift.operators.slices import BEFORE, Sliced, over
 from ledgersift.operators.timeline import PENCE, SECOND, Earlier, Older
 
@@ -24,26 +25,10 @@ def transaction_counts(*hours: int) -> FeatureGroup:
 
 def amounts_spent(*hours: int) -> FeatureGroup:
     """``amt_vel_<h>h``: pounds spent in the last hours, counting earlier transactions of the same second."""
-    return FeatureGroup(
-        measures={"_prior_sum": Earlier(PENCE), **{f"_spent_to_{h}h_ago": Older(PENCE, h * HOUR) for h in hours}},
-        steps=[{f"amt_vel_{h}h": pounds(f"coalesce(_prior_sum, 0) - _spent_to_{h}h_ago") for h in hours}],
-    )
-
-
-def amounts_spent_of_any_size(*hours: int) -> FeatureGroup:
-    """The same with oversized amounts in a total of their own, so that they blur no window that they have left.
-
-    One that is lost in rounding beside a far larger earlier one still counts as oversized.
-    """
-    is_oversized = f"amount_gbp >= {OVERSIZED}"
-    parts = {"exact": ordinary_pence(), "huge": f"IF({is_oversized}, amount_gbp, 0D)", "n_huge": f"INT({is_oversized})"}
-    measures = {f"_prior_{part}": Earlier(value) for part, value in parts.items()}
-    sums = {}
+    measures, sums = {f"_prior_{part}": Earlier(value) for part, value in TOTAL_PARTS.items()}, {}
     for h in hours:
-        measures |= {f"_{part}_to_{h}h_ago": Older(value, h * HOUR) for part, value in parts.items()}
-        exact, huge, count = (f"(coalesce(_prior_{part}, 0) - _{part}_to_{h}h_ago)" for part in parts)
-        oversized = f"IF({count} > 0, greatest(nanvl({huge}, 0D), {count} * {OVERSIZED}D), 0D)"
-        sums[f"amt_vel_{h}h"] = f"{pounds(exact)} + {oversized}"
+        measures |= {f"_{part}_to_{h}h_ago": Older(value, h * HOUR) for part, value in TOTAL_PARTS.items()}
+        sums[f"amt_vel_{h}h"] = Moments.named(f"(coalesce(_prior_{{0}}, 0) - _{{0}}_to_{h}h_ago)").total()
     return FeatureGroup(measures, [sums])
 
 

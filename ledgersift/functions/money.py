@@ -1,4 +1,8 @@
-"""Money arithmetic. Sums and comparisons are made in whole pence, where they are exact."""
+"""Money arithmetic. Sums and comparisons are made in whole pence, where they are exact.
+
+A sum has two parts: ordinary amounts as an integer of pence, and oversized ones as a double of pounds. So no
+amount overflows it, and an absurd one blurs only the sums that it is in.
+"""
 
 HOME_CURRENCY = "GBP"
 # Amounts of this many pounds or more could overflow a sum of whole pence.
@@ -6,13 +10,18 @@ OVERSIZED = 10**12
 
 
 def pence(amount: str = "amount_gbp") -> str:
-    """For booked amounts, which have two decimals at most."""
-    return f"BIGINT(rint({amount} * 100))"
+    """A booked amount of any size as a double of whole pence, to compare and to sort by."""
+    return f"rint({amount} * 100D)"
 
 
 def ordinary_pence(amount: str = "amount_gbp") -> str:
-    """The same, but 0 for an oversized amount."""
-    return pence(f"IF({amount} < {OVERSIZED}, {amount}, 0D)")
+    """Whole pence to sum; 0 for an oversized amount."""
+    return f"IF({amount} < {OVERSIZED}, BIGINT({pence(amount)}), 0L)"
+
+
+def oversized_pounds(amount: str = "amount_gbp") -> str:
+    """The other part of a sum; 0 for an ordinary amount."""
+    return f"IF({amount} >= {OVERSIZED}, {amount}, 0D)"
 
 
 def decimal_pence(amount: str = "amount_gbp") -> str:
@@ -31,7 +40,8 @@ def pounds(amount_in_pence: str) -> str:
 
 def sum_pounds(amount: str = "amount_gbp", where: str = "true") -> str:
     """Aggregate: the exact sum of an amount, 0 over no rows."""
-    return pounds(f"coalesce(sum(IF({where}, {pence(amount)}, 0)), 0)")
+    exact, huge = (f"coalesce(sum(IF({where}, {part(amount)}, 0)), 0)" for part in (ordinary_pence, oversized_pounds))
+    return f"({pounds(exact)} + {huge})"
 
 
 def converted(amount: str, rate: str) -> str:

@@ -2,9 +2,15 @@
 
 Sums of pence and of their squares can be added and subtracted in any order without loss, so these
 statistics are bit-for-bit the same however the rows are partitioned, and equal amounts have a
-spread of exactly 0.
+spread of exactly 0. Oversized amounts are summed apart, in floating point.
 """
 
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from ledgersift.functions.money import OVERSIZED, ordinary_pence, oversized_pounds, pounds
+
 NEGLIGIBLE = 1e-9
 MAX_RATIO = 50
 # A power of two, which changes no digit. In this unit, the squares of a penny and of 1e300 pounds both fit a double.
@@ -26,17 +32,56 @@ def squared_deviations(count: str, total: str, squares: str) -> str:
     return f"(DOUBLE({around_whole_mean}) - DOUBLE({rest}) * {rest} / {count})"
 
 
-def sample_std_pounds(count: str, total: str, squares: str) -> str:
-    """Sample standard deviation in pounds from sums in pence; 1 with fewer than two amounts."""
-    return f"IF({count} > 1, sqrt({squared_deviations(count, total, squares)} / ({count} - 1)) / 100, 1D)"
-
-
-def population_std_pounds(count: str, total: str, squares: str) -> str:
-    return f"(sqrt({squared_deviations(count, total, squares)} / {count}) / 100)"
+class Moments(NamedTuple):
+    """SQL expressions for the sums that describe some amounts. Those of two sets add up to those of both.
 
+    ``pence`` and ``squares`` cover the ordinary amounts. ``n_huge`` counts the oversized ones, so that no rounding
+    error of theirs lingers once they have been subtracted again. The figures are in pounds.
+    """
 
-def mean_pounds(count: str, total: str, otherwise: str = "NULL") -> str:
-    return f"IF({count} > 0, {total} / ({count} * 100D), {otherwise})"
+    n: str
+    pence: str
+    n_huge: str
+    huge: str
+    squares: str
+    huge_squares: str
+
+    @classmethod
+    def named(cls, pattern: str = "{}") -> Moments:
+        """The columns or expressions that have each field's name in the place of the braces."""
+        return cls(*map(pattern.format, cls._fields))
+
+    def total(self) -> str:
+        return f"({pounds(self.pence)} + {self._oversized()})"
+
+    def mean(self, otherwise: str = "NULL") -> str:
+        return f"IF({self.n} > 0, {self.pence} / ({self.n} * 100D) + {self._oversized()} / {self.n}, {otherwise})"
+
+    def sample_std(self) -> str:
+        """1 with fewer than two amounts."""
+        return f"IF({self.n} > 1, {self._std(f'({self.n} - 1)')}, 1D)"
+
+    def population_std(self) -> str:
+        return self._std(self.n)
+
+    def _oversized(self) -> str:
+        """An amount that is lost in rounding beside a far larger, subtracted one still counts as oversized."""
+        return f"IF({self.n_huge} > 0, greatest(nanvl({self.huge}, 0D), {self.n_huge} * {OVERSIZED}D), 0D)"
+
+    def _std(self, divisor: str) -> str:
+        exact = f"sqrt({squared_deviations(self.n, self.pence, self.squares)} / {divisor}) / 100"
+        squares = f"({self.huge_squares} + DOUBLE({self.squares}) / 1e4 / {WIDE_UNIT} / {WIDE_UNIT})"
+        # The share of the squares that the mean does not explain, rounded so that equal amounts have no spread.
+        unexplained = f"rint(1e14 * (1 - try_divide(pow({self.total()} / {WIDE_UNIT}, 2), {self.n} * {squares}))) / 1e14"
+        wide = f"sqrt(greatest({squares} * {unexplained}, 0D) / {divisor}) * {WIDE_UNIT}"
+        return f"IF({self.n_huge} > 0, {wide}, {exact})"
+
+
+# What one amount adds to each of the moments that a total, a mean and a spread need.
+TOTAL_PARTS = {"pence": ordinary_pence(), "n_huge": f"BIGINT(amount_gbp >= {OVERSIZED})", "huge": oversized_pounds()}
+MEAN_PARTS = {"n": "1L", **TOTAL_PARTS}
+SQUARE_PARTS = {"squares": square(ordinary_pence()), "huge_squares": f"pow({oversized_pounds()} / {WIDE_UNIT}, 2)"}
+ALL_PARTS = MEAN_PARTS | SQUARE_PARTS
 
 
 def zscore(value: str, mean: str, std: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.features.groups import with_groups
 from ledgersift.functions.columns import derive, flag, named
-from ledgersift.functions.money import pence, pounds
+from ledgersift.functions.money import ordinary_pence, oversized_pounds, pounds
 from ledgersift.functions.stats import share
 from ledgersift.operators.slices import over
 from ledgersift.operators.timeline import account_timeline
@@ -77,7 +77,7 @@ def group_into_cases(transactions: DataFrame) -> DataFrame:
         .groupBy("account_id", *named(txn_date="DATE(txn_ts)"))
         .agg(
             *named(first_ts="min(txn_ts)", last_ts="max(txn_ts)", alerts="count(*)"),
-            *named(total=f"sum({pence()})", rules=f"bit_or({to_bits})"),
+            *named(total=f"sum({ordinary_pence()})", huge=f"sum({oversized_pounds()})", rules=f"bit_or({to_bits})"),
         )
     )
     days = derive(days, continues=flag(f"first_ts <= lag(last_ts) {by_day} + INTERVAL 24 HOURS"))
@@ -86,6 +86,6 @@ def group_into_cases(transactions: DataFrame) -> DataFrame:
         .groupBy("account_id", "case_no")
         .agg(
             *named(first_ts="min(first_ts)", last_ts="max(last_ts)", alerts="sum(alerts)"),
-            *named(total_gbp=pounds("sum(total)"), typologies=f"array_compact(array({to_names}))"),
+            *named(total_gbp=f"{pounds('sum(total)')} + sum(huge)", typologies=f"array_compact(array({to_names}))"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgersift.features.groups import FeatureGroup, with_groups
 from ledgersift.functions.clock import DAY, HOUR
 from ledgersift.functions.columns import derive
-from ledgersift.functions.money import pence, pounds
+from ledgersift.functions.money import ordinary_pence, pence, pounds
 from ledgersift.functions.risk import HOME_COUNTRY, UNKNOWN_DEVICE
 from ledgersift.operators.timeline import PENCE, Earlier, Older, account_timeline
 from ledgersift.sources.tables import once_each
@@ -52,7 +52,7 @@ class Rule:
 
 def _trailing(name: str, counted: str, seconds: int) -> FeatureGroup:
     """``<name>_count`` and ``<name>_gbp`` of the counted rows from ``seconds`` ago through the present second."""
-    values = {"count": f"IF({counted}, 1, 0)", "pence": f"IF({counted}, {PENCE}, 0)"}
+    values = {"count": f"IF({counted}, 1, 0)", "pence": f"IF({counted}, {ordinary_pence()}, 0)"}
     edges = {"end": -1, "start": seconds}
     return FeatureGroup(
         measures={f"_{name}_{kind}_{edge}": Older(values[kind], edges[edge]) for kind in values for edge in edges},

@@ -111,7 +111,7 @@ class _ReturnCounter:
     """Counts, in a range of the possible returns, those of a fitting amount and another merchant."""
 
     def __init__(self, table: pa.Table, returns: np.ndarray):
-        self._pence = table[PENCE].to_numpy()
+        self._pence = table[PENCE].to_numpy().astype(np.int64)
         merchants = single(table["merchant"]).dictionary_encode().indices.to_numpy().astype(np.int64)
         self._merchant_start = merchants * (len(returns) + 1)
         by_merchant = np.argsort(merchants[returns], kind="stable")

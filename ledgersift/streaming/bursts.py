@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.clock import epoch_seconds
 from ledgersift.functions.columns import derive, named
-from ledgersift.functions.money import pence, pounds
+from ledgersift.functions.money import ordinary_pence, pounds
 from ledgersift.operators.lookup import restrict
 from ledgersift.operators.slices import BEFORE, over
 from ledgersift.operators.timeline import ACCOUNT
@@ -16,7 +16,8 @@ from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time
 
 LONGEST_PAUSE = 600
 
-_FIGURES = {"first_ts": "min(txn_ts)", "last_ts": "max(txn_ts)", "payments": "count(*)", "pence": f"sum({pence()})"}
+_PENCE = f"sum({ordinary_pence()})"
+_FIGURES = {"first_ts": "min(txn_ts)", "last_ts": "max(txn_ts)", "payments": "count(*)", "pence": _PENCE}
 _MERGED = {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)", "payments": "sum(payments)", "pence": "sum(pence)"}
 _ORDER = ["first_ts", "payments DESC"]
 _LAST_BEFORE = f"max(last_ts) {over(ACCOUNT, _ORDER, BEFORE)}"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.features.revision import as_digests, fold
 from ledgersift.functions.columns import derive, named
-from ledgersift.functions.stats import mean_pounds, sample_std_pounds, square
+from ledgersift.functions.stats import SQUARE_PARTS, Moments
 from ledgersift.operators.lookup import lookup, restrict
 from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.sources.scratch import materialise
@@ -15,9 +15,9 @@ from ledgersift.streaming.job import Sink, StreamJob
 RECENT = "INTERVAL 72 HOURS"
 
 _PROFILE = {
-    "transactions": "weight",
-    "mean_gbp": mean_pounds("weight", "total_pence"),
-    "std_gbp": sample_std_pounds("weight", "total_pence", "squares"),
+    "transactions": "n",
+    "mean_gbp": Moments.named().mean(),
+    "std_gbp": Moments.named().sample_std(),
     "max_gbp": "amount_gbp",
     "last_ts": "txn_ts",
     "last_device": "device_id",
@@ -51,13 +51,13 @@ class AccountProfiles(StreamJob):
 
     def _advance(self, batch: DataFrame, number: int) -> None:
         profiles, recent = self.table("profiles", *ACCOUNT), self.table("recent")
-        digests = derive(batch, squares=f"CAST({square('total_pence')} AS DECIMAL(38, 0))")
+        digests = derive(batch, **SQUARE_PARTS)
         moments = batch.select("transaction_id", "account_id", "txn_ts")
         if (stored := profiles.read(before=number)) is not None:
             touched = restrict(stored, batch, ACCOUNT).join(batch.select(*ACCOUNT).distinct(), *ACCOUNT, "left_semi")
             digests = digests.unionByName(touched.select(digests.columns))
 
-        changed = materialise(fold(digests, squares="sum(squares)"), "profiles")
+        changed = materialise(fold(digests, **{part: f"sum({part})" for part in SQUARE_PARTS}), "profiles")
         recent.write(moments, number, tidy=_without_expired)
         active = _recent_at(restrict(recent.read(before=number + 1), changed, ACCOUNT), changed)
         counts = active.groupBy(*ACCOUNT).agg(*named(recent_count="count(*)"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.config import ComplianceLimits
 from ledgersift.functions.clock import from_event_time
 from ledgersift.functions.columns import derive, flag, named
-from ledgersift.functions.money import pence, pounds
+from ledgersift.functions.money import sum_pounds
 from ledgersift.streaming.job import Sink
 from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time
 
@@ -43,16 +43,15 @@ class VelocityAlerts(PunctualLedgerJob):
         block = F.window(EVENT_TIME, f"{2 * WINDOW_MINUTES - SLIDE_MINUTES} minutes", f"{WINDOW_MINUTES} minutes")
         slotted = derive(
             on_time(ledger).select("*", block),
-            pence=pence(),
             minute=f"(unix_seconds({EVENT_TIME}) - unix_seconds(window.start)) DIV 60",
         )
         sums, figures = {}, []
         for start in range(0, WINDOW_MINUTES, SLIDE_MINUTES):
             inside = f"minute >= {start} AND minute < {start + WINDOW_MINUTES}"
-            sums |= {f"count_{start}": f"sum({flag(inside)})", f"pence_{start}": f"sum(IF({inside}, pence, 0))"}
+            sums |= {f"count_{start}": f"sum({flag(inside)})", f"total_{start}": sum_pounds(where=inside)}
             figures.append(
                 f"struct({from_event_time('window.start')} + INTERVAL {start} MINUTES AS window_start,"
-                f" count_{start} AS transactions, {pounds(f'pence_{start}')} AS total_gbp)"
+                f" count_{start} AS transactions, total_{start} AS total_gbp)"
             )
         blocks = slotted.groupBy("account_id", "window").agg(*named(**sums))
         windows = derive(

@@ -11,7 +11,7 @@ from ledgersift.detectors.parameters import load_parameters
 from ledgersift.detectors.standalone import OutlierDetector, SavedOutlierDetector
 from ledgersift.evaluation.walk_forward import monthly_fences
 from ledgersift.features.drift import feature_drift
-from ledgersift.features.table import MODEL_FEATURES, UNCHECKED, build_features
+from ledgersift.features.table import MODEL_FEATURES, build_features
 from ledgersift.plans import detectors, ensemble
 from ledgersift.plans.features_sql import FITTED_CODE_LOOKUP, TRANSACTIONS
 from ledgersift.plans.loading_sql import MERGED_TRANSACTIONS
@@ -180,7 +180,7 @@ def test_absurd_amounts_in_the_feed_are_scored_like_any_other(spark, tmp_path):
 
 def test_an_absurd_amount_blurs_no_window_that_it_has_left(strained):
     rows = [payment(0, 0, 1e300), *(payment(n, 40 * n, 7.01) for n in range(1, 101))]
-    found = by("transaction_id", build_features(frame(strained, rows), amounts=UNCHECKED).rows)
+    found = by("transaction_id", build_features(frame(strained, rows)).rows)
     ids = sorted(found)
     assert column(found, ids, "amt_vel_1h").tolist() == [0, 1e300, *[7.01] * 99]
     for name in ("amount_zscore", "cat_amount_zscore"):
