@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.config import Tuning
 from ledgersift.operators.slices import Cuts
 from ledgersift.session import estimated_bytes
+from ledgersift.sources.scratch import materialise
 
 SALT = "_salt"
 BYTES_PER_KEY = 16
@@ -47,3 +48,13 @@ def restrict(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame
     """
     keys = batch.select(*on)
     return table.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else table
+
+
+def keep_keys(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows of a stored table whose key a stored batch of any size has."""
+    keys = batch.select(*on)
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), list(on), "left_semi").select(table.columns)
+    marks = materialise(keys.distinct().selectExpr("*", "true AS _wanted"), "keys")
+    marked = lookup(table.selectExpr("*", "xxhash64(*) AS _row"), marks, on, ["_row"])
+    return marked.where("_wanted").select(table.columns)

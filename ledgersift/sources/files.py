@@ -29,14 +29,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str, partition: str | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. A path that holds anything else is refused."""
     system, location = locate(rows.sparkSession, path)
     if system.exists(location):
-        visible, parts = (len(system.globStatus(location.suffix(names)) or []) for names in ("/[!_.]*", "/part-*"))
+        patterns = "/[!_.]*", f"/{partition}=*" if partition else "/part-*"
+        visible, parts = (len(system.globStatus(location.suffix(names)) or []) for names in patterns)
         if system.isFile(location) or visible > parts:
             raise FileExistsError(f"{path} holds something other than an earlier output")
-    return rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite")
+    return writer.partitionBy(partition).option("partitionOverwriteMode", "static") if partition else writer
 
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:

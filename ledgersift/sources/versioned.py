@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +76,11 @@ class VersionedTable(Versions):
         live = self._live(before)
         return self._combine(live) if live else None
 
+    def written_after(self, version: int) -> DataFrame | None:
+        """The rows that later versions added or changed, and at times some earlier ones that they merged in."""
+        later = [number for number in self._live(None) if number > version]
+        return self._combine(later) if later else None
+
     def write(
         self, rows: DataFrame, version: int | None = None, tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
@@ -86,7 +92,7 @@ class VersionedTable(Versions):
         """
         version = self.following() if version is None else version
         live = self._live(version)
-        sizes = [files.total_bytes(self.spark, self.path(n)) for n in live] if len(live) >= COMPACT_AFTER else []
+        sizes = [self._layout(n)["bytes"] for n in live] if len(live) >= COMPACT_AFTER else []
         first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(live))
         if len(live) - first < COMPACT_AFTER:
             first = len(live)
@@ -102,11 +108,23 @@ class VersionedTable(Versions):
     def _add(self, rows: DataFrame, version: int, since: int) -> None:
         if version in self._last_markers(version + 1):
             return
-        stamped = rows.withColumn(VERSION, F.lit(version))
-        files.replacing(stamped, self.path(version)).parquet(self.path(version))
-        files.write_json(self.spark, f"{self.path(version)}/_schema.json", stamped.schema.jsonValue())
+        stamped, path = rows.withColumn(VERSION, F.lit(version)), self.path(version)
+        layout = self._store(stamped, path)
+        layout |= {"schema": stamped.schema.jsonValue(), "bytes": files.total_bytes(self.spark, path)}
+        files.write_json(self.spark, f"{path}/_layout.json", layout)
         self.commit(version, since)
 
+    def _store(self, rows: DataFrame, path: str) -> dict[str, Any]:
+        """Write a version's files, and return what a reader must know about them."""
+        files.replacing(rows, path).parquet(path)
+        return {}
+
+    def _layout(self, version: int) -> dict[str, Any]:
+        return files.read_json(self.spark, f"{self.path(version)}/_layout.json")
+
+    def _schema(self, version: int) -> StructType:
+        return StructType.fromJson(self._layout(version)["schema"])
+
     def _live(self, before: int | None) -> list[int]:
         """The versions whose place no later one has taken."""
         live, end = [], math.inf if before is None else before
@@ -116,18 +134,21 @@ class VersionedTable(Versions):
                     live, end = [number, *live], since
         return live
 
-    def _combine(self, versions: Sequence[int]) -> DataFrame:
+    def _combine(self, versions: Sequence[int], scan: Callable[[Sequence[int]], DataFrame] | None = None) -> DataFrame:
+        scan = scan or self._scan
         if not self.keys or len(versions) == 1:
-            return self._scan(versions).drop(VERSION)
+            return scan(versions).drop(VERSION)
         newest_first = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {VERSION} DESC)"
-        changes = self._scan(versions[1:])
+        changes = scan(versions[1:])
         if len(versions) > 2:
             changes = changes.withColumn("_age", F.expr(newest_first)).where("_age = 1").drop("_age")
-        return self._overlay(self._scan(versions[:1]), changes).drop(VERSION)
+        return self._overlay(scan(versions[:1]), changes).drop(VERSION)
 
     def _scan(self, versions: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(files.read_json(self.spark, f"{self.path(versions[-1])}/_schema.json"))
-        return self.spark.read.schema(schema).parquet(*map(self.path, versions))
+        return self._files([self.path(version) for version in versions], self._schema(versions[-1]))
+
+    def _files(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(stored.join(changes.select(*self.keys), list(self.keys), "left_anti"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.clock import epoch_seconds
 from ledgersift.functions.columns import derive, named
 from ledgersift.functions.money import ordinary_pence, pounds
-from ledgersift.operators.lookup import restrict
 from ledgersift.operators.slices import BEFORE, over
 from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.rules.patterns import BURST_PAYMENTS, SMALL_PAYMENT
@@ -44,17 +43,17 @@ class BurstEpisodes(PunctualLedgerJob):
         return Sink(on_time(ledger.where(SMALL_PAYMENT), "booked_at").drop(EVENT_TIME), self._advance)
 
     def written(self) -> DataFrame | None:
-        sessions = self.table("sessions").read()
+        sessions = self.state("sessions", ACCOUNT).read()
         return None if sessions is None else derive(_current(sessions.where(_IS_ATTACK)), total_gbp=pounds("pence"))
 
     def _advance(self, batch: DataFrame, number: int) -> None:
         if batch.isEmpty():
             return
-        sessions = self.table("sessions")
+        sessions = self.state("sessions", ACCOUNT)
         slots = batch.groupBy(*ACCOUNT, *named(slot=f"floor({epoch_seconds()} / {LONGEST_PAUSE})"))
         parts = slots.agg(*named(**_FIGURES, is_new="true")).drop("slot")
-        if (stored := sessions.read(before=number)) is not None:
-            parts = parts.unionByName(derive(_current(restrict(stored, batch, ACCOUNT)), is_new="false"))
+        if (stored := sessions.fetch(batch, before=number)) is not None:
+            parts = parts.unionByName(derive(_current(stored), is_new="false"))
         marked = derive(parts, starts=f"first_ts > {_LAST_BEFORE} + INTERVAL {LONGEST_PAUSE} SECONDS")
         chained = derive(marked, chain=f"count_if(starts) {over(ACCOUNT, _ORDER)}").groupBy(*ACCOUNT, "chain")
         changed = chained.agg(*named(**_MERGED, is_new="any(is_new)")).where("is_new").select(*ACCOUNT, *_MERGED)

@@ -8,7 +8,6 @@ from ledgersift.detectors.fences import with_fence_verdict
 from ledgersift.features.compliance import STANDARD_RULES
 from ledgersift.functions.columns import derive, flag, named
 from ledgersift.functions.money import decimal_pence
-from ledgersift.operators.lookup import restrict
 from ledgersift.session import in_parallel
 from ledgersift.sources.feed import IS_VALID, MESSAGE, VERSION_ORDER, invalid_messages, newest_versions, with_pounds
 from ledgersift.sources.scratch import materialise
@@ -81,7 +80,7 @@ class DailyCompliance(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, rates: DataFrame):
         super().__init__(spark, folder)
         self._rates = rates
-        self._versions = self.table("versions", "transaction_id")
+        self._versions = self.state("versions", ["transaction_id"], unique=True)
         self._totals = self.table("totals", "txn_date")
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
@@ -108,11 +107,11 @@ class DailyCompliance(StreamJob):
             "transaction_id",
             *named(version=f"struct({', '.join(VERSION_ORDER)})", adds=f"struct(DATE(txn_ts) AS txn_date, {figures})"),
         )
-        stored = self._versions.read(before=number)
+        stored = self._versions.fetch(batch, before=number)
         if stored is None:
             return derive(arrived, added="IF(false, adds, NULL)")
         replaced = stored.selectExpr("transaction_id", "version AS stored_version", "adds AS added")
-        compared = arrived.join(restrict(replaced, batch, ["transaction_id"]), "transaction_id", "left")
+        compared = arrived.join(replaced, "transaction_id", "left")
         return compared.where("stored_version IS NULL OR version > stored_version")
 
     def _changed_totals(self, changes: DataFrame, number: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.sources import files
+from ledgersift.sources.keyed import KeyedTable
 from ledgersift.sources.scratch import scratch_folder, scratch_scope, store
 from ledgersift.sources.tables import small_table
 from ledgersift.sources.versioned import VersionedTable
@@ -83,6 +84,10 @@ class StreamJob(ABC):
     def table(self, name: str, *keys: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", keys)
 
+    def state(self, name: str, by: Sequence[str], unique: bool = False) -> KeyedTable:
+        """A table from which a batch fetches just its own keys. If these are ``unique``, writing upserts."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", by if unique else (), by)
+
     def checkpoint(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 

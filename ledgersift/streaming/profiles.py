@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledgersift.features.revision import as_digests, fold
 from ledgersift.functions.columns import derive, named
 from ledgersift.functions.stats import SQUARE_PARTS, Moments
-from ledgersift.operators.lookup import lookup, restrict
+from ledgersift.operators.lookup import lookup
 from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.sources.scratch import materialise
 from ledgersift.streaming.job import Sink, StreamJob
@@ -28,7 +28,8 @@ class AccountProfiles(StreamJob):
     """Amount statistics, last device and the activity of the 72 hours up to the last transaction.
 
     Every transaction counts, however late, so there is no watermark and the ids seen are kept for good.
-    A profile holds exact sums, which merge to the same figures in any order of arrival.
+    A profile holds exact sums, which merge to the same figures in any order of arrival. A batch reads and
+    writes only the state of its own accounts.
     """
 
     columns = {
@@ -47,19 +48,18 @@ class AccountProfiles(StreamJob):
         return {"profiles": Sink(unseen, self._advance)}
 
     def written(self) -> DataFrame | None:
-        return self.table("profiles", *ACCOUNT).read()
+        return self.state("profiles", ACCOUNT, unique=True).read()
 
     def _advance(self, batch: DataFrame, number: int) -> None:
-        profiles, recent = self.table("profiles", *ACCOUNT), self.table("recent")
+        profiles, recent = self.state("profiles", ACCOUNT, unique=True), self.state("recent", ACCOUNT)
         digests = derive(batch, **SQUARE_PARTS)
         moments = batch.select("transaction_id", "account_id", "txn_ts")
-        if (stored := profiles.read(before=number)) is not None:
-            touched = restrict(stored, batch, ACCOUNT).join(batch.select(*ACCOUNT).distinct(), *ACCOUNT, "left_semi")
-            digests = digests.unionByName(touched.select(digests.columns))
+        if (stored := profiles.fetch(batch, before=number)) is not None:
+            digests = digests.unionByName(stored.select(digests.columns))
 
         changed = materialise(fold(digests, **{part: f"sum({part})" for part in SQUARE_PARTS}), "profiles")
         recent.write(moments, number, tidy=_without_expired)
-        active = _recent_at(restrict(recent.read(before=number + 1), changed, ACCOUNT), changed)
+        active = _recent_at(recent.fetch(changed, before=number + 1), changed)
         counts = active.groupBy(*ACCOUNT).agg(*named(recent_count="count(*)"))
         profiles.write(derive(changed.join(counts, "account_id"), **_PROFILE), number)
 

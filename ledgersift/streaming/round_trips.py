@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.operators.lookup import restrict
 from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.rules.round_trip import CAN_TAKE_PART, LONGEST_GAP, round_trips
 from ledgersift.session import in_parallel
@@ -36,8 +35,8 @@ class RoundTripMatches(PunctualLedgerJob):
     def _advance(self, batch: DataFrame, number: int) -> None:
         if batch.isEmpty():
             return
-        waiting, can_still_match = self.table("waiting"), within_reach(batch, LONGEST_GAP)
-        matches = _new_matches(batch, waiting.read(before=number)).select(*self.columns)
+        waiting, can_still_match = self.state("waiting", ACCOUNT), within_reach(batch, LONGEST_GAP)
+        matches = _new_matches(batch, waiting.fetch(batch, before=number)).select(*self.columns)
         in_parallel(
             self.spark,
             lambda: self.table("matches", "out_id").write(matches, number),
@@ -49,7 +48,7 @@ def _new_matches(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The round trips in which a payment of the batch takes part. All others are already written."""
     if earlier is None:
         return round_trips(batch)
-    matches = round_trips(restrict(earlier, batch, ACCOUNT).unionByName(batch))
+    matches = round_trips(earlier.unionByName(batch))
     for side in ("out", "return"):
         arrived = batch.selectExpr(f"transaction_id AS {side}_id", f"true AS new_{side}")
         matches = matches.join(arrived, f"{side}_id", "left")

@@ -93,6 +93,20 @@ def frame(spark, rows, name="bank_transactions"):
     return spark.createDataFrame(arrow_table(name, rows), ", ".join(f"{c} {kind}" for c, kind in TABLES[name].items()))
 
 
+def crowd(spark, accounts, name="bank_transactions"):
+    """Ordinary rows of a table, two for each of many accounts, within the hour after ``START``."""
+    template = frame(spark, [payment(0) if name == "bank_transactions" else message(0, 0)], name)
+    own = {
+        "transaction_id": "concat('TXN-X', md5(STRING(n)))",
+        "message_id": "-1L - n",
+        "account_id": "concat('ACC', n DIV 2)",
+        "txn_ts": "txn_ts + pmod(hash(n), 3600) * INTERVAL 1 SECOND",
+        **dict.fromkeys(["amount", "amount_gbp"], "(1 + pmod(xxhash64(n), 90000)) / 100D"),
+    }
+    numbered = spark.range(2 * accounts, numPartitions=2).toDF("n").crossJoin(template)
+    return numbered.selectExpr(*(f"{own.get(column, column)} AS {column}" for column in TABLES[name]))
+
+
 def write_tables(folder, **tables) -> str:
     """Write the given rows of each table; the other tables are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)

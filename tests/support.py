@@ -1,7 +1,9 @@
 """Comparing results, and running statements in DuckDB."""
 
 import math
+from collections import Counter
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -9,11 +11,12 @@ import duckdb
 from ledgersift.config import Tuning
 from ledgersift.sources.schemas import TABLES
 
-# Tiny slices and regions, and no broadcast of stored tables.
+# Tiny slices, regions and buckets, and no broadcast of stored tables.
 STRAINED = {
     Tuning.MAX_SLICE_ROWS.key: "24",
     Tuning.BROADCAST_BYTES.key: "0",
     Tuning.MAX_REGION_ROWS.key: "64",
+    Tuning.BUCKET_BYTES.key: "8000",
 }
 
 
@@ -101,3 +104,21 @@ def shuffled_rows(frame) -> list[int]:
 
     frame.collect()
     return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
+def work_of(spark, action) -> Counter:
+    """Run ``action``, and return the ``read`` bytes and ``shuffled`` rows of all stages that it took."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles, any_status = gateway.new_array(gateway.jvm.double, 0), gateway.jvm.java.util.ArrayList()
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, any_status).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before, work = next((stage.stageId() for stage in stages()), -1), Counter()
+    action()
+    for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()):
+        work.update(read=stage.inputBytes(), shuffled=stage.shuffleWriteRecords())
+    return work
