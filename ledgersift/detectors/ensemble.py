@@ -22,7 +22,7 @@ from ledgersift.detectors.reconstruction import Projection, fit_projection
 from ledgersift.detectors.scaling import Scaler, fit_robust_scaler
 from ledgersift.detectors.zscore import with_zscore_verdict
 from ledgersift.features.median import running_median
-from ledgersift.features.table import UNCHECKED, build_features, model_input
+from ledgersift.features.table import build_features, model_input
 from ledgersift.functions.columns import derive, double, flag, present, union_all
 from ledgersift.functions.risk import REASONS, alert_reason, risk_level, weighted_score
 from ledgersift.session import in_parallel
@@ -100,15 +100,13 @@ def detect(transactions: DataFrame, model: EnsembleModel | None = None, all_feat
     return _results(features.select(*keep), measured, factors, model, calibrations | lof_calibration)
 
 
-def detect_in_context(transactions: DataFrame, is_due: str, model: EnsembleModel, *shown: str) -> DataFrame:
-    """Score the transactions that meet ``is_due``, with features that count all the others as their history.
+def score_features(features: DataFrame, model: EnsembleModel, *keep: str) -> DataFrame:
+    """Score each row of a stored ``model_input``, and carry along the columns to ``keep``.
 
-    Codes, neighbours, cutoffs and score ranges are the model's, so scores compare from run to run.
-    The results also carry the features that are ``shown``. No amount, however large, stops the run.
+    Neighbours, cutoffs and score ranges are the model's, so a row's scores do not depend on the other rows and
+    compare from run to run. No amount, however large, stops the run.
     """
-    rows = build_features(transactions, model.dictionaries, model.settings.limits, UNCHECKED).rows
-    keep = [*transactions.columns, *shown, *verdict_inputs(rows)]
-    features = materialise(model_input(rows, *keep).where(is_due), "features", COMPACT)
+    keep = dict.fromkeys(["transaction_id", "account_id", "amount_gbp", *keep, *verdict_inputs(features)])
     measures = forest_measure(model.forest, model.scaler), reconstruction_measure(model.projection)
     measured = derive(features.select(*keep, *measures), id="transaction_id")
     rows = with_zscore_verdict(on_model_scale(measured, features, model), model.settings.zscore_threshold)

@@ -120,23 +120,24 @@ def build_features(
     transactions: DataFrame,
     dictionaries: DataFrame | None = None,
     limits: ComplianceLimits = ComplianceLimits(),
+    categories: DataFrame | None = None,
 ) -> Features:
     """Add all features to raw transactions, keeping every input column and each transaction once.
 
-    Codes come from ``dictionaries`` if given, and else from the transactions themselves. The rows are
-    lazy: features that are not selected from them are never computed.
+    The ``dictionaries`` of the codes and the statistics of the ``categories`` come from the transactions themselves
+    unless they are given. The rows are lazy: features that are not selected from them are never computed.
     """
     require_columns(transactions, *INPUT_COLUMNS)
     checked = require_values(transactions, "transaction_id", "txn_ts", "amount_gbp")
     unique = materialise(checked.distinct(), "transactions", COMPACT)
-    timeline, profile, categories, codes = in_parallel(
+    timeline, profile, statistics, codes = in_parallel(
         transactions.sparkSession,
         lambda: timeline_of(unique),
         lambda: materialise(account_profile(unique), "profiles"),
-        lambda: fit_category_statistics(unique),
+        lambda: fit_category_statistics(unique) if categories is None else categories,
         lambda: materialise(fit_dictionaries(unique), "codes") if dictionaries is None else dictionaries,
     )
-    rows = with_category_zscore(account_features(timeline, limits, profile), categories, like=unique)
+    rows = with_category_zscore(account_features(timeline, limits, profile), statistics, like=unique)
     rows = with_codes(rows, codes, like=unique)
     return Features(rows.selectExpr(*(f"`{c}`" for c in dict.fromkeys([*unique.columns, *rows.columns]))), codes)
 

@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.plans.workspace import output_path, state_path
+from ledgersift.plans.workspace import merged_transactions, output_path, quarantine_feed
 from ledgersift.reports.fx import reconcile
-from ledgersift.session import in_parallel
 from ledgersift.sources import csv, feed
 from ledgersift.sources.schemas import TRANSACTION
 from ledgersift.sources.scratch import store
 from ledgersift.sources.tables import read_ledger, read_table
 
 
-def _quarantine_feed(spark: SparkSession, data_dir: str) -> None:
-    invalid = feed.invalid_messages(read_table(spark, data_dir, "txn_feed"))
-    store(invalid, output_path(spark, data_dir, "feed_quarantine"))
-
-
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV lines into a transaction table and a quarantine; returns each line's status and fields."""
     table, quarantine = (output_path(spark, data_dir, name) for name in ("csv_transactions", "csv_quarantine"))
@@ -34,7 +28,7 @@ def raw_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each valid message its pounds, category, foreign mark and account type; quarantine the others."""
-    _quarantine_feed(spark, data_dir)
+    quarantine_feed(spark, data_dir)
     enriched = feed.enrich_feed(read_table(spark, data_dir, "txn_feed"), feed.Dimensions.read(spark, data_dir))
     return enriched.select(
         *("message_id", "transaction_id", "account_id", "account_type", "merchant", "category"),
@@ -44,13 +38,7 @@ def feed_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected transactions into a stored copy of the ledger; returns that table."""
-    table, _ = in_parallel(
-        spark,
-        lambda: feed.open_transactions(read_ledger(spark, data_dir), state_path(spark, "current_transactions")),
-        lambda: _quarantine_feed(spark, data_dir),
-    )
-    feed.merge_feed(table, read_table(spark, data_dir, "txn_feed"), feed.Dimensions.read(spark, data_dir))
-    return table.read().select(*TRANSACTION, "merge_action")
+    return merged_transactions(spark, data_dir).read().select(*TRANSACTION, "merge_action")
 
 
 def fx_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

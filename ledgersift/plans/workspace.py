@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 
 from ledgersift.detectors.registry import ModelRegistry
 from ledgersift.run import RunPaths
-from ledgersift.sources import files
-from ledgersift.sources.scratch import application_folder, scratch_folder
-from ledgersift.sources.tables import LEDGER, read_ledger, table_path
+from ledgersift.session import in_parallel
+from ledgersift.sources import feed, files
+from ledgersift.sources.keyed import KeyedTable
+from ledgersift.sources.scratch import application_folder, scratch_folder, store
+from ledgersift.sources.tables import LEDGER, read_ledger, read_table, table_path
 
 WORKSPACE_SETTING = "spark.ledgersift.workspace"
 
@@ -48,3 +50,19 @@ def run_paths(spark: SparkSession, data_dir: str) -> RunPaths:
 def ledger_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
     """The registry with the model of the whole ledger, which is fitted and saved first if there is none."""
     return ModelRegistry(spark, run_paths(spark, data_dir).model).fit_if_absent(read_ledger(spark, data_dir))
+
+
+def quarantine_feed(spark: SparkSession, data_dir: str) -> None:
+    invalid = feed.invalid_messages(read_table(spark, data_dir, "txn_feed"))
+    store(invalid, output_path(spark, data_dir, "feed_quarantine"))
+
+
+def merged_transactions(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """The stored copy of the ledger, made if there is none, once the feed's valid messages are merged into it."""
+    table, _ = in_parallel(
+        spark,
+        lambda: feed.open_transactions(read_ledger(spark, data_dir), state_path(spark, "current_transactions")),
+        lambda: quarantine_feed(spark, data_dir),
+    )
+    feed.merge_feed(table, read_table(spark, data_dir, "txn_feed"), feed.Dimensions.read(spark, data_dir))
+    return table
