@@ -20,6 +20,19 @@ FROM (SELECT *, make_timestamp((floor(sec / 600)::BIGINT - unnest(range(6))) * 6
 GROUP BY account_id, window_start HAVING high_count OR high_amount
 """
 
+BACKFILLED_VELOCITY_ALERTS = f"""
+SELECT account_id, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS transactions,
+       count(*) FILTER (is_late) AS late_transactions, sum(pence) / 100 AS total_gbp,
+       transactions >= 5 AS high_count, total_gbp >= 5000 AS high_amount,
+       CASE WHEN transactions - late_transactions < 5 AND sum(if(is_late, 0, pence)) < 500000 THEN 'raised'
+            WHEN late_transactions > 0 THEN 'corrected' ELSE 'kept' END AS backfill_action
+FROM (
+    SELECT *, make_timestamp((floor(sec / 600)::BIGINT - unnest(range(6))) * 600000000) AS window_start,
+           booked_at > txn_ts + INTERVAL 72 HOUR AS is_late
+    FROM ({TRANSACTIONS}) WHERE account_id IS NOT NULL)
+GROUP BY account_id, window_start HAVING high_count OR high_amount
+"""
+
 ACCOUNT_PROFILES = f"""
 SELECT account_id, count(*) AS transactions, avg(pence) / 100 AS mean_gbp,
        coalesce(stddev_samp(pence) / 100, 1) AS std_gbp,

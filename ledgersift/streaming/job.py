@@ -91,9 +91,12 @@ class StreamJob(ABC):
     def checkpoint(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 
-    def would_miss(self, rows: DataFrame, earlier: DataFrame) -> bool:
-        """Whether some of ``rows`` would come too late once ``earlier`` has been read. Most jobs take any order."""
-        return False
+    def prepare_for(self, rows: DataFrame, latest_arrival: str) -> bool:
+        """Get ready for ``rows`` that may be older than the latest one read; false if some would be lost.
+
+        Most jobs take any order.
+        """
+        return True
 
     def _run_batch(self, sink: Sink, batch: DataFrame, number: int) -> None:
         """Compute the batch exactly once, which also commits its state, and hand it over as a stored table.

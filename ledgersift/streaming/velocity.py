@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.config import ComplianceLimits
-from ledgersift.functions.clock import from_event_time
-from ledgersift.functions.columns import derive, flag, named
+from ledgersift.functions.clock import HOUR, epoch_seconds, from_event_time
+from ledgersift.functions.columns import derive, flag, named, union_all
 from ledgersift.functions.money import sum_pounds
+from ledgersift.functions.stats import MEAN_PARTS, Moments
+from ledgersift.sources.keyed import KeyedTable
+from ledgersift.sources.scratch import materialise, scratch_scope
 from ledgersift.streaming.job import Sink
-from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time
+from ledgersift.streaming.lateness import EVENT_TIME, IS_LATE, PunctualLedgerJob, is_passed, on_time
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 10
+WINDOW = ("account_id", "window_start")
+ACCOUNT_HOUR = ("account_id", "hour")
+
+_SLOT = f"floor({epoch_seconds()} / {60 * SLIDE_MINUTES})"
+_WINDOW_STARTS = (
+    f"explode(transform(sequence(slot - {WINDOW_MINUTES // SLIDE_MINUTES - 1}, slot),"
+    f" first -> TIMESTAMP_NTZ '1970-01-01 00:00:00' + first * INTERVAL {SLIDE_MINUTES} MINUTES))"
+)
 
 
 class VelocityAlerts(PunctualLedgerJob):
@@ -20,6 +31,9 @@ class VelocityAlerts(PunctualLedgerJob):
 
     A window alerts as soon as it crosses a limit and is updated as it fills. Its figures only grow, so
     no alert is ever withdrawn.
+
+    The punctual transactions are also filed by account and hour as the job's ``activity``. From there any window
+    can be counted again long after the watermark has passed it, at a cost that does not depend on the others.
     """
 
     columns = {
@@ -35,7 +49,13 @@ class VelocityAlerts(PunctualLedgerJob):
     def __init__(self, spark: SparkSession, folder: str, limits: ComplianceLimits = ComplianceLimits()):
         super().__init__(spark, folder)
         self._limits = limits
-        self._alerts = self.table("alerts", "account_id", "window_start")
+        self._alerts = self.table("alerts", *WINDOW)
+        self._corrections = self.state("corrections", WINDOW, unique=True)
+        self.activity = self.state("activity", ACCOUNT_HOUR)
+
+    def sinks(self, stream: DataFrame) -> dict[str, Sink]:
+        punctual = as_activity(stream).where("NOT is_late")
+        return {**super().sinks(stream), "activity": Sink(punctual, self.activity.write)}
 
     def main(self, ledger: DataFrame) -> Sink:
         # A transaction lies in six windows but in at most two blocks, each of which holds the six windows
@@ -54,13 +74,69 @@ class VelocityAlerts(PunctualLedgerJob):
                 f" count_{start} AS transactions, total_{start} AS total_gbp)"
             )
         blocks = slotted.groupBy("account_id", "window").agg(*named(**sums))
-        windows = derive(
-            blocks.selectExpr("account_id", f"inline(array({', '.join(figures)}))"),
-            window_end=f"window_start + INTERVAL {WINDOW_MINUTES} MINUTES",
-            high_count=f"transactions >= {self._limits.velocity_1h_threshold}",
-            high_amount=f"total_gbp >= {self._limits.amount_velocity_1h_threshold}",
-        )
+        windows = self._judged(blocks.selectExpr("account_id", f"inline(array({', '.join(figures)}))"))
         return Sink(windows.where("high_count OR high_amount"), self._alerts.write, "update")
 
     def written(self) -> DataFrame | None:
-        return self._alerts.read()
+        alerts, corrections = self._alerts.read(), self._corrections.read()
+        if corrections is None:
+            return alerts
+        uncorrected = alerts.join(corrections, list(WINDOW), "left_anti")
+        return uncorrected.unionByName(corrections.where("high_count OR high_amount"))
+
+    def prepare_for(self, rows: DataFrame, latest_arrival: str) -> bool:
+        """Count by hand the windows in which the stream will miss some of ``rows``, or has missed any before."""
+        with scratch_scope(self.spark):
+            windows = windows_of(as_activity(rows.where(is_passed(latest_arrival))))
+            punctual = as_activity(rows).where("NOT is_late")
+            if self._corrections.latest() is not None:
+                again = self._corrections.fetch(materialise(windows_of(punctual), "windows"))
+                windows = windows.union(again.select(*WINDOW)).distinct()
+            if not windows.isEmpty():
+                self._corrections.write(self.recount(windows, punctual).select(*self.columns))
+        return True
+
+    def recount(self, windows: DataFrame, arriving: DataFrame, *more: KeyedTable) -> DataFrame:
+        """The figures of some windows, over the job's activity, that which is ``arriving`` and that of ``more`` tables.
+
+        ``alerts_on_time`` tells whether the punctual transactions alone would raise an alert.
+        """
+        windows = materialise(windows, "windows")
+        start = epoch_seconds("window_start")
+        hours = derive(windows, hour=f"explode(sequence(floor({start} / {HOUR}), ceil({start} / {HOUR})))")
+        stored = (table.fetch(hours) for table in (self.activity, *more))
+        counted = union_all(arriving, *(rows for rows in stored if rows is not None)).distinct()
+        sums = named(**{part: f"sum({value})" for part, value in MEAN_PARTS.items()})
+        slots = counted.groupBy("account_id", "is_late", *named(slot=_SLOT)).agg(*sums)
+
+        every, punctual = Moments.named("sum({})"), Moments.named("sum(IF(is_late, 0, {}))")
+        figures = named(
+            transactions=every.n,
+            late_transactions=f"{every.n} - {punctual.n}",
+            total_gbp=every.total(),
+            alerts_on_time=" OR ".join(self._breaches(punctual.n, punctual.total()).values()),
+        )
+        spread = derive(slots, window_start=_WINDOW_STARTS).join(windows, list(WINDOW), "left_semi")
+        return self._judged(spread.groupBy(*WINDOW).agg(*figures))
+
+    def _breaches(self, transactions: str, total: str) -> dict[str, str]:
+        return {
+            "high_count": f"{transactions} >= {self._limits.velocity_1h_threshold}",
+            "high_amount": f"{total} >= {self._limits.amount_velocity_1h_threshold}",
+        }
+
+    def _judged(self, windows: DataFrame) -> DataFrame:
+        window_end = f"window_start + INTERVAL {WINDOW_MINUTES} MINUTES"
+        return derive(windows, window_end=window_end, **self._breaches("transactions", "total_gbp"))
+
+
+def as_activity(ledger: DataFrame) -> DataFrame:
+    """What the windows need to know of the transactions that have an account."""
+    columns = "transaction_id", "account_id", "txn_ts", "amount_gbp"
+    filing = named(hour=f"floor({epoch_seconds()} / {HOUR})", is_late=IS_LATE)
+    return ledger.where("account_id IS NOT NULL").select(*columns, *filing)
+
+
+def windows_of(activity: DataFrame) -> DataFrame:
+    """The windows that hold any of these transactions."""
+    return derive(derive(activity, slot=_SLOT), window_start=_WINDOW_STARTS).select(*WINDOW).distinct()

@@ -86,6 +86,7 @@ STATEMENTS = {
     loading.feed_upsert: loading_sql.MERGED_TRANSACTIONS,
     loading.fx_reconciliation: loading_sql.FX_RECONCILIATION,
     streams.stream_window_velocity: streams_sql.VELOCITY_ALERTS,
+    streams.velocity_alert_backfill: streams_sql.BACKFILLED_VELOCITY_ALERTS,
     streams.stream_account_state: streams_sql.ACCOUNT_PROFILES,
     streams.stream_history_features: streams_sql.PUNCTUAL_HISTORY_FEATURES,
     streams.stream_burst_sessions: streams_sql.BURST_EPISODES,
