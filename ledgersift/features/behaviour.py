@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgersift.features.groups import FeatureGroup
 from ledgersift.functions.clock import DAY
 from ledgersift.functions.columns import derive, named
-from ledgersift.functions.money import pounds
+from ledgersift.functions.money import OVERSIZED, pounds
 from ledgersift.functions.stats import ALL_PARTS, WIDE_UNIT, Moments, ratio_to_mean, zscore
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.slices import Sliced
@@ -20,7 +20,7 @@ from ledgersift.sources.scratch import materialise
 MAX_DIFFERENCE = 100_000
 RECENT_TRANSACTIONS = 7
 
-_PRIOR, _WEEK = Moments.named("_prior_{}"), Moments.named("_week_{}")
+_PRIOR = Moments.named("_prior_{}")
 _AGAINST_THE_MEAN = {
     "amount_vs_mean": f"least(greatest(amount_gbp - acct_mean, -{MAX_DIFFERENCE}D), {MAX_DIFFERENCE}D)",
     "amount_mean_ratio": ratio_to_mean("amount_gbp", "acct_mean"),
@@ -63,11 +63,23 @@ RECENT_AMOUNTS = FeatureGroup(
     ],
 )
 
+# A week's squares are a difference of running sums, in which a double would lose one oversized amount beside a far
+# larger, earlier one. So up to this size they are summed exactly, as decimals in units of 1e8.
+_DECIMAL_LIMIT = "1e20"
+_LARGE_SQUARE = f"IF(amount_gbp BETWEEN {OVERSIZED} AND {_DECIMAL_LIMIT}, amount_gbp * amount_gbp / 1e8, NULL)"
+_WEEK_PARTS = ALL_PARTS | {
+    "large_squares": f"CAST({_LARGE_SQUARE} AS DECIMAL(38, 0))",
+    "huge_squares": f"IF(amount_gbp > {_DECIMAL_LIMIT}, {ALL_PARTS['huge_squares']}, 0D)",
+}
+_WEEK = Moments.named("_week_{}")._replace(
+    huge_squares=f"_week_huge_squares + DOUBLE(_week_large_squares) * 1e8 / {WIDE_UNIT} / {WIDE_UNIT}"
+)
+
 # The previous seven days of clock time, without the transaction's own second.
 PAST_WEEK = FeatureGroup(
     measures={
-        **{f"_{part}_to_now": Older(value, 0) for part, value in ALL_PARTS.items()},
-        **{f"_{part}_to_last_week": Older(value, 7 * DAY) for part, value in ALL_PARTS.items()},
+        **{f"_{part}_to_now": Older(value, 0) for part, value in _WEEK_PARTS.items()},
+        **{f"_{part}_to_last_week": Older(value, 7 * DAY) for part, value in _WEEK_PARTS.items()},
     },
     steps=[
         {f"_week_{part}": f"_{part}_to_now - _{part}_to_last_week" for part in ALL_PARTS},
