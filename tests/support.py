@@ -118,7 +118,9 @@ def work_of(spark, action) -> Counter:
             yield newest_first.next()
 
     last_before, work = next((stage.stageId() for stage in stages()), -1), Counter()
-    action()
+    # Spark does not count what Parquet reads asynchronously.
+    with spark_conf(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        action()
     for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()):
         work.update(read=stage.inputBytes(), shuffled=stage.shuffleWriteRecords())
     return work

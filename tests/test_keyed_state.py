@@ -23,7 +23,8 @@ def test_fetching_equals_filtering_across_upserts_and_merges(strained, tmp_path,
     table = KeyedTable(strained, str(tmp_path), ["owner", "id"], by=["owner"])
     assert table.fetch(strained.range(1).toDF("owner")) is None
     for version, size in enumerate([20_000, 0, 40, 3_000, 9]):
-        table.write(strained.range(size).selectExpr("IF(id % 3 = 0, 0, id % 500) AS owner", "id", f"{version} AS value"))
+        rows = strained.range(size, numPartitions=2)
+        table.write(rows.selectExpr("IF(id % 3 = 0, 0, id % 500) AS owner", "id", f"{version} AS value"))
     for owners, before in [(0, None), (2, None), (9, None), (2, 3)]:
         wanted = materialise(strained.range(owners).toDF("owner"), "test")
         assert_same_rows(table.fetch(wanted, before), table.read(before).where(f"owner < {owners}"))
