@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     detect.add_argument("--save-model", action="store_true", help="save a newly fitted model")
     detect.add_argument("--no-report", action="store_true", help="skip the risk report")
     detect.add_argument("--no-csv", action="store_true", help="skip the CSV copies and the features in the results")
+    detect.add_argument("--restate", action="store_true", help="replace only the input's months in the results")
     for path in fields(RunPaths):
         detect.add_argument(f"--{path.name.replace('_', '-')}-path", dest=path.name, metavar="PATH")
 
@@ -103,6 +104,7 @@ def _detect(options: argparse.Namespace) -> None:
         save_model=options.save_model,
         report=not options.no_report,
         csv=not options.no_csv,
+        restate=options.restate,
         **{name: given[name] for name in VERDICT_SETTINGS if name in given},
     )
     print(json.dumps(metrics, indent=2))

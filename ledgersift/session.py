@@ -38,8 +38,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
