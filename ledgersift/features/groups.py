@@ -16,9 +16,13 @@ class FeatureGroup(NamedTuple):
     steps: Sequence[Mapping[str, str]]
 
 
+def measures_of(*groups: FeatureGroup) -> dict[str, Measure]:
+    return {name: measure for group in groups for name, measure in group.measures.items()}
+
+
 def with_groups(timeline: Sliced, *groups: FeatureGroup) -> Sliced:
     """Compute any number of groups with a single shuffle and sort."""
-    timeline = look_back(timeline, {name: measure for group in groups for name, measure in group.measures.items()})
+    timeline = look_back(timeline, measures_of(*groups))
     for level in range(max(len(group.steps) for group in groups)):
         steps = [group.steps[level] for group in groups if level < len(group.steps)]
         timeline = timeline.derive(**{name: formula for step in steps for name, formula in step.items()})

@@ -82,7 +82,9 @@ MODEL_FEATURES = (
 # Null for a transaction without an account or merchant; the models read them as 0.
 OPTIONAL_FEATURES = ("daily_tx_rank", "acct_merchant_diversity", "acct_ip_diversity", "merchant_acct_freq")
 
+# The groups of features that look back along an account's transactions.
 SPENDING = (HISTORY, amounts_spent(*AMOUNT_HOURS))
+ACTIVITY = (RECENT_AMOUNTS, transaction_counts(*COUNT_HOURS), DEVICE_SWITCH)
 
 
 class Features(NamedTuple):
@@ -110,12 +112,43 @@ def account_features(
     spending: Sequence[FeatureGroup] = SPENDING,
 ) -> DataFrame:
     """Every feature that depends on one account only."""
-    groups = *spending, RECENT_AMOUNTS, transaction_counts(*COUNT_HOURS), DEVICE_SWITCH
-    timeline = with_account_profile(with_account_zscore(with_groups(timeline, *groups)), profile)
+    timeline = with_account_profile(with_account_zscore(with_groups(timeline, *spending, *ACTIVITY)), profile)
     timeline = with_merchant_use(with_daily_rank(with_device_flags(timeline)))
     return with_compliance_flags(with_temporal_features(timeline.result()), limits)
 
 
+class Groundwork(NamedTuple):
+    """What is worked out before any window runs: each transaction once, its slice, and the tables to look up."""
+
+    unique: DataFrame
+    timeline: Sliced
+    profiles: DataFrame
+    categories: DataFrame
+    dictionaries: DataFrame
+
+    @classmethod
+    def of(
+        cls, transactions: DataFrame, dictionaries: DataFrame | None = None, categories: DataFrame | None = None
+    ) -> Groundwork:
+        require_columns(transactions, *INPUT_COLUMNS)
+        checked = require_values(transactions, "transaction_id", "txn_ts", "amount_gbp")
+        unique = materialise(checked.distinct(), "transactions", COMPACT)
+        parts = in_parallel(
+            transactions.sparkSession,
+            lambda: timeline_of(unique),
+            lambda: materialise(account_profile(unique), "profiles"),
+            lambda: fit_category_statistics(unique) if categories is None else categories,
+            lambda: materialise(fit_dictionaries(unique), "codes") if dictionaries is None else dictionaries,
+        )
+        return cls(unique, *parts)
+
+    def features(self, limits: ComplianceLimits) -> Features:
+        rows = account_features(self.timeline, limits, self.profiles)
+        rows = with_codes(with_category_zscore(rows, self.categories, self.unique), self.dictionaries, like=self.unique)
+        columns = dict.fromkeys([*self.unique.columns, *rows.columns])
+        return Features(rows.selectExpr(*(f"`{name}`" for name in columns)), self.dictionaries)
+
+
 def build_features(
     transactions: DataFrame,
     dictionaries: DataFrame | None = None,
@@ -127,19 +160,7 @@ def build_features(
     The ``dictionaries`` of the codes and the statistics of the ``categories`` come from the transactions themselves
     unless they are given. The rows are lazy: features that are not selected from them are never computed.
     """
-    require_columns(transactions, *INPUT_COLUMNS)
-    checked = require_values(transactions, "transaction_id", "txn_ts", "amount_gbp")
-    unique = materialise(checked.distinct(), "transactions", COMPACT)
-    timeline, profile, statistics, codes = in_parallel(
-        transactions.sparkSession,
-        lambda: timeline_of(unique),
-        lambda: materialise(account_profile(unique), "profiles"),
-        lambda: fit_category_statistics(unique) if categories is None else categories,
-        lambda: materialise(fit_dictionaries(unique), "codes") if dictionaries is None else dictionaries,
-    )
-    rows = with_category_zscore(account_features(timeline, limits, profile), statistics, like=unique)
-    rows = with_codes(rows, codes, like=unique)
-    return Features(rows.selectExpr(*(f"`{c}`" for c in dict.fromkeys([*unique.columns, *rows.columns]))), codes)
+    return Groundwork.of(transactions, dictionaries, categories).features(limits)
 
 
 def model_input(features: DataFrame, *keep: str) -> DataFrame:

@@ -57,6 +57,15 @@ class Recent(NamedTuple):
 Measure = Earlier | Older | Recent
 
 
+class Arranged(Sliced):
+    """A timeline whose rows come from ``arrange`` and are already partitioned by slice."""
+
+    @classmethod
+    def from_stored(cls, rows: DataFrame, cuts: Cuts) -> Arranged:
+        own = rows.where(f"_kind = {_OWN}")
+        return cls(cuts, own, cuts.separate(own)[0] if cuts else None, rows)
+
+
 def with_clock(rows: DataFrame, in_pence: str = pence()) -> DataFrame:
     """Add the whole second, the date and the amount in pence."""
     return derive(rows, **{SECOND: epoch_seconds(), "txn_date": "DATE(txn_ts)", PENCE: in_pence})
@@ -73,13 +82,20 @@ def account_timeline(transactions: DataFrame, *columns: str) -> Sliced:
     return timeline_of(once_each(transactions, "account_id", "txn_ts", "amount_gbp", *columns), like=transactions)
 
 
+def arrange(timeline: Sliced, measures: Mapping[str, Measure]) -> DataFrame:
+    """The rows with the values that the measures sum, and the extra rows that each slice needs of the others."""
+    earlier, older, recent = _by_kind(measures)
+    values = {name: measure.value for name, measure in (earlier | older).items()}
+    rows = derive(timeline.base, _kind=_OWN, **values)
+    if not timeline.cuts:
+        return rows
+    context = _context(derive(timeline.cut_rows, **values), timeline.cuts, earlier, older, recent)
+    return union_all(_due_in_own_slice(rows, older), *context).drop(SLICE_START, NEXT_SLICE_START)
+
+
 def look_back(timeline: Sliced, measures: Mapping[str, Measure]) -> Sliced:
     """Add one column per measure. This must be the first thing done with a timeline."""
-    cuts = timeline.cuts
-    earlier, older, recent = (
-        {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
-        for kind in (Earlier, Older, Recent)
-    )
+    cuts, (earlier, older, recent) = timeline.cuts, _by_kind(measures)
 
     def own(aggregate: str, order: Sequence[str], frame: str) -> str:
         return f"IF({cuts.has_key}, {aggregate} {over(cuts.partition, order, frame)}, NULL)"
@@ -94,17 +110,20 @@ def look_back(timeline: Sliced, measures: Mapping[str, Measure]) -> Sliced:
         for name, (aggregate, count) in recent.items()
     }
 
-    values = {name: measure.value for name, measure in (earlier | older).items()}
-    rows = derive(timeline.base, _kind=_OWN, **values)
-    if cuts:
-        context = _context(derive(timeline.cut_rows, **values), cuts, earlier, older, recent)
-        rows = union_all(_due_in_own_slice(rows, older), *context).drop(SLICE_START, NEXT_SLICE_START)
-    rows = rows.repartition(*cuts.partition).sortWithinPartitions(*cuts.partition, *cuts.order)
+    rows = timeline.rows if isinstance(timeline, Arranged) else arrange(timeline, measures).repartition(*cuts.partition)
+    rows = rows.sortWithinPartitions(*cuts.partition, *cuts.order)
     rows = derive(rows, **{name: f"coalesce({total}, 0)" for name, total in by_clock.items()})
     rows = derive(rows.where(f"_kind != {_FALLING_DUE}"), **by_order)
     return replace(timeline, rows=rows.where(f"_kind = {_OWN}").drop("_kind"))
 
 
+def _by_kind(measures: Mapping[str, Measure]) -> tuple[dict[str, Earlier], dict[str, Older], dict[str, Recent]]:
+    return tuple(
+        {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
+        for kind in (Earlier, Older, Recent)
+    )
+
+
 def _stays(measure: Older) -> str:
     """Whether a row becomes old enough for the measure within its own slice."""
     due = f"{SECOND} + {measure.seconds + 1}"

@@ -12,11 +12,12 @@ from ledgersift.features.groups import FeatureGroup, with_groups
 from ledgersift.features.median import running_median
 from ledgersift.features.refresh import HistoryFeatureTable
 from ledgersift.features.statistics import describe_features
+from ledgersift.features.stored_ledger import StoredLedger
 from ledgersift.features.table import INPUT_COLUMNS, build_features, model_input
 from ledgersift.features.temporal import with_temporal_features
 from ledgersift.functions.columns import derive
 from ledgersift.operators.timeline import account_timeline
-from ledgersift.plans.workspace import HOLDOUT_START, IS_HISTORY, IS_HOLDOUT, output_path, state_path
+from ledgersift.plans.workspace import HOLDOUT_START, IS_HISTORY, IS_HOLDOUT, ledger_state, output_path, state_path
 from ledgersift.sources.scratch import materialise, store
 from ledgersift.sources.tables import once_each, read_ledger
 
@@ -129,6 +130,14 @@ def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(model_input(features), output_path(spark, data_dir, "features"))
 
 
+def stored_ledger_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same features without a shuffle, from a copy in account order that is made once per state of the ledger."""
+    ledger = StoredLedger(spark, output_path(spark, data_dir, f"ordered_ledger/{ledger_state(spark, data_dir)}"))
+    if ledger.latest() is None:
+        ledger.write(read_ledger(spark, data_dir).select(*INPUT_COLUMNS))
+    return model_input(ledger.features().rows)
+
+
 def engineered_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with every feature and flag, also those that no model reads, for analysis."""
     ledger = read_ledger(spark, data_dir)

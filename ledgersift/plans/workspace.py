@@ -31,9 +31,14 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """The place of an output that a rerun replaces and that other jobs may read."""
     if workspace := spark.conf.get(WORKSPACE_SETTING, None):
         return f"{workspace}/{name}"
+    return f"{application_folder(spark)}/{ledger_state(spark, data_dir)}/{name}"
+
+
+def ledger_state(spark: SparkSession, data_dir: str) -> str:
+    """A short name that changes whenever the ledger's files do."""
     ledger = files.matching(spark, table_path(data_dir, LEDGER))
     state = [str(data_dir), *((entry, files.total_bytes(spark, entry.path)) for entry in ledger)]
-    return f"{application_folder(spark)}/{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}/{name}"
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
 def state_path(spark: SparkSession, name: str) -> str:

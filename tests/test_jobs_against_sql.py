@@ -43,6 +43,7 @@ STATEMENTS = {
     features.categorical_codes: features_sql.CATEGORICAL_CODES,
     features.fitted_code_lookup: features_sql.FITTED_CODE_LOOKUP,
     features.feature_table_build: features_sql.FEATURE_TABLE,
+    features.stored_ledger_features: features_sql.FEATURE_TABLE,
     features.feature_statistics: features_sql.FEATURE_STATISTICS,
     features.incremental_feature_refresh: features_sql.REFRESHED_FEATURES,
     detectors.zscore_detector: detectors_sql.ZSCORE_VERDICTS,

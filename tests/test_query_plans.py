@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from ledgersift.config import ComplianceLimits, Tuning
+from ledgersift.features.stored_ledger import StoredLedger
 from ledgersift.features.table import build_features, model_input
 from ledgersift.plans import detectors, features, loading, reports, rules
 from ledgersift.sources.tables import read_ledger
+from tests.made_up import crowd
+from tests.support import assert_same_rows, shuffled_rows, spark_conf
 
 
 def plan_of(frame) -> str:
@@ -19,6 +23,24 @@ def test_all_34_features_share_one_shuffle_and_run_no_python(spark, medium_dir):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_features_of_a_stored_ledger_need_no_shuffle_in_a_later_session(spark, small_dir, tmp_path):
+    StoredLedger(spark, str(tmp_path)).write(read_ledger(spark, small_dir))
+    later, limits = spark.newSession(), ComplianceLimits(velocity_1h_threshold=1)
+    rows = StoredLedger(later, str(tmp_path)).features(limits=limits).rows
+    assert not re.search(r"\bExchange ", plan_of(rows)) and not later.catalog.listTables()
+    assert_same_rows(rows, build_features(read_ledger(spark, small_dir), limits=limits).rows)
+
+
+def test_a_stored_ledger_shuffles_only_totals_for_an_account_of_many_slices(spark, tmp_path):
+    ledger = crowd(spark, 15_000).withColumnsRenamed({"account_id": "own"})
+    ledger = ledger.selectExpr("*", "IF(hash(own) % 3 = 0, 'HOT', left(own, 5)) AS account_id").drop("own")
+    stored = StoredLedger(spark, str(tmp_path))
+    with spark_conf(spark, {Tuning.MAX_SLICE_ROWS.key: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored.write(ledger)
+        shuffles = shuffled_rows(model_input(stored.features().rows))
+    assert len(shuffles) > 1 and sum(shuffles) < 300
+
+
 def test_a_job_reads_only_its_columns_and_pushes_its_filters_down(spark, medium_dir):
     assert "merchant" not in plan_of(detectors.zscore_detector(spark, medium_dir))
     assert re.search(
