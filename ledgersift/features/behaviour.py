@@ -82,7 +82,7 @@ PAST_WEEK = FeatureGroup(
         **{f"_{part}_to_last_week": Older(value, 7 * DAY) for part, value in _WEEK_PARTS.items()},
     },
     steps=[
-        {f"_week_{part}": f"_{part}_to_now - _{part}_to_last_week" for part in ALL_PARTS},
+        {f"_week_{part}": f"_{part}_to_now - _{part}_to_last_week" for part in _WEEK_PARTS},
         {"week_count": _WEEK.n, "week_mean": _WEEK.mean(otherwise="amount_gbp"), "week_std": _WEEK.sample_std()},
         {"week_ratio": ratio_to_mean("amount_gbp", "week_mean")},
     ],
