@@ -69,7 +69,7 @@ class Tuning(Enum):
     MAX_SLICE_ROWS = ("spark.ledgersift.maxSliceRows", 2_000_000)
     BROADCAST_BYTES = ("spark.ledgersift.broadcastBytes", 64 << 20)
     MIN_REGION_ROWS = ("spark.ledgersift.minRegionRows", 2_048)
-    MAX_REGION_ROWS = ("spark.ledgersift.maxRegionRows", 250_000)
+    MAX_REGION_ROWS = ("spark.ledgersift.maxRegionRows", 65_536)
     BUCKET_BYTES = ("spark.ledgersift.bucketBytes", 16 << 20)
     DELIVERY_BYTES_PER_CORE = ("spark.ledgersift.deliveryBytesPerCore", 16 << 20)
 

@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
-from ledgersift.functions.columns import derive, named
+from ledgersift.functions.columns import derive
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import single, to_lists, to_matrix
 from ledgersift.operators.local_join import NOBODY, LocalGraph
@@ -72,13 +72,12 @@ def neighbour_graph(index: NeighbourIndex, located: DataFrame, k: int) -> Neighb
         step = partial(_Part.start, tree=spark.sparkContext.broadcast(index.tree), shards=index.shards)
         # A round reads only the one before it, so two folders take turns.
         for turn in cycle([scratch_folder(spark, "messages") for _ in range(2)]):
-            progress = Observation()
-            figures = named(gained="coalesce(sum(gained), 0)", comparisons="coalesce(sum(comparisons), 0)")
-            messages = store(by_part(messages, step, _MESSAGES).observe(progress, *figures), turn)
-            step, comparisons = _Part.refine, [*comparisons, progress.get["comparisons"]]
+            messages = store(by_part(messages, step, _MESSAGES), turn)
+            gained, cost = (total or 0 for total in messages.selectExpr("sum(gained)", "sum(comparisons)").first())
+            step, comparisons = _Part.refine, [*comparisons, cost]
             # Shards are random, and each round about doubles the number of them that a point has heard from.
             has_spread = len(comparisons) > index.shards.bit_length()
-            if (has_spread and progress.get["gained"] <= SETTLED * k * index.size) or len(comparisons) == MAX_ROUNDS:
+            if (has_spread and gained <= SETTLED * k * index.size) or len(comparisons) == MAX_ROUNDS:
                 break
 
         merged = by_part(messages.where(f"role != {_GUEST}"), _Part.finish, _GRAPH)
