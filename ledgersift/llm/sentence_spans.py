@@ -34,8 +34,13 @@ SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # ``span`` holds the first and the end sentence in 32 bits each. A window's words are stored as the complement.
 OCCURRENCES = "high bigint, low int, doc_id bigint, version bigint, span bigint, is_repeat boolean"
-CUT = {"kept_text": "string", "n_removed_sentences": "bigint", "removed_spans": "array<struct<start: int, end: int>>"}
-SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
+CUT = {
+    "kept_text": "string",
+    "n_removed_sentences": "bigint",
+    "removed_spans": "array<struct<start: int, end: int>>",
+    "n_window_chars": "bigint",
+}
+CUT_TYPES = (pa.string(), pa.int64(), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})), pa.int64())
 CHUNK_BYTES = 8 << 20
 
 
@@ -87,7 +92,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     Adds ``n_removed_sentences``, ``n_removed_chars`` and ``removed_spans``, the half-open ranges of code points
     that were cut from the original. Sentences are compared word by word, so white space does not matter.
-    Part of a sentence goes only within a stretch of ``rule.long_words`` words that repeated windows cover.
+    Part of a sentence goes only within a stretch of ``rule.long_words`` words that repeated windows cover;
+    ``n_window_chars`` is the length of those stretches.
 
     A null or empty text stays as it is, and a later copy of a document becomes empty. Repeated rows are one
     document and get the same result. A row without ``doc_id`` comes after all others; different texts under
@@ -102,8 +108,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     def cut_all(texts: pa.Array, spans: pa.Array) -> list[pa.Array]:
         pairs = zip(texts.to_pylist(), spans.to_numpy(zero_copy_only=False))
-        kept, counts, ranges = zip(*((None, 0, []) if text is None else _cut(text, own, rule) for text, own in pairs))
-        return [pa.array(kept, pa.string()), pa.array(counts, pa.int64()), pa.array(ranges, SPAN_LIST)]
+        columns = zip(*((None, 0, [], 0) if text is None else _cut(text, own, rule) for text, own in pairs))
+        return list(map(pa.array, columns, CUT_TYPES))
 
     texts = docs.select(*named(doc_id="BIGINT(doc_id)", version="xxhash64(text)", text=VALID_TEXT))
     occurrences = texts.mapInArrow(find_occurrences, OCCURRENCES)
@@ -118,6 +124,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
         n_removed_sentences="n_removed_sentences",
         n_removed_chars="aggregate(removed_spans, 0L, (total, cut) -> total + cut.end - cut.start)",
         removed_spans="removed_spans",
+        n_window_chars="n_window_chars",
     )
 
 
@@ -230,13 +237,14 @@ def _leftovers(text: str, windows: np.ndarray, cuts: np.ndarray, fewest_words: i
     return edges[found[found[:, 1] - found[:, 0] >= fewest_words]]
 
 
-def _cut(text: str, spans: np.ndarray, rule: SpanRule) -> tuple[str, int, list[tuple[int, int]]]:
+def _cut(text: str, spans: np.ndarray, rule: SpanRule) -> tuple[str, int, list[tuple[int, int]], int]:
     edges = np.array(sentence_edges(text))
     is_covered, windows = _covered(spans[spans >= 0], len(edges) - 1), ~spans[spans < 0]
-    cuts = edges[_stretches(is_covered)].ravel()
+    cuts, leftovers = edges[_stretches(is_covered)].ravel(), np.empty((0, 2), int)
     if len(windows) and not is_covered.all():
+        leftovers = _leftovers(text, windows, cuts, rule.long_words)
         # An edge that two ranges share drops out, which joins them.
-        cuts = np.setxor1d(cuts, _leftovers(text, windows, cuts, rule.long_words))
+        cuts = np.setxor1d(cuts, leftovers)
     kept, ranges, resume = [], [], 0
     for start, end in cuts.reshape(-1, 2).tolist():
         gap_before, gap_after = resume + len(text[resume:start].rstrip()), start + len(text[start:end].rstrip())
@@ -246,4 +254,4 @@ def _cut(text: str, spans: np.ndarray, rule: SpanRule) -> tuple[str, int, list[t
         kept.append(text[resume:start])
         ranges.append((start, end))
         resume = end
-    return "".join([*kept, text[resume:]]), int(is_covered.sum()), ranges
+    return "".join([*kept, text[resume:]]), int(is_covered.sum()), ranges, int(np.diff(leftovers).sum())

@@ -99,6 +99,7 @@ def test_passages_inside_sentences_go_and_nothing_else(spark, partitions):
         assert found[n]["text"] == " ".join(match[0] for at, match in enumerate(words) if at not in gone)
         assert all(len(passage & gone) >= 30 for passage in passages[n])
         assert gone <= set().union(*windows[n])
+        assert found[n]["n_window_chars"] == found[n]["n_removed_chars"]
     assert remove_repeated_spans(docs, SpanRule(passage_words=None)).where("n_removed_chars > 0").isEmpty()
 
 
@@ -113,4 +114,5 @@ def test_a_passage_that_was_wrapped_anew_goes(spark):
 def test_sentences_beside_a_cut_stay_whole(spark):
     head, passage, tail = prose(1, 1), prose(2, 12), prose(3, 1).rstrip(".")
     rows = [(n, f"Own{n} {head} {passage} {tail} own{n}.") for n in (1, 2)]
-    assert by("doc_id", remove_repeated_spans(documents(spark, rows)))[2]["text"] == f"Own2 {head} {tail} own2."
+    later = by("doc_id", remove_repeated_spans(documents(spark, rows)))[2]
+    assert (later["text"], later["n_window_chars"]) == (f"Own2 {head} {tail} own2.", 0)
