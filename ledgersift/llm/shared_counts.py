@@ -26,6 +26,7 @@ PARCELS = "holder bigint, part bigint, keys array<binary>, counts array<binary>"
 ANSWERS = "holder bigint, part bigint, counts array<binary>, total bigint, n_keys bigint"
 PLANES = pa.list_(pa.binary())
 MOST_BITS_PER_HOP = 12
+MOST_TASKS = 1 << 18
 
 
 class Counts(NamedTuple):
@@ -61,7 +62,10 @@ def answer_parcels(parcels: DataFrame, hops: Sequence[int], used: int = 0) -> Da
     """One answer for each parcel that was cut by ``hops[0]`` bits."""
     bits, *later = hops
     if not later:
-        return parcels.groupBy("part").applyInArrow(_answer_from_own_sums, ANSWERS)
+        # Ranges are equally large, so dealing them out in turn loads the tasks evenly, which hashing would not.
+        tasks = min(1 << (used + bits), MOST_TASKS)
+        dealt = derive(parcels, task=f"INT(part % {tasks})").repartitionById(tasks, "task")
+        return dealt.groupBy("task", "part").applyInArrow(_answer_from_own_sums, ANSWERS)
 
     def forward(group: pa.Table) -> pa.Table:
         keys, sums, _ = _merge(group)
