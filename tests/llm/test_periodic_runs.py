@@ -51,7 +51,8 @@ def test_the_index_sorts_suffixes_and_finds_next_occurrences(symbols, data):
     assert found[0] == min((at for at in index.order[low:high] if at >= bound), default=NOWHERE)
     ahead = max(n for n in range(len(symbols) - high + 1) if symbols[low : low + n] == symbols[high : high + n])
     behind = max(n for n in range(low + 1) if symbols[low - n : low] == symbols[high - n : high])
-    assert [method(*np.array([[low], [high]]))[0] for method in (index.agree_from, index.agree_before)] == [ahead, behind]
+    positions = np.array([[low], [high]])
+    assert (index.agree_from(*positions)[0], index.agree_before(*positions)[0]) == (ahead, behind)
 
 
 @pytest.mark.parametrize("rule", [RunRule(), RunRule(1, 3)], ids=["four periods", "three periods"])

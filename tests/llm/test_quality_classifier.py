@@ -89,9 +89,10 @@ def test_junk_is_told_from_prose_and_odd_rows_are_scored(spark):
     good = {n: n % 4 > 0 for n in range(600)}
     texts = {n: (str if good[n] else rng.choice(spoil))(prose(n, rng.randint(3, 30))) for n in good}
     odd = [*enumerate([*ODD_TEXTS, prose(1, 20_000)], 1_000), (None, texts[1])]
-    docs = documents(spark, [*texts.items(), *odd, *[(1, texts[1])] * 300]).selectExpr("*", "'x' AS score", "1 AS label")
+    docs = documents(spark, [*texts.items(), *odd, *[(1, texts[1])] * 300]).selectExpr("*", "7 AS score", "1 AS label")
     labels = [*((n, int(good[n])) for n in range(400)), (1, 1), (2, None), (3, 7), (None, 0), (9_999, 0)]
-    scored = records(score_quality(docs, fit_quality_model(docs, spark.createDataFrame(labels, LABELS), "quality", 300)))
+    model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS), sample_rows=300)
+    scored = records(score_quality(docs, model))
     found = {row["doc_id"]: row for row in scored}
     assert len(scored) == docs.count() and all(0 <= row["score"] <= 1 for row in scored)
     assert np.mean([found[n]["predicted"] == good[n] for n in range(400, 600)]) >= 0.98

@@ -71,7 +71,8 @@ def test_of_equally_long_rules_the_longer_host_wins_and_then_the_one_that_blocks
     untrained = fit_url_model(spark.createDataFrame([], "url string, blocked boolean"))
     rules = [Rule(BLOCK, "org", "/ab"), Rule(ALLOW, "a.org", "/"), Rule(ALLOW, "b.org", "/"), Rule(BLOCK, "b.org", "/")]
     pages = spark.createDataFrame([("http://a.org/ab",), ("http://b.org/",)], "url string")
-    found = records(judge_urls(pages.selectExpr("*", *(f"'{name}' AS `{name}`" for name in CLASHING)), untrained, rules))
+    extras = (f"'{name}' AS `{name}`" for name in CLASHING)
+    found = records(judge_urls(pages.selectExpr("*", *extras), untrained, rules))
     assert [(row["rule"], row["verdict"]) for row in found] == [("a.org/", ALLOW), ("b.org/", BLOCK)]
     assert_extras_survive(found)
 
