@@ -71,9 +71,9 @@ class Moments(NamedTuple):
     def _std(self, divisor: str) -> str:
         exact = f"sqrt({squared_deviations(self.n, self.pence, self.squares)} / {divisor}) / 100"
         squares = f"({self.huge_squares} + DOUBLE({self.squares}) / 1e4 / {WIDE_UNIT} / {WIDE_UNIT})"
-        # The share of the squares that the mean does not explain, rounded so that equal amounts have no spread.
-        unexplained = f"rint(1e14 * (1 - try_divide(pow({self.total()} / {WIDE_UNIT}, 2), {self.n} * {squares}))) / 1e14"
-        wide = f"sqrt(greatest({squares} * {unexplained}, 0D) / {divisor}) * {WIDE_UNIT}"
+        explained = f"try_divide(pow({self.total()} / {WIDE_UNIT}, 2), {self.n} * {squares})"
+        # The share of the squares that the mean does not explain is rounded, so that equal amounts have no spread.
+        wide = f"sqrt(greatest({squares} * (rint(1e14 * (1 - {explained})) / 1e14), 0D) / {divisor}) * {WIDE_UNIT}"
         return f"IF({self.n_huge} > 0, {wide}, {exact})"
 
 

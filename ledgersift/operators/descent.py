@@ -145,7 +145,8 @@ class _Part:
         """Compare the points that list none of this part with its nearest cells."""
         graph = self.graph
         strangers = np.flatnonzero(~((graph.others != NOBODY) & (graph.others < self.n_own)).any(axis=1))
-        if len(strangers):
+        # A pivot need not be the closest of any point, so guests may find a part empty.
+        if len(strangers) and self.n_own:
             cells = voronoi.Cells(graph.points[: self.n_own], graph.k + 1)
             at, point, distance = cells.nearest(graph.points[strangers], graph.radius[strangers], 1, most_cells)
             graph.offer(np.append(strangers[at], point), np.append(point, strangers[at]), np.tile(distance, 2))
@@ -180,8 +181,8 @@ class _Part:
 
     def _entries(self, is_chosen: np.ndarray) -> pa.Table:
         others, distances = self.graph.others[is_chosen], self.graph.distances[is_chosen]
-        rows = np.nonzero(is_chosen)[0]
-        return pa.table({"row": rows, "ids": self.ids.take(others), "distances": distances, "homes": self.homes[others]})
+        rows, ids = np.nonzero(is_chosen)[0], self.ids.take(others)
+        return pa.table({"row": rows, "ids": ids, "distances": distances, "homes": self.homes[others]})
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

@@ -8,7 +8,6 @@ from ledgersift.plans.workspace import merged_transactions, output_path, quarant
 from ledgersift.reports.fx import reconcile
 from ledgersift.sources import csv, feed
 from ledgersift.sources.schemas import TRANSACTION
-from ledgersift.sources.scratch import store
 from ledgersift.sources.tables import read_ledger, read_table
 
 

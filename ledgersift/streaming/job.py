@@ -11,7 +11,6 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersift.sources import files
 from ledgersift.sources.keyed import KeyedTable
 from ledgersift.sources.scratch import scratch_folder, scratch_scope, store
 from ledgersift.sources.tables import small_table

@@ -1,12 +1,14 @@
 """The approximate neighbour graph, against brute force."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from ledgersift.config import Tuning
 from ledgersift.operators.descent import neighbour_graph
 from ledgersift.operators.local_join import LocalGraph
-from ledgersift.operators.neighbours import NeighbourIndex
+from ledgersift.operators.neighbours import ROOT, NeighbourIndex
 from tests import brute_force
 from tests.support import by, spark_conf
 from tests.test_operators import assert_neighbours, hard_points, vectors
@@ -62,6 +64,14 @@ def test_copies_ties_and_outliers_get_whole_lists_in_any_row_order(spark, monkey
         assert by("id", graph_of(vectors(spark, points).repartition(3)).lists) == lists
 
 
+def test_guests_may_find_a_region_empty(spark):
+    points = np.arange(12.0).reshape(6, 2) ** 2
+    index, located = NeighbourIndex.build(vectors(spark, points), K)
+    with_empty_regions = replace(index, tree={ROOT: points[:2]})
+    lists = neighbour_graph(with_empty_regions, located, K).lists
+    assert_neighbours(by("id", lists), "p", brute_force.neighbours(points, K))
+
+
 @pytest.mark.parametrize("count", [1, 5])
 def test_few_points_are_all_each_others_neighbours(spark, count):
     points = np.arange(count * 2.0).reshape(count, 2) ** 2

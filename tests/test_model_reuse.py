@@ -92,7 +92,7 @@ def test_a_saved_outlier_detector_scales_by_the_history_and_seeks_neighbours_in_
 
 
 def test_an_outlier_detector_keeps_its_own_features_and_settings(spark, tmp_path):
-    rows = spark.range(50).selectExpr("STRING(id) AS transaction_id", "DOUBLE(id * id) AS amount_gbp", "id % 7 AS month")
+    rows = spark.range(50).selectExpr("STRING(id) AS transaction_id", "1D * id * id AS amount_gbp", "id % 7 AS month")
     saved = SavedOutlierDetector(spark, str(tmp_path))
     saved.save(OutlierDetector.fit(rows.where("month > 2"), Settings(neighbours=3, contamination=0.2)))
     found = by("transaction_id", saved.load().score(rows.selectExpr("*", "hash(transaction_id) AS vel_1h")))

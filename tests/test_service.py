@@ -81,7 +81,7 @@ VERDICTS = [
     ),
     ("batch", f'{{"transactions": [{GOOD}], "transactions": 5}}', "malformed", None, None),
     ("single", f'{{"amount": [], "\\u0061mount": 0, {GOOD[1:]}', "accepted", 1, 0),
-    *(("single", GOOD.replace("25", number), "accepted", 1, 0) for number in ("1" + "0" * 60, "1e-300", "0.1" + "0" * 50)),
+    *(("single", GOOD.replace("25", text), "accepted", 1, 0) for text in ("1" + "0" * 60, "1e-300", "0.1" + "0" * 50)),
     ("single", GOOD.replace("25", "1e999"), "bad_amount", 1, 1),
     *(
         ("single", item(timestamp=f"{date}T12:00:00"), "bad_timestamp", 1, 1)
@@ -138,7 +138,7 @@ def test_iso_timestamps_in_basic_and_extended_format(spark):
 
 
 def test_week_and_ordinal_dates_around_the_turns_of_many_years(spark):
-    moments = [datetime(year, 1, 1, 9, 5) + timedelta(days) for year in range(2014, 2029) for days in (*range(-5, 6), 59)]
+    moments = [datetime(year, 1, 1, 9, 5) + timedelta(n) for year in range(2014, 2029) for n in (*range(-5, 6), 59)]
     forms = ("%G-W%V-%uT%H:%M:%S", "%GW%V%uT%H%M", "%Y-%j %H:%M", "%Y%jT%H%M%S")
     items = [item(timestamp=moment.strftime(form)) for form in forms for moment in moments]
     rows = records(conform(validate(frame(spark, [request(1, items)], "score_requests"))))
