@@ -49,11 +49,12 @@ def test_dropout_equals_trying_every_pair_of_neighbours_after_each_merge():
     def merged_plainly(text, key):
         edges = list(range(len(text) + 1))
         while True:
-            spans = ((start, middle, end) for (start, middle), (_, end) in pairwise(pairwise(edges)))
+            spans = zip(edges, edges[1:], edges[2:])
+            merges = ((middle, MODEL.piece_ids.get(text[start:end])) for start, middle, end in spans)
             candidates = [
                 (-MODEL.scores[piece], middle)
-                for start, middle, end in spans
-                if (piece := MODEL.piece_ids.get(text[start:end])) and extend(key, end << ID_BITS | piece) > 0.3 * 2**64
+                for middle, piece in merges
+                if piece and extend(key, middle << ID_BITS | piece) > 0.3 * 2**64
             ]
             if not candidates:
                 return [MODEL.piece_ids[text[start:end]] for start, end in pairwise(edges)]

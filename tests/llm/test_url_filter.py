@@ -8,7 +8,7 @@ import pytest
 from ledgersift.llm.boosting import Boosting, fit_trees
 from ledgersift.llm.jobs import URL_RULES
 from ledgersift.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, label_by_terms, lexical_features
-from tests.llm.corpus import CLASHING, assert_extras_survive, word
+from tests.llm.corpus import CLASHING, word
 from tests.support import records
 
 # All addresses in this file are made up for the tests.
@@ -74,7 +74,7 @@ def test_of_equally_long_rules_the_longer_host_wins_and_then_the_one_that_blocks
     extras = (f"'{name}' AS `{name}`" for name in CLASHING)
     found = records(judge_urls(pages.selectExpr("*", *extras), untrained, rules))
     assert [(row["rule"], row["verdict"]) for row in found] == [("a.org/", ALLOW), ("b.org/", BLOCK)]
-    assert_extras_survive(found)
+    assert all((row[name] == name) == (name != "host") for row in found for name in CLASHING)
 
 
 def test_boosting_equals_an_exhaustive_search_for_every_split(spark):
