@@ -32,6 +32,19 @@ def pack(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(matrix.shape[1] * 8), len(matrix), [None, data]).cast(pa.binary())
 
 
+def to_pieces(data: pa.Buffer, edges: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:
+    """The bytes between each two ``edges`` as one value, without copying them."""
+    return pa.Array.from_buffers(kind, len(edges) - 1, [None, pa.array(edges, pa.int32()).buffers()[1], data])
+
+
+def from_pieces(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Buffer, np.ndarray]:
+    """The inverse of ``to_pieces``, for texts or binary values without nulls."""
+    column = single(column).cast(pa.binary())
+    _, offsets, data = column.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(column) + 1, 4 * column.offset)
+    return data[edges[0] : edges[-1]], edges - edges[0]
+
+
 def to_lists(owners: np.ndarray, every_owner: np.ndarray, values: pa.Array) -> pa.ListArray:
     """One list for each of the ascending ``every_owner``, from values that are sorted by their ``owners``."""
     starts = np.append(np.searchsorted(owners, every_owner), len(owners))

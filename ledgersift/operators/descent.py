@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.columns import derive
 from ledgersift.operators import voronoi
-from ledgersift.operators.arrow import single, to_lists, to_matrix
+from ledgersift.operators.arrow import from_pieces, single, to_lists, to_matrix, to_pieces
 from ledgersift.operators.local_join import NOBODY, LocalGraph
 from ledgersift.operators.neighbours import APPROXIMATE, BLOCK_ROWS, LISTS, NeighbourIndex, nearest_regions
 from ledgersift.session import parallelism
-from ledgersift.sources.scratch import materialise, scratch_folder, scratch_scope, store
+from ledgersift.sources.scratch import PLAIN, materialise, scratch_folder, scratch_scope, store
 
 # The start: a point meets a few cells of its own region, and a few in each of the nearest other regions.
 CELLS_AT_HOME, CELLS_ABROAD, SEED_REGIONS = 4, 2, 2
@@ -37,9 +37,12 @@ SETTLED = 0.1
 MAX_ROUNDS = 12
 
 _OWN, _GUEST, _OFFER = range(3)
-_MESSAGES = (
-    "host bigint, role bigint, id string, home bigint, point binary, "
-    "ids array<string>, distances array<double>, homes array<bigint>, gained bigint, comparisons bigint"
+# A list travels as two binary values, which Spark moves far faster than arrays: its entries, and their ids in a row.
+_ENTRY = np.dtype([("distance", np.float64), ("home", np.int64), ("id_bytes", np.int32)])
+# A point with its list and the ``hosts`` that it is to visit; or, without ``point``, an offer.
+_OUTCOME = (
+    "id string, home bigint, point binary, entries binary, ids binary, "
+    "hosts array<bigint>, gained bigint, comparisons bigint"
 )
 _GRAPH = "id string, neighbours array<struct<distance: double, id: string>>, block bigint, home bigint"
 
@@ -59,28 +62,28 @@ def neighbour_graph(index: NeighbourIndex, located: DataFrame, k: int) -> Neighb
     spark, comparisons = located.sparkSession, []
     tasks = max(min(index.parts, 2 * parallelism(spark)), index.parts // 4)
 
-    def by_part(messages: DataFrame, step: Callable[[_Part], pa.Table], schema: str) -> DataFrame:
+    def by_part(rows: DataFrame, hosts: str, step: Callable[[_Part], pa.Table], schema: str) -> DataFrame:
+        role = f"CASE WHEN point IS NULL THEN {_OFFER} WHEN host = home THEN {_OWN} ELSE {_GUEST} END AS role"
+        messages = derive(rows, host=hosts).selectExpr("host", role, "id", "home", "point", "entries", "ids")
         groups = messages.repartition(tasks, "host").groupBy("host")
         return groups.applyInArrow(lambda table: step(_Part(table, k)), schema)
 
     folder = scratch_folder(spark, "neighbours")
     with scratch_scope(spark):
-        messages = derive(index.points, host=f"region * {index.shards} + {index.own_shard}").selectExpr(
-            *("host", f"{_OWN} AS role", "id", "host AS home", "point"),
-            *(f"CAST(array() AS ARRAY<{kind}>) AS {name}" for name, kind in _Part.LIST_TYPES.items()),
-        )
+        home = f"region * {index.shards} + {index.own_shard}"
+        rows = derive(index.points, home=home, entries="X''", ids="X''", hosts="array()")
         step = partial(_Part.start, tree=spark.sparkContext.broadcast(index.tree), shards=index.shards)
         # A round reads only the one before it, so two folders take turns.
         for turn in cycle([scratch_folder(spark, "messages") for _ in range(2)]):
-            messages = store(by_part(messages, step, _MESSAGES), turn)
-            gained, cost = (total or 0 for total in messages.selectExpr("sum(gained)", "sum(comparisons)").first())
+            rows = store(by_part(rows, "explode(concat(array(home), hosts))", step, _OUTCOME), turn, **PLAIN)
+            gained, cost = (total or 0 for total in rows.selectExpr("sum(gained)", "sum(comparisons)").first())
             step, comparisons = _Part.refine, [*comparisons, cost]
             # Shards are random, and each round about doubles the number of them that a point has heard from.
             has_spread = len(comparisons) > index.shards.bit_length()
             if (has_spread and gained <= SETTLED * k * index.size) or len(comparisons) == MAX_ROUNDS:
                 break
 
-        merged = by_part(messages.where(f"role != {_GUEST}"), _Part.finish, _GRAPH)
+        merged = by_part(rows, "home", _Part.finish, _GRAPH)
         complete = merged.where(f"size(neighbours) = {min(k, index.size - 1)}")
         lists = derive(complete, block="xxhash64(home, block)", radius="array_max(neighbours.distance)").drop("home")
         if (stored := store(lists, folder, **LISTS)).count() < index.size:
@@ -93,20 +96,21 @@ def neighbour_graph(index: NeighbourIndex, located: DataFrame, k: int) -> Neighb
 class _Part:
     """The messages to one part as a graph. Points are numbered: its own, then its guests, then those only listed."""
 
-    LIST_TYPES = {"ids": "STRING", "distances": "DOUBLE", "homes": "BIGINT"}
-
     def __init__(self, messages: pa.Table, k: int):
         messages = messages.sort_by([("role", "ascending"), ("id", "ascending")])
         self.n_own, n_present = np.searchsorted(messages["role"].to_numpy(), [_GUEST, _OFFER]).tolist()
         self.host, self.packed = messages["host"][0].as_py(), single(messages["point"][:n_present])
-        present, lists = single(messages["id"][:n_present]), single(messages["ids"])
-        mentioned = lists.flatten().unique()
+        packed_entries, edges = from_pieces(messages["entries"])
+        entries, sizes = np.frombuffer(packed_entries, _ENTRY), np.diff(edges) // _ENTRY.itemsize
+        id_edges = np.cumulative_sum(entries["id_bytes"], include_initial=True)
+        named = to_pieces(from_pieces(messages["ids"])[0], id_edges, pa.string()).dictionary_encode()
+        present, mentioned = single(messages["id"][:n_present]).cast(pa.string()), named.dictionary
         self.ids = pa.concat_arrays([present, mentioned.filter(pc.invert(pc.is_in(mentioned, present))).sort()])
 
-        other, distance = pc.index_in(lists.flatten(), self.ids).to_numpy(), _flat(messages["distances"])
+        other, distance = pc.index_in(mentioned, self.ids).take(named.indices).to_numpy(), entries["distance"]
         self.homes = np.empty(len(self.ids), np.int64)
-        self.homes[:n_present], self.homes[other] = messages["home"][:n_present].to_numpy(), _flat(messages["homes"])
-        self.graph, sizes = LocalGraph(to_matrix(self.packed), k), lists.value_lengths().to_numpy()
+        self.homes[:n_present], self.homes[other] = messages["home"][:n_present].to_numpy(), entries["home"]
+        self.graph = LocalGraph(to_matrix(self.packed), k)
         listed = sizes[:n_present].sum()
         self.graph.restore(sizes[:n_present], other[:listed], distance[:listed])
         offered_to = pc.index_in(messages["id"][n_present:], present).to_numpy()
@@ -119,23 +123,26 @@ class _Part:
         margin = APPROXIMATE * self.graph.radius
         rows, regions = nearest_regions(tree.value, self.graph.points, margin, SEED_REGIONS + 1)
         other_shard = (self.host + 1 + rows % max(shards - 1, 1)) % shards
-        return self._messages(rows, regions * shards + other_shard, gained=0)
+        return self._outcome(rows, regions * shards + other_shard, gained=0)
 
     def refine(self) -> pa.Table:
         """Any later round. Points are sent on to the parts of their neighbours."""
         self._introduce(CELLS_ABROAD)
         gained = self.graph.join(self.n_own)
         rows, places = np.nonzero(self.graph.others[: self.n_own] >= self.n_own)
-        return self._messages(rows, self.homes[self.graph.others[rows, places]], gained)
+        return self._outcome(rows, self.homes[self.graph.others[rows, places]], gained)
 
     def finish(self) -> pa.Table:
         """The lists with the last offers, by distance and then id, in blocks of points that lie close together."""
-        entries = self._entries(self.graph.others != NOBODY)
-        entries = entries.sort_by([(name, "ascending") for name in ("row", "distances", "ids")])
-        pairs = pa.StructArray.from_arrays([single(entries["distances"]), single(entries["ids"])], ["distance", "id"])
+        is_listed = self.graph.others != NOBODY
+        others, distances = self.graph.others[is_listed], self.graph.distances[is_listed]
+        rows, ties = np.nonzero(is_listed)[0], np.flatnonzero(np.diff(distances) == 0)
+        tied = np.union1d(ties, ties + 1)
+        others[tied] = others[tied[np.lexsort((pc.rank(self.ids.take(others[tied])), distances[tied], rows[tied]))]]
+        pairs = pa.StructArray.from_arrays([distances, self.ids.take(others)], ["distance", "id"])
         graph = {
             "id": self.ids[: self.n_own],
-            "neighbours": to_lists(entries["row"].to_numpy(), np.arange(self.n_own), pairs),
+            "neighbours": to_lists(rows, np.arange(self.n_own), pairs),
             "block": voronoi.huddles(self.graph.points, BLOCK_ROWS),
             "home": self.homes[: self.n_own],
         }
@@ -152,38 +159,26 @@ class _Part:
             graph.offer(np.append(strangers[at], point), np.append(point, strangers[at]), np.tile(distance, 2))
             graph.comparisons += cells.comparisons
 
-    def _messages(self, travellers: np.ndarray, hosts: np.ndarray, gained: int) -> pa.Table:
-        """The own points, their copies for each other host, and what the guests have found here."""
-        own, others, is_abroad = np.arange(self.n_own), self.graph.others, hosts != self.host
-        is_sent = others != NOBODY
+    def _outcome(self, travellers: np.ndarray, hosts: np.ndarray, gained: int) -> pa.Table:
+        """The own points with the other parts that they visit next, and what the guests have found here."""
+        others, is_abroad = self.graph.others, hosts != self.host
+        is_sent, rows = others != NOBODY, np.arange(len(others))
         for column in self.brought.T:
             is_sent[self.n_own :] &= others[self.n_own :] != column[:, None]
-        lucky = self.n_own + np.flatnonzero(is_sent[self.n_own :].any(axis=1))
         hosts, numbers = np.unique(hosts[is_abroad], return_inverse=True)
-        numbers, travellers = np.divmod(np.unique(numbers * self.n_own + travellers[is_abroad]), self.n_own)
-
-        rows, entries = np.concatenate([own, travellers, lucky]), self._entries(is_sent)
-        roles = np.repeat([_OWN, _GUEST, _OFFER], [len(own), len(travellers), len(lucky)])
-        as_lists = partial(to_lists, entries["row"].to_numpy(), np.arange(len(others)))
-        is_first = np.arange(len(rows)) == 0
-        return pa.table(
-            {
-                "host": np.concatenate([self.homes[own], hosts[numbers], self.homes[lucky]]),
-                "role": roles,
-                "id": self.ids.take(rows),
-                "home": self.homes[rows],
-                "point": self.packed.take(pa.array(rows, mask=roles == _OFFER)),
-                **{name: as_lists(single(entries[name])).take(rows) for name in self.LIST_TYPES},
-                "gained": is_first * gained,
-                "comparisons": is_first * self.graph.comparisons,
-            }
-        )
-
-    def _entries(self, is_chosen: np.ndarray) -> pa.Table:
-        others, distances = self.graph.others[is_chosen], self.graph.distances[is_chosen]
-        rows, ids = np.nonzero(is_chosen)[0], self.ids.take(others)
-        return pa.table({"row": rows, "ids": ids, "distances": distances, "homes": self.homes[others]})
-
-
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return single(lists).flatten().to_numpy()
+        travellers, numbers = np.divmod(np.unique(travellers[is_abroad] << 32 | numbers), 1 << 32)
+
+        sent, edges = others[is_sent], np.cumulative_sum(is_sent.sum(axis=1), include_initial=True)
+        ids, id_edges = from_pieces(self.ids.take(sent))
+        entries = np.rec.fromarrays([self.graph.distances[is_sent], self.homes[sent], np.diff(id_edges)], _ENTRY)
+        lists = {
+            "id": self.ids[: len(rows)],
+            "home": self.homes[rows],
+            "point": pc.if_else(rows < self.n_own, self.packed, None),
+            "entries": to_pieces(pa.py_buffer(entries.tobytes()), edges * _ENTRY.itemsize),
+            "ids": to_pieces(ids, id_edges[edges]),
+            "hosts": to_lists(travellers, rows, pa.array(hosts[numbers])),
+            "gained": (rows == 0) * gained,
+            "comparisons": (rows == 0) * self.graph.comparisons,
+        }
+        return pa.table(lists).filter((rows < self.n_own) | is_sent.any(axis=1))

@@ -9,6 +9,7 @@ from ledgersift.config import Tuning
 from ledgersift.operators.descent import neighbour_graph
 from ledgersift.operators.local_join import LocalGraph
 from ledgersift.operators.neighbours import ROOT, NeighbourIndex
+from ledgersift.sources.scratch import materialise
 from tests import brute_force
 from tests.support import by, spark_conf
 from tests.test_operators import assert_neighbours, hard_points, vectors
@@ -17,7 +18,7 @@ K = 20
 
 
 def graph_of(frame):
-    return neighbour_graph(*NeighbourIndex.build(frame, K), K)
+    return neighbour_graph(*NeighbourIndex.build(materialise(frame, "test"), K), K)
 
 
 def recall(lists, points):
