@@ -35,6 +35,8 @@ class Sink(NamedTuple):
     rows: DataFrame
     handle: Callable[[DataFrame, int], None]
     output_mode: str = "append"
+    # A handler that only writes a stateless batch can take it as it comes.
+    needs_stored_batch: bool = True
 
 
 class StreamJob(ABC):
@@ -102,6 +104,8 @@ class StreamJob(ABC):
 
         It is read back in the job's own session, because a stateful query's has adaptive execution off.
         """
+        if not sink.needs_stored_batch:
+            return sink.handle(batch, number)
         with scratch_scope(self.spark):
             folder = scratch_folder(self.spark, "batch")
             store(batch, folder)

@@ -55,7 +55,7 @@ class VelocityAlerts(PunctualLedgerJob):
 
     def sinks(self, stream: DataFrame) -> dict[str, Sink]:
         punctual = as_activity(stream).where("NOT is_late")
-        return {**super().sinks(stream), "activity": Sink(punctual, self.activity.write)}
+        return {**super().sinks(stream), "activity": Sink(punctual, self.activity.write, needs_stored_batch=False)}
 
     def main(self, ledger: DataFrame) -> Sink:
         # A transaction lies in six windows but in at most two blocks, each of which holds the six windows
