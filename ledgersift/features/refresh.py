@@ -11,29 +11,32 @@ from ledgersift.features.revision import DIGESTED_HISTORY, affected_timeline, as
 from ledgersift.features.velocity import amounts_spent, transaction_counts
 from ledgersift.functions.clock import DAY
 from ledgersift.functions.columns import derive
-from ledgersift.operators.lookup import restrict
+from ledgersift.sources.keyed import KeyedTable
 from ledgersift.sources.scratch import materialise, scratch_scope
 from ledgersift.sources.tables import once_each
-from ledgersift.sources.versioned import VersionedTable
 
 _INPUTS = ("account_id", "txn_ts", "amount_gbp", "merchant", "device_id")
+# A transaction without an account is its own history.
+_OWNER = "coalesce(account_id, transaction_id)"
 FEATURES = ("acct_mean", "acct_max", "vel_24h", "amt_vel_24h", "is_new_merchant", "device_switched")
 
 
 class HistoryFeatureTable:
-    """After any sequence of loads, the features equal those computed from all transactions at once."""
+    """After any sequence of loads, the features equal those computed from all transactions at once.
+
+    The table is filed by account, so a load reads only the history of its own accounts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = VersionedTable(spark, folder, ["transaction_id"])
+        self._table = KeyedTable(spark, folder, ["transaction_id"], by=["owner"])
 
     def apply(self, load: DataFrame) -> None:
         """Add a load's new transactions and correct the stored ones that they precede, in one commit."""
-        stored, number = self._table.read(), self._table.following()
         with scratch_scope(load.sparkSession):
+            stored, number = self._table.fetch(derive(load, owner=_OWNER)), self._table.following()
             fresh = once_each(load, *_INPUTS)
             if stored is not None:
-                seen = restrict(stored.select("transaction_id"), load, ["transaction_id"])
-                fresh = fresh.join(seen, "transaction_id", "left_anti")
+                fresh = fresh.join(stored, "transaction_id", "left_anti")
             fresh = materialise(as_digests(derive(fresh, added_by=str(number)), "merchant", "added_by"), "load")
             if stored is not None and fresh.isEmpty():
                 return
@@ -41,9 +44,8 @@ class HistoryFeatureTable:
             timeline = affected_timeline(known, fresh, DAY, by=["account_id", "merchant"])
             timeline = with_groups(timeline, DIGESTED_HISTORY, transaction_counts(24), amounts_spent(24), DEVICE_SWITCH)
             due = with_merchant_use(timeline).rows.where("is_due")
-            self._table.write(
-                due.selectExpr("transaction_id", *_INPUTS, *FEATURES, "added_by", f"{number} AS changed_by")
-            )
+            changed = due.select("transaction_id", *_INPUTS, *FEATURES, "added_by")
+            self._table.write(derive(changed, changed_by=str(number), owner=_OWNER))
 
     def read(self) -> DataFrame:
         """The features, and what the latest load did to each row. The first load's rows count as kept."""
