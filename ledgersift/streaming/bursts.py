@@ -10,8 +10,8 @@ from ledgersift.functions.money import ordinary_pence, pounds
 from ledgersift.operators.slices import BEFORE, over
 from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.rules.patterns import BURST_PAYMENTS, SMALL_PAYMENT
-from ledgersift.streaming.job import Sink
-from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time, within_reach
+from ledgersift.streaming.archive import ArchivingJob, Arrivals
+from ledgersift.streaming.lateness import within_reach
 
 LONGEST_PAUSE = 600
 
@@ -23,7 +23,7 @@ _LAST_BEFORE = f"max(last_ts) {over(ACCOUNT, _ORDER, BEFORE)}"
 _IS_ATTACK = f"payments >= {BURST_PAYMENTS}"
 
 
-class BurstEpisodes(PunctualLedgerJob):
+class BurstEpisodes(ArchivingJob):
     """One row per session of tiny payments that is long enough to be an attack, ongoing ones included.
 
     Payments are first summed per account and slot of ten minutes, which no pause can split. Only those sums,
@@ -38,21 +38,16 @@ class BurstEpisodes(PunctualLedgerJob):
         "payments": "bigint",
         "total_gbp": "double",
     }
-
-    def main(self, ledger: DataFrame) -> Sink:
-        return Sink(on_time(ledger.where(SMALL_PAYMENT), "booked_at").drop(EVENT_TIME), self._advance)
+    takes = SMALL_PAYMENT
 
     def written(self) -> DataFrame | None:
         sessions = self.state("sessions", ACCOUNT).read()
         return None if sessions is None else derive(_current(sessions.where(_IS_ATTACK)), total_gbp=pounds("pence"))
 
-    def _advance(self, batch: DataFrame, number: int) -> None:
-        if batch.isEmpty():
-            return
-        sessions = self.state("sessions", ACCOUNT)
-        slots = batch.groupBy(*ACCOUNT, *named(slot=f"floor({epoch_seconds()} / {LONGEST_PAUSE})"))
-        parts = slots.agg(*named(**_FIGURES, is_new="true")).drop("slot")
-        if (stored := sessions.fetch(batch, before=number)) is not None:
+    def advance(self, arrivals: Arrivals) -> None:
+        batch, number, sessions = arrivals.rows, arrivals.number, self.state("sessions", ACCOUNT)
+        parts = derive(_by_slot(batch), is_new="true")
+        if (stored := self.recall(sessions, arrivals, _by_slot)) is not None:
             parts = parts.unionByName(derive(_current(stored), is_new="false"))
         marked = derive(parts, starts=f"first_ts > {_LAST_BEFORE} + INTERVAL {LONGEST_PAUSE} SECONDS")
         chained = derive(marked, chain=f"count_if(starts) {over(ACCOUNT, _ORDER)}").groupBy(*ACCOUNT, "chain")
@@ -61,5 +56,10 @@ class BurstEpisodes(PunctualLedgerJob):
         sessions.write(changed, number, tidy=lambda rows: _current(rows.where(still_matters)))
 
 
+def _by_slot(payments: DataFrame) -> DataFrame:
+    slots = payments.groupBy(*ACCOUNT, *named(slot=f"floor({epoch_seconds()} / {LONGEST_PAUSE})"))
+    return slots.agg(*named(**_FIGURES)).drop("slot")
+
+
 def _current(sessions: DataFrame) -> DataFrame:
     return derive(sessions, outgrown=f"last_ts <= {_LAST_BEFORE}").where("outgrown IS NOT TRUE").drop("outgrown")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from ledgersift.operators.timeline import ACCOUNT
 from ledgersift.rules.round_trip import CAN_TAKE_PART, LONGEST_GAP, round_trips
 from ledgersift.session import in_parallel
-from ledgersift.streaming.job import Sink
-from ledgersift.streaming.lateness import EVENT_TIME, PunctualLedgerJob, on_time, within_reach
+from ledgersift.streaming.archive import ArchivingJob, Arrivals
+from ledgersift.streaming.lateness import within_reach
 
 
-class RoundTripMatches(PunctualLedgerJob):
+class RoundTripMatches(ArchivingJob):
     """One row per outgoing payment with a return. A match is corrected if an earlier return is booked later.
 
     Payments wait in a table for as long as a punctual partner can still arrive. A stream-to-stream join
@@ -25,18 +25,16 @@ class RoundTripMatches(PunctualLedgerJob):
         "return_id": "string",
         "return_gbp": "double",
     }
-
-    def main(self, ledger: DataFrame) -> Sink:
-        return Sink(on_time(ledger.where(CAN_TAKE_PART), "merchant", "booked_at").drop(EVENT_TIME), self._advance)
+    takes = CAN_TAKE_PART
+    needs = ("merchant",)
 
     def written(self) -> DataFrame | None:
         return self.table("matches", "out_id").read()
 
-    def _advance(self, batch: DataFrame, number: int) -> None:
-        if batch.isEmpty():
-            return
+    def advance(self, arrivals: Arrivals) -> None:
+        batch, number = arrivals.rows, arrivals.number
         waiting, can_still_match = self.state("waiting", ACCOUNT), within_reach(batch, LONGEST_GAP)
-        matches = _new_matches(batch, waiting.fetch(batch, before=number)).select(*self.columns)
+        matches = _new_matches(batch, self.recall(waiting, arrivals)).select(*self.columns)
         in_parallel(
             self.spark,
             lambda: self.table("matches", "out_id").write(matches, number),
