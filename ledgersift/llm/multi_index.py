@@ -34,6 +34,8 @@ from ledgersift.sources.scratch import materialise
 FOUND = "query_id bigint, vec_id bigint, score double"
 ENTRIES_PER_CELL, MOST_CENTROIDS, KMEANS_ROUNDS = 8, 1_024, 12
 FEWEST_ENTRIES = 1_000
+# The heap holds square tiles of centroid pairs, and a run of cells is sorted out of at most this many new tiles.
+TILE_SIDE, TILES_PER_RUN = 16, 256
 
 
 @dataclass(frozen=True)
@@ -54,19 +56,26 @@ class Codebooks:
         first, second = self.distances(vectors)
         return (first.argmin(axis=1) * len(self.second) + second.argmin(axis=1)).astype(np.int32)
 
-    def traverse(self, vector: np.ndarray) -> Iterator[int]:
-        """All cells, nearest first. The heap holds only the frontier of the pairs taken so far."""
+    def traverse(self, vector: np.ndarray) -> Iterator[np.ndarray]:
+        """All cells, nearest first, in runs of growing length.
+
+        With both halves' centroids sorted by distance, a tile's corner is its nearest pair. So the cells of the
+        tiles taken are in their final order as far as they are nearer than the corner that comes next.
+        """
         halves = [half[0] for half in self.distances(vector[None])]
-        rows, columns = (np.argsort(half, kind="stable").tolist() for half in halves)
-        first, second = (np.sort(half).tolist() for half in halves)
-        heap = [(first[0] + second[0], 0, 0)]
+        rows, columns = (np.argsort(half, kind="stable") for half in halves)
+        first, second = map(np.sort, halves)
+        down, across = np.divmod(np.arange(TILE_SIDE**2), TILE_SIDE)
+        heap, count, held = [(first[0] + second[0], 0, 0)], 1, np.empty((2, 0), np.int64)
         while heap:
-            _, i, j = heapq.heappop(heap)
-            yield rows[i] * len(columns) + columns[j]
-            if j == 0 and i + 1 < len(rows):
-                heapq.heappush(heap, (first[i + 1] + second[0], i + 1, 0))
-            if j + 1 < len(columns):
-                heapq.heappush(heap, (first[i] + second[j + 1], i, j + 1))
+            corners = np.array([_pop_tile(heap, first, second) for _ in range(count) if heap])
+            i, j = (corners[:, :1] + down).ravel(), (corners[:, 1:] + across).ravel()
+            exists = (i < len(rows)) & (j < len(columns))
+            i, j = held = np.hstack([held, [i[exists], j[exists]]])
+            summed = first[i] + second[j]
+            is_ready = summed < heap[0][0] if heap else np.ones(len(summed), bool)
+            yield (rows[i[is_ready]] * len(columns) + columns[j[is_ready]])[np.argsort(summed[is_ready], kind="stable")]
+            count, held = min(2 * count, TILES_PER_RUN), held[:, ~is_ready]
 
 
 @dataclass(frozen=True)
@@ -179,7 +188,7 @@ def search(index: MultiIndex, queries: DataFrame, k: int, reach: int, group_rows
     shared_sizes = spark.sparkContext.broadcast(sizes)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, starts = shared_sizes.value.tolist(), offsets(shared_sizes.value)
+        counts, starts = shared_sizes.value, offsets(shared_sizes.value)
         for batch in batches:
             for row, vector in enumerate(to_matrix(batch["embedding"])):
                 cells = _nearest_cells(codebooks.traverse(vector), counts, max(reach, k + 1))
@@ -226,14 +235,26 @@ def _kmeans(points: np.ndarray, count: int, seed: int) -> np.ndarray:
     return centres
 
 
-def _nearest_cells(order: Iterator[int], sizes: list[int], wanted: int) -> np.ndarray:
+def _pop_tile(heap: list[tuple[float, int, int]], first: np.ndarray, second: np.ndarray) -> tuple[int, int]:
+    """The corner of the nearest tile. The heap holds only the frontier of the tiles taken so far."""
+    _, i, j = heapq.heappop(heap)
+    if j == 0 and i + TILE_SIDE < len(first):
+        heapq.heappush(heap, (first[i + TILE_SIDE] + second[0], i + TILE_SIDE, 0))
+    if j + TILE_SIDE < len(second):
+        heapq.heappush(heap, (first[i] + second[j + TILE_SIDE], i, j + TILE_SIDE))
+    return i, j
+
+
+def _nearest_cells(runs: Iterator[np.ndarray], sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """The first occupied cells that hold ``wanted`` entries between them, by number."""
     cells = []
-    for cell in filter(sizes.__getitem__, order):
-        cells.append(cell)
-        wanted -= sizes[cell]
-        if wanted <= 0:
+    for run in runs:
+        run = run[sizes[run] > 0]
+        before = offsets(sizes[run])
+        cells.append(run[before[:-1] < wanted])
+        if (wanted := wanted - before[-1]) <= 0:
             break
-    return np.sort(np.array(cells, np.int32))
+    return np.sort(np.concatenate(cells).astype(np.int32))
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

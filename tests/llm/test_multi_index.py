@@ -32,11 +32,19 @@ def clustered(spark):
     return vectors, rows, build_index(rows, sample_rows=2000)
 
 
-def test_cells_come_in_order_of_summed_distance():
+@pytest.mark.parametrize(("rows", "columns"), [(1, 1), (9, 9), (16, 33), (400, 300)])
+def test_cells_come_in_order_of_summed_distance(rows, columns):
     rng = np.random.default_rng(0)
-    codebooks, vector = Codebooks(rng.normal(size=(9, 3)), rng.normal(size=(9, 4))), rng.normal(size=7)
+    codebooks, vector = Codebooks(rng.normal(size=(rows, 3)), rng.normal(size=(columns, 4))), rng.normal(size=7)
     centres = [np.concatenate([first, second]) for first in codebooks.first for second in codebooks.second]
-    assert list(codebooks.traverse(vector)) == np.argsort(np.linalg.norm(centres - vector, axis=1)).tolist()
+    runs = list(codebooks.traverse(vector))
+    assert np.concatenate(runs).tolist() == np.argsort(np.linalg.norm(centres - vector, axis=1)).tolist()
+    assert len(runs) <= 10 and len(runs[0]) <= 256
+
+
+def test_equally_distant_cells_all_come_once():
+    codebooks = Codebooks(np.ones((40, 2)), np.ones((50, 2)))
+    assert sorted(np.concatenate(list(codebooks.traverse(np.zeros(4))))) == list(range(2_000))
 
 
 def test_a_part_of_the_index_gives_the_measured_recall(clustered):
