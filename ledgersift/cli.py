@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.config import VERDICT_SETTINGS, Settings
 from ledgersift.detectors.registry import ModelRegistry
+from ledgersift.features.stored_ledger import Ledger, StoredLedger
 from ledgersift.plans import detectors, ensemble, evaluation, features, loading, reports, rules, service, streams
 from ledgersift.plans.workspace import WORKSPACE_SETTING
 from ledgersift.reports.metrics import read_metrics
@@ -54,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     detect = command("detect", _detect)
     detect.add_argument("input", help="the transactions: a file or a folder")
     detect.add_argument("output", help="the folder for everything that has no path of its own")
-    detect.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the input")
+    detect.add_argument("--format", choices=["parquet", "csv", "stored"], default="parquet", help="the input's format")
     detect.add_argument("--settings", help="JSON file with any fields of Settings, such as tuned weights")
     detect.add_argument("--contamination", type=float, help=f"expected share of anomalies ({Settings.contamination})")
     detect.add_argument("--threshold", type=float, help=f"lowest score that is flagged ({Settings.score_threshold})")
@@ -67,6 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     for path in fields(RunPaths):
         detect.add_argument(f"--{path.name.replace('_', '-')}-path", dest=path.name, metavar="PATH")
 
+    store = command("store", _store)
+    store.add_argument("input", help="the transactions: a file or a folder")
+    store.add_argument("output", help="the folder of the stored ledger, which gets a new version")
+    store.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="the input's format")
+
     job = command("job", _job)
     job.add_argument("name", choices=JOBS, metavar="name", help="see the command 'jobs'")
     job.add_argument("data_dir", help="the folder of the input tables")
@@ -83,6 +89,20 @@ def _given(**values: object) -> dict[str, object]:
     return {name: value for name, value in values.items() if value is not None}
 
 
+def _input(spark: SparkSession, options: argparse.Namespace) -> Ledger:
+    if options.format == "stored":
+        return StoredLedger(spark, options.input)
+    if options.format == "csv":
+        return csv.read_transactions(spark, options.input)
+    return spark.read.schema(ddl(TRANSACTION)).parquet(options.input)
+
+
+def _store(options: argparse.Namespace) -> None:
+    """Put transactions in account order once, for runs of 'detect --format stored'."""
+    spark = build_session(options.master)
+    StoredLedger(spark, options.output).write(_input(spark, options))
+
+
 def _detect(options: argparse.Namespace) -> None:
     """Score transactions with the ensemble, and write results, metrics and the risk report."""
     spark = build_session(options.master)
@@ -92,12 +112,8 @@ def _detect(options: argparse.Namespace) -> None:
     paths = replace(RunPaths.under(options.output), **own_paths)
     if any(files.is_within(spark, options.input, path) for path in astuple(paths)):
         raise ValueError("the input lies within an output that this run would replace")
-    if options.format == "csv":
-        transactions = csv.read_transactions(spark, options.input)
-    else:
-        transactions = spark.read.schema(ddl(TRANSACTION)).parquet(options.input)
     metrics = run_detection(
-        transactions,
+        _input(spark, options),
         paths,
         Settings.from_dict(given),
         load_model=options.load_model,

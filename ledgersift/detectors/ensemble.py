@@ -1,6 +1,7 @@
 """Five detectors, blended into one score, flag, risk tier and reason per transaction.
 
-Labels are never read. Results keep every column of the input.
+Labels are never read. Results keep every column of the input. That may be a ``StoredLedger``, whose features are
+built without a shuffle, which pays when the same transactions are fitted on or scored more than once.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from ledgersift.detectors.reconstruction import Projection, fit_projection
 from ledgersift.detectors.scaling import Scaler, fit_robust_scaler
 from ledgersift.detectors.zscore import with_zscore_verdict
 from ledgersift.features.median import running_median
-from ledgersift.features.table import build_features, model_input
+from ledgersift.features.stored_ledger import Ledger, features_of, transactions_of
+from ledgersift.features.table import model_input
 from ledgersift.functions.columns import derive, double, flag, present, union_all
 from ledgersift.functions.risk import REASONS, alert_reason, risk_level, weighted_score
 from ledgersift.session import in_parallel
@@ -59,12 +61,13 @@ class Fitted(NamedTuple):
     results: DataFrame
 
 
-def fit_ensemble(transactions: DataFrame, settings: Settings = Settings(), all_features: bool = False) -> Fitted:
+def fit_ensemble(ledger: Ledger, settings: Settings = Settings(), all_features: bool = False) -> Fitted:
     """Fit the five detectors. With ``all_features`` the results also carry the whole feature table."""
+    transactions = transactions_of(ledger)
     spark = transactions.sparkSession
     (features, dictionaries, keep), fences = in_parallel(
         spark,
-        lambda: _stored_features(transactions, settings, None, all_features),
+        lambda: _stored_features(ledger, settings, None, all_features),
         lambda: materialise(fit_fences(transactions), "fences"),
     )
     scaler = fit_robust_scaler(features)
@@ -81,18 +84,18 @@ def fit_ensemble(transactions: DataFrame, settings: Settings = Settings(), all_f
     return Fitted(model, _results(features.select(*keep), measured, factors, model, calibrations))
 
 
-def detect(transactions: DataFrame, model: EnsembleModel | None = None, all_features: bool = False) -> DataFrame:
+def detect(ledger: Ledger, model: EnsembleModel | None = None, all_features: bool = False) -> DataFrame:
     """Score a batch; without a model, one with the standard settings is fitted on the batch itself.
 
     Features, neighbours and the ranges to which scores are scaled come from the batch. Codes, fences,
     scalers, forest and components, and the cutoffs of the last two, come from the model.
     """
     if model is None:
-        return fit_ensemble(transactions, all_features=all_features).results
+        return fit_ensemble(ledger, all_features=all_features).results
     settings = model.settings
-    features, _, keep = _stored_features(transactions, settings, model.dictionaries, all_features)
+    features, _, keep = _stored_features(ledger, settings, model.dictionaries, all_features)
     (measured, ranges), (_, factors, lof_calibration) = in_parallel(
-        transactions.sparkSession,
+        features.sparkSession,
         lambda: _measure_rows(features, model.scaler, model.forest, model.projection, settings),
         lambda: _measure_density(features, model.scaler, settings),
     )
@@ -158,10 +161,11 @@ def verdict_inputs(features: DataFrame) -> list[str]:
 
 
 def _stored_features(
-    transactions: DataFrame, settings: Settings, dictionaries: DataFrame | None, all_features: bool
+    ledger: Ledger, settings: Settings, dictionaries: DataFrame | None, all_features: bool
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """The feature table, the dictionaries behind it, and those of its columns that go into the results."""
-    rows, dictionaries = build_features(transactions, dictionaries, settings.limits)
+    transactions = transactions_of(ledger)
+    rows, dictionaries = features_of(ledger, dictionaries, settings.limits)
     if all_features:
         medians = running_median(transactions).select("transaction_id", "acct_median")
         rows = rows.drop("acct_median").join(medians, "transaction_id")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.config import ComplianceLimits
 from ledgersift.features.groups import measures_of
-from ledgersift.features.table import ACTIVITY, SPENDING, Features, Groundwork
+from ledgersift.features.table import ACTIVITY, SPENDING, Features, Groundwork, build_features
 from ledgersift.operators.slices import Cuts
 from ledgersift.operators.timeline import ACCOUNT, TIME_ORDER, Arranged, arrange
 from ledgersift.session import in_parallel
@@ -47,6 +47,13 @@ class StoredLedger(Versions):
         self, dictionaries: DataFrame | None = None, limits: ComplianceLimits = ComplianceLimits()
     ) -> Features:
         """What ``build_features`` gives for the stored transactions."""
+        return self._groundwork(dictionaries).features(limits)
+
+    def transactions(self) -> DataFrame:
+        """The stored transactions, each once, with the columns that they were written with."""
+        return self._groundwork().unique
+
+    def _groundwork(self, dictionaries: DataFrame | None = None) -> Groundwork:
         if (version := self.latest()) is None:
             raise FileNotFoundError(f"no ledger is stored in {self.folder}")
         path = self.path(version)
@@ -59,4 +66,18 @@ class StoredLedger(Versions):
         timeline = Arranged.from_stored(read_bucketed(self.spark, f"{path}/rows"), cuts)
         codes = beside("dictionaries") if dictionaries is None else dictionaries
         unique = timeline.base.select(*(f"`{name}`" for name in columns))
-        return Groundwork(unique, timeline, beside("profiles"), beside("categories"), codes).features(limits)
+        return Groundwork(unique, timeline, beside("profiles"), beside("categories"), codes)
+
+
+# Transactions in any order, or already in account order.
+Ledger = DataFrame | StoredLedger
+
+
+def transactions_of(ledger: Ledger) -> DataFrame:
+    return ledger.transactions() if isinstance(ledger, StoredLedger) else ledger
+
+
+def features_of(ledger: Ledger, dictionaries: DataFrame | None, limits: ComplianceLimits) -> Features:
+    if isinstance(ledger, StoredLedger):
+        return ledger.features(dictionaries, limits)
+    return build_features(ledger, dictionaries, limits)
