@@ -101,6 +101,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
         "NOT is_training AS held_out",
         *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
         "pow(10, -score / n_tokens) AS perplexity",
+        "pow(10, -leave_one_out_score / n_tokens) AS leave_one_out_perplexity",
     )
 
 

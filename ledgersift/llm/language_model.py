@@ -23,7 +23,7 @@ from ledgersift.sources.scratch import PLAIN, scratch_folder
 
 SCORES = (
     "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-    "base_score double, score double"
+    "base_score double, score double, leave_one_out_score double"
 )
 BLOCK_BYTES = 8 << 20
 
@@ -42,8 +42,12 @@ def score_texts(
     ``is_training``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, and the log10 probability of
     the text under add-one unigrams (``base_score``) and under the model (``score``).
 
+    The model has seen every training text, so ``score`` flatters them all. ``leave_one_out_score`` predicts each
+    token without its own occurrence, and so compares with the score of a text that did not train, for which the two
+    are equal. Filter on that one; where it is very high, the corpus holds the text's wording more than once.
+
     A null or empty text is the end alone. Every row counts, also a repeated one or one without an id; one whose
-    condition is null does not train. Without training rows both scores are 0, and an empty table gives no rows.
+    condition is null does not train. Without training rows all scores are 0, and an empty table gives no rows.
     A text of any length is scored whole. N-grams are told apart by their 64-bit hashes.
     """
     if order < 1 or smoothing <= 0:
@@ -70,7 +74,9 @@ def score_texts(
         texts, stream = _read_block(block["rows"][0], order)
         level = answers["part"].to_numpy() >> hops[0]
         corpus = [shared_counts.join_answers(answers.filter(level == n)) for n in range(order)]
+        unseen = stream.per_text(BackoffAutomaton(stream, _less_one(corpus), smoothing).traverse(stream.tokens))
         automaton = BackoffAutomaton(stream, corpus, smoothing)
+        scores = stream.per_text(automaton.traverse(stream.tokens))
         return pa.table(
             {
                 "doc_id": texts["doc_id"],
@@ -79,7 +85,8 @@ def score_texts(
                 "n_known": stream.per_text(np.sign(corpus[0].counts)[stream.tokens]),
                 "train_tokens": np.full(texts.num_rows, corpus[0].total),
                 "base_score": stream.per_text(automaton.unigram_weight[stream.tokens]),
-                "score": stream.per_text(automaton.traverse(stream.tokens)),
+                "score": scores,
+                "leave_one_out_score": np.where(texts["is_training"].to_numpy(zero_copy_only=False), unseen, scores),
             }
         )
 
@@ -87,6 +94,11 @@ def score_texts(
     return blocks.groupBy("holder").cogroup(answers.groupBy("holder")).applyInArrow(score, SCORES)
 
 
+def _less_one(corpus: list[shared_counts.Counts]) -> list[shared_counts.Counts]:
+    """The counts as a training token meets them once it is left out. The vocabulary stays as it is."""
+    return [level._replace(counts=np.maximum(level.counts - 1, 0), total=max(level.total - 1, 0)) for level in corpus]
+
+
 def _to_block(rows: pa.RecordBatch) -> pa.RecordBatch:
     """Many rows as one compressed value."""
     sink = pa.BufferOutputStream()

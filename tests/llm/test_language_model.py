@@ -10,7 +10,7 @@ from ledgersift.llm.backoff_automaton import BackoffAutomaton, TokenStream
 from ledgersift.llm.language_model import score_texts
 from ledgersift.llm.shared_counts import Counts, plan_hops
 from tests.llm.corpus import ODD_TEXTS, documents, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by
 
 EDGE = " "
 
@@ -29,11 +29,12 @@ def scores_by_formula(rows, order, smoothing):
         as_history.update(ngram[:-1] for ngram in suffixes)
     total, distinct = as_history[()], sum(len(ngram) == 1 for ngram in counts)
 
-    def probability(ngram):
+    def probability(ngram, left_out=0):
+        count, history = counts[ngram] - left_out, as_history[ngram[:-1]] - left_out
         if len(ngram) == 1:
-            return (counts[ngram] + 1) / (total + distinct + 1)
-        mass = smoothing * (1 + as_history[ngram[:-1]]) ** 0.75
-        return (counts[ngram] + mass * probability(ngram[1:])) / (as_history[ngram[:-1]] + mass)
+            return (count + 1) / (history + distinct + 1)
+        mass = smoothing * (1 + history) ** 0.75
+        return (count + mass * probability(ngram[1:], left_out)) / (history + mass)
 
     return [
         {
@@ -44,6 +45,7 @@ def scores_by_formula(rows, order, smoothing):
             "train_tokens": total,
             "base_score": sum(math.log10(probability(ngram[-1:])) for ngram in ngrams(text)),
             "score": sum(math.log10(probability(ngram)) for ngram in ngrams(text)),
+            "leave_one_out_score": sum(math.log10(probability(ngram, trains)) for ngram in ngrams(text)),
         }
         for doc_id, text, trains in rows
     ]
@@ -64,6 +66,16 @@ def test_the_traversal_equals_the_interpolation_formula(spark, order, sizing):
     assert_same_rows(found, scores_by_formula([(n, text, bool(n and n % 3)) for n, text in rows], order, 2))
 
 
+def test_leaving_one_out_scores_training_texts_like_others_and_copies_far_higher(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(400)}" for _ in range(80)) for _ in range(200)]
+    found = by("doc_id", score_texts(documents(spark, list(enumerate([*texts, *texts[-20:]]))), "doc_id >= 50"))
+    held_out, single, twice = np.split(np.array([found[n]["leave_one_out_score"] for n in range(220)]), [50, 180])
+    assert single.mean() == pytest.approx(held_out.mean(), rel=0.01)
+    assert min(found[n]["score"] for n in range(50, 180)) > held_out.max()
+    assert twice.min() > max(single.max(), held_out.max())
+
+
 def test_without_training_rows_nothing_is_known(spark):
     found = score_texts(documents(spark, [(1, "a b")]), "false")
     assert_same_rows(found, scores_by_formula([(1, "a b", False)], 3, 1))
