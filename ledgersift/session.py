@@ -40,6 +40,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The summed size of the tables that a query reads. Unlike the optimizer's estimate, no join multiplies it."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list[Any]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(at_once or len(steps)) as pool:

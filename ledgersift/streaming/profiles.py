@@ -9,11 +9,13 @@ from ledgersift.functions.columns import derive, named
 from ledgersift.functions.stats import SQUARE_PARTS, Moments
 from ledgersift.operators.lookup import lookup
 from ledgersift.operators.timeline import ACCOUNT
+from ledgersift.session import in_parallel
 from ledgersift.sources.scratch import materialise
 from ledgersift.streaming.job import Sink, StreamJob
 
 RECENT = "INTERVAL 72 HOURS"
 
+_MOMENT = ("transaction_id", "account_id", "txn_ts")
 _PROFILE = {
     "transactions": "n",
     "mean_gbp": Moments.named().mean(),
@@ -52,16 +54,22 @@ class AccountProfiles(StreamJob):
 
     def _advance(self, batch: DataFrame, number: int) -> None:
         profiles, recent = self.state("profiles", ACCOUNT, unique=True), self.state("recent", ACCOUNT)
-        digests = derive(batch, **SQUARE_PARTS)
-        moments = batch.select("transaction_id", "account_id", "txn_ts")
-        if (stored := profiles.fetch(batch, before=number)) is not None:
-            digests = digests.unionByName(stored.select(digests.columns))
-
-        changed = materialise(fold(digests, **{part: f"sum({part})" for part in SQUARE_PARTS}), "profiles")
-        recent.write(moments, number, tidy=_without_expired)
-        active = _recent_at(recent.fetch(changed, before=number + 1), changed)
-        counts = active.groupBy(*ACCOUNT).agg(*named(recent_count="count(*)"))
-        profiles.write(derive(changed.join(counts, "account_id"), **_PROFILE), number)
+
+        def write_profiles() -> None:
+            stored = (table.fetch(batch, before=number) for table in (profiles, recent))
+            profiles.write(_changed_profiles(batch, *stored), number)
+
+        in_parallel(self.spark, write_profiles, lambda: recent.write(batch.select(*_MOMENT), number, _without_expired))
+
+
+def _changed_profiles(batch: DataFrame, profiles: DataFrame | None, recent: DataFrame | None) -> DataFrame:
+    """The new profiles of the batch's accounts, from their stored ``profiles`` and ``recent`` moments."""
+    digests, moments = derive(batch, **SQUARE_PARTS), batch.select(*_MOMENT)
+    if profiles is not None:
+        digests, moments = digests.unionByName(profiles.select(digests.columns)), moments.unionByName(recent)
+    changed = materialise(fold(digests, **{part: f"sum({part})" for part in SQUARE_PARTS}), "profiles")
+    counts = _recent_at(moments, changed).groupBy(*ACCOUNT).agg(*named(recent_count="count(*)"))
+    return derive(changed.join(counts, "account_id"), **_PROFILE)
 
 
 def _recent_at(moments: DataFrame, latest: DataFrame) -> DataFrame:
