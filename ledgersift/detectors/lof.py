@@ -20,8 +20,9 @@ from ledgersift.functions.columns import double, named
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import group_numbers, to_matrix, whole_groups
 from ledgersift.operators.descent import neighbour_graph
+from ledgersift.operators.graph_walk import LinkedIndex
 from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex, with_figures
-from ledgersift.sources.scratch import COMPACT, scratch_folder, scratch_scope, store
+from ledgersift.sources.scratch import COMPACT, PLAIN, scratch_folder, scratch_scope, store
 
 # Keeps the density of coinciding points finite.
 SMOOTHING = 1e-10
@@ -47,15 +48,17 @@ def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityM
     """The model, and the stored ``outlier_factor`` of each ``id`` among these points (1 for a lone point)."""
     spark = points.sparkSession
     index, located = NeighbourIndex.build(points, settings.neighbours)
-    densities_folder, factors_folder = scratch_folder(spark, "densities"), scratch_folder(spark, "factors")
+    folder = scratch_folder(spark, "outlier-factors")
     with scratch_scope(spark):
         if settings.exact_neighbours:
             near = index.others_near(located, settings.neighbours, EXACT)
         else:
             near = neighbour_graph(index, located, settings.neighbours).lists
+            index = LinkedIndex.of(index, store(near.select("id", "links"), f"{folder}/links", **PLAIN))
         reaches = with_figures(near, near.select("id", "radius")).groupBy("id")
-        densities = store(reaches.agg(*named(radius="max(distance)", density=_DENSITY)), densities_folder, **COMPACT)
-        return DensityModel(index, densities), store(_factors(near, densities), factors_folder, **COMPACT)
+        figures = named(radius="max(distance)", density=_DENSITY)
+        densities = store(reaches.agg(*figures), f"{folder}/densities", **COMPACT)
+        return DensityModel(index, densities), store(_factors(near, densities), f"{folder}/factors", **COMPACT)
 
 
 def outlier_verdicts(points: DataFrame, settings: Settings) -> DataFrame:

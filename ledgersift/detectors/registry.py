@@ -19,6 +19,7 @@ from ledgersift.detectors.parameters import PARAMETERS, load_parameters, save_pa
 from ledgersift.features.codes import DICTIONARY_SCHEMA
 from ledgersift.features.table import INPUT_COLUMNS, MODEL_FEATURES
 from ledgersift.functions.columns import named
+from ledgersift.operators.graph_walk import LinkedIndex
 from ledgersift.operators.neighbours import NeighbourIndex
 from ledgersift.session import in_parallel
 from ledgersift.sources import files
@@ -29,7 +30,7 @@ from ledgersift.sources.versioned import Versions
 _TABLES = {
     "dictionaries": DICTIONARY_SCHEMA,
     "fences": "account_id string, transactions bigint, q1 double, q3 double, lo double, hi double",
-    "points": "id string, region bigint, point binary",
+    "points": "id string, region bigint, point binary, links binary",
     "densities": "id string, radius double, density double",
     "pivots": "node bigint, pivots binary",
 }
@@ -62,15 +63,15 @@ class ModelRegistry(Versions):
     def save(self, fitted: Fitted) -> int:
         """Save a fitted model as the latest, and return its version."""
         model, spark, version = fitted.model, self.spark, self.following()
-        path, tree = self.path(version), model.density.index.tree
+        path, index = self.path(version), model.density.index
         pivots = {
-            "node": pa.array(list(tree), pa.int64()),
-            "pivots": pa.array([array.tobytes() for array in tree.values()], pa.binary()),
+            "node": pa.array(list(index.tree), pa.int64()),
+            "pivots": pa.array([array.tobytes() for array in index.tree.values()], pa.binary()),
         }
         tables = {
             "dictionaries": model.dictionaries,
             "fences": model.fences,
-            "points": model.density.index.points.repartition("region").sortWithinPartitions("region"),
+            "points": index.points.repartition("region").sortWithinPartitions("region"),
             "densities": model.density.densities,
             "pivots": spark.createDataFrame(pa.table(pivots)),
         }
@@ -81,6 +82,8 @@ class ModelRegistry(Versions):
             lambda: files.write_json(spark, f"{path}/description.json", _describe(fitted)),
             *(partial(store, table, f"{path}/{name}") for name, table in tables.items()),
         )
+        if isinstance(index, LinkedIndex):
+            files.write_json(spark, f"{path}/links.json", {"size": index.size, "linked_shards": index.shards})
         self.commit(version)
         return version
 
@@ -89,7 +92,10 @@ class ModelRegistry(Versions):
         path = self._saved_path(version)
         tables = {name: self.spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _TABLES.items()}
         tree = {node: np.frombuffer(data).reshape(-1, len(MODEL_FEATURES)) for node, data in tables["pivots"].collect()}
-        index = NeighbourIndex(tree, tables["points"], tables["points"].count())
+        if files.exists(self.spark, f"{path}/links.json"):
+            index = LinkedIndex(tree, tables["points"], **files.read_json(self.spark, f"{path}/links.json"))
+        else:
+            index = NeighbourIndex(tree, tables["points"].drop("links"), tables["points"].count())
         return EnsembleModel(
             dictionaries=tables["dictionaries"],
             fences=tables["fences"],

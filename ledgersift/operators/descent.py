@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.columns import derive
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import from_pieces, single, to_lists, to_matrix, to_pieces
+from ledgersift.operators.graph_walk import pack_links
 from ledgersift.operators.local_join import NOBODY, LocalGraph
 from ledgersift.operators.neighbours import APPROXIMATE, BLOCK_ROWS, LISTS, NeighbourIndex, nearest_regions
 from ledgersift.session import parallelism
@@ -44,11 +45,14 @@ _OUTCOME = (
     "id string, home bigint, point binary, entries binary, ids binary, "
     "hosts array<bigint>, gained bigint, comparisons bigint"
 )
-_GRAPH = "id string, neighbours array<struct<distance: double, id: string>>, block bigint, home bigint"
+_GRAPH = "id string, neighbours array<struct<distance: double, id: string>>, block bigint, home bigint, links binary"
 
 
 class NeighbourGraph(NamedTuple):
-    """Stored lists like those of ``NeighbourIndex.others_near``, and the distances computed in each round."""
+    """Stored lists like those of ``NeighbourIndex.others_near``, and the distances computed in each round.
+
+    The lists also have the ``links`` for a ``LinkedIndex``.
+    """
 
     lists: DataFrame
     comparisons: list[int]
@@ -145,6 +149,7 @@ class _Part:
             "neighbours": to_lists(rows, np.arange(self.n_own), pairs),
             "block": voronoi.huddles(self.graph.points, BLOCK_ROWS),
             "home": self.homes[: self.n_own],
+            "links": pack_links(self.graph.others),
         }
         return pa.table(graph).sort_by("block")
 

@@ -4,7 +4,7 @@ Space is divided into regions of bounded size by a tree of pivots that is fitted
 first meets the points of its own region, which gives an upper bound on the distance to its k-th
 neighbour. It is then sent only to the regions whose border lies within ``reach`` times that bound. A
 reach of 1 is exact; a smaller one skips regions that the search ball barely touches. For the approximate
-neighbours of all indexed points at once, ``descent`` is cheaper on large inputs.
+neighbours of all indexed points at once ``descent`` is cheaper on large inputs, and for new points ``graph_walk``.
 
 The results are kept in *blocks* of a few thousand queries that lie close together. These share most of
 their neighbours, so a neighbour's id is stored, and its figures are fetched, about once per block.
@@ -66,6 +66,22 @@ LISTS = _POINTS | {
 PivotTree = dict[int, np.ndarray]
 
 
+@dataclass(frozen=True)
+class PivotSearch:
+    """What tasks do to find ``k`` neighbours: search all cells and regions within ``reach`` times a query's radius."""
+
+    k: int
+    reach: float
+
+    def nearest(self, queries: np.ndarray, radius: np.ndarray, points: pa.Table) -> voronoi.Pairs:
+        """The neighbours among the points of one part, which are in order of id."""
+        return voronoi.nearest(queries, radius, to_matrix(points["point"]), self.k, self.reach)
+
+    def regions(self, tree: PivotTree, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each region with the queries that are to visit it."""
+        return _descend(tree, queries, self.reach * radius)
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """The pivot tree, the stored points (``id``, ``region``, ``point``) that can be neighbours, and how many."""
@@ -110,21 +126,24 @@ class NeighbourIndex:
 
         return distil(vectors.sparkSession, "neighbours", search, LISTS)
 
+    def method(self, k: int, reach: float) -> PivotSearch:
+        return PivotSearch(k, reach)
+
     def _search(self, queries: DataFrame, k: int, reach: float, indexed: bool) -> DataFrame:
         """Queries that are ``indexed`` find themselves too, and so ask every region for one more."""
-        count, visited_only, shards = k + indexed, not indexed, self.shards
+        method, visited_only, shards = self.method(k + indexed, reach), not indexed, self.shards
         tree = queries.sparkSession.sparkContext.broadcast(self.tree)
 
         def search_home(asked: pa.Table, points: pa.Table) -> pa.Table:
-            found, radius = _search_region(asked, np.full(asked.num_rows, np.inf), points, count, reach)
-            regions = _regions_within(tree.value, asked, reach * radius, with_own=shards > 1)
+            found, radius = _search_region(asked, np.full(asked.num_rows, np.inf), points, method)
+            regions = _regions_to_visit(tree.value, asked, radius, method, with_own=shards > 1)
             onward = pc.if_else(pc.greater(pc.list_value_length(regions), 0), asked["point"], None)
             journey = {"home": asked["region"], "point": onward, "radius": radius, "regions": regions}
             block = voronoi.huddles(to_matrix(asked["point"]), BLOCK_ROWS) if asked.num_rows else np.empty(0, np.int64)
             return pa.table({**found, "block": block, SLICE: asked[SLICE], **journey}).sort_by("block")
 
         def search_abroad(asked: pa.Table, points: pa.Table) -> pa.Table:
-            found, _ = _search_region(asked, asked["radius"].to_numpy(), points, count, reach)
+            found, _ = _search_region(asked, asked["radius"].to_numpy(), points, method)
             return pa.table({**found, "block": asked["block"]})
 
         def merge(block: pa.Table) -> pa.Table:
@@ -306,16 +325,14 @@ def _fit_tree(vectors: DataFrame, total: int) -> PivotTree:
 
 
 def _search_region(
-    asked: pa.Table, radius: np.ndarray, points: pa.Table, k: int, reach: float
+    asked: pa.Table, radius: np.ndarray, points: pa.Table, method: PivotSearch
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
     """The neighbours that one region offers each query, and a radius that holds ``k`` (else infinity)."""
     points = points.sort_by("id")
     query, point, distance = voronoi.NO_PAIRS
     if asked.num_rows and points.num_rows:
-        query, point, distance = voronoi.nearest(
-            to_matrix(asked["point"]), radius, to_matrix(points["point"]), k, reach
-        )
-    farthest = np.where(np.bincount(query, minlength=asked.num_rows) >= k, 0, np.inf)
+        query, point, distance = method.nearest(to_matrix(asked["point"]), radius, points)
+    farthest = np.where(np.bincount(query, minlength=asked.num_rows) >= method.k, 0, np.inf)
     np.maximum.at(farthest, query, distance)
     entries = pa.StructArray.from_arrays([pa.array(distance), single(points["id"]).take(point)], ["distance", "id"])
     return {"id": asked["id"], "neighbours": to_lists(query, np.arange(asked.num_rows), entries)}, farthest
@@ -341,12 +358,14 @@ def _nearest_of_all(block: pa.Table, k: int, without_self: bool) -> pa.Table:
     )
 
 
-def _regions_within(tree: PivotTree, asked: pa.Table, margin: np.ndarray, with_own: bool) -> pa.ListArray:
-    """For each query of one region, the regions within its margin."""
+def _regions_to_visit(
+    tree: PivotTree, asked: pa.Table, radius: np.ndarray, method: PivotSearch, with_own: bool
+) -> pa.ListArray:
+    """For each query of one region, the regions to which it is sent on."""
     pairs = [(np.empty(0, int), np.empty(0, np.int64))]
     for part in voronoi.blocks(asked.num_rows, FAN_OUT):
         block = asked[part]
-        for region, rows in _descend(tree, to_matrix(block["point"]), margin[part]):
+        for region, rows in method.regions(tree, to_matrix(block["point"]), radius[part]):
             if with_own or region != block["region"][0].as_py():
                 pairs.append((rows + part.start, np.full(len(rows), region)))
     query, region = map(np.concatenate, zip(*pairs))

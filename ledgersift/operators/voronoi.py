@@ -26,6 +26,12 @@ class Pairs(NamedTuple):
     point: np.ndarray
     distance: np.ndarray
 
+    def where(self, is_kept: np.ndarray) -> Pairs:
+        return Pairs(*(column[is_kept] for column in self))
+
+    def keys(self) -> np.ndarray:
+        return self.query << 32 | self.point
+
 
 NO_PAIRS = Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))
 
@@ -159,8 +165,8 @@ class Cells:
                 pairs.append(Pairs(rows[at], point, distances(queries, rows[at], self.points, point)))
                 # From far enough away all points look alike to the screen, so its yield is thinned as it grows.
                 if (held := held + len(at)) > BLOCK_ENTRIES:
-                    pairs, held = [_shortest(pairs, self.k)], 0
-        return _shortest(pairs, self.k)
+                    pairs, held = [shortest(pairs, self.k)], 0
+        return shortest(pairs, self.k)
 
 
 def nearest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float) -> Pairs:
@@ -185,7 +191,7 @@ def distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point:
     return np.sqrt(squares)
 
 
-def _shortest(pairs: list[Pairs], k: int) -> Pairs:
+def shortest(pairs: list[Pairs], k: int) -> Pairs:
     """The ``k`` shortest pairs of each query, ordered by query."""
     query, point, distance = map(np.concatenate, zip(*pairs))
     # The bits of a non-negative float sort like the float, so one plain integer sort orders all pairs.
