@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.columns import derive
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import from_pieces, to_matrix, to_pieces
-from ledgersift.operators.neighbours import EXACT, NeighbourIndex, PivotSearch, PivotTree, nearest_regions
+from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex, PivotSearch, PivotTree, nearest_regions
 
 START_CELLS, MOST_REGIONS = 2, 8
+# A walk may lead through points that are this many times as far away as the neighbours found elsewhere.
+DETOUR = 1.15
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class LinkedIndex(NeighbourIndex):
 
 
 class GraphWalk(PivotSearch):
-    """A search whose cost per query does not depend on the size of the index."""
+    """A search whose cost per query has a bound that does not depend on the size of the index."""
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray, points: pa.Table) -> voronoi.Pairs:
         return LinkedCells(to_matrix(points["point"]), unpack_links(points["links"]), self.k).walk(queries, radius)
@@ -71,34 +73,37 @@ class LinkedCells(voronoi.Cells):
     def walk(self, queries: np.ndarray, radius: np.ndarray) -> voronoi.Pairs:
         """The ``k`` nearest points that each query meets within its radius, ordered by query."""
         found = []
-        for part in voronoi.blocks(len(queries), self.k * self.links.shape[1]):
-            best = self._follow_links(queries[part], self._start(queries[part]))
+        for part in voronoi.blocks(len(queries), max(self.k * self.links.shape[1], len(self.points) // 8)):
+            block, bound = queries[part], DETOUR * radius[part]
+            best = self._follow_links(block, bound, self._start(block, bound))
             found.append(best._replace(query=best.query + part.start))
         best = voronoi.Pairs(*map(np.concatenate, zip(*found)))
         return best.where(best.distance <= radius[best.query])
 
-    def _start(self, queries: np.ndarray) -> voronoi.Pairs:
-        """A full list for each query, from its nearest cells or, if those are too small, from all."""
-        unbounded = np.full(len(queries), np.inf)
-        start = self.nearest(queries, unbounded, EXACT, START_CELLS)
-        is_short = np.bincount(start.query, minlength=len(queries)) < min(self.k, len(self.points))
+    def _start(self, queries: np.ndarray, bound: np.ndarray) -> voronoi.Pairs:
+        """The best points of the nearest cells. A query without a bound searches on until its list is full."""
+        start = self.nearest(queries, bound, APPROXIMATE, START_CELLS)
+        is_short = np.isinf(bound) & (np.bincount(start.query, minlength=len(queries)) < min(self.k, len(self.points)))
         if not is_short.any():
             return start
-        filled = self.nearest(queries[is_short], unbounded[is_short], EXACT)
+        filled = self.nearest(queries[is_short], bound[is_short], EXACT)
         filled = filled._replace(query=np.flatnonzero(is_short)[filled.query])
         return voronoi.shortest([start.where(~is_short[start.query]), filled], self.k)
 
-    def _follow_links(self, queries: np.ndarray, best: voronoi.Pairs) -> voronoi.Pairs:
-        """A list only ever improves, so a point that has left it never returns, and the walk ends."""
-        newcomers = best
+    def _follow_links(self, queries: np.ndarray, bound: np.ndarray, best: voronoi.Pairs) -> voronoi.Pairs:
+        """Measure the points that the newcomers to each list link to. No query meets a point twice."""
+        newcomers, has_met = best, np.zeros((len(queries), len(self.points)), bool)
+        has_met[best.query, best.point] = True
         while len(newcomers.query):
-            linked = np.sort(newcomers.query[:, None] << 32 | self.links[newcomers.point], axis=None)
-            unlisted = np.setdiff1d(linked[np.diff(linked, prepend=-1) != 0], best.keys(), assume_unique=True)
-            query, point = np.divmod(unlisted, 1 << 32)
+            linked = (newcomers.query[:, None] * len(self.points) + self.links[newcomers.point]).astype(np.int32)
+            unmet = np.sort(linked[~has_met.take(linked)])
+            query, point = np.divmod(unmet[np.diff(unmet, prepend=-1) != 0].astype(int), len(self.points))
             met = voronoi.Pairs(query, point, voronoi.distances(queries, query, self.points, point))
-            best = voronoi.shortest([best, met], self.k)
-            newcomers = best.where(np.isin(best.keys(), unlisted, assume_unique=True))
-            self.comparisons += len(unlisted)
+            bound = np.minimum(bound, best.radius_holding(self.k, len(queries)))
+            best = voronoi.shortest([best, met.where(met.distance <= bound[query])], self.k)
+            newcomers = best.where(~has_met[best.query, best.point])
+            has_met[query, point] = True
+            self.comparisons += len(query)
         return best
 
 

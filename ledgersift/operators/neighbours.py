@@ -329,11 +329,10 @@ def _search_region(
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
     """The neighbours that one region offers each query, and a radius that holds ``k`` (else infinity)."""
     points = points.sort_by("id")
-    query, point, distance = voronoi.NO_PAIRS
+    found = voronoi.NO_PAIRS
     if asked.num_rows and points.num_rows:
-        query, point, distance = method.nearest(to_matrix(asked["point"]), radius, points)
-    farthest = np.where(np.bincount(query, minlength=asked.num_rows) >= method.k, 0, np.inf)
-    np.maximum.at(farthest, query, distance)
+        found = method.nearest(to_matrix(asked["point"]), radius, points)
+    (query, point, distance), farthest = found, found.radius_holding(method.k, asked.num_rows)
     entries = pa.StructArray.from_arrays([pa.array(distance), single(points["id"]).take(point)], ["distance", "id"])
     return {"id": asked["id"], "neighbours": to_lists(query, np.arange(asked.num_rows), entries)}, farthest
 

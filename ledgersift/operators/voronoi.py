@@ -29,8 +29,11 @@ class Pairs(NamedTuple):
     def where(self, is_kept: np.ndarray) -> Pairs:
         return Pairs(*(column[is_kept] for column in self))
 
-    def keys(self) -> np.ndarray:
-        return self.query << 32 | self.point
+    def radius_holding(self, k: int, queries: int) -> np.ndarray:
+        """For each of so many queries its largest distance, or infinity if it has fewer than ``k`` pairs."""
+        radius = np.where(np.bincount(self.query, minlength=queries) >= k, 0, np.inf)
+        np.maximum.at(radius, self.query, self.distance)
+        return radius
 
 
 NO_PAIRS = Pairs(np.empty(0, int), np.empty(0, int), np.empty(0))
