@@ -1,11 +1,13 @@
 """Wordings by which common licences are granted, under their SPDX identifiers.
 
-Long licences are recognised by their standard notices. Pass their full texts to ``read_templates`` to match
-those as well.
+Long licences are recognised by their standard notices, and by the full texts in the folder ``license_texts``. Those
+are the published texts, unchanged; they are what the scanner looks for, and not the terms of this package.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+from importlib.resources.abc import Traversable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,6 +17,12 @@ class Template(NamedTuple):
     text: str
 
 
+def read_templates(folder: str | Traversable) -> list[Template]:
+    """One template for each file of a local or packaged folder, named after the file without any ``.txt``."""
+    files = (path for path in (Path(folder) if isinstance(folder, str) else folder).iterdir() if path.is_file())
+    return sorted(Template(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in files)
+
+
 # The texts of the short licences, and the notices that the long ones ask to be put into each file.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -114,14 +122,10 @@ _GRANTS = (
         for wording in (f"CC {short} {version}", f"Creative Commons {long} {version}")
     ),
 )
+FULL_TEXTS = read_templates(resources.files(__package__) / "license_texts")
 STANDARD_TEMPLATES = (
     *_GRANTS,
+    *FULL_TEXTS,
     *(Template(name, f"SPDX-License-Identifier: {name}") for name in sorted({grant.license for grant in _GRANTS})),
     Template("LicenseRef-all-rights-reserved", "All rights reserved."),
 )
-
-
-def read_templates(folder: str | Path) -> list[Template]:
-    """One template for each file of a local folder, named after the file without any ``.txt``."""
-    files = sorted(path for path in Path(folder).iterdir() if path.is_file())
-    return [Template(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in files]

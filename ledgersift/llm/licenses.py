@@ -28,6 +28,8 @@ WORD = re.compile(r"[^\W_]+")
 SPELLINGS = {
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "sublicence": "sublicense",
     "https": "http",

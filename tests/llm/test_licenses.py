@@ -3,7 +3,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from ledgersift.llm.license_templates import STANDARD_TEMPLATES, read_templates
+from ledgersift.llm.license_templates import FULL_TEXTS, STANDARD_TEMPLATES, read_templates
 from ledgersift.llm.licenses import Scanner, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, documents, prose
 from tests.support import records
@@ -24,6 +24,19 @@ def test_small_changes_lower_the_coefficient_and_large_ones_end_the_match():
     assert SCANNER.matches(text[: len(text) // 2]) == SCANNER.matches("Released under the XYZ License.") == []
 
 
+@pytest.mark.parametrize("name", ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"])
+def test_a_full_text_is_one_match_without_its_appendix_and_with_words_missing(name):
+    terms = dict(FULL_TEXTS)[name].split("END OF TERMS AND CONDITIONS")[0]
+    damaged = " ".join(word for place, word in enumerate(terms.split(), 1) if place % 100)
+    [(found, dice, start, end)] = SCANNER.matches(f"{prose(0, 3)} {damaged} {prose(1, 3)}")
+    assert found == name and 0.9 < dice < 1 and end - start > 0.99 * len(damaged)
+
+
+def test_full_texts_in_one_file_are_told_apart():
+    matches = SCANNER.matches("\n-- next file --\n".join(text for _, text in FULL_TEXTS))
+    assert sorted(match[:2] for match in matches) == [(name, 1.0) for name, _ in FULL_TEXTS]
+
+
 def test_pruning_loses_no_best_passage():
     rng, matched = random.Random(4), 0
     for _ in range(150):
