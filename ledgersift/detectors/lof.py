@@ -26,7 +26,7 @@ from ledgersift.sources.scratch import COMPACT, PLAIN, scratch_folder, scratch_s
 
 # Keeps the density of coinciding points finite.
 SMOOTHING = 1e-10
-# The search screens in single precision, where squares overflow not far beyond this coordinate.
+# From beyond this coordinate, a double can hardly tell the distances to ordinary points apart.
 SEARCHABLE = 2.0**50
 
 _DENSITY = f"1 / (avg(greatest(distance, radius)) + {SMOOTHING})"

@@ -53,7 +53,8 @@ class LocalGraph:
         self.is_new[:] = False
         self.comparisons += len(groups) * CANDIDATES * (CANDIDATES - 1) // 2
         # Single precision only screens; what passes is measured again.
-        coarse, found, held = (self.points - np.median(self.points[::64], axis=0)).astype(np.float32), [], 0
+        centred = self.points - np.median(self.points[::64], axis=0)
+        coarse, found, held = centred.astype(voronoi.precision_for(np.square(centred).sum(axis=1))), [], 0
         for start in range(0, len(groups), GROUPS_AT_ONCE):
             some = slice(start, start + GROUPS_AT_ONCE)
             found.append(self._closer_pairs(coarse, groups[some], is_new[some]))
@@ -88,7 +89,7 @@ class LocalGraph:
         products = local @ np.ascontiguousarray(local.transpose(0, 2, 1))
         half_norms = np.einsum("gii->gi", products) / 2
         products -= half_norms[:, None, :]
-        is_closer = products > (half_norms - self.radius[groups] ** 2 / 2).astype(np.float32)[:, :, None]
+        is_closer = products > (half_norms - self.radius[groups] ** 2 / 2).astype(coarse.dtype)[:, :, None]
         is_closer &= (is_new[:, :, None] | is_new[:, None, :]) & ~np.eye(CANDIDATES, dtype=bool)
         row, column = np.divmod(np.flatnonzero(is_closer), CANDIDATES)
         return groups.ravel()[row] << 32 | groups.ravel()[row - row % CANDIDATES + column]
@@ -102,8 +103,7 @@ class LocalGraph:
 
     def _insert(self, owner: np.ndarray, other: np.ndarray, distance: np.ndarray) -> None:
         closer = np.flatnonzero(distance < self.radius[owner])
-        # The bits of a non-negative float sort like the float.
-        closer = closer[np.argsort(owner[closer].astype(np.int64) << 32 | np.float32(distance[closer]).view(np.int32))]
+        closer = closer[np.argsort(voronoi.sort_keys(owner[closer], distance[closer]))]
         closer = closer[_places(owner[closer]) < self.k]
         place = _places(owner[closer])
         changed, row = owner[closer[place == 0]], np.cumsum(place == 0) - 1

@@ -17,6 +17,8 @@ REFINEMENTS = 3
 BLOCK_ENTRIES = 2_000_000
 # Generous bounds on the relative rounding error of the matrix products.
 DOUBLE_ERROR, SINGLE_ERROR = 1e-13, 1e-5
+# A few numbers of this size still add up in single precision.
+LARGEST_SINGLE = 1e36
 
 
 class Pairs(NamedTuple):
@@ -48,6 +50,16 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
+def precision_for(squares: np.ndarray | float) -> type:
+    """Single precision, unless products as large as these squared lengths might overflow it."""
+    return np.float32 if np.max(squares) < LARGEST_SINGLE else np.float64
+
+
+def sort_keys(owner: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Integers that sort by owner and then by distance in single precision, whose bits sort like its value."""
+    return owner.astype(np.int64) << 32 | np.minimum(distance, LARGEST_SINGLE).astype(np.float32).view(np.int32)
+
+
 def closest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     half_norms = _norms(pivots) / 2
     parts = blocks(len(vectors), len(pivots))
@@ -55,14 +67,18 @@ def closest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def border_distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """A lower bound on the distance from each vector to each cell; at most 0 for its own."""
-    centre = pivots.mean(axis=0)
+    """A lower bound on the distance from each vector to each cell; at most 0 for its own.
+
+    Rounding is allowed for pair by pair, so one remote pivot does not blur the borders between the others.
+    """
+    centre = np.median(pivots, axis=0)
     vectors, pivots = vectors - centre, pivots - centre
     norms = _norms(pivots)
-    excess = norms - 2 * (vectors @ pivots.T)
+    excess = norms * (1 - DOUBLE_ERROR) - 2 * (vectors @ pivots.T)
     own = excess.argmin(axis=1)
-    excess -= (excess.min(axis=1) + DOUBLE_ERROR * (_norms(vectors) + norms.max() + centre @ centre))[:, None]
-    spacing = np.sqrt(np.abs(norms[:, None] + norms - 2 * (pivots @ pivots.T)) + DOUBLE_ERROR * (norms.max() + 1))
+    excess -= (excess.min(axis=1) + DOUBLE_ERROR * (_norms(vectors) + 2 * norms[own] + centre @ centre))[:, None]
+    both_norms = norms[:, None] + norms
+    spacing = np.sqrt(np.abs(both_norms - 2 * (pivots @ pivots.T)) + DOUBLE_ERROR * (both_norms + 1))
     return excess / (2 * spacing)[own]
 
 
@@ -93,21 +109,21 @@ def huddles(points: np.ndarray, size: int) -> np.ndarray:
 
 
 class _Cell:
-    """A cell's points, prepared so that one single-precision product screens many queries."""
+    """A cell's points, prepared so that one product, as a rule in single precision, screens many queries."""
 
     def __init__(self, points: np.ndarray, positions: np.ndarray):
         self.positions = positions
         self.centre = points[positions].mean(axis=0)
         local = points[positions] - self.centre
         self.extent = _norms(local).max()
-        self.factors = np.vstack([-2 * local.T, _norms(local)]).astype(np.float32)
+        self.factors = np.vstack([-2 * local.T, _norms(local)]).astype(precision_for(self.extent))
 
     def _products(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Squared distances less the queries' own norms; those norms; and the possible error."""
         local = queries - self.centre
-        padded = np.ones((len(local), local.shape[1] + 1), np.float32)
-        padded[:, :-1] = local
         norms = _norms(local)
+        padded = np.ones((len(local), local.shape[1] + 1), precision_for(norms))
+        padded[:, :-1] = local
         return padded @ self.factors, norms, SINGLE_ERROR * (norms + self.extent)
 
     def radius_holding(self, queries: np.ndarray, k: int) -> np.ndarray:
@@ -117,7 +133,8 @@ class _Cell:
     def screen(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Query and point of all pairs within the radius, and of a few just outside."""
         products, norms, error = self._products(queries)
-        limit = (radius**2 * (1 + SINGLE_ERROR) - norms + error).astype(np.float32)
+        limit = radius**2 * (1 + SINGLE_ERROR) - norms + error
+        limit = limit.astype(precision_for(np.abs(limit)))
         rows, columns = np.divmod(np.flatnonzero(products <= limit[:, None]), len(self.positions))
         return rows, self.positions[columns]
 
@@ -197,9 +214,7 @@ def distances(queries: np.ndarray, query: np.ndarray, points: np.ndarray, point:
 def shortest(pairs: list[Pairs], k: int) -> Pairs:
     """The ``k`` shortest pairs of each query, ordered by query."""
     query, point, distance = map(np.concatenate, zip(*pairs))
-    # The bits of a non-negative float sort like the float, so one plain integer sort orders all pairs.
-    keys = query << 32 | distance.astype(np.float32).view(np.int32)
-    counts = np.bincount(query)
+    keys, counts = sort_keys(query, distance), np.bincount(query)
     kth = np.sort(keys)[np.cumsum(counts) - counts + np.minimum(counts, k) - 1][query]
     # Only what ties with the k-th in single precision needs a second, exact look.
     sure, tied = np.flatnonzero(keys < kth), np.flatnonzero(keys == kth)

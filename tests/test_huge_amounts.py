@@ -2,9 +2,13 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 
+from ledgersift.operators import voronoi
+from ledgersift.operators.neighbours import EXACT, ROOT, nearest_regions
 from ledgersift.plans import detectors, ensemble, evaluation, features, reports, rules, streams
+from tests import brute_force
 from tests.made_up import payment, write_tables
 from tests.support import STRAINED, assert_same_rows, by, duck, records, spark_conf
 from tests.test_jobs_against_sql import JOBS_AT_ONCE, STATEMENTS
@@ -42,3 +46,29 @@ def test_the_ensemble_ranks_the_absurd_amounts_first(spark, data_dir):
     found = by("transaction_id", ensemble.ensemble_detect(spark, data_dir))
     assert len(found) == 125 and all(0 <= row["ensemble_score"] <= 1 for row in found.values())
     assert max(found.values(), key=lambda row: row["ensemble_score"])["amount_gbp"] == 1e17
+
+
+@pytest.mark.filterwarnings("error::RuntimeWarning")
+@pytest.mark.parametrize("size", [1e17, 1e30, 1e140])
+def test_remote_points_cost_no_point_its_exact_neighbours(size):
+    points = np.random.default_rng(0).normal(size=(1_200, 6))
+    points[::400, 0] = size, 3 * size, -size
+    found = voronoi.nearest(points, np.full(len(points), np.inf), points, 20, EXACT)
+    assert np.bincount(found.query).tolist() == [20] * len(points)
+    assert np.sort(found.distance.reshape(-1, 20)) == pytest.approx(brute_force.neighbours(points, 20, points)[1])
+
+
+@pytest.mark.parametrize("size", [1e17, 1e140])
+def test_a_remote_pivot_changes_no_route_among_the_others(size):
+    pivots, queries = np.split(np.random.default_rng(0).normal(size=(240, 6)), [40])
+    with_remote, margin = np.vstack([pivots, np.full(6, size)]), np.full(len(queries), 0.3)
+    plain, disturbed = (nearest_regions({ROOT: some}, queries, margin, 8) for some in (pivots, with_remote))
+    assert np.array_equal(plain, disturbed)
+
+
+def test_an_amount_beyond_single_precision_has_the_highest_outlier_score(spark, tmp_path):
+    rows = [payment(n, 700 * n, 7.01 + n % 5, account_id=f"ACC{n % 3 % 2}") for n in range(120)]
+    folder = write_tables(tmp_path, bank_transactions=[*rows, payment(200, 20_990, 1e100, account_id="ONCE")])
+    found = records(ensemble.ensemble_detect(spark, folder))
+    assert len(found) == 121 and all(0 <= row["ensemble_score"] <= 1 for row in found)
+    assert [row["amount_gbp"] for row in found if row["score_lof"] > 0.5] == [1e100]
