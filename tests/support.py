@@ -107,7 +107,7 @@ def shuffled_rows(frame) -> list[int]:
 
 
 def work_of(spark, action) -> Counter:
-    """Run ``action``, and return the ``read`` bytes and ``shuffled`` rows of all stages that it took."""
+    """Run ``action``, and return its ``shuffled`` rows, ``shuffled_bytes``, and bytes ``read`` and ``written``."""
     context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
 
     def stages():
@@ -123,4 +123,5 @@ def work_of(spark, action) -> Counter:
         action()
     for stage in takewhile(lambda stage: stage.stageId() > last_before, stages()):
         work.update(read=stage.inputBytes(), shuffled=stage.shuffleWriteRecords())
+        work.update(written=stage.outputBytes(), shuffled_bytes=stage.shuffleWriteBytes())
     return work
