@@ -5,13 +5,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from ledgersift.config import Tuning
+from ledgersift.config import Settings, Tuning
+from ledgersift.detectors.lof import fit_outlier_factors
 from ledgersift.operators import voronoi
 from ledgersift.operators.descent import neighbour_graph
-from ledgersift.operators.neighbours import NeighbourIndex
+from ledgersift.operators.neighbours import NeighbourIndex, with_figures
 from ledgersift.operators.parcels import Parcel
 from ledgersift.sources import files, scratch
+from tests import brute_force
 from tests.support import by, spark_conf, work_of
 from tests.test_operators import vectors
 
@@ -62,3 +65,18 @@ def test_only_the_last_two_successive_folders_are_kept(spark):
     folders = scratch.successive_folders(spark, "test")
     taken = [next(folders) for _ in range(4)]
     assert [files.exists(spark, folder) for folder in taken] == [False, False, True, True]
+
+
+def test_lists_travel_to_their_figures_in_few_bytes(spark):
+    near = neighbour_graph(*indexed(spark), K).lists
+    with spark_conf(spark, {Tuning.BROADCAST_BYTES.key: "0"}):
+        edges = with_figures(near, near.select("id", "radius"))
+        assert work_of(spark, edges.toArrow)["shuffled_bytes"] < 14 * K * COUNT
+
+
+def test_outlier_factors_in_waves_are_the_exact_ones(spark):
+    points = np.random.default_rng(1).normal(size=(1_000, 4))
+    tuning = {Tuning.BROADCAST_BYTES.key: "0", Tuning.WAVE_ROWS_PER_CORE.key: "1", Tuning.MAX_REGION_ROWS.key: "200"}
+    with spark_conf(spark, tuning | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        factors = fit_outlier_factors(vectors(spark, points), Settings(exact_neighbours=True))[1].collect()
+    assert [factor for _, factor in sorted(factors)] == pytest.approx(brute_force.outlier_factors(points, K))
