@@ -60,7 +60,8 @@ def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityM
             near = index.others_near(located, settings.neighbours, EXACT)
         else:
             near = neighbour_graph(index, located, settings.neighbours).lists
-            index = LinkedIndex.of(index, store(near.select("id", "links"), f"{folder}/links", **PLAIN))
+            links = store(near.select("id", "region", "links"), f"{folder}/links", **COMPACT, **PLAIN)
+            index = LinkedIndex.of(index, links)
         densities = from_neighbours(_densities, near.select("id", "radius"), "densities")
         return DensityModel(index, densities), from_neighbours(_factors, densities, "factors")
 

@@ -23,7 +23,7 @@ from ledgersift.operators.graph_walk import LinkedIndex
 from ledgersift.operators.neighbours import NeighbourIndex
 from ledgersift.session import in_parallel
 from ledgersift.sources import files
-from ledgersift.sources.scratch import scratch_scope, store
+from ledgersift.sources.scratch import COMPACT, scratch_scope, store
 from ledgersift.sources.tables import small_table
 from ledgersift.sources.versioned import Versions
 
@@ -80,7 +80,7 @@ class ModelRegistry(Versions):
             spark,
             lambda: save_parameters(spark, f"{path}/parameters.json", **parameters),
             lambda: files.write_json(spark, f"{path}/description.json", _describe(fitted)),
-            *(partial(store, table, f"{path}/{name}") for name, table in tables.items()),
+            *(partial(store, table, f"{path}/{name}", **COMPACT) for name, table in tables.items()),
         )
         if isinstance(index, LinkedIndex):
             files.write_json(spark, f"{path}/links.json", {"size": index.size, "linked_shards": index.shards})

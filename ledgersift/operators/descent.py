@@ -54,7 +54,7 @@ _GRAPH = "id string, neighbours array<struct<distance: double, id: string>>, blo
 class NeighbourGraph(NamedTuple):
     """Stored lists like those of ``NeighbourIndex.others_near``, and the distances computed in each round.
 
-    The lists also have the ``links`` for a ``LinkedIndex``.
+    The lists also have the ``region`` and ``links`` for a ``LinkedIndex``.
     """
 
     lists: DataFrame
@@ -84,7 +84,8 @@ def neighbour_graph(index: NeighbourIndex, located: DataFrame, k: int) -> Neighb
     def finish(outcomes: DataFrame, wave: int) -> DataFrame:
         merged = by_part(outcomes.drop("visits"), wave, lambda table: _Part.of_messages(table, k).finish(), _GRAPH)
         complete = merged.where(f"size(neighbours) = {min(k, index.size - 1)}")
-        return derive(complete, block="xxhash64(home, block)", radius="array_max(neighbours.distance)").drop("home")
+        placed = derive(complete, block="xxhash64(home, block)", region=f"home DIV {shards}").drop("home")
+        return derive(placed, radius="array_max(neighbours.distance)")
 
     folder, tree, shards = scratch_folder(spark, "neighbours"), spark.sparkContext.broadcast(index.tree), index.shards
     with scratch_scope(spark):

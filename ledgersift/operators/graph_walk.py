@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.columns import derive
+from ledgersift.functions.columns import named, union_all
 from ledgersift.operators import voronoi
 from ledgersift.operators.arrow import from_pieces, to_matrix, to_pieces
 from ledgersift.operators.neighbours import APPROXIMATE, EXACT, NeighbourIndex, PivotSearch, PivotTree, nearest_regions
@@ -37,8 +37,12 @@ class LinkedIndex(NeighbourIndex):
 
     @classmethod
     def of(cls, index: NeighbourIndex, links: DataFrame) -> LinkedIndex:
-        """Add the ``links`` that the neighbour graph of ``index`` has for each ``id``."""
-        points = derive(index.points.join(links.select("id", "links"), "id", "left"), links="coalesce(links, X'')")
+        """Add the ``links`` that the neighbour graph of ``index`` has for each ``id`` of a ``region``.
+
+        Points and links meet by region, which is also how they are saved, so one shuffle serves both.
+        """
+        both = union_all(index.points, links.select("id", "region", "links").dropna()).repartition("region")
+        points = both.groupBy("region", "id").agg(*named(point="max(point)", links="coalesce(max(links), X'')"))
         return cls(index.tree, points, index.size, index.shards)
 
     @property

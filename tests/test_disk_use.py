@@ -11,6 +11,7 @@ from ledgersift.config import Settings, Tuning
 from ledgersift.detectors.lof import fit_outlier_factors
 from ledgersift.operators import voronoi
 from ledgersift.operators.descent import neighbour_graph
+from ledgersift.operators.graph_walk import LinkedIndex
 from ledgersift.operators.neighbours import NeighbourIndex, with_figures
 from ledgersift.operators.parcels import Parcel
 from ledgersift.sources import files, scratch
@@ -80,3 +81,11 @@ def test_outlier_factors_in_waves_are_the_exact_ones(spark):
     with spark_conf(spark, tuning | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         factors = fit_outlier_factors(vectors(spark, points), Settings(exact_neighbours=True))[1].collect()
     assert [factor for _, factor in sorted(factors)] == pytest.approx(brute_force.outlier_factors(points, K))
+
+
+def test_points_and_links_are_shuffled_once_on_their_way_into_regions(spark):
+    index, located = indexed(spark)
+    points = LinkedIndex.of(index, neighbour_graph(index, located, K).lists).points.repartition("region")
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_of(spark, lambda: scratch.materialise(points.sortWithinPartitions("region"), "test"))
+    assert work["shuffled"] == 2 * COUNT
