@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ledgersift.config import ComplianceLimits, Tuning
+from ledgersift.features.median import running_median
 from ledgersift.features.stored_ledger import StoredLedger
 from ledgersift.features.table import build_features, model_input
 from ledgersift.plans import detectors, features, loading, reports, rules
@@ -41,6 +42,15 @@ def test_a_stored_ledger_shuffles_only_totals_for_an_account_of_many_slices(spar
     assert len(shuffles) > 1 and sum(shuffles) < 300
 
 
+def test_the_median_is_added_without_shuffling_finished_features(spark, awkward_dir):
+    ledger = read_ledger(spark, awkward_dir)
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = features.engineered_transactions(spark, awkward_dir)
+        assert "Exchange hashpartitioning(transaction_id" not in plan_of(rows)
+    medians = running_median(ledger).drop("account_id")
+    assert_same_rows(rows, build_features(ledger).rows.join(medians, "transaction_id"))
+
+
 def test_a_job_reads_only_its_columns_and_pushes_its_filters_down(spark, medium_dir):
     assert "merchant" not in plan_of(detectors.zscore_detector(spark, medium_dir))
     assert re.search(
