@@ -15,6 +15,13 @@ BINS = 10
 SMALLEST_SHARE = 0.0001
 
 
+def rounded(value: str) -> str:
+    """``bround`` to ``DECIMALS`` places. Its slow decimal arithmetic is needed only near a tie or for a huge value."""
+    scaled = f"({value} * 1e{DECIMALS}D)"
+    is_clear = f"abs({scaled}) < 1e13D AND abs({scaled} - rint({scaled})) < 0.49D"
+    return f"IF({is_clear}, rint({scaled}) / 1e{DECIMALS}D + 0D, bround({value}, {DECIMALS}))"
+
+
 def feature_drift(training: DataFrame, batch: DataFrame) -> DataFrame:
     """Per feature: the exact Kolmogorov-Smirnov distance, and the population stability index over training deciles.
 
@@ -23,7 +30,7 @@ def feature_drift(training: DataFrame, batch: DataFrame) -> DataFrame:
     names = features_in(training)
     values = f"posexplode({feature_vector(names)}) AS (position, value)"
     stacked = training.selectExpr(values, "1 AS old").union(batch.selectExpr(values, "0 AS old"))
-    levels = stacked.groupBy("position", *named(level=f"bround(value, {DECIMALS})"))
+    levels = stacked.groupBy("position", *named(level=rounded("value")))
     counted = materialise(levels.agg(*named(old="sum(old)", new="sum(1 - old)")), "levels")
     steps = slice_by(counted, ["position"], ["level"]).with_running_sums(old="old", new="new").rows
 
