@@ -53,3 +53,13 @@ def test_the_bytes_that_a_batch_of_one_account_reads_do_not_grow_with_the_state(
             running.catch_up(inbox.stream)
             read.append(work_of(spark, partial(inbox.deliver, batch, running))["read"])
     assert 0 < read[1] < 2 * read[0]
+
+
+def test_reading_a_large_table_shuffles_little_more_than_its_changed_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], by=["id"])
+    table.write(spark.range(50_000).selectExpr("nullif(id, 1) AS id", "'old' AS value"))
+    table.write(spark.range(0, 60_000, 100).selectExpr("id", "'new' AS value"))
+    expected = spark.range(60_000).where("id < 50000 OR id % 100 = 0")
+    with spark_conf(spark, {Tuning.BROADCAST_BYTES.key: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert work_of(spark, table.read().toArrow)["shuffled"] < 3_000
+        assert_same_rows(table.read(), expected.selectExpr("nullif(id, 1) id", "IF(id % 100 = 0, 'new', 'old') value"))
