@@ -12,10 +12,11 @@ from ledgersift.features.velocity import amounts_spent, transaction_counts
 from ledgersift.functions.clock import DAY
 from ledgersift.functions.columns import derive
 from ledgersift.sources.keyed import KeyedTable
-from ledgersift.sources.scratch import materialise, scratch_scope
+from ledgersift.sources.scratch import COMPACT, materialise, scratch_scope
 from ledgersift.sources.tables import once_each
 
 _INPUTS = ("account_id", "txn_ts", "amount_gbp", "merchant", "device_id")
+_CARRIED = ("merchant", "added_by")
 # A transaction without an account is its own history.
 _OWNER = "coalesce(account_id, transaction_id)"
 FEATURES = ("acct_mean", "acct_max", "vel_24h", "amt_vel_24h", "is_new_merchant", "device_switched")
@@ -37,10 +38,10 @@ class HistoryFeatureTable:
             fresh = once_each(load, *_INPUTS)
             if stored is not None:
                 fresh = fresh.join(stored, "transaction_id", "left_anti")
-            fresh = materialise(as_digests(derive(fresh, added_by=str(number)), "merchant", "added_by"), "load")
+            fresh = as_digests(derive(materialise(fresh, "load", COMPACT), added_by=str(number)), *_CARRIED)
             if stored is not None and fresh.isEmpty():
                 return
-            known = None if stored is None else as_digests(stored, "merchant", "added_by")
+            known = None if stored is None else as_digests(stored, *_CARRIED)
             timeline = affected_timeline(known, fresh, DAY, by=["account_id", "merchant"])
             timeline = with_groups(timeline, DIGESTED_HISTORY, transaction_counts(24), amounts_spent(24), DEVICE_SWITCH)
             due = with_merchant_use(timeline).rows.where("is_due")

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from ledgersift.config import Tuning
+from ledgersift.features.refresh import HistoryFeatureTable
 from ledgersift.sources import keyed, versioned
 from ledgersift.sources.keyed import KeyedTable
 from ledgersift.sources.scratch import materialise
@@ -63,3 +64,8 @@ def test_reading_a_large_table_shuffles_little_more_than_its_changed_rows(spark,
     with spark_conf(spark, {Tuning.BROADCAST_BYTES.key: "20000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert work_of(spark, table.read().toArrow)["shuffled"] < 3_000
         assert_same_rows(table.read(), expected.selectExpr("nullif(id, 1) id", "IF(id % 100 = 0, 'new', 'old') value"))
+
+
+def test_a_load_of_history_features_writes_few_bytes_per_row(spark, tmp_path):
+    load = materialise(crowd(spark, 10_000), "test")
+    assert work_of(spark, partial(HistoryFeatureTable(spark, str(tmp_path)).apply, load))["written"] < 95 * 20_000
