@@ -10,6 +10,7 @@ from ledgersift.functions.clock import month_start
 from ledgersift.functions.columns import derive, named, present, union_all
 from ledgersift.operators.slices import Sliced
 from ledgersift.operators.timeline import ACCOUNT
+from ledgersift.sources.scratch import COMPACT, materialise
 from ledgersift.sources.tables import once_each
 
 NO_DEVICE = "N/A"
@@ -56,29 +57,25 @@ def with_merchant_use(timeline: Sliced) -> Sliced:
 def account_entropy(transactions: DataFrame) -> DataFrame:
     """Shannon entropy, in bits, of each account's merchants, IP countries and pairs of both."""
     rows = once_each(transactions, "account_id", "merchant", "ip_country").where("account_id IS NOT NULL")
-    # The length keeps pairs apart whose texts run together alike.
-    values = {
-        "merchant": "merchant",
-        "ip": "ip_country",
-        "joint": "concat(length(merchant), ':', merchant, ip_country)",
-    }
-
-    def entropy(kind: str) -> str:
-        total, weighted = (f"sum({term}) FILTER (WHERE kind = '{kind}')" for term in ("uses", "uses * log2(uses)"))
-        return f"IF(count_if(kind = '{kind}') = 1, 0D, log2({total}) - {weighted} / {total})"
-
-    pairs = ", ".join(f"struct('{kind}' AS kind, {value} AS value)" for kind, value in {"any": "''", **values}.items())
-    return (
-        rows.selectExpr("account_id", f"inline(array({pairs}))")
-        .where("value IS NOT NULL")
-        .groupBy("account_id", "kind", "value")
-        .agg(*named(uses="count(*)"))
-        .groupBy("account_id")
-        .agg(
-            *named(transactions="sum(uses) FILTER (WHERE kind = 'any')"),
-            *named(**{f"{kind}_entropy": entropy(kind) for kind in values}),
-        )
+    # Counting pairs first leaves a task one group per row at most, and the single columns follow from those counts.
+    pairs = materialise(rows.groupBy(*ACCOUNT, "merchant", "ip_country").agg(*named(uses="count(*)")), "pairs", COMPACT)
+
+    def entropy(*columns: str) -> str:
+        counts = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+        total, weighted = (f"sum({term}) FILTER (WHERE {counts})" for term in ("uses", "uses * log2(uses)"))
+        return f"IF(count_if({counts}) = 1, 0D, log2({total}) - {weighted} / {total})"
+
+    def of_column(name: str, column: str) -> DataFrame:
+        uses = pairs.groupBy(*ACCOUNT, column).agg(*named(uses="sum(uses)"))
+        return uses.groupBy(*ACCOUNT).agg(*named(**{name: entropy(column)}))
+
+    parts = union_all(
+        pairs.groupBy(*ACCOUNT).agg(*named(transactions="sum(uses)", joint_entropy=entropy("merchant", "ip_country"))),
+        of_column("merchant_entropy", "merchant"),
+        of_column("ip_entropy", "ip_country"),
     )
+    names = "transactions", "merchant_entropy", "ip_entropy", "joint_entropy"
+    return parts.groupBy(*ACCOUNT).agg(*named(**{name: f"max({name})" for name in names}))
 
 
 def monthly_diversity_sketches(transactions: DataFrame) -> DataFrame:

@@ -51,6 +51,10 @@ def test_the_median_is_added_without_shuffling_finished_features(spark, awkward_
     assert_same_rows(rows, build_features(ledger).rows.join(medians, "transaction_id"))
 
 
+def test_entropies_are_counted_without_a_copy_of_each_row_per_kind(spark, awkward_dir):
+    assert "Generate" not in plan_of(features.account_entropy(spark, awkward_dir))
+
+
 def test_a_job_reads_only_its_columns_and_pushes_its_filters_down(spark, medium_dir):
     assert "merchant" not in plan_of(detectors.zscore_detector(spark, medium_dir))
     assert re.search(
