@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgersift import run
 from ledgersift.config import Settings, Tuning
+from ledgersift.detectors.ensemble import Fitted
 from ledgersift.detectors.lof import fit_outlier_factors
 from ledgersift.operators import voronoi
 from ledgersift.operators.descent import neighbour_graph
@@ -16,6 +18,7 @@ from ledgersift.operators.neighbours import NeighbourIndex, with_figures
 from ledgersift.operators.parcels import Parcel
 from ledgersift.sources import files, scratch
 from tests import brute_force
+from tests.made_up import frame, payment
 from tests.support import by, spark_conf, work_of
 from tests.test_operators import vectors
 
@@ -89,3 +92,19 @@ def test_points_and_links_are_shuffled_once_on_their_way_into_regions(spark):
     with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         work = work_of(spark, lambda: scratch.materialise(points.sortWithinPartitions("region"), "test"))
     assert work["shuffled"] == 2 * COUNT
+
+
+def test_a_run_frees_its_working_tables_before_it_writes_the_results_as_csv(spark, tmp_path, monkeypatch):
+    folders, were_left = [], []
+
+    def fit(ledger, *_, **__):
+        folders.append(scratch.scratch_folder(spark, "test"))
+        return Fitted(None, ledger)
+
+    monkeypatch.setattr(run, "fit_ensemble", fit)
+    monkeypatch.setattr(run, "as_scored", lambda results: results)
+    monkeypatch.setattr(run, "measure_run", lambda _: {})
+    monkeypatch.setattr(run, "publish_metrics", lambda *_: None)
+    monkeypatch.setattr(run, "write_csv", lambda *_: were_left.append(files.exists(spark, folders[0])))
+    run.run_detection(frame(spark, [payment(1)]), run.RunPaths.under(str(tmp_path)), report=False)
+    assert were_left == [False]
