@@ -30,7 +30,7 @@ from ledgersift.operators.descent import neighbour_graph
 from ledgersift.operators.neighbours import NeighbourIndex
 from ledgersift.plans.workspace import IS_HISTORY, IS_HOLDOUT, output_path
 from ledgersift.session import in_parallel
-from ledgersift.sources.scratch import distil, materialise, scratch_scope
+from ledgersift.sources.scratch import COMPACT, distil, materialise, scratch_scope
 from ledgersift.sources.tables import once_each, read_ledger, small_table
 
 NEED_DEVICE_OR_IP = (
@@ -44,7 +44,7 @@ def _model_input(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 
 def _stored_features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return distil(spark, "features", lambda: _model_input(spark, data_dir, *keep))
+    return distil(spark, "features", lambda: _model_input(spark, data_dir, *keep), COMPACT)
 
 
 def zscore_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def reconstruction_explanations(spark: SparkSession, data_dir: str) -> DataFrame
 def _period_features(spark: SparkSession, data_dir: str, period: str) -> Features:
     """The stored features of a period on its own, with the text columns, so that other codes can be applied."""
     rows, dictionaries = build_features(read_ledger(spark, data_dir).where(period).select(*INPUT_COLUMNS))
-    return Features(materialise(model_input(rows, *CODED_COLUMNS), "features"), dictionaries)
+    return Features(materialise(model_input(rows, *CODED_COLUMNS), "features", COMPACT), dictionaries)
 
 
 def saved_detector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,12 @@ from ledgersift.operators.descent import neighbour_graph
 from ledgersift.operators.graph_walk import LinkedIndex
 from ledgersift.operators.neighbours import NeighbourIndex, with_figures
 from ledgersift.operators.parcels import Parcel
+from ledgersift.plans import detectors
+from ledgersift.session import estimated_bytes
 from ledgersift.sources import files, scratch
+from ledgersift.sources.tables import LEDGER, table_path
 from tests import brute_force
-from tests.made_up import frame, payment
+from tests.made_up import crowd, frame, payment
 from tests.support import by, spark_conf, work_of
 from tests.test_operators import vectors
 
@@ -108,3 +111,9 @@ def test_a_run_frees_its_working_tables_before_it_writes_the_results_as_csv(spar
     monkeypatch.setattr(run, "write_csv", lambda *_: were_left.append(files.exists(spark, folders[0])))
     run.run_detection(frame(spark, [payment(1)]), run.RunPaths.under(str(tmp_path)), report=False)
     assert were_left == [False]
+
+
+def test_the_features_of_a_period_are_stored_compactly(spark, tmp_path):
+    crowd(spark, 5_000).write.parquet(table_path(tmp_path, LEDGER))
+    features = detectors._period_features(spark, str(tmp_path), "true").rows
+    assert estimated_bytes(features) < 0.75 * estimated_bytes(scratch.materialise(features, "test"))
