@@ -9,7 +9,9 @@ import pytest
 
 from ledgersift.config import Settings
 from ledgersift.detectors.lof import outlier_verdicts
+from ledgersift.plans import detectors
 from ledgersift.sources.scratch import application_folder
+from tests.made_up import payment, write_tables
 from tests.test_operators import vectors
 
 
@@ -30,3 +32,9 @@ def kept(spark):
 def test_judging_a_batch_keeps_only_its_factors(spark, kept):
     assert outlier_verdicts(vectors(spark, np.arange(60.0).reshape(30, 2) ** 2), Settings()).count() == 30
     assert kept()[0] == {"id", "outlier_factor"}
+
+
+def test_look_alikes_keep_neither_features_nor_points(spark, kept, tmp_path):
+    data_dir = write_tables(tmp_path, bank_transactions=[payment(n, n, 1.0 + n) for n in range(5)])
+    assert detectors.approx_nearest_neighbours(spark, data_dir).count() == 5 * 4
+    assert not kept()[0] & {"hour_sin", "point"}
