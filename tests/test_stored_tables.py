@@ -9,7 +9,7 @@ import pytest
 
 from ledgersift.config import Settings
 from ledgersift.detectors.lof import outlier_verdicts
-from ledgersift.plans import detectors
+from ledgersift.plans import detectors, ensemble
 from ledgersift.sources.scratch import application_folder
 from tests.made_up import payment, write_tables
 from tests.test_operators import vectors
@@ -29,6 +29,14 @@ def kept(spark):
     return columns_and_codecs
 
 
+@pytest.fixture
+def scored(monkeypatch, fitted, registry):
+    """Let the jobs take the shared model and its results rather than compute their own."""
+    monkeypatch.setattr(ensemble, "_history_registry", lambda *_: registry)
+    monkeypatch.setattr(ensemble, "detect", lambda *_: fitted.results)
+    return fitted.results
+
+
 def test_judging_a_batch_keeps_only_its_factors(spark, kept):
     assert outlier_verdicts(vectors(spark, np.arange(60.0).reshape(30, 2) ** 2), Settings()).count() == 30
     assert kept()[0] == {"id", "outlier_factor"}
@@ -38,3 +46,9 @@ def test_look_alikes_keep_neither_features_nor_points(spark, kept, tmp_path):
     data_dir = write_tables(tmp_path, bank_transactions=[payment(n, n, 1.0 + n) for n in range(5)])
     assert detectors.approx_nearest_neighbours(spark, data_dir).count() == 5 * 4
     assert not kept()[0] & {"hour_sin", "point"}
+
+
+def test_a_comparison_stores_only_what_it_compares(spark, scored, kept, small_dir):
+    assert ensemble.detector_holdout_comparison(spark, small_dir).count() == 6
+    columns, codecs = kept()
+    assert not columns & {"merchant", "alert_reason"} and codecs == {"ZSTD"}
