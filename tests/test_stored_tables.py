@@ -52,3 +52,8 @@ def test_a_comparison_stores_only_what_it_compares(spark, scored, kept, small_di
     assert ensemble.detector_holdout_comparison(spark, small_dir).count() == 6
     columns, codecs = kept()
     assert not columns & {"merchant", "alert_reason"} and codecs == {"ZSTD"}
+
+
+def test_the_results_of_a_detection_are_stored_compactly(spark, scored, kept, small_dir):
+    assert ensemble.ensemble_detect(spark, small_dir).count() == scored.count()
+    assert kept()[1] == {"ZSTD"}
