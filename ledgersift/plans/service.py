@@ -12,7 +12,7 @@ from ledgersift.service.requests import IS_ACCEPTED, conform, refused, validate
 from ledgersift.service.responses import envelopes, write_responses
 from ledgersift.service.scoring import score_as_batches
 from ledgersift.session import in_parallel
-from ledgersift.sources.scratch import materialise, scratch_scope, store
+from ledgersift.sources.scratch import COMPACT, distil, materialise, scratch_scope, store
 from ledgersift.sources.tables import read_table
 
 _BRIEF_RESULT = ("item_index", "transaction_id", "ensemble_score", "is_anomaly", "risk_level", "alert_reason")
@@ -54,8 +54,12 @@ def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one JSON response per request; returns its totals and the main fields of its results."""
     model, started = ledger_registry(spark, data_dir).load(), time.perf_counter()
-    checked = materialise(_validated(spark, data_dir).drop("body"), "requests")
-    responses = materialise(envelopes(checked, score_as_batches(conform(checked), model)), "responses")
+
+    def answer() -> DataFrame:
+        checked = materialise(_validated(spark, data_dir).drop("body"), "requests", COMPACT)
+        return envelopes(checked, score_as_batches(conform(checked), model))
+
+    responses = distil(spark, "responses", answer, COMPACT)
     write_responses(responses, output_path(spark, data_dir, "responses"), 1000 * (time.perf_counter() - started))
     fields = ", ".join(f"result.{name} AS {name}" for name in _BRIEF_RESULT)
     return derive(responses, results=f"transform(results, result -> struct({fields}))").drop("endpoint")

@@ -9,9 +9,9 @@ import pytest
 
 from ledgersift.config import Settings
 from ledgersift.detectors.lof import outlier_verdicts
-from ledgersift.plans import detectors, ensemble
+from ledgersift.plans import detectors, ensemble, service
 from ledgersift.sources.scratch import application_folder
-from tests.made_up import payment, write_tables
+from tests.made_up import item, payment, request, write_tables
 from tests.test_operators import vectors
 
 
@@ -57,3 +57,10 @@ def test_a_comparison_stores_only_what_it_compares(spark, scored, kept, small_di
 def test_the_results_of_a_detection_are_stored_compactly(spark, scored, kept, small_dir):
     assert ensemble.ensemble_detect(spark, small_dir).count() == scored.count()
     assert kept()[1] == {"ZSTD"}
+
+
+def test_answering_requests_keeps_only_the_responses(spark, registry, kept, tmp_path, monkeypatch):
+    monkeypatch.setattr(service, "ledger_registry", lambda *_: registry)
+    assert service.request_envelopes(spark, write_tables(tmp_path, score_requests=[request(1, [item()])])).count() == 1
+    columns, codecs = kept()
+    assert not columns & {"items", "hour_sin"} and codecs == {"ZSTD"}
