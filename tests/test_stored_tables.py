@@ -10,8 +10,9 @@ import pytest
 from ledgersift.config import Settings
 from ledgersift.detectors.lof import outlier_verdicts
 from ledgersift.plans import detectors, ensemble, service
-from ledgersift.sources.scratch import application_folder
-from tests.made_up import item, payment, request, write_tables
+from ledgersift.sources.monthly import MonthlyTable
+from ledgersift.sources.scratch import application_folder, scratch_folder
+from tests.made_up import frame, item, payment, request, write_tables
 from tests.test_operators import vectors
 
 
@@ -64,3 +65,8 @@ def test_answering_requests_keeps_only_the_responses(spark, registry, kept, tmp_
     assert service.request_envelopes(spark, write_tables(tmp_path, score_requests=[request(1, [item()])])).count() == 1
     columns, codecs = kept()
     assert not columns & {"items", "hour_sin"} and codecs == {"ZSTD"}
+
+
+def test_monthly_results_are_stored_compactly(spark, kept):
+    MonthlyTable(spark, scratch_folder(spark, "test")).replace(frame(spark, [payment(1)]))
+    assert kept()[1] == {"ZSTD"}
