@@ -70,3 +70,8 @@ def test_answering_requests_keeps_only_the_responses(spark, registry, kept, tmp_
 def test_monthly_results_are_stored_compactly(spark, kept):
     MonthlyTable(spark, scratch_folder(spark, "test")).replace(frame(spark, [payment(1)]))
     assert kept()[1] == {"ZSTD"}
+
+
+def test_a_scored_batch_is_stored_compactly(spark, scored, kept, small_dir):
+    assert ensemble.saved_model_detect(spark, small_dir).count() == scored.count()
+    assert kept()[1] == {"ZSTD"}
