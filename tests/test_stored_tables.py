@@ -75,3 +75,11 @@ def test_monthly_results_are_stored_compactly(spark, kept):
 def test_a_scored_batch_is_stored_compactly(spark, scored, kept, small_dir):
     assert ensemble.saved_model_detect(spark, small_dir).count() == scored.count()
     assert kept()[1] == {"ZSTD"}
+
+
+def test_the_challenger_is_not_fitted_beside_the_champion(spark, tmp_path, monkeypatch):
+    fits = []
+    monkeypatch.setattr(ensemble, "_history_registry", lambda *_: fits.append("challenger"))
+    with pytest.raises(ValueError, match="no transactions"):
+        ensemble.model_promotion_gate(spark, write_tables(tmp_path))
+    assert not fits
