@@ -14,7 +14,7 @@ from ledgersift.detectors.lof import fit_outlier_factors
 from ledgersift.operators import voronoi
 from ledgersift.operators.descent import neighbour_graph
 from ledgersift.operators.graph_walk import LinkedIndex
-from ledgersift.operators.neighbours import NeighbourIndex, with_figures
+from ledgersift.operators.neighbours import EXACT, NeighbourIndex, with_figures
 from ledgersift.operators.parcels import Parcel
 from ledgersift.plans import detectors
 from ledgersift.session import estimated_bytes
@@ -23,7 +23,7 @@ from ledgersift.sources.tables import LEDGER, table_path
 from tests import brute_force
 from tests.made_up import crowd, frame, payment
 from tests.support import by, spark_conf, work_of
-from tests.test_operators import vectors
+from tests.test_operators import assert_neighbours, vectors
 
 K, COUNT = 20, 6_000
 
@@ -117,3 +117,12 @@ def test_the_features_of_a_period_are_stored_compactly(spark, tmp_path):
     crowd(spark, 5_000).write.parquet(table_path(tmp_path, LEDGER))
     features = detectors._period_features(spark, str(tmp_path), "true").rows
     assert estimated_bytes(features) < 0.75 * estimated_bytes(scratch.materialise(features, "test"))
+
+
+def test_exact_queries_visit_many_regions_without_a_shuffled_row_per_visit(spark):
+    points, found = np.random.default_rng(2).integers(4, size=(3_000, 24)).astype(float), []
+    with spark_conf(spark, {Tuning.MAX_REGION_ROWS.key: "100"}):
+        index, located = NeighbourIndex.build(scratch.materialise(vectors(spark, points), "test"), K)
+        work = work_of(spark, lambda: found.append(index.others_near(located, K, EXACT)))
+    assert_neighbours(by("id", found[0]), "p", brute_force.neighbours(points, K))
+    assert work["shuffled"] < 45 * len(points)
