@@ -6,6 +6,7 @@ import pytest
 
 from ledgersift.config import Tuning
 from ledgersift.features.refresh import HistoryFeatureTable
+from ledgersift.session import estimated_bytes, parallelism
 from ledgersift.sources import keyed, versioned
 from ledgersift.sources.keyed import KeyedTable
 from ledgersift.sources.scratch import materialise
@@ -69,3 +70,12 @@ def test_reading_a_large_table_shuffles_little_more_than_its_changed_rows(spark,
 def test_a_load_of_history_features_writes_few_bytes_per_row(spark, tmp_path):
     load = materialise(crowd(spark, 10_000), "test")
     assert work_of(spark, partial(HistoryFeatureTable(spark, str(tmp_path)).apply, load))["written"] < 95 * 20_000
+
+
+def test_a_stored_batch_of_two_buckets_is_written_once_and_by_every_core(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), by=["owner"])
+    rows = materialise(spark.range(60_000).selectExpr("id % 2 AS owner", "xxhash64(id) AS value"), "test")
+    with spark_conf(spark, {Tuning.BUCKET_BYTES.key: str(estimated_bytes(rows) * 3 // 4)}):
+        work = work_of(spark, lambda: table.write(rows))
+    assert len({path.name.split("-")[1] for path in tmp_path.rglob("part-*.parquet")}) >= parallelism(spark)
+    assert work["written"] < 1.5 * estimated_bytes(table.read()) and table.read().count() == 60_000
