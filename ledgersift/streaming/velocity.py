@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgersift.config import ComplianceLimits
-from ledgersift.functions.clock import HOUR, epoch_seconds, from_event_time
-from ledgersift.functions.columns import derive, flag, named, union_all
-from ledgersift.functions.money import sum_pounds
+from ledgersift.functions.clock import HOUR, epoch_seconds
+from ledgersift.functions.columns import derive, named, union_all
+from ledgersift.functions.money import ordinary_pence, oversized_pounds, pounds
 from ledgersift.functions.stats import MEAN_PARTS, Moments
+from ledgersift.operators.lookup import restrict
+from ledgersift.operators.slices import over
+from ledgersift.session import in_parallel
 from ledgersift.sources.keyed import KeyedTable
-from ledgersift.sources.scratch import materialise, scratch_scope
+from ledgersift.sources.scratch import materialise
 from ledgersift.streaming.job import Sink
-from ledgersift.streaming.lateness import EVENT_TIME, IS_LATE, PunctualLedgerJob, is_passed, on_time
+from ledgersift.streaming.lateness import IS_LATE, PunctualLedgerJob
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 10
 WINDOW = ("account_id", "window_start")
 ACCOUNT_HOUR = ("account_id", "hour")
 
+# The first and the last slot of a window are this many slots apart.
+_SPAN = WINDOW_MINUTES // SLIDE_MINUTES - 1
 _SLOT = f"floor({epoch_seconds()} / {60 * SLIDE_MINUTES})"
 _WINDOW_STARTS = (
-    f"explode(transform(sequence(slot - {WINDOW_MINUTES // SLIDE_MINUTES - 1}, slot),"
+    f"explode(transform(sequence(slot - {_SPAN}, slot),"
     f" first -> TIMESTAMP_NTZ '1970-01-01 00:00:00' + first * INTERVAL {SLIDE_MINUTES} MINUTES))"
 )
 
@@ -32,8 +38,8 @@ class VelocityAlerts(PunctualLedgerJob):
     A window alerts as soon as it crosses a limit and is updated as it fills. Its figures only grow, so
     no alert is ever withdrawn.
 
-    The punctual transactions are also filed by account and hour as the job's ``activity``. From there any window
-    can be counted again long after the watermark has passed it, at a cost that does not depend on the others.
+    The job's state is its ``activity``: the punctual transactions, filed by account and hour. A batch counts the
+    windows that it touches from there, however old they are, at a cost that does not depend on the others.
     """
 
     columns = {
@@ -50,50 +56,16 @@ class VelocityAlerts(PunctualLedgerJob):
         super().__init__(spark, folder)
         self._limits = limits
         self._alerts = self.table("alerts", *WINDOW)
-        self._corrections = self.state("corrections", WINDOW, unique=True)
         self.activity = self.state("activity", ACCOUNT_HOUR)
 
-    def sinks(self, stream: DataFrame) -> dict[str, Sink]:
-        punctual = as_activity(stream).where("NOT is_late")
-        return {**super().sinks(stream), "activity": Sink(punctual, self.activity.write, needs_stored_batch=False)}
-
     def main(self, ledger: DataFrame) -> Sink:
-        # A transaction lies in six windows but in at most two blocks, each of which holds the six windows
-        # that start within one clock hour. Keeping state per block takes a third of the reads and writes.
-        block = F.window(EVENT_TIME, f"{2 * WINDOW_MINUTES - SLIDE_MINUTES} minutes", f"{WINDOW_MINUTES} minutes")
-        slotted = derive(
-            on_time(ledger).select("*", block),
-            minute=f"(unix_seconds({EVENT_TIME}) - unix_seconds(window.start)) DIV 60",
-        )
-        sums, figures = {}, []
-        for start in range(0, WINDOW_MINUTES, SLIDE_MINUTES):
-            inside = f"minute >= {start} AND minute < {start + WINDOW_MINUTES}"
-            sums |= {f"count_{start}": f"sum({flag(inside)})", f"total_{start}": sum_pounds(where=inside)}
-            figures.append(
-                f"struct({from_event_time('window.start')} + INTERVAL {start} MINUTES AS window_start,"
-                f" count_{start} AS transactions, total_{start} AS total_gbp)"
-            )
-        blocks = slotted.groupBy("account_id", "window").agg(*named(**sums))
-        windows = self._judged(blocks.selectExpr("account_id", f"inline(array({', '.join(figures)}))"))
-        return Sink(windows.where("high_count OR high_amount"), self._alerts.write, "update")
+        return Sink(as_activity(ledger).where("NOT is_late"), self._advance)
 
     def written(self) -> DataFrame | None:
-        alerts, corrections = self._alerts.read(), self._corrections.read()
-        if corrections is None:
-            return alerts
-        uncorrected = alerts.join(corrections, list(WINDOW), "left_anti")
-        return uncorrected.unionByName(corrections.where("high_count OR high_amount"))
+        return self._alerts.read()
 
     def prepare_for(self, rows: DataFrame, latest_arrival: str) -> bool:
-        """Count by hand the windows in which the stream will miss some of ``rows``, or has missed any before."""
-        with scratch_scope(self.spark):
-            windows = windows_of(as_activity(rows.where(is_passed(latest_arrival))))
-            punctual = as_activity(rows).where("NOT is_late")
-            if self._corrections.latest() is not None:
-                again = self._corrections.fetch(materialise(windows_of(punctual), "windows"))
-                windows = windows.union(again.select(*WINDOW)).distinct()
-            if not windows.isEmpty():
-                self._corrections.write(self.recount(windows, punctual).select(*self.columns))
+        """The job has no watermark, so it takes any order."""
         return True
 
     def recount(self, windows: DataFrame, arriving: DataFrame, *more: KeyedTable) -> DataFrame:
@@ -119,6 +91,41 @@ class VelocityAlerts(PunctualLedgerJob):
         spread = derive(slots, window_start=_WINDOW_STARTS).join(windows, list(WINDOW), "left_semi")
         return self._judged(spread.groupBy(*WINDOW).agg(*figures))
 
+    def _advance(self, batch: DataFrame, number: int) -> None:
+        def write_alerts() -> None:
+            rows = derive(batch, is_new="true")
+            if (known := self._around(batch, number)) is not None:
+                rows = rows.unionByName(derive(known, is_new="false"))
+            self._alerts.write(self._alerting(rows).select(*self.columns), number)
+
+        in_parallel(self.spark, write_alerts, lambda: self.activity.write(batch, number))
+
+    def _around(self, batch: DataFrame, number: int) -> DataFrame | None:
+        """The earlier activity that can share a window with a batch. For a large batch, all within its time span."""
+        hours = derive(batch, hour="explode(array(hour - 1, hour, hour + 1))")
+
+        def keep(stored: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+            first, last = batch.selectExpr("min(hour) - 1", "max(hour) + 1").first()
+            return restrict(stored.where(stored["hour"].between(first, last)), wanted, on)
+
+        return self.activity.fetch(hours, before=number, keep=keep)
+
+    def _alerting(self, activity: DataFrame) -> DataFrame:
+        """The windows that breach a limit and hold a transaction that ``is_new``."""
+        unique = activity.groupBy("transaction_id", "account_id", "amount_gbp", *named(slot=_SLOT))
+        sums = named(n="count(*)", pence=f"sum({ordinary_pence()})", huge=f"sum({oversized_pounds()})")
+        any_new = named(is_new="bool_or(is_new)")
+        slots = unique.agg(*any_new).groupBy("account_id", "slot").agg(*sums, *any_new)
+
+        # Few slots are spread over their windows: only those whose surroundings, without refunds, breach a limit.
+        nearby = over(["account_id"], ["slot"], f"RANGE BETWEEN {_SPAN} PRECEDING AND {_SPAN} FOLLOWING")
+        most_spent = f"{pounds(f'sum(greatest(pence, 0)) {nearby}')} + sum(huge) {nearby}"
+        busy = derive(slots, is_busy=" OR ".join(self._breaches(f"sum(n) {nearby}", most_spent).values()))
+        spread = derive(busy.where("is_busy"), window_start=_WINDOW_STARTS)
+        figures = named(transactions="sum(n)", total_gbp=f"{pounds('sum(pence)')} + sum(huge)")
+        windows = self._judged(spread.groupBy(*WINDOW).agg(*figures, *any_new))
+        return windows.where("is_new AND (high_count OR high_amount)")
+
     def _breaches(self, transactions: str, total: str) -> dict[str, str]:
         return {
             "high_count": f"{transactions} >= {self._limits.velocity_1h_threshold}",
