@@ -55,26 +55,33 @@ class Forest:
         """Column j: the scores if only feature j came from the donor. The last column: with no swap.
 
         A path changes only where the donor's value falls on the other side of a cut, so only those few
-        combinations of row and feature are walked again.
+        combinations of row and feature are walked again, and only from that cut on.
         """
         own, donated, rows = points.T.ravel(), donors.T.ravel(), np.arange(len(points))
         total, change = np.zeros(len(points)), np.zeros(points.size)
+        has_left, strays = np.zeros(points.size, bool), np.empty((3, self.depth * len(points)), np.intp)
         for column_start, threshold, leaf_length in self._trees(len(points)):
-            node, diverging = np.ones(len(points), np.intp), []
+            node, count = np.ones(len(points), np.intp), 0
             for _ in range(self.depth):
+                swapped, row, detour = strays[:, :count]
+                cell = column_start.take(detour) + row
+                values, again = own.take(cell), np.flatnonzero(cell == swapped)
+                values[again] = donated.take(cell.take(again))
+                detour += detour + (values > threshold.take(detour))
+
                 cell, cut = column_start.take(node) + rows, threshold.take(node)
                 right = own.take(cell) > cut
-                diverging.append(cell.compress(right != (donated.take(cell) > cut)))
                 node += node + right
+                row = np.flatnonzero((right != (donated.take(cell) > cut)) > has_left.take(cell))
+                leaving = strays[:, count : (count := count + len(row))]
+                leaving[0], leaving[1], leaving[2] = cell.take(row), row, node.take(row) ^ 1
+                has_left[leaving[0]] = True
             length = leaf_length.take(node - len(leaf_length))
             total += length
 
-            swapped = np.concatenate(diverging)
-            node, row, gift = np.ones(len(swapped), np.intp), swapped % len(points), donated.take(swapped)
-            for _ in range(self.depth):
-                cell = column_start.take(node) + row
-                node += node + (np.where(cell == swapped, gift, own.take(cell)) > threshold.take(node))
-            change[swapped] += leaf_length.take(node - len(leaf_length)) - length.take(row)
+            swapped, row, detour = strays[:, :count]
+            np.add.at(change, swapped, leaf_length.take(detour - len(leaf_length)) - length.take(row))
+            has_left[:] = False
         return self._score(np.vstack([total + change.reshape(-1, len(points)), total]).T)
 
     def _trees(self, count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
