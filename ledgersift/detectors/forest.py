@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,21 @@ from ledgersift.session import parallelism
 
 # Path lengths are whole multiples of this, so their sums are exact in any order.
 _LENGTH_STEP = 2.0**-32
+# With this many points at once, their bits at all nodes fit the CPU cache.
+_POINTS_AT_ONCE = 1_024
+
+
+class _Level(NamedTuple):
+    """The split nodes at one depth of all trees, tree by tree.
+
+    Each has its place among the ``branches`` of the level above (all left ones, then all right ones) and among
+    the forest's ``cuts``. The nodes of each of the ``trees`` begin at its entry of ``starts``.
+    """
+
+    branches: np.ndarray
+    cuts: np.ndarray
+    trees: np.ndarray
+    starts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -42,13 +58,11 @@ class Forest:
 
     def raw_scores(self, points: np.ndarray) -> np.ndarray:
         """``2 ** -(mean path length / average path length)`` of scaled points: near 1 for clear anomalies."""
-        values, rows = points.T.ravel(), np.arange(len(points))
-        total = np.zeros(len(points))
-        for column_start, threshold, leaf_length in self._trees(len(points)):
-            node = np.ones(len(points), np.intp)
-            for _ in range(self.depth):
-                node += node + (values.take(column_start.take(node) + rows) > threshold.take(node))
-            total += leaf_length.take(node - len(leaf_length))
+        (cuts, levels), total = self._by_level(points.shape[1]), np.zeros(len(points))
+        first_leaf = np.arange(len(self.leaf_length))[:, None] << self.depth
+        for start in range(0, len(points), _POINTS_AT_ONCE):
+            some = slice(start, start + _POINTS_AT_ONCE)
+            total[some] = self.leaf_length.take(first_leaf + self._leaves(points[some], cuts, levels)).sum(axis=0)
         return self._score(total)
 
     def raw_scores_with_swaps(self, points: np.ndarray, donors: np.ndarray) -> np.ndarray:
@@ -84,6 +98,43 @@ class Forest:
             has_left[:] = False
         return self._score(np.vstack([total + change.reshape(-1, len(points)), total]).T)
 
+    def _by_level(self, width: int) -> tuple[list[np.ndarray], list[_Level]]:
+        """The ascending thresholds of each feature, closed by an infinite one, and the nodes that use them."""
+        is_split, cuts, place = self.threshold < np.inf, [], np.zeros(self.feature.shape, np.intp)
+        for column in range(width):
+            uses = is_split & (self.feature == column)
+            thresholds, numbers = np.unique(self.threshold[uses], return_inverse=True)
+            place[uses] = sum(map(len, cuts)) + numbers
+            cuts.append(np.append(thresholds, np.inf))
+        levels, branch = [], np.zeros((len(place), 2 << self.depth), np.intp)
+        for level in range(self.depth):
+            tree, node = np.nonzero(is_split[:, 1 << level : 2 << level])
+            node += 1 << level
+            levels.append(_Level(branch[tree, node], place[tree, node], *np.unique(tree, return_index=True)))
+            branch[tree, 2 * node], branch[tree, 2 * node + 1] = np.arange(2 * len(node)).reshape(2, -1)
+        return cuts, levels
+
+    def _leaves(self, points: np.ndarray, cuts: list[np.ndarray], levels: list[_Level]) -> np.ndarray:
+        """For each tree, the leaf of each point. The points at a node are bits, so a cut divides 64 in one step."""
+        word, bit = np.divmod(np.arange(len(points)), 64)
+        words, bit = word[-1] + 1, np.uint64(1) << bit.astype(np.uint64)
+        at_most, first = np.zeros((sum(map(len, cuts)), words), np.uint64), 0
+        for thresholds, values in zip(cuts, np.fmax(points.T, -np.inf)):
+            own = at_most[first : (first := first + len(thresholds))]
+            np.add.at(own.ravel(), thresholds.searchsorted(values) * words + word, bit)
+            np.bitwise_or.accumulate(own, out=own)
+
+        branches = ~np.zeros((1, words), np.uint64)
+        leaves = np.zeros((len(self.feature), len(points)), np.min_scalar_type((1 << self.depth) - 1))
+        for level in levels:
+            arrived = branches.take(level.branches, axis=0)
+            left, right = np.split(branches := np.empty((2 * len(arrived), words), np.uint64), 2)
+            np.bitwise_and(arrived, at_most.take(level.cuts, axis=0), out=left)
+            turned = np.zeros((len(leaves), words), "<u8")
+            turned[level.trees] = np.bitwise_or.reduceat(np.bitwise_xor(arrived, left, out=right), level.starts)
+            leaves += leaves + np.unpackbits(turned.view(np.uint8), axis=1, count=len(points), bitorder="little")
+        return leaves
+
     def _trees(self, count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The trees, with features as offsets into ``count`` points that lie feature by feature, for the CPU cache."""
         return zip(self.feature * count, self.threshold, self.leaf_length)

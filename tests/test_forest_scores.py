@@ -30,3 +30,16 @@ def test_swaps_of_a_feature_that_a_path_cuts_several_times(sample_size):
     points, donors = random.uniform(-1, 6, size=(2, 70, 3))
     for column, scores in enumerate(trees.raw_scores_with_swaps(points, donors).T):
         assert scores.tolist() == walked(trees, np.where(np.arange(3) == column, donors, points))
+
+
+@pytest.mark.parametrize("sample_size", [1, 40, 600])
+def test_points_on_cuts_and_beyond_all_numbers_in_several_chunks(sample_size, monkeypatch):
+    monkeypatch.setattr(forest, "_POINTS_AT_ONCE", 70)
+    trees = grown(sample_size, random := np.random.default_rng(1))
+    points = random.choice([*trees.threshold[:, 1:4].ravel(), np.nan, -np.inf, 0, 3], size=(141, 3))
+    assert trees.raw_scores(points).tolist() == walked(trees, points)
+
+
+def test_a_forest_without_trees_is_undecided():
+    nothing = np.empty((0, 2))
+    assert forest.Forest(nothing.astype(np.intp), nothing, nothing, 0).raw_scores(np.ones((2, 3))).tolist() == [0.5] * 2
