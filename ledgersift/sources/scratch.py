@@ -26,6 +26,17 @@ PLAIN = {"parquet.enable.dictionary": "false"}
 COMPACT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "2"}
 # After a write this long, freeing its shuffle files is worth the moment that it takes.
 LONG_WRITE_SECONDS = 5
+# The partition column of a table that is used up wave by wave.
+WAVE = "wave"
+
+
+class ScratchFolder(str):
+    """The path of a folder that ``scratch_folder`` has made, and that may therefore be removed early."""
+
+    def remove(self, spark: SparkSession, wave: int | None = None) -> None:
+        """Remove the whole folder, or just the partition of one ``wave``."""
+        system, location = files.locate(spark, self if wave is None else f"{self}/{WAVE}={wave:d}")
+        system.delete(location, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +55,7 @@ def application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/ledgersift-{spark.sparkContext.applicationId}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """Make a new, uniquely named folder that is removed again when its scope or the application ends."""
     scope = spark.sparkContext.getLocalProperty(_OPEN_SCOPE)
     folder = f"{scope or application_folder(spark) + '/scratch'}/{purpose}-{uuid.uuid4().hex}"
@@ -52,16 +63,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     system.mkdirs(location)
     if scope is None:
         system.deleteOnExit(location)
-    return folder
+    return ScratchFolder(folder)
 
 
-def successive_folders(spark: SparkSession, purpose: str) -> Iterator[str]:
+def successive_folders(spark: SparkSession, purpose: str) -> Iterator[ScratchFolder]:
     """Scratch folders for tables that each follow from the one before. Taking one removes the last but one."""
     yield (older := scratch_folder(spark, purpose))
     while True:
         yield (newer := scratch_folder(spark, purpose))
-        system, location = files.locate(spark, older)
-        system.delete(location, True)
+        older.remove(spark)
         older = newer
 
 
@@ -75,8 +85,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         context.setLocalProperty(_OPEN_SCOPE, outer)
-        system, location = files.locate(spark, own_folder)
-        system.delete(location, True)
+        own_folder.remove(spark)
 
 
 def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
@@ -84,11 +93,12 @@ def store(rows: DataFrame, path: str, **options: str) -> DataFrame:
     return store_waves([rows], path, **options)
 
 
-def store_waves(waves: Iterable[DataFrame], path: str, **options: str) -> DataFrame:
+def store_waves(waves: Iterable[DataFrame], path: str, partition: str | None = None, **options: str) -> DataFrame:
     """The same for a table that is computed in one or more waves, so that the disks hold the shuffle of one only."""
     for number, rows in enumerate(waves):
-        began, writer = time.monotonic(), rows.write.mode("append") if number else files.replacing(rows, path)
-        writer.options(**options).parquet(path)
+        began = time.monotonic()
+        writer = rows.write.mode("append") if number else files.replacing(rows, path, partition)
+        writer.options(**options).parquet(path, partitionBy=partition)
         written = rows.sparkSession.read.schema(rows.schema).parquet(path)
         if time.monotonic() - began >= LONG_WRITE_SECONDS:
             release_shuffles(rows.sparkSession)
