@@ -8,10 +8,11 @@ import pytest
 
 from ledgersift.config import Tuning
 from ledgersift.operators import descent
-from ledgersift.operators.neighbours import NeighbourIndex
+from ledgersift.operators.neighbours import EXACT, NeighbourIndex
 from ledgersift.sources import scratch
-from tests.support import spark_conf
-from tests.test_operators import vectors
+from tests import brute_force
+from tests.support import by, spark_conf, work_of
+from tests.test_operators import assert_neighbours, vectors
 
 
 @pytest.fixture
@@ -42,3 +43,11 @@ def test_the_last_messages_give_way_to_the_lists_wave_by_wave(spark, in_waves, h
     monkeypatch.setattr(descent, "store_waves", store_waves)
     assert descent.neighbour_graph(index, located, 3).lists.where("size(neighbours) = 3").count() == 400
     assert sizes[-1] < sizes[-index.waves] / 2
+
+
+def test_indexed_points_travel_to_new_queries_in_packs(spark):
+    points, queries = np.split(np.random.default_rng(1).integers(9, size=(6_010, 34)).astype(float), [6_000])
+    (index, _), found = NeighbourIndex.build(vectors(spark, points), 20), []
+    work = work_of(spark, lambda: found.append(index.neighbours_of(vectors(spark, queries, "q"), 20, EXACT)))
+    assert_neighbours(by("id", found[0]), "q", brute_force.neighbours(points, 20, queries))
+    assert work["shuffled"] < len(points) / 10 and work["shuffled_bytes"] < 100 * len(points)
