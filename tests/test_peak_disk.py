@@ -6,12 +6,15 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
+from ledgersift import run
 from ledgersift.config import Tuning
 from ledgersift.operators import descent
 from ledgersift.operators.neighbours import EXACT, NeighbourIndex
 from ledgersift.sources import scratch
+from ledgersift.sources.monthly import MONTH
+from ledgersift.sources.tables import read_ledger
 from tests import brute_force
-from tests.support import by, spark_conf, work_of
+from tests.support import assert_same_rows, by, spark_conf, work_of
 from tests.test_operators import assert_neighbours, vectors
 
 
@@ -51,3 +54,23 @@ def test_indexed_points_travel_to_new_queries_in_packs(spark):
     work = work_of(spark, lambda: found.append(index.neighbours_of(vectors(spark, queries, "q"), 20, EXACT)))
     assert_neighbours(by("id", found[0]), "q", brute_force.neighbours(points, 20, queries))
     assert work["shuffled"] < len(points) / 10 and work["shuffled_bytes"] < 100 * len(points)
+
+
+@pytest.fixture
+def releases(monkeypatch):
+    """Grows by one whenever a write frees its shuffle files, as if every write were a long one."""
+    calls = []
+    monkeypatch.setattr(scratch, "LONG_WRITE_SECONDS", 0)
+    monkeypatch.setattr(scratch, "release_shuffles", calls.append)
+    return calls
+
+
+def test_a_run_writes_its_results_in_waves(spark, fitted, small_dir, in_waves, releases, tmp_path, monkeypatch):
+    monkeypatch.setattr(run, "fit_ensemble", lambda *_, **__: fitted)
+    monkeypatch.setattr(run, "measure_run", lambda _: {})
+    ledger, paths = read_ledger(spark, small_dir), run.RunPaths.under(str(tmp_path))
+    with spark_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        at_once = work_of(spark, fitted.results.toArrow)
+        work = work_of(spark, lambda: run.run_detection(ledger, paths, report=False, csv=False))
+    assert len(releases) == 4 and work["shuffled"] < 1.01 * at_once["shuffled"]
+    assert_same_rows(run.written_run(spark, paths)[0].drop(MONTH), fitted.results, tolerance=0)
