@@ -10,7 +10,9 @@ from ledgersift import run
 from ledgersift.config import Tuning
 from ledgersift.operators import descent
 from ledgersift.operators.neighbours import EXACT, NeighbourIndex
+from ledgersift.plans import ensemble
 from ledgersift.sources import scratch
+from ledgersift.sources.keyed import KeyedTable
 from ledgersift.sources.monthly import MONTH
 from ledgersift.sources.tables import read_ledger
 from tests import brute_force
@@ -74,3 +76,21 @@ def test_a_run_writes_its_results_in_waves(spark, fitted, small_dir, in_waves, r
         work = work_of(spark, lambda: run.run_detection(ledger, paths, report=False, csv=False))
     assert len(releases) == 4 and work["shuffled"] < 1.01 * at_once["shuffled"]
     assert_same_rows(run.written_run(spark, paths)[0].drop(MONTH), fitted.results, tolerance=0)
+
+
+def test_a_long_write_of_keyed_state_frees_its_shuffle_files(spark, releases, tmp_path):
+    KeyedTable(spark, str(tmp_path), ["id"], ["id"]).replace(spark.range(10))
+    assert len(releases) == 1
+
+
+def test_the_ledger_is_not_copied_for_the_feed_while_the_model_is_fitted(spark, small_dir, monkeypatch):
+    copies = []
+
+    def fit(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(ensemble, "ledger_registry", fit)
+    monkeypatch.setattr(ensemble, "merged_transactions", lambda *_: copies.append("ledger"))
+    with pytest.raises(InterruptedError):
+        ensemble.feed_detection_run(spark, small_dir)
+    assert not copies
