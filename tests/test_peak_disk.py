@@ -1,5 +1,6 @@
 """The large steps of a job do not hold their working tables on the disks all at once."""
 
+import threading
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,14 +9,17 @@ import pytest
 
 from ledgersift import run
 from ledgersift.config import Tuning
+from ledgersift.detectors import restatement
+from ledgersift.functions.columns import derive, union_all
 from ledgersift.operators import descent
 from ledgersift.operators.neighbours import EXACT, NeighbourIndex
 from ledgersift.plans import ensemble
 from ledgersift.sources import scratch
 from ledgersift.sources.keyed import KeyedTable
-from ledgersift.sources.monthly import MONTH
+from ledgersift.sources.monthly import MONTH, MonthlyTable
 from ledgersift.sources.tables import read_ledger
 from tests import brute_force
+from tests.made_up import frame, payment
 from tests.support import assert_same_rows, by, spark_conf, work_of
 from tests.test_operators import assert_neighbours, vectors
 
@@ -94,3 +98,18 @@ def test_the_ledger_is_not_copied_for_the_feed_while_the_model_is_fitted(spark,
     with pytest.raises(InterruptedError):
         ensemble.feed_detection_run(spark, small_dir)
     assert not copies
+
+
+def test_large_months_are_restated_one_after_the_other(spark, in_waves, tmp_path, monkeypatch):
+    threads, size = set(), spark.sparkContext.defaultParallelism
+
+    def detect(batch, _):
+        threads.add(threading.get_ident())
+        return batch
+
+    monkeypatch.setattr(restatement, "detect", detect)
+    months = [frame(spark, [payment(month * size + n) for n in range(size)]) for month in range(3)]
+    load = union_all(*(derive(rows, txn_ts=f"txn_ts + INTERVAL {n} MONTHS") for n, rows in enumerate(months)))
+    table = MonthlyTable(spark, str(tmp_path))
+    assert len(restatement.MonthlyResults(table, None).apply(load)) == 3
+    assert len(threads) == 1 and table.read().count() == 3 * size
