@@ -47,8 +47,8 @@ def request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and write each accepted request as a batch of its own, with the saved model."""
     model = ledger_registry(spark, data_dir).load()
     with scratch_scope(spark):
-        items = materialise(conform(_validated(spark, data_dir)), "items")
-        return store(score_as_batches(items, model), output_path(spark, data_dir, "scored_requests"))
+        items = materialise(conform(_validated(spark, data_dir)), "items", COMPACT)
+        return store(score_as_batches(items, model), output_path(spark, data_dir, "scored_requests"), **COMPACT)
 
 
 def request_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:

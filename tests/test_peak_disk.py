@@ -1,6 +1,8 @@
 """The large steps of a job do not hold their working tables on the disks all at once."""
 
 import threading
+import time
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -10,8 +12,10 @@ import pytest
 from ledgersift import run
 from ledgersift.config import Tuning
 from ledgersift.detectors import restatement
+from ledgersift.detectors.registry import ModelRegistry
 from ledgersift.functions.columns import derive, union_all
 from ledgersift.operators import descent
+from ledgersift.operators.graph_walk import LinkedIndex
 from ledgersift.operators.neighbours import EXACT, NeighbourIndex
 from ledgersift.plans import ensemble
 from ledgersift.sources import scratch
@@ -113,3 +117,31 @@ def test_large_months_are_restated_one_after_the_other(spark, in_waves, tmp_path
     table = MonthlyTable(spark, str(tmp_path))
     assert len(restatement.MonthlyResults(table, None).apply(load)) == 3
     assert len(threads) == 1 and table.read().count() == 3 * size
+
+
+def test_a_model_saves_its_points_a_few_regions_at_a_time(spark, fitted, in_waves, tmp_path):
+    index, located = NeighbourIndex.build(vectors(spark, np.random.default_rng(2).normal(size=(1_000, 34))), 20)
+    linked, registry = LinkedIndex.of(index, derive(located, links="X'01000000'")), ModelRegistry(spark, str(tmp_path))
+    model = replace(fitted.model, density=replace(fitted.model.density, index=linked))
+    stored = fitted._replace(model=model, results=scratch.materialise(fitted.results, "test"))
+    assert work_of(spark, lambda: registry.save(stored))["shuffled"] < 2.1 * index.size
+    saved = registry.load().density.index.points
+    assert_same_rows(saved, linked.points.select(saved.columns))
+    writes = saved.selectExpr("region", "regexp_extract(input_file_name(), 'part-[0-9]+-(.{36})') AS write").distinct()
+    regions, names = zip(*writes.collect())
+    assert len(set(regions)) == len(regions) and len(set(names)) == 4
+
+
+def test_a_long_write_frees_its_shuffle_files_before_the_next_write(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    monkeypatch.setattr(scratch, "LONG_WRITE_SECONDS", 0)
+    before = shuffle_files()
+    scratch.materialise(spark.range(1_000).repartition(3), "test")
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
