@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from ledgersift import run
@@ -18,6 +19,7 @@ from ledgersift.operators import descent
 from ledgersift.operators.graph_walk import LinkedIndex
 from ledgersift.operators.neighbours import EXACT, NeighbourIndex
 from ledgersift.plans import ensemble
+from ledgersift.reports.charts import export_charts
 from ledgersift.sources import scratch
 from ledgersift.sources.keyed import KeyedTable
 from ledgersift.sources.monthly import MONTH, MonthlyTable
@@ -145,3 +147,10 @@ def test_a_long_write_frees_its_shuffle_files_before_the_next_write(spark, monke
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.2)
     assert not shuffle_files() - before
+
+
+def test_exporting_charts_leaves_only_their_compressed_data(spark, fitted, held, tmp_path):
+    assert {row.status for row in export_charts(fitted.results, str(tmp_path)).collect()} == {"written"}
+    assert not held()
+    written = (pq.ParquetFile(path).metadata for path in tmp_path.rglob("part-*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in written if file.num_row_groups} == {"ZSTD"}
