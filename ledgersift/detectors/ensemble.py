@@ -6,7 +6,7 @@ built without a shuffle, which pays when the same transactions are fitted on or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
@@ -28,7 +28,7 @@ from ledgersift.features.table import model_input
 from ledgersift.functions.columns import derive, double, flag, present, union_all
 from ledgersift.functions.risk import REASONS, alert_reason, risk_level, weighted_score
 from ledgersift.session import in_parallel
-from ledgersift.sources.scratch import COMPACT, materialise
+from ledgersift.sources.scratch import COMPACT, PLAIN, lent_folder, materialise, scratch_folder, scratch_scope, store
 
 
 @dataclass(frozen=True)
@@ -65,23 +65,27 @@ def fit_ensemble(ledger: Ledger, settings: Settings = Settings(), all_features:
     """Fit the five detectors. With ``all_features`` the results also carry the whole feature table."""
     transactions = transactions_of(ledger)
     spark = transactions.sparkSession
+    # Once the features are both measured and indexed, their room goes to the neighbour search.
+    folder, give_back = lent_folder(spark, "features", readers=2)
     (features, dictionaries, keep), fences = in_parallel(
         spark,
-        lambda: _stored_features(ledger, settings, None, all_features),
+        lambda: _stored_features(ledger, settings, None, all_features, folder),
         lambda: materialise(fit_fences(transactions), "fences"),
     )
     scaler = fit_robust_scaler(features)
 
     def fit_row_models() -> tuple[Forest, Projection, DataFrame, dict[str, Calibration]]:
         forest, projection = fit_forest(features, scaler, settings), fit_projection(features, settings.components)
-        return forest, projection, *_measure_rows(features, scaler, forest, projection, settings)
+        measured = _measure_rows(features, keep, scaler, forest, projection)
+        give_back()
+        return forest, projection, measured, _calibrate_rows(measured, settings)
 
     (forest, projection, measured, calibrations), (density, factors, lof_calibration) = in_parallel(
-        spark, fit_row_models, lambda: _measure_density(features, scaler, settings)
+        spark, fit_row_models, lambda: _measure_density(features, scaler, settings, give_back)
     )
     calibrations |= lof_calibration
     model = EnsembleModel(settings, dictionaries, fences, scaler, forest, projection, density, calibrations)
-    return Fitted(model, _results(features.select(*keep), measured, factors, model, calibrations))
+    return Fitted(model, _results(measured, factors, model, calibrations))
 
 
 def detect(ledger: Ledger, model: EnsembleModel | None = None, all_features: bool = False) -> DataFrame:
@@ -92,16 +96,21 @@ def detect(ledger: Ledger, model: EnsembleModel | None = None, all_features: boo
     """
     if model is None:
         return fit_ensemble(ledger, all_features=all_features).results
-    settings = model.settings
-    features, _, keep = _stored_features(ledger, settings, model.dictionaries, all_features)
+    spark, settings = transactions_of(ledger).sparkSession, model.settings
+    folder, give_back = lent_folder(spark, "features", readers=2)
+    features, _, keep = _stored_features(ledger, settings, model.dictionaries, all_features, folder)
+
+    def apply_row_models() -> tuple[DataFrame, dict[str, Calibration]]:
+        measured = _measure_rows(features, keep, model.scaler, model.forest, model.projection)
+        give_back()
+        return measured, _calibrate_rows(measured, settings)
+
     (measured, ranges), factors = in_parallel(
-        features.sparkSession,
-        lambda: _measure_rows(features, model.scaler, model.forest, model.projection, settings),
-        lambda: outlier_factors(scaled_points(features, model.scaler), settings),
+        spark, apply_row_models, lambda: outlier_factors(scaled_points(features, model.scaler), settings, give_back)
     )
     lof_calibration = calibrate(factors, {"lof": 1 - settings.contamination})
     calibrations = {name: own._replace(cutoff=model.calibrations[name].cutoff) for name, own in ranges.items()}
-    return _results(features.select(*keep), measured, factors, model, calibrations | lof_calibration)
+    return _results(measured, factors, model, calibrations | lof_calibration)
 
 
 def score_features(features: DataFrame, model: EnsembleModel, *keep: str) -> DataFrame:
@@ -162,43 +171,48 @@ def verdict_inputs(features: DataFrame) -> list[str]:
 
 
 def _stored_features(
-    ledger: Ledger, settings: Settings, dictionaries: DataFrame | None, all_features: bool
+    ledger: Ledger, settings: Settings, dictionaries: DataFrame | None, all_features: bool, folder: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """The feature table, the dictionaries behind it, and those of its columns that go into the results."""
+    """The feature table, the dictionaries behind it, and those of its columns that go into the results.
+
+    None of the tables from which the features are built is kept.
+    """
     transactions = transactions_of(ledger)
-    rows, dictionaries = features_of(ledger, dictionaries, settings.limits)
-    if all_features:
-        medians = running_median(transactions).select("transaction_id", "acct_median")
-        rows = rows.drop("acct_median").join(medians, "transaction_id")
-    keep = list(dict.fromkeys([*transactions.columns, *(rows.columns if all_features else verdict_inputs(rows))]))
-    return materialise(model_input(rows, *keep), "features", COMPACT), dictionaries, keep
+    codes_folder = scratch_folder(transactions.sparkSession, "codes")
+    with scratch_scope(transactions.sparkSession):
+        rows, codes = features_of(ledger, dictionaries, settings.limits)
+        if all_features:
+            medians = running_median(transactions).select("transaction_id", "acct_median")
+            rows = rows.drop("acct_median").join(medians, "transaction_id")
+        keep = list(dict.fromkeys([*transactions.columns, *(rows.columns if all_features else verdict_inputs(rows))]))
+        features = store(model_input(rows, *keep), folder, **COMPACT)
+        return features, store(codes, codes_folder, **PLAIN) if dictionaries is None else dictionaries, keep
 
 
 def _measure_rows(
-    features: DataFrame, scaler: Scaler, forest: Forest, projection: Projection, settings: Settings
-) -> tuple[DataFrame, dict[str, Calibration]]:
-    measures = forest_measure(forest, scaler), reconstruction_measure(projection)
-    measured = materialise(features.select("transaction_id", *measures), "measures", COMPACT)
+    features: DataFrame, keep: Sequence[str], scaler: Scaler, forest: Forest, projection: Projection
+) -> DataFrame:
+    """The two raw measures, stored with the columns to ``keep`` so that the results need no feature table."""
+    measures = {"raw_score": forest_measure(forest, scaler), "reconstruction_error": reconstruction_measure(projection)}
+    return materialise(features.withColumns(measures).select(*dict.fromkeys([*keep, *measures])), "measures", COMPACT)
+
+
+def _calibrate_rows(measured: DataFrame, settings: Settings) -> dict[str, Calibration]:
     quantiles = {"iso_forest": 1 - settings.contamination, "autoencoder": settings.reconstruction_quantile}
-    return measured, calibrate(measured, quantiles)
+    return calibrate(measured, quantiles)
 
 
 def _measure_density(
-    features: DataFrame, scaler: Scaler, settings: Settings
+    features: DataFrame, scaler: Scaler, settings: Settings, once_read: Callable[[], None]
 ) -> tuple[DensityModel, DataFrame, dict[str, Calibration]]:
-    density, factors = fit_outlier_factors(scaled_points(features, scaler), settings)
+    density, factors = fit_outlier_factors(scaled_points(features, scaler), settings, once_read)
     return density, factors, calibrate(factors, {"lof": 1 - settings.contamination})
 
 
 def _results(
-    carried: DataFrame,
-    measured: DataFrame,
-    factors: DataFrame,
-    model: EnsembleModel,
-    calibrations: Mapping[str, Calibration],
+    measured: DataFrame, factors: DataFrame, model: EnsembleModel, calibrations: Mapping[str, Calibration]
 ) -> DataFrame:
-    measures = measured.join(factors.withColumnRenamed("id", "transaction_id"), "transaction_id")
-    rows = with_fence_verdict(with_zscore_verdict(carried, model.settings.zscore_threshold), model.fences)
-    rows = rows.drop(*measures.columns[1:]).join(measures, "transaction_id")
+    rows = with_fence_verdict(with_zscore_verdict(measured, model.settings.zscore_threshold), model.fences)
+    rows = rows.drop("outlier_factor").join(factors.withColumnRenamed("id", "transaction_id"), "transaction_id")
     rows = with_ensemble_verdict(with_verdicts(rows, calibrations), model.settings)
-    return rows.select(*dict.fromkeys([*carried.columns, *measured.columns, *rows.columns])).drop("lo", "hi")
+    return rows.select(*dict.fromkeys([*measured.columns, *rows.columns])).drop("lo", "hi")

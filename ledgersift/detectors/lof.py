@@ -45,10 +45,16 @@ def scaled_points(features: DataFrame, scaler: Scaler, row_id: str = "transactio
     return features.selectExpr(f"{row_id} AS id", f"{scaler.vector()} AS vector")
 
 
-def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityModel, DataFrame]:
-    """The model, and the stored ``outlier_factor`` of each ``id`` among these points (1 for a lone point)."""
+def fit_outlier_factors(
+    points: DataFrame, settings: Settings, once_read: Callable[[], None] = lambda: None
+) -> tuple[DensityModel, DataFrame]:
+    """The model, and the stored ``outlier_factor`` of each ``id`` among these points (1 for a lone point).
+
+    ``once_read`` is called as soon as ``points`` is needed no more, which is before the search begins.
+    """
     spark = points.sparkSession
     index, located = NeighbourIndex.build(points, settings.neighbours)
+    once_read()
     folder = scratch_folder(spark, "outlier-factors")
     with scratch_scope(spark):
         near = _neighbour_lists(index, located, settings)
@@ -60,12 +66,13 @@ def fit_outlier_factors(points: DataFrame, settings: Settings) -> tuple[DensityM
         return DensityModel(index, densities), factors
 
 
-def outlier_factors(points: DataFrame, settings: Settings) -> DataFrame:
+def outlier_factors(points: DataFrame, settings: Settings, once_read: Callable[[], None] = lambda: None) -> DataFrame:
     """The same factors without a model, whose points, links and densities would take many times their room."""
     spark = points.sparkSession
     folder = scratch_folder(spark, "outlier-factors")
     with scratch_scope(spark):
         index, located = NeighbourIndex.build(points, settings.neighbours)
+        once_read()
         near, passing = _neighbour_lists(index, located, settings), scratch_folder(spark, "densities")
         densities = _from_neighbours(_densities, index, near, near.select("id", "radius"), passing)
         return _from_neighbours(_factors, index, near, densities, folder)

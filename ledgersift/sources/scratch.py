@@ -6,6 +6,7 @@ lets every later pass read only the columns it needs.
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import time
 import uuid
@@ -78,6 +79,17 @@ def successive_folders(spark: SparkSession, purpose: str) -> Iterator[ScratchFol
         older = newer
 
 
+def lent_folder(spark: SparkSession, purpose: str, readers: int) -> tuple[ScratchFolder, Callable[[], None]]:
+    """A scratch folder, and what each of its ``readers`` calls when it is done. The last call removes the folder."""
+    folder, calls = scratch_folder(spark, purpose), itertools.count(1)
+
+    def give_back() -> None:
+        if next(calls) == readers:
+            folder.remove(spark)
+
+    return folder, give_back
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Keep the block's scratch tables in one new folder, and remove that folder when the block ends."""

@@ -13,6 +13,7 @@ import pytest
 from ledgersift import run
 from ledgersift.config import Tuning
 from ledgersift.detectors import restatement
+from ledgersift.detectors.ensemble import detect
 from ledgersift.detectors.registry import ModelRegistry
 from ledgersift.functions.columns import derive, union_all
 from ledgersift.operators import descent
@@ -154,3 +155,11 @@ def test_exporting_charts_leaves_only_their_compressed_data(spark, fitted, held,
     assert not held()
     written = (pq.ParquetFile(path).metadata for path in tmp_path.rglob("part-*.parquet"))
     assert {file.row_group(0).column(0).compression for file in written if file.num_row_groups} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("has_model", [False, True], ids=["fitting", "scoring"])
+def test_a_detection_keeps_no_features_and_one_copy_of_its_rows(spark, fitted, held, has_model):
+    batch = frame(spark, [payment(n, n, 1.0 + n) for n in range(5)])
+    assert detect(batch, fitted.model if has_model else None).count() == 5
+    tables = {path.parent: pq.read_schema(path).names for path in held()}
+    assert [sum(name in columns for columns in tables.values()) for name in ("hour_sin", "merchant")] == [0, 1]
